@@ -30,7 +30,7 @@ def field_profile(records: DataFrame) -> DataFrame:
     text, rows = F.col("text"), F.col("rows")
     unreadable = F.lit(False)
     for read, names in READERS.items():
-        unreadable |= F.col("field_name").isin(*names) & read(text).isNull()
+        unreadable |= F.col("field_name").isin(*names) & read("text").isNull()
     top = F.min(F.when(text.isNotNull(), F.struct((-rows).alias("minus_rows"), text)))
     return counts.groupBy("field_name").agg(
         F.sum(rows).alias("total_rows"),

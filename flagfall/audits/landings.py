@@ -28,7 +28,7 @@ def landing_reconciliation(typed: DataFrame, runs: DataFrame) -> DataFrame:
 
     ``outside_month`` counts the records picked up in another month than the run asked for.
     """
-    delivered = _traced(deliveries(typed, VERDICT_DETAILS)).select("*", *unpack("survivor", VERDICT_DETAILS))
+    delivered = _traced(deliveries(typed, VERDICT_DETAILS)).selectExpr("*", *unpack("survivor", VERDICT_DETAILS))
     is_new = F.col("is_first")
     counts = {
         "raw_rows": F.sum("copies"),

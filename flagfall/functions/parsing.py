@@ -1,6 +1,4 @@
-"""Lenient readers for the feed's text values. Text that cannot be read gives null and never fails a job."""
-
-import math
+"""Lenient readers for the feed's text columns. Text that cannot be read gives null and never fails a job."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,25 +11,30 @@ _USUAL_TIME = rf"\A{_DATE}[T ]\d\d:\d\d:\d\d(?:\.\d+)?\z"
 _ANY_TIME = rf"\A\s*({_DATE})(?:[T ](\d\d)(?::(\d\d)(?::(\d\d)(\.\d+)?)?)?(?:Z|([+-]\d\d(?::?\d\d)?))?)?\s*\z"
 
 
-def parse_double(text: Column) -> Column:
+def parse_double(name: str) -> Column:
     """ASCII decimal or exponent notation as a finite double, with minus zero read as zero."""
     # The remainder turns an overflow into NaN and changes nothing else. Unlike a test, it parses the text only once.
-    return F.nanvl(_number(text) % math.inf, F.lit(None)) + 0.0
+    return F.expr(f"nanvl({_number(name)} % double('infinity'), NULL) + 0")
 
 
-def parse_int(text: Column) -> Column:
+def parse_int(name: str) -> Column:
     """A number cut toward zero, so "1.0" is 1 and "2.7" is 2; null beyond 32 bits."""
-    return _number(text).try_cast("int")
+    return F.expr(f"try_cast({_number(name)} AS int)")
 
 
-def _number(text: Column) -> Column:
-    return F.when(text.rlike(_NUMBER_CHARACTERS), text.try_cast("double"))
+def _number(name: str) -> str:
+    return f"CASE WHEN {name} RLIKE r'{_NUMBER_CHARACTERS}' THEN try_cast({name} AS double) END"
 
 
-def parse_timestamp(text: Column) -> Column:
+def parse_timestamp(name: str) -> Column:
     """An ISO date and time, joined by T or a space. Missing time parts are zero, and no offset means UTC."""
-    date, hour, minute, second, fraction, offset = (F.regexp_extract(text, _ANY_TIME, group) for group in range(1, 7))
-    clock = F.concat_ws(":", *(F.lpad(part, 2, "0") for part in (hour, minute, second)))
-    completed = F.concat(date, F.lit("T"), clock, fraction, F.lit("UTC"), offset)
-    with_zone = F.when(text.rlike(_USUAL_TIME), F.concat(text, F.lit("Z"))).when(text.rlike(_ANY_TIME), completed)
-    return with_zone.try_cast("timestamp")
+    date, *clock, fraction, offset = (f"regexp_extract({name}, r'{_ANY_TIME}', {group})" for group in range(1, 7))
+    hour, minute, second = (f"lpad({part}, 2, '0')" for part in clock)
+    with_zone = f"""
+        CASE
+            WHEN {name} RLIKE r'{_USUAL_TIME}' THEN concat({name}, 'Z')
+            WHEN {name} RLIKE r'{_ANY_TIME}'
+                THEN concat({date}, 'T', {hour}, ':', {minute}, ':', {second}, {fraction}, 'UTC', {offset})
+        END
+    """
+    return F.expr(f"try_cast({with_zone} AS timestamp)")

@@ -57,7 +57,7 @@ class Batch:
             *(F.max(name).alias(name) for name in carry),
         )
         wins = F.isnotnull("offered") & (F.isnull("displaced") | (F.col("offered") < F.col("displaced")))
-        return compared.where(wins).select(*TRIP_KEY, *unpack("offered"), "displaced", *carry)
+        return compared.where(wins).selectExpr(*TRIP_KEY, *unpack("offered"), "displaced", *carry)
 
     def new_trips(self, known: DataFrame, *aggregates: Column) -> DataFrame:
         """One row per trip key that is not known yet, with aggregates over its copies in the batch."""

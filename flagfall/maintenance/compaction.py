@@ -12,7 +12,8 @@ TARGET_FILE_BYTES = 128 * 1024 * 1024
 def file_layout(table: PartitionedTable) -> DataFrame:
     """The number of data ``files`` and their ``bytes`` in each partition, from the listing alone."""
     table.location.make_folder()
-    listing = table.spark.read.format("binaryFile").schema(f"length bigint, {table.partition} date").load(table.path)
+    columns = f"path string, modificationTime timestamp, length bigint, content binary, {table.partition} date"
+    listing = table.spark.read.format("binaryFile").schema(columns).load(table.path)
     return listing.groupBy(table.partition).agg(F.count("*").alias("files"), F.sum("length").alias("bytes"))
 
 

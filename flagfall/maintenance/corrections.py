@@ -44,6 +44,5 @@ def _latest_copies(copies: DataFrame) -> DataFrame:
         F.min("first_run_id").alias("first_run_id"),
         F.max("last_run_id").alias("last_run_id"),
     )
-    return per_trip.select(
-        *TRIP_KEY, *unpack("latest"), "first_run_id", "last_run_id", utc.date_of("pickup_ts").alias("pickup_date")
-    )
+    latest = per_trip.selectExpr(*TRIP_KEY, *unpack("latest"), "first_run_id", "last_run_id")
+    return latest.withColumn("pickup_date", utc.date_of("pickup_ts"))

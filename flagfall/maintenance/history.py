@@ -61,4 +61,4 @@ def _verdict_changes(typed: DataFrame) -> DataFrame:
         F.struct(F.lit(-1).alias("sign"), F.col("before").alias("copy")),
     )
     copies = changes.select(*TRIP_KEY, "run_id", F.inline(entries)).dropna(subset="copy")
-    return with_verdict(with_motion(copies.select("*", *unpack("copy", VERDICT_DETAILS))))
+    return with_verdict(with_motion(copies.selectExpr("*", *unpack("copy", VERDICT_DETAILS))))

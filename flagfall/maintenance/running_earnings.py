@@ -43,7 +43,7 @@ class RunningEarnings:
         earlier_totals = self._totals_before(step)
         with arriving(type_records(records)) as batch:
             winners = batch.new_survivors(self.survivors.known_before(step, batch))
-            displaced = F.when(F.isnotnull("displaced"), F.struct(*unpack("displaced")))
+            displaced = F.when(F.isnotnull("displaced"), F.struct(*map(F.expr, unpack("displaced"))))
             winners = self.survivors.record(step, winners.withColumn("displaced", displaced))
         totals = earlier_totals.unionByName(self._change_in_totals(winners))
         self.totals.write_step(step, earnings.merge_totals(totals, list(_TOTALS_KEY)))

@@ -3,7 +3,6 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from flagfall.functions.parsing import parse_double, parse_int, parse_timestamp
 from flagfall.schemas import DOUBLE_FIELDS, FLAG_FIELD, INT_FIELDS, RAW, TIME_FIELDS
@@ -21,5 +20,5 @@ def conform(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 def type_records(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One typed trip per raw record, after the ``keep`` columns. A value that cannot be read becomes null."""
-    typed = [read(F.col(name)).alias(TIME_FIELDS.get(name, name)) for read, names in READERS.items() for name in names]
+    typed = [read(name).alias(TIME_FIELDS.get(name, name)) for read, names in READERS.items() for name in names]
     return conform(records, keep).select(*keep, *typed, FLAG_FIELD)

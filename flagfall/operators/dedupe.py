@@ -5,7 +5,6 @@ last. Choosing the survivor is then a plain ``min``, which Spark applies before
 a trip has, each task sends on one.
 """
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -19,27 +18,27 @@ GROUPING_KEY = ("pickup_ts", *(name for name in TRIP_KEY if name != "pickup_ts")
 # The leading details, which with the trip key are all that the row rules look at.
 VERDICT_DETAILS = DETAILS[: DETAILS.index("fare_amount") + 1]
 
+_NULL = "double('infinity')"
+
 
 def version(details: Sequence[str] = DETAILS) -> Column:
     """A row's details as one sortable value. Typed numbers are finite, so infinity can stand for null."""
-    parts = []
-    for name in details:
-        if TYPED[name] == "string":
-            parts += [F.isnull(name).alias(f"{name}_is_null"), F.col(name)]
-        else:
-            parts.append(F.coalesce(name, F.lit(math.inf)).alias(name))
-    return F.struct(*parts)
+    parts = (
+        f"isnull({name}) AS no_{name}, {name}" if TYPED[name] == "string" else f"coalesce({name}, {_NULL}) AS {name}"
+        for name in details
+    )
+    return F.expr(f"struct({', '.join(parts)})")
 
 
-def unpack(packed: str, details: Sequence[str] = DETAILS) -> list[Column]:
-    """The detail columns held in the version column named ``packed``."""
-    columns = []
+def unpack(packed: str, details: Sequence[str] = DETAILS) -> list[str]:
+    """SQL expressions for the detail columns held in the version column named ``packed``."""
+    expressions = []
     for name in details:
-        value = F.col(f"{packed}.{name}")
+        value = f"{packed}.{name}"
         if TYPED[name] != "string":
-            value = F.when(value < math.inf, value.cast(TYPED[name]))
-        columns.append(value.alias(name))
-    return columns
+            value = f"CASE WHEN {value} < {_NULL} THEN CAST({value} AS {TYPED[name]}) END"
+        expressions.append(f"{value} AS {name}")
+    return expressions
 
 
 def deduplicate(typed: DataFrame) -> DataFrame:
@@ -47,12 +46,13 @@ def deduplicate(typed: DataFrame) -> DataFrame:
     # The least version begins with the least leading details. Aggregating those apart lets Spark drop the other
     # eight columns, down to the scan, from every plan that does not use them.
     survivors = typed.groupBy(*GROUPING_KEY).agg(
-        F.min(version(VERDICT_DETAILS)).alias("leading"), F.min(version()).alias("whole")
+        F.min(version(VERDICT_DETAILS)).alias("head"), F.min(version()).alias("whole")
     )
     # Tying the key to the aggregate keeps later filters above it; pushed down, each would parse the raw text again.
-    key = [F.when(F.isnotnull("leading"), F.col(name)).alias(name) for name in TRIP_KEY]
-    details = unpack("leading", VERDICT_DETAILS) + unpack("whole", DETAILS[len(VERDICT_DETAILS) :])
-    return survivors.select(*key, *details).select(*TYPED)
+    columns = {name: f"CASE WHEN head IS NOT NULL THEN {name} END AS {name}" for name in TRIP_KEY}
+    columns.update(zip(DETAILS, unpack("whole")))
+    columns.update(zip(VERDICT_DETAILS, unpack("head", VERDICT_DETAILS)))
+    return survivors.selectExpr(*(columns[name] for name in TYPED))
 
 
 def deliveries(typed: DataFrame, details: Sequence[str] = DETAILS) -> DataFrame:

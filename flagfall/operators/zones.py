@@ -35,7 +35,7 @@ class ZoneLookup:
         An unreadable id becomes null and matches no trip; an empty name becomes null.
         """
         rows = entries.select(
-            parse_int(F.col("locationid")).alias("zone_id"),
+            parse_int("locationid").alias("zone_id"),
             F.nullif("borough", F.lit("")).alias("borough"),
             F.nullif("zone_name", F.lit("")).alias("zone"),
         )

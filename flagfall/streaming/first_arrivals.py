@@ -28,7 +28,7 @@ class DedupeStream(StreamJob):
         with arriving(type_records(batch)) as arrived:
             known = self.trips.known_before(batch_id, arrived).select(*TRIP_KEY)
             new = arrived.new_trips(known, F.min(version()).alias("copy"))
-            self.trips.record(batch_id, new.select(*TRIP_KEY, *unpack("copy")))
+            self.trips.record(batch_id, new.selectExpr(*TRIP_KEY, *unpack("copy")))
 
     def result(self) -> DataFrame:
         return self.trips.read()

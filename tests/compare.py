@@ -51,11 +51,14 @@ def assert_matches_sql(actual: DataFrame, archive_path: str, sql: str) -> None:
     """The same column names, types and rows as the statement gives on the archive."""
     with connect(archive_path) as connection:
         expected = connection.sql(sql)
-        types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
-        assert actual.dtypes == list(zip(expected.columns, types))
+        assert actual.dtypes == list(zip(expected.columns, map(spark_type, expected.types)))
         assert_same_rows(actual, expected.fetchall())
 
 
+def spark_type(duckdb_type) -> str:
+    return _SPARK_TYPES.get(str(duckdb_type), str(duckdb_type).lower())
+
+
 def at(text: str) -> dt.datetime:
     return dt.datetime.fromisoformat(text)
 
