@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flagfall.functions.keys import fingerprint
+from flagfall.functions.rows import computed_once
 from flagfall.functions.totals import as_decimal
 from flagfall.operators.dedupe import GROUPING_KEY
 from flagfall.operators.joins import measured
@@ -24,15 +25,17 @@ _RIDE = tuple(name for name in GROUPING_KEY if name != "total_amount")
 
 def fare_reconciliation(trips: DataFrame) -> DataFrame:
     """The trips whose total differs from the sum of their eight charges, in whole cents. A null charge counts as 0."""
-    amounts = ("total_amount", *CHARGES)
     charges = functools.reduce(operator.add, (F.coalesce(_cents(name), F.lit(0.0)) for name in CHARGES))
-    sums = trips.where(F.greatest(*map(F.abs, amounts)) <= _LARGEST_AMOUNT).select(
-        *TRIP_KEY,
-        charges.try_cast("bigint").alias("charges_cents"),
-        functools.reduce(operator.add, (F.isnull(name).cast("int") for name in CHARGES)).alias("null_charges"),
+    in_range = F.greatest(*map(F.abs, ("total_amount", *CHARGES))) <= _LARGEST_AMOUNT
+    cents = computed_once(
+        charges_cents=F.when(in_range, charges).cast("bigint"), total_cents=_cents("total_amount").try_cast("bigint")
+    )
+    null_charges = functools.reduce(operator.add, (F.isnull(name).cast("int") for name in CHARGES))
+    return (
+        trips.select(*TRIP_KEY, cents, null_charges.alias("null_charges"))
+        .selectExpr(*TRIP_KEY, "charges_cents", "total_cents - charges_cents AS gap_cents", "null_charges")
+        .where("gap_cents <> 0")
     )
-    gap = (_cents("total_amount") - F.col("charges_cents")).try_cast("bigint")
-    return sums.select(*TRIP_KEY, "charges_cents", gap.alias("gap_cents"), "null_charges").where("gap_cents <> 0")
 
 
 def _cents(name: str) -> Column:

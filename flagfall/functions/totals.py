@@ -46,6 +46,14 @@ def exact_mean(value: Column | str) -> Column:
     return F.try_divide(exact_sum(value), F.count(value))
 
 
+def rounded(value: Column | str, places: int) -> Column:
+    """What Spark's ``round`` gives. That goes through decimal text, which is slow, so only near ties are left to it."""
+    value = _column(value)
+    scaled = value * 10**places
+    clear = (F.abs(scaled - F.rint(scaled)) < 0.49) & (F.abs(value) < _LARGEST_EXACT)
+    return F.when(clear, F.rint(scaled) / 10**places + 0.0).otherwise(F.round(value, places))
+
+
 def as_decimal(value: Column | str) -> Column:
     """A double by its shortest decimal form, for comparisons that must not be off by a last bit; null from 1e18 up."""
     return _column(value).try_cast("decimal(33,15)")

@@ -11,7 +11,7 @@ from flagfall.functions import utc
 from flagfall.functions.totals import exact_sum
 from flagfall.operators.features import trip_seconds
 from flagfall.operators.joins import broadcast_if_small, measured
-from flagfall.operators.quantiles import MEDIAN, group_quantiles, value_counts
+from flagfall.operators.quantiles import MEDIAN, grid_quantiles, value_counts
 from flagfall.schemas import ROUTE
 from flagfall.session import local_frame
 from flagfall.workspace import checkpoint
@@ -64,8 +64,9 @@ def fastest_zone_paths(clean: DataFrame, min_trips: int = 5) -> DataFrame:
     This is Bellman-Ford from all zones at once: each step extends only the paths that the last one improved.
     """
     between_zones = clean.where((F.col("duration_min") > 0) & (F.col("pulocationid") != F.col("dolocationid")))
-    medians = group_quantiles(between_zones.withColumn("seconds", trip_seconds()), ROUTE, "seconds", {"median": MEDIAN})
-    legs = checkpoint(medians.where(F.col("group_trips") >= min_trips).select(*ROUTE, "median"))
+    counts = value_counts(between_zones.withColumn("seconds", trip_seconds()), *ROUTE, "seconds")
+    medians = grid_quantiles(counts, ROUTE, "seconds", {"median": MEDIAN})
+    legs = checkpoint(medians.where(F.col("trips") >= min_trips).select(*ROUTE, "median"))
     onward = measured(legs.toDF("to_zone_id", "next_zone_id", "leg_seconds"))
 
     direct = legs.toDF("from_zone_id", "to_zone_id", "direct_seconds")

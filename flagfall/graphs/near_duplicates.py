@@ -6,11 +6,15 @@ wide as the tolerance: all trips in a cell are linked, and other links can only
 connected components of the cells.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flagfall.functions import utc
+from flagfall.functions.keys import fingerprint
+from flagfall.functions.rows import one_row_each, record
 from flagfall.graphs.components import label_components
+from flagfall.operators.joins import measured
+from flagfall.operators.running import running_min, with_running
 from flagfall.schemas import TRIP_KEY
 from flagfall.workspace import materialize
 
@@ -20,19 +24,21 @@ _RIDE = ("total_amount", "trip_distance", "pulocationid", "dolocationid", "vendo
 # Steps in pickup and dropoff to half of a cell's eight neighbours; the other half take these steps toward it.
 _DIRECTIONS = ((0, 1), (1, -1), (1, 0), (1, 1))
 
-_TOLERANCES_PER_SPAN = 120
-
 
 def near_duplicate_groups(trips: DataFrame, tolerance_seconds: int = 30) -> DataFrame:
-    """The distinct trips that are linked, directly or through any chain, with their group's size and first member."""
-    slots = [utc.slot_of(name, tolerance_seconds).alias(axis) for name, axis in zip(_TIMES, "xy")]
-    cell = F.struct(*slots, F.struct(*_RIDE).alias("ride"))
-    points = materialize(_not_alone(trips.select(*TRIP_KEY), tolerance_seconds).withColumn("cell", cell))
+    """The trips that are linked, directly or through any chain, with their group's size and first member.
+
+    Exact copies of a trip may be among ``trips``, and count once.
+    """
+    keys = materialize(trips.select(*TRIP_KEY)).dropna(subset=list(_TIMES))
+    x, y = (utc.slot_of(name, tolerance_seconds) for name in _TIMES)
+    cell = record(x=x, y=y, ride=F.struct(*_RIDE))
+    points = materialize(_not_alone(keys, tolerance_seconds).distinct().withColumn("cell", cell))
     members = materialize(label_components(points, "cell", _linked_cells(points, tolerance_seconds)))
 
     times = F.struct(*_TIMES)
     groups = members.groupBy("cell").agg(F.count("*").alias("group_size"), F.min(times).alias("first"))
-    return members.join(materialize(groups.where(F.col("group_size") > 1)), "cell").select(
+    return members.join(measured(groups.where(F.col("group_size") > 1)), "cell").select(
         *TRIP_KEY,
         "group_size",
         *(F.col(f"first.{name}").alias(f"group_{name}") for name in _TIMES),
@@ -40,51 +46,48 @@ def near_duplicate_groups(trips: DataFrame, tolerance_seconds: int = 30) -> Data
     )
 
 
-def _not_alone(trips: DataFrame, tolerance_seconds: int) -> DataFrame:
-    """Drop the great majority of trips, which have no pickup of the same ride near their own.
-
-    Rides are sorted within short spans of time, so a very common ride is split up. A trip close to the edge of its
-    span is kept, since its neighbour may lie beyond.
-    """
-    span = tolerance_seconds * _TOLERANCES_PER_SPAN
-    second = F.unix_seconds("pickup_ts")
-    in_order = Window.partitionBy(utc.slot_of("pickup_ts", span), *_RIDE).orderBy("pickup_ts")
-    since_edge = F.pmod(second, F.lit(span))
-    gaps = second - F.lag(second).over(in_order), F.lead(second).over(in_order) - second, since_edge, span - since_edge
-    nearest = F.when(F.isnotnull("dropoff_ts"), F.least(*gaps))
-    timed = trips.dropna(subset="pickup_ts")
-    return timed.withColumn("nearest", nearest).where(F.col("nearest") <= tolerance_seconds).drop("nearest")
+def _not_alone(keys: DataFrame, tolerance_seconds: int) -> DataFrame:
+    """Drop the great majority of trips: those whose ride has no other trip in the same or an adjacent pickup slot."""
+    placed = keys.withColumns({"ride": fingerprint(_RIDE), "slot": utc.slot_of("pickup_ts", tolerance_seconds)})
+    pickups_differ, dropoffs_differ = (F.min(name) != F.max(name) for name in _TIMES)
+    shared_slots = (
+        placed.withColumn("first_slot", F.expr("explode(array(slot - 1, slot))"))
+        .groupBy("ride", "first_slot")
+        .agg((pickups_differ | dropoffs_differ).alias("shared"))
+        .where("shared")
+        .selectExpr("ride", "explode(array(first_slot, first_slot + 1)) AS slot")
+    )
+    return placed.join(measured(shared_slots), ["ride", "slot"], "left_semi").select(*TRIP_KEY)
 
 
 def _linked_cells(points: DataFrame, tolerance_seconds: int) -> DataFrame:
     """The pairs of adjacent cells between which there is a link.
 
-    A point reaches one in the next cell if that one is no further into its own cell along either axis of the step. A
-    running minimum over both cells' points, in the order of one axis, finds whether there is such a point.
+    A point reaches one in the far cell if that one is no deeper into its own cell along either axis of the step.
+    Across a side, comparing the two cells' extremes settles that. Across a corner, it takes a running minimum of the
+    dropoff depth in the order of the pickup depth.
     """
-    sides = [
-        F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy"), F.lit(far).alias("far"))
-        for dx, dy in _DIRECTIONS
-        for far in (0, 1)
-    ]
+    sides = one_row_each(*(record(dx=dx, dy=dy, far=far) for dx, dy in _DIRECTIONS for far in (0, 1)))
     dx, dy, far = F.col("dx"), F.col("dy"), F.col("far")
     into_x, into_y = (F.pmod(F.unix_micros(name), F.lit(tolerance_seconds * utc.MICROS)) for name in _TIMES)
-    at_borders = points.select("*", F.inline(F.array(*sides))).select(
-        (F.col("cell.x") - far * dx).alias("x"),
-        (F.col("cell.y") - far * dy).alias("y"),
-        "cell.ride",
-        dx,
-        dy,
-        far,
-        (dx * into_x).alias("depth_x"),
-        (dy * into_y).alias("depth_y"),
+    depth = F.when(dy == 0, into_x).otherwise(dy * into_y)
+    steps = (
+        points.select("*", sides)
+        .groupBy(
+            (F.col("cell.x") - far * dx).alias("x"),
+            (F.col("cell.y") - far * dy).alias("y"),
+            "cell.ride",
+            dx,
+            dy,
+            (F.abs(dx * dy) * into_x).alias("along"),
+        )
+        .agg(F.max(F.when(far == 0, depth)).alias("near_depth"), F.min(F.when(far == 1, depth)).alias("far_depth"))
     )
-    border = Window.partitionBy("x", "y", "ride", "dx", "dy").orderBy("depth_x")
     return (
-        at_borders.withColumn("nearest_far", F.min(F.when(far == 1, F.col("depth_y"))).over(border))
-        .where((far == 0) & (F.col("nearest_far") <= F.col("depth_y")))
+        with_running(steps, ["x", "y", "ride", "dx", "dy"], ["along"], {"least_far_depth": running_min("far_depth")})
+        .where(F.col("least_far_depth") <= F.col("near_depth"))
         .select(
             F.struct("x", "y", "ride").alias("near_cell"),
-            F.struct((F.col("x") + dx).alias("x"), (F.col("y") + dy).alias("y"), "ride").alias("far_cell"),
+            record(x=F.col("x") + dx, y=F.col("y") + dy, ride="ride").alias("far_cell"),
         )
     )

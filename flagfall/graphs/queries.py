@@ -8,7 +8,7 @@ from flagfall.graphs import communities, flows, near_duplicates, shifts
 
 def near_duplicate_groups(spark: SparkSession, archive_path: str) -> DataFrame:
     """Chains of trips resent with slightly different times."""
-    return near_duplicates.near_duplicate_groups(Archive(spark, archive_path).trips())
+    return near_duplicates.near_duplicate_groups(Archive(spark, archive_path).typed())
 
 
 def zone_flow_rank(spark: SparkSession, archive_path: str) -> DataFrame:

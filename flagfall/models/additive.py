@@ -7,9 +7,8 @@ shuffles partial sums once, and the solver then passes over a table that is boun
 from collections.abc import Mapping
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher, SQLTransformer
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.feature import CountVectorizer, SQLTransformer
+from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,55 +18,41 @@ from flagfall.workspace import cached
 # Input names, each with the SQL expression that gives a trip's category. Null is a category too.
 Factors = Mapping[str, str]
 
-# Categories are hashed into this many effects, so the model's size is fixed and unseen ones need no special case.
-_EFFECTS = 1 << 15
+_CELL = {"categories": "array<string>", "label": "double", "weight": "double"}
+
+# The commonest categories get an effect of their own, which fixes the model's size. Rarer ones count as average, like
+# those never seen in training.
+_EFFECTS = 2048
 
 # Each effect is pulled toward zero as if by this much weight of average trips, which tames rare categories.
 _SHRINKAGE = 10.0
 
-_MAX_ITERATIONS = 50
-_TOLERANCE = 1e-5
-
 
 def fit_mean(trips: DataFrame, factors: Factors, target: Column, weight: Column, prior: float) -> PipelineModel:
     """Learn the weighted mean of ``target`` as a sum of effects. Without any trips, ``prediction`` is ``prior``."""
-    cells = (
-        _categories(factors)
-        .transform(trips)
-        .groupBy(*factors)
-        .agg((F.sum(weight * target) / F.sum(weight)).alias("label"), F.sum(weight).alias("weight"))
-    )
-    return _fit(LinearRegression(solver="l-bfgs"), factors, cells, [prior])
+    return _fit(LinearRegression(solver="normal", standardization=False), trips, factors, target, weight, prior)
 
 
 def fit_chance(trips: DataFrame, factors: Factors, event: Column) -> PipelineModel:
-    """Learn the log odds of ``event`` as a sum of effects. Without any trips, its ``probability`` is a half."""
-    cells = (
-        _categories(factors)
-        .transform(trips)
-        .groupBy(*factors, event.cast("double").alias("label"))
-        .agg(F.count("*").alias("weight"))
-    )
-    return _fit(LogisticRegression(family="binomial"), factors, cells, [0.0, 1.0])
-
-
-def _categories(factors: Factors) -> SQLTransformer:
-    columns = ", ".join(f"coalesce(CAST({sql} AS string), '') AS {name}" for name, sql in factors.items())
-    return SQLTransformer(statement=f"SELECT *, {columns} FROM __THIS__")
+    """Learn the log odds of ``event`` as a sum of effects. ``prediction`` is its chance, a half without any trips."""
+    logistic = GeneralizedLinearRegression(family="binomial", tol=1e-3)
+    return _fit(logistic, trips, factors, event.cast("double"), F.lit(1.0), prior=0.5)
 
 
 def _fit(
-    estimator: LinearRegression | LogisticRegression, factors: Factors, cells: DataFrame, prior_labels: list[float]
+    regression: LinearRegression | GeneralizedLinearRegression,
+    trips: DataFrame,
+    factors: Factors,
+    target: Column,
+    weight: Column,
+    prior: float,
 ) -> PipelineModel:
-    prior = local_frame(cells.sparkSession, [(label, 1.0) for label in prior_labels], {"label": "double", "weight": "double"})
-    hasher = FeatureHasher(inputCols=list(factors), outputCol="features", numFeatures=_EFFECTS)
-    with cached(hasher.transform(cells.unionByName(prior, allowMissingColumns=True)).drop(*factors)) as examples:
-        (total_weight,) = examples.agg(F.sum("weight")).first()
-        estimator.setParams(
-            weightCol="weight",
-            regParam=_SHRINKAGE / total_weight,
-            standardization=False,
-            maxIter=_MAX_ITERATIONS,
-            tol=_TOLERANCE,
-        )
-        return PipelineModel([_categories(factors), hasher, estimator.fit(examples)])
+    labels = ", ".join(f"concat_ws('=', '{name}', CAST({sql} AS string))" for name, sql in factors.items())
+    categorize = SQLTransformer(statement=f"SELECT *, array({labels}) AS categories FROM __THIS__")
+    mean = F.sum(weight * target) / F.sum(weight)
+    observed = categorize.transform(trips).groupBy("categories").agg(mean, F.sum(weight))
+    with cached(local_frame(trips.sparkSession, [(["prior"], prior, 1.0)], _CELL).union(observed)) as cells:
+        (total_weight,) = cells.agg(F.sum("weight")).first()
+        encode = CountVectorizer(inputCol="categories", outputCol="features", vocabSize=_EFFECTS).fit(cells)
+        regression.setParams(weightCol="weight", regParam=_SHRINKAGE / total_weight)
+        return PipelineModel([categorize, encode, regression.fit(encode.transform(cells))])

@@ -11,8 +11,9 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flagfall.functions.rows import one_row_each, record
 from flagfall.operators.joins import measured
-from flagfall.operators.quantiles import MEDIAN, group_quantiles
+from flagfall.operators.quantiles import MEDIAN, grid_quantiles, value_counts
 from flagfall.operators.running import running_sum, with_running
 from flagfall.schemas import TRIP_KEY
 from flagfall.workspace import materialize
@@ -61,9 +62,10 @@ def anomaly_scores(clean: DataFrame) -> DataFrame:
     values = {name: F.expr(signal.value) for name, signal in SIGNALS.items()}
     trips = materialize(clean.withColumns(values | peers).select(*TRIP_KEY, *values, *peers))
 
-    readings = [F.struct(F.col(group).alias("peers"), _step(group.rpartition("_")[0]).alias("step")) for group in peers]
-    quantiles = group_quantiles(trips.select(F.inline(F.array(*readings))).dropna(), ["peers"], "step", _QUANTILES)
-    norms = measured(quantiles.where(F.col("group_trips") >= MIN_PEERS).select("peers", F.struct(*_QUANTILES)))
+    readings = one_row_each(*(record(peers=group, step=_step(group.rpartition("_")[0])) for group in peers))
+    counts = value_counts(trips.select(readings).dropna(), "peers", "step")
+    quantiles = grid_quantiles(counts, ["peers"], "step", _QUANTILES)
+    norms = measured(quantiles.where(F.col("trips") >= MIN_PEERS).select("peers", F.struct(*_QUANTILES)))
     for group in peers:
         trips = trips.join(norms.toDF(group, f"{group}_norm"), group, "left")
 

@@ -4,7 +4,6 @@ import functools
 import operator
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -49,7 +48,7 @@ def predict_no_tip(model: PipelineModel, trips: DataFrame) -> DataFrame:
     return model.transform(trips.where(has_known_tip())).select(
         *TRIP_KEY,
         (F.col("tip_amount") == 0).alias("no_tip"),
-        vector_to_array("probability")[1].alias("no_tip_probability"),
+        F.col("prediction").alias("no_tip_probability"),
     )
 
 

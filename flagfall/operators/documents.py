@@ -3,7 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "damage"}
+from flagfall.functions.rows import computed_once
+
+_STANDARD_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "damage",
+}
 
 
 def with_document(rows: DataFrame, name: str, text: Column, shape: str) -> DataFrame:
@@ -18,7 +24,7 @@ def with_document(rows: DataFrame, name: str, text: Column, shape: str) -> DataF
     result = F.col("_envelope")
     intact = result["closed"] & result["damage"].isNull() & (F.array_size(result["enclosed"]) == 2)
     return (
-        rows.withColumn("_envelope", F.explode_outer(F.array(parsed)))
+        rows.select("*", computed_once(_envelope=parsed))
         .withColumn(name, F.when(intact, F.get(result["enclosed"], 0)))
         .drop("_envelope")
     )

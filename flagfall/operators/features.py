@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flagfall.functions import utc
+from flagfall.functions.totals import rounded
 
 # Distance bands, each with the mileage at which it ends, and the labels for longer and for missing distances.
 DISTANCE_BANDS = {"0-1 mi": 1, "1-3 mi": 3, "3-10 mi": 10}
@@ -21,10 +22,10 @@ def trip_seconds() -> Column:
 
 def with_motion(trips: DataFrame) -> DataFrame:
     """Add ``duration_min``, to two places, and ``avg_mph``, to one place and from that rounded duration."""
-    # Sixtieths never fall halfway between two hundredths, so the far cheaper rint gives what round would.
+    # Sixtieths never fall halfway between two hundredths, so rint gives what round would.
     timed = trips.withColumn("duration_min", F.rint(trip_seconds() * 100 / utc.MINUTE) / 100)
     hours = _if_positive(F.col("duration_min")) / 60
-    return timed.withColumn("avg_mph", F.round(F.col("trip_distance") / hours, 1))
+    return timed.withColumn("avg_mph", rounded(F.col("trip_distance") / hours, 1))
 
 
 def with_features(trips: DataFrame) -> DataFrame:

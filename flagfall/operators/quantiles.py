@@ -1,11 +1,18 @@
-"""Exact quantiles from counts per value, so that the work per group follows its distinct values and not its rows."""
+"""Exact quantiles from counts per value, so that the work per group follows its distinct values and not its rows.
+
+Of a group's n values in ascending order, quantile p is the one at position ceil(p * n). Values are never null.
+"""
 
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from flagfall.operators.running import running_sum, with_running
+
+Quantiles = Mapping[str, Fraction]
+
 MEDIAN = Fraction(1, 2)
 
 
@@ -14,23 +21,28 @@ def value_counts(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.groupBy(*columns).agg(F.count("*").alias("trips"))
 
 
-def with_quantiles(counts: DataFrame, group: Sequence[str], value: str, quantiles: Mapping[str, Fraction]) -> DataFrame:
-    """Add ``group_trips``, the group's size n, and for each named quantile p the value at position ceil(p * n).
+def exact_quantiles(counts: DataFrame, group: Sequence[str], value: str, quantiles: Quantiles) -> DataFrame:
+    """From ``value_counts``, each group's ``trips`` and named quantiles. A group may have any number of values."""
+    sums = {"_reached": running_sum("trips"), "_onward": running_sum("trips", backward=True)}
+    ranked = with_running(counts, group, [value], sums).withColumn("_size", F.expr("_reached + _onward - trips"))
+    return _pick(ranked, group, value, quantiles)
+
 
-    Each row of ``counts`` stands for ``trips`` trips. Meant for values on a grid, such as the 21,601 durations that
-    a clean trip can have: these bound the window, however busy the group is.
+def grid_quantiles(
+    counts: DataFrame, group: Sequence[str], value: str, quantiles: Quantiles, *aggregates: Column
+) -> DataFrame:
+    """The same with one shuffle, for values on a grid, and with further ``aggregates`` over each group's counts.
+
+    The grid bounds the window however busy a group is: a clean trip, for one, has one of only 21,601 durations.
     """
     whole = Window.partitionBy(*group)
-    reached = F.sum("trips").over(whole.orderBy(value))
-    ranked = counts.withColumns({"_reached": reached, "group_trips": F.sum("trips").over(whole)})
-    found = {}
-    for name, p in quantiles.items():
-        far_enough = F.col("_reached") * p.denominator >= F.col("group_trips") * p.numerator
-        found[name] = F.min(F.when(far_enough, F.col(value))).over(whole)
-    return ranked.withColumns(found).drop("_reached")
-
-
-def group_quantiles(rows: DataFrame, group: Sequence[str], value: str, quantiles: Mapping[str, Fraction]) -> DataFrame:
-    """One row per group, with ``group_trips`` and the named quantiles of a value that is never null."""
-    counts = with_quantiles(value_counts(rows, *group, value), group, value, quantiles)
-    return counts.select(*group, "group_trips", *quantiles).distinct()
+    sums = {"_reached": F.sum("trips").over(whole.orderBy(value)), "_size": F.sum("trips").over(whole)}
+    return _pick(counts.withColumns(sums), group, value, quantiles, *aggregates)
+
+
+def _pick(ranked: DataFrame, group: Sequence[str], value: str, quantiles: Quantiles, *aggregates: Column) -> DataFrame:
+    found = (
+        F.min(F.when(F.col("_reached") * p.denominator >= F.col("_size") * p.numerator, F.col(value))).alias(name)
+        for name, p in quantiles.items()
+    )
+    return ranked.groupBy(*group).agg(F.sum("trips").alias("trips"), *found, *aggregates)

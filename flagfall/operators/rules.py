@@ -6,6 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flagfall.functions.rows import computed_once
+
 # Rule names, in the order in which reasons are listed, each with the SQL condition under which a trip breaks it.
 Rules = Mapping[str, str]
 
@@ -40,8 +42,8 @@ def reject_reason(rules: Rules = STANDARD_RULES) -> Column:
 
 
 def with_verdict(trips: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
-    """Add ``reject_reason`` to trips that have their duration and speed."""
-    return trips.withColumn("reject_reason", reject_reason(rules))
+    """Set ``reject_reason`` on trips that have their duration and speed."""
+    return trips.drop("reject_reason").select("*", computed_once(reject_reason=reject_reason(rules)))
 
 
 def is_clean(reason: str = "reject_reason") -> Column:

@@ -4,7 +4,9 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from flagfall.functions import utc
+from flagfall.functions.rows import one_row_each, record
 from flagfall.functions.totals import exact_sum
+from flagfall.operators.running import running_min, running_sum, with_running
 from flagfall.workspace import checkpoint
 
 _MINUTE_MICROS = utc.MINUTE * utc.MICROS
@@ -13,13 +15,13 @@ _HOUR_MICROS = utc.HOUR * utc.MICROS
 
 def zone_net_flow(clean: DataFrame) -> DataFrame:
     """Dropoffs minus pickups per zone and clock hour, and their balance since midnight."""
-    ends = F.array(
-        _event(zone_id=F.col("pulocationid"), instant=F.col("pickup_ts"), arrives=F.lit(False)),
-        _event(zone_id=F.col("dolocationid"), instant=F.col("dropoff_ts"), arrives=F.lit(True)),
+    ends = one_row_each(
+        record(zone_id="pulocationid", instant="pickup_ts", arrives=False),
+        record(zone_id="dolocationid", instant="dropoff_ts", arrives=True),
     )
     hours = (
         clean.where(F.isnotnull("dolocationid"))
-        .select(F.inline(ends))
+        .select(ends)
         .groupBy("zone_id", utc.slot_start(utc.slot_of("instant", utc.HOUR), utc.HOUR).alias("hour_start"))
         .agg(F.count_if(~F.col("arrives")).alias("pickups"), F.count_if("arrives").alias("dropoffs"))
         .withColumn("net_inflow", F.col("dropoffs") - F.col("pickups"))
@@ -31,27 +33,27 @@ def zone_net_flow(clean: DataFrame) -> DataFrame:
 def trips_in_progress(clean: DataFrame) -> DataFrame:
     """Per pickup borough and clock hour: the trips under way, their minutes in that hour, and the most at one instant.
 
-    Each trip is cut at the full hours, so every borough-hour can be swept on its own, over its distinct instants.
+    Each trip is cut at the full hours, into at most seven pieces. A running sum over the distinct instants at which
+    pieces begin and end then gives the number under way.
     """
     start, end = F.unix_micros("pickup_ts"), F.unix_micros("dropoff_ts")
     hours = F.sequence(utc.slot_of("pickup_ts", utc.HOUR), utc.slot_of(F.timestamp_micros(end - 1), utc.HOUR))
     hour_start = F.col("hour") * _HOUR_MICROS
     enters, leaves = F.greatest(start, hour_start), F.least(end, hour_start + _HOUR_MICROS)
-    events = F.array(
-        _event(instant=enters, change=F.lit(1), micros=(leaves - enters).cast("double")),
-        _event(instant=leaves, change=F.lit(-1), micros=F.lit(None).cast("double")),
+    events = one_row_each(
+        record(instant=enters, change=1, micros=(leaves - enters).cast("double")),
+        record(instant=leaves, change=-1, micros=None),
     )
     instants = (
         clean.where(start < end)
         .select("pu_borough", "pickup_ts", "dropoff_ts", F.explode(hours).alias("hour"))
-        .select("pu_borough", "hour", F.inline(events))
+        .select("pu_borough", "hour", events)
         .groupBy("hour", "pu_borough", "instant")
         .agg(F.sum("change").alias("change"), F.count("micros").alias("entering"), F.sum("micros").alias("micros"))
     )
-    under_way = F.sum("change").over(Window.partitionBy("hour", "pu_borough").orderBy("instant"))
-    peak = F.max(F.struct("under_way", (-F.col("instant")).alias("minus_instant")))
+    peak = F.max(record(under_way="under_way", minus_instant=-F.col("instant")))
     return (
-        instants.withColumn("under_way", under_way)
+        with_running(instants, ["hour", "pu_borough"], ["instant"], {"under_way": running_sum("change")})
         .groupBy("hour", "pu_borough")
         .agg(
             utc.slot_start(F.col("hour"), utc.HOUR).alias("hour_start"),
@@ -67,42 +69,29 @@ def trips_in_progress(clean: DataFrame) -> DataFrame:
 def wait_after_dropoff(clean: DataFrame, max_wait_minutes: int = 60) -> DataFrame:
     """Per dropoff zone and hour of day, the mean time to the zone's next pickup and what that fare pays.
 
-    This is an as-of match without a join. Time is cut into spans as long as the longest wait, and each pickup is also
-    entered in the span before its own. A dropoff's next pickup is then always within its zone and span.
+    This is an as-of match without a join: a zone's dropoffs and pickups are put on one timeline, along which the
+    earliest pickup is carried backward. At equal times pickups come first, so only later ones reach a dropoff.
     """
-    span = max_wait_minutes * utc.MINUTE
-
-    def event(zone: str, instant: str, spans_back: int, dropoffs: int) -> Column:
-        return _event(
-            zone_id=F.col(zone),
-            span=utc.slot_of(instant, span) - spans_back,
-            instant=F.col(instant),
-            dropoffs=F.lit(dropoffs),
-        )
-
-    pickups = (event("pulocationid", "pickup_ts", spans_back, dropoffs=0) for spans_back in (0, 1))
-    events = F.array(event("dolocationid", "dropoff_ts", 0, dropoffs=1), *pickups)
-    is_pickup = F.col("dropoffs") == 0
-    instants = (
-        clean.select(F.inline(events), "total_amount")
+    events = one_row_each(
+        record(zone_id="dolocationid", instant="dropoff_ts", is_dropoff=True, total=None),
+        record(zone_id="pulocationid", instant="pickup_ts", is_dropoff=False, total="total_amount"),
+    )
+    timeline = (
+        clean.select(events)
         .where(F.isnotnull("zone_id"))
-        .groupBy("span", "zone_id", "instant")
-        .agg(
-            F.sum("dropoffs").alias("dropoffs"),
-            F.max(is_pickup).alias("has_pickup"),
-            F.max(F.when(is_pickup, F.col("total_amount"))).alias("total"),
-        )
+        .groupBy("zone_id", "instant", "is_dropoff")
+        .agg(F.count("*").alias("trips"), F.max("total").alias("total"))
+        .withColumn("pickup", F.when(~F.col("is_dropoff"), F.struct("instant", "total")))
+        .drop("total")
     )
-    later = Window.partitionBy("span", "zone_id").orderBy(F.desc("instant")).rowsBetween(Window.unboundedPreceding, -1)
-    following = F.last(F.when(F.col("has_pickup"), F.struct("instant", "total")), ignorenulls=True).over(later)
     wait = F.unix_micros("next.instant") - F.unix_micros("instant")
-    matched = F.when(wait <= span * utc.MICROS, F.col("dropoffs"))
+    matched = F.when(wait <= max_wait_minutes * _MINUTE_MICROS, F.col("trips"))
     return (
-        instants.withColumn("next", following)
-        .where(F.col("dropoffs") > 0)
+        with_running(timeline, ["zone_id"], ["instant", "is_dropoff"], {"next": running_min("pickup", backward=True)})
+        .where("is_dropoff")
         .groupBy(F.col("zone_id").alias("dolocationid"), utc.hour_of("instant").alias("dropoff_hour"))
         .agg(
-            F.sum("dropoffs").alias("dropoffs"),
+            F.sum("trips").alias("dropoffs"),
             F.coalesce(F.sum(matched), F.lit(0)).alias("matched"),
             _weighted_mean(wait / _MINUTE_MICROS, matched).alias("mean_wait_min"),
             _weighted_mean(F.col("next.total"), matched).alias("mean_next_total"),
@@ -133,9 +122,5 @@ def demand_spikes(clean: DataFrame, min_score: float = 4, weeks: int = 4, min_we
     )
 
 
-def _event(**fields: Column) -> Column:
-    return F.struct(*(value.alias(name) for name, value in fields.items()))
-
-
 def _weighted_mean(value: Column, weight: Column) -> Column:
     return exact_sum(value * weight) / F.sum(F.when(value.isNotNull(), weight))

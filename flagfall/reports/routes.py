@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from flagfall.functions.totals import as_decimal, merge_tallies, tally, tally_value
 from flagfall.operators.joins import measured
-from flagfall.operators.quantiles import MEDIAN, group_quantiles, value_counts, with_quantiles
+from flagfall.operators.quantiles import MEDIAN, exact_quantiles, grid_quantiles, value_counts
 from flagfall.operators.zones import ZoneLookup
 from flagfall.schemas import ROUTE, TRIP_KEY, ZONE_NAMES
 from flagfall.workspace import materialize
@@ -15,6 +15,9 @@ from flagfall.workspace import materialize
 # A route needs this many trips before anything counts as usual on it.
 MIN_ROUTE_TRIPS = 10
 
+_TRAVEL_TIMES = {"median_duration": MEDIAN, "p90_duration": Fraction(9, 10)}
+_FARE_QUARTILES = {"q1_fare": Fraction(1, 4), "q3_fare": Fraction(3, 4)}
+
 
 def route_matrix(clean: DataFrame, zones: ZoneLookup) -> DataFrame:
     """The origin-destination table: volume, revenue, mean distance and exact travel-time quantiles per route."""
@@ -24,19 +27,12 @@ def route_matrix(clean: DataFrame, zones: ZoneLookup) -> DataFrame:
         tally("trip_distance").alias("miles"),
         F.count("trip_distance").alias("measured_trips"),
     )
-    quantiles = {"median_duration": MEDIAN, "p90_duration": Fraction(9, 10)}
-    routes = (
-        with_quantiles(by_duration, ROUTE, "duration_min", quantiles)
-        .groupBy(*ROUTE, *quantiles)
-        .agg(
-            F.sum("trips").alias("trips"),
-            tally_value(merge_tallies("revenue")).alias("revenue"),
-            F.try_divide(tally_value(merge_tallies("miles")), F.sum("measured_trips")).alias("mean_distance"),
-        )
-        .withColumn("share_of_origin", F.col("trips") / F.sum("trips").over(Window.partitionBy("pulocationid")))
-    )
+    revenue = tally_value(merge_tallies("revenue")).alias("revenue")
+    mean_distance = F.try_divide(tally_value(merge_tallies("miles")), F.sum("measured_trips")).alias("mean_distance")
+    routes = grid_quantiles(by_duration, ROUTE, "duration_min", _TRAVEL_TIMES, revenue, mean_distance)
+    share = F.col("trips") / F.sum("trips").over(Window.partitionBy("pulocationid"))
     return zones.name_both_ends(routes).select(
-        *ROUTE, *ZONE_NAMES, "trips", "share_of_origin", "revenue", "mean_distance", *quantiles
+        *ROUTE, *ZONE_NAMES, "trips", share.alias("share_of_origin"), "revenue", "mean_distance", *_TRAVEL_TIMES
     )
 
 
@@ -46,32 +42,36 @@ def route_fare_outliers(clean: DataFrame, spreads: int = 3, min_trips: int = MIN
     The range counts as at least 1, so that on a flat-fare route not every other fare is an outlier.
     """
     trips = materialize(clean.dropna(subset=["dolocationid", "fare_amount"]).select(*TRIP_KEY, "fare_amount"))
-    quartiles = group_quantiles(trips, ROUTE, "fare_amount", {"q1_fare": Fraction(1, 4), "q3_fare": Fraction(3, 4)})
-    busy = quartiles.where(F.col("group_trips") >= min_trips).withColumnRenamed("group_trips", "route_trips")
+    quartiles = exact_quantiles(value_counts(trips, *ROUTE, "fare_amount"), ROUTE, "fare_amount", _FARE_QUARTILES)
+    busy = quartiles.where(F.col("trips") >= min_trips).withColumnRenamed("trips", "route_trips")
 
     def side(fare: Column, q1: Column, q3: Column) -> Column:
         margin = F.greatest(q3 - q1, F.lit(1)) * spreads
-        return F.when(fare - q3 > margin, "high").when(q1 - fare > margin, "low").when(~F.isnull(fare + margin), "usual")
+        high, low = fare - q3 > margin, q1 - fare > margin
+        return F.when(high, "high").when(low, "low").when(~high & ~low, "usual")
 
+    # Fares near the quartiles are set aside in doubles first. The rest are decided in decimals, where those fit.
     fares = F.col("fare_amount"), F.col("q1_fare"), F.col("q3_fare")
     return (
         trips.join(measured(busy), list(ROUTE))
         .where(~F.col("fare_amount").between(F.col("q1_fare") - spreads / 2, F.col("q3_fare") + spreads / 2))
         .withColumn("side", F.coalesce(side(*map(as_decimal, fares)), side(*fares)))
         .where(F.col("side") != "usual")
-        .select(*TRIP_KEY, "fare_amount", "route_trips", "q1_fare", "q3_fare", "side")
+        .select(*TRIP_KEY, "fare_amount", "route_trips", *_FARE_QUARTILES, "side")
     )
 
 
 def congestion_index(clean: DataFrame, min_trips: int = MIN_ROUTE_TRIPS) -> DataFrame:
     """When each borough is slow: its trips' durations over their own routes' median, by weekday and hour."""
     cell = ("pu_borough", "day_of_week", "pickup_hour")
-    moving = clean.where(F.isnotnull("dolocationid") & (F.col("duration_min") > 0))
-    counts = value_counts(moving, *ROUTE, *cell, "duration_min")
     duration, usual, trips = F.col("duration_min"), F.col("usual"), F.col("trips")
+    moving = clean.where(F.isnotnull("dolocationid") & (duration > 0))
+    counts = materialize(value_counts(moving, *ROUTE, *cell, "duration_min"))
+
+    all_week = counts.groupBy(*ROUTE, duration).agg(F.sum(trips).alias("trips"))
+    medians = grid_quantiles(all_week, ROUTE, "duration_min", {"usual": MEDIAN}).where(trips >= min_trips)
     per_route = (
-        with_quantiles(counts, ROUTE, "duration_min", {"usual": MEDIAN})
-        .where(F.col("group_trips") >= min_trips)
+        counts.join(measured(medians.drop("trips")), list(ROUTE))
         .groupBy(*ROUTE, *cell)
         .agg(
             F.sum(trips).alias("trips"),
