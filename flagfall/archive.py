@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flagfall.functions.keys import one_of
 from flagfall.operators.conform import type_records
-from flagfall.operators.dedupe import deduplicate
-from flagfall.operators.rules import is_clean
-from flagfall.operators.silver import judge
+from flagfall.operators.dedupe import VERDICT_DETAILS, deduplicate
+from flagfall.operators.features import with_key_features
+from flagfall.operators.rules import is_clean, with_verdict
+from flagfall.operators.silver import clean_rows, judge
 from flagfall.operators.zones import ZoneLookup
 from flagfall.schemas import PICKUP_FIELD, ddl
 from flagfall.sources import bronze, zone_file
@@ -71,17 +72,27 @@ class Archive:
         """One typed row per trip."""
         return deduplicate(self.typed())
 
-    def judged(self) -> DataFrame:
-        """One row per trip, with its derived columns and ``reject_reason``."""
-        return judge(self.trips())
+    def judged(self, itemized: bool = False) -> DataFrame:
+        """One row per trip, with its derived columns and ``reject_reason``.
 
-    def clean(self) -> DataFrame:
+        Most analyses need no charge but the fare and the total. The others, what derives from them and the flag are
+        there only if ``itemized``, since dedupe would otherwise parse and shuffle them for nothing.
+        """
+        if itemized:
+            return judge(self.trips())
+        return with_verdict(with_key_features(deduplicate(self.typed(), VERDICT_DETAILS)))
+
+    def clean(self, itemized: bool = False) -> DataFrame:
         """The clean trips without zone names, for analyses that work on zone ids."""
-        return self.judged().where(is_clean())
+        return self.judged(itemized).where(is_clean())
 
-    def clean_by_pickup_zone(self) -> DataFrame:
+    def clean_by_pickup_zone(self, itemized: bool = False) -> DataFrame:
         """The clean trips with ``pu_borough`` and ``pu_zone``. Spark cannot drop an unused join, so there is one."""
-        return self.zones.name_pickups(self.clean())
+        return self.zones.name_pickups(self.clean(itemized))
+
+    def clean_table_rows(self) -> DataFrame:
+        """The clean trips with every column of their silver table."""
+        return clean_rows(self.judged(itemized=True), self.zones)
 
     @cached_property
     def zones(self) -> ZoneLookup:

@@ -1,7 +1,7 @@
 """Lenient readers for the feed's text columns. Text that cannot be read gives null and never fails a job.
 
-All 18 readers of a record end up in one generated method, which the JVM compiles only below 8,000 bytes. They are
-kept short for that reason: above the limit, parsing runs at less than half the speed.
+Every reader names its costly part twice. Spark computes a repeated expression once, in a small method of its own;
+otherwise a record's 18 readers share one method that the JVM is slow to compile, and jobs take twice as long.
 """
 
 from pyspark.sql import Column
@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 # Spark's cast also takes "NaN", "1d" and "0x1p3". Among texts of these characters it takes only plain numbers.
 _NUMBER_CHARACTERS = r"\A[-+.0123456789eE \t\n\x0B\f\r]+\z"
 
+# Most codes and surcharges are one of these texts, and looking them up is much cheaper than parsing them.
+_COMMON_NUMBERS = ("0.0", "1.0", "1", "2", "0.5", "2.5", "2.0")
+
 # The groups are the date, hour, minute, second, fraction and offset.
 _ISO_TIME = (
     r"\A\s*((?!0000)\d\d\d\d-\d\d-\d\d)"
@@ -20,17 +23,20 @@ _EMPTY_PART = r"(?<=[T:])(?=:|UTC)"
 
 def parse_double(name: str) -> Column:
     """ASCII decimal or exponent notation as a finite double, with minus zero read as zero."""
-    # The remainder turns an overflow into NaN and changes nothing else. Unlike a test, it parses the text only once.
-    return F.expr(f"nanvl({_number(name)} % double('infinity'), NULL) + 0")
+    return F.expr(_finite_number(name))
 
 
 def parse_int(name: str) -> Column:
     """A number cut toward zero, so "1.0" is 1 and "2.7" is 2; null beyond 32 bits."""
-    return F.expr(f"try_cast({_number(name)} AS int)")
+    return F.expr(f"try_cast({_finite_number(name)} AS int)")
 
 
-def _number(name: str) -> str:
-    return f"CASE WHEN {name} RLIKE r'{_NUMBER_CHARACTERS}' THEN try_cast({name} AS double) END"
+def _finite_number(name: str) -> str:
+    common = ", ".join(f"'{text}', {text}D" for text in _COMMON_NUMBERS)
+    parsed = f"CASE WHEN {name} RLIKE r'{_NUMBER_CHARACTERS}' THEN try_cast({name} AS double) END"
+    number = f"coalesce(map({common})[{name}], {parsed})"
+    # x - x * 0 turns an overflow into NaN and minus zero into zero, and changes nothing else.
+    return f"nanvl({number} - {number} * 0D, NULL)"
 
 
 def parse_timestamp(name: str) -> Column:
@@ -45,4 +51,5 @@ def parse_timestamp(name: str) -> Column:
             WHEN {name} RLIKE r'{_ISO_TIME}' THEN regexp_replace({spelled_out}, r'{_EMPTY_PART}', '00')
         END
     """
-    return F.expr(f"try_cast({with_zone} AS timestamp)")
+    instant = f"try_cast({with_zone} AS timestamp)"
+    return F.expr(f"greatest({instant}, {instant})")

@@ -14,7 +14,6 @@ from flagfall.maintenance.running_earnings import EarningsVersions
 from flagfall.operators.conform import type_records
 from flagfall.operators.joins import join_null_safe
 from flagfall.operators.rules import RuleLimits
-from flagfall.operators.silver import clean_rows
 from flagfall.plans.transform import publish_silver
 from flagfall.sources.journal import JournaledTable
 from flagfall.sources.tables import PartitionedTable
@@ -69,7 +68,7 @@ def quarantine_replay(spark: SparkSession, archive_path: str, limits: RuleLimits
 def restate_zone_names(spark: SparkSession, archive_path: str) -> DataFrame:
     """Publish the clean trips, write the revised zone file, and return the trips whose names it changes."""
     archive, warehouse = Archive(spark, archive_path), new_warehouse(spark)
-    warehouse.clean.write(clean_rows(archive.judged(), archive.zones))
+    warehouse.clean.write(archive.clean_table_rows())
     zone_path = new_folder(spark, "zones")
     write_zone_entries(restate.revise_entries(archive.table("zone_lookup"), archive.table("zone_revisions")), zone_path)
     return restate.restate_zone_names(warehouse, read_zones(spark, zone_path))
@@ -79,7 +78,7 @@ def gated_publish(spark: SparkSession, archive_path: str) -> DataFrame:
     """Publish the pickup dates that pass the quality gate, hold the others, and report on each."""
     archive, warehouse = Archive(spark, archive_path), new_warehouse(spark)
     held = PartitionedTable(spark, new_folder(spark, "held-trips"), schemas.CLEAN_TRIPS)
-    return publish_passing_dates(clean_rows(archive.judged(), archive.zones), warehouse.clean, held)
+    return publish_passing_dates(archive.clean_table_rows(), warehouse.clean, held)
 
 
 def compact_partitions(

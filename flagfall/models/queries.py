@@ -18,7 +18,8 @@ _CONTEXT = ("ratecodeid", "pickup_hour", "pu_borough", "do_borough")
 
 def fare_model(spark: SparkSession, archive_path: str, test_from: dt.date = TEST_FROM) -> DataFrame:
     """Learn what trips should cost, save the model, and price the later trips with the saved one."""
-    earlier, later = _split(Archive(spark, archive_path).clean(), test_from, "ratecodeid", "duration_min", "fare_amount")
+    trips = Archive(spark, archive_path).clean()
+    earlier, later = _split(trips, test_from, "ratecodeid", "duration_min", "fare_amount")
     model_path = new_folder(spark, "fare-model")
     fares.fit(earlier).save(model_path)
     return fares.predict(PipelineModel.load(model_path), later)
@@ -32,13 +33,14 @@ def duration_model(spark: SparkSession, archive_path: str, test_from: dt.date =
 
 def no_tip_model(spark: SparkSession, archive_path: str, test_from: dt.date = TEST_FROM) -> DataFrame:
     """Learn which card trips end without a tip, and score the later ones."""
-    earlier, later = _split(_named_trips(spark, archive_path), test_from, *_CONTEXT, "fare_amount", "tip_amount")
+    trips = _named_trips(spark, archive_path, itemized=True)
+    earlier, later = _split(trips, test_from, *_CONTEXT, "fare_amount", "tip_amount")
     return tips.predict_no_tip(tips.fit_no_tip(earlier), later)
 
 
 def cash_tip_estimates(spark: SparkSession, archive_path: str, test_from: dt.date = TEST_FROM) -> DataFrame:
     """Estimate the tips of all cash trips, and as a check those of the later card trips."""
-    earlier, later = _split(_named_trips(spark, archive_path), test_from, *_CONTEXT, *CHARGES)
+    earlier, later = _split(_named_trips(spark, archive_path, itemized=True), test_from, *_CONTEXT, *CHARGES)
     in_cash = F.col("payment_type") == CASH
     wanted = earlier.where(in_cash).union(later.where(in_cash | tips.has_usable_tip()))
     return tips.estimate_tips(tips.fit_tip_rate(earlier), wanted)
@@ -56,12 +58,12 @@ def zone_demand_clusters(spark: SparkSession, archive_path: str) -> DataFrame:
 
 def trip_anomaly_scores(spark: SparkSession, archive_path: str) -> DataFrame:
     """The clean trips ranked by how unlike their peers they are."""
-    return anomalies.anomaly_scores(Archive(spark, archive_path).clean())
+    return anomalies.anomaly_scores(Archive(spark, archive_path).clean(itemized=True))
 
 
-def _named_trips(spark: SparkSession, archive_path: str) -> DataFrame:
+def _named_trips(spark: SparkSession, archive_path: str, itemized: bool = False) -> DataFrame:
     archive = Archive(spark, archive_path)
-    return archive.zones.name_both_ends(archive.clean())
+    return archive.zones.name_both_ends(archive.clean(itemized))
 
 
 def _split(clean: DataFrame, test_from: dt.date, *columns: str) -> tuple[DataFrame, DataFrame]:

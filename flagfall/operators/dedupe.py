@@ -1,13 +1,12 @@
 """One row per trip, with a survivor that depends on the copies' values and not on their order.
 
-A copy's *version* packs its detail columns into a struct that sorts in survivor order, smallest first and nulls
-last. Choosing the survivor is then a plain ``min``, which Spark applies before the shuffle too: however many copies
-a trip has, each task sends on one.
+The survivor is the copy with the smallest details, column by column and nulls last. It is chosen within each task
+before the shuffle as well as after it, so however many copies a trip has, a task sends on only one.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flagfall.schemas import DETAILS, TRIP_KEY, TYPED
@@ -21,8 +20,22 @@ VERDICT_DETAILS = DETAILS[: DETAILS.index("fare_amount") + 1]
 _NULL = "double('infinity')"
 
 
+def deduplicate(typed: DataFrame, details: Sequence[str] = DETAILS) -> DataFrame:
+    """Reduce typed records to the surviving copy of each trip key. Null keys equal each other.
+
+    The survivor's leading details depend on no later ones. Asking for only those spares reading and parsing the rest.
+    """
+    if tuple(details) != DETAILS[: len(details)] or not details:
+        raise ValueError(f"details must be the leading columns of {DETAILS}")
+    survivor_order = Window.partitionBy(*GROUPING_KEY).orderBy(*map(F.asc_nulls_last, details))
+    survivors = typed.withColumn("place", F.row_number().over(survivor_order)).where("place < 2")
+    # Tying the key to the window keeps later filters above it; pushed down, each would parse the raw text again.
+    columns = {name: f"if(place < 2, {name}, NULL) AS {name}" for name in TRIP_KEY} | {name: name for name in details}
+    return survivors.selectExpr(*(columns[name] for name in TYPED if name in columns))
+
+
 def version(details: Sequence[str] = DETAILS) -> Column:
-    """A row's details as one sortable value. Typed numbers are finite, so infinity can stand for null."""
+    """A row's details as one value that sorts in survivor order. Typed numbers are finite, so infinity can be null."""
     parts = (
         f"isnull({name}) AS no_{name}, {name}" if TYPED[name] == "string" else f"coalesce({name}, {_NULL}) AS {name}"
         for name in details
@@ -41,20 +54,6 @@ def unpack(packed: str, details: Sequence[str] = DETAILS) -> list[str]:
     return expressions
 
 
-def deduplicate(typed: DataFrame) -> DataFrame:
-    """Reduce typed records to the surviving copy of each trip key. Null keys equal each other."""
-    # The least version begins with the least leading details. Aggregating those apart lets Spark drop the other
-    # eight columns, down to the scan, from every plan that does not use them.
-    survivors = typed.groupBy(*GROUPING_KEY).agg(
-        F.min(version(VERDICT_DETAILS)).alias("head"), F.min(version()).alias("whole")
-    )
-    # Tying the key to the aggregate keeps later filters above it; pushed down, each would parse the raw text again.
-    columns = {name: f"CASE WHEN head IS NOT NULL THEN {name} END AS {name}" for name in TRIP_KEY}
-    columns.update(zip(DETAILS, unpack("whole")))
-    columns.update(zip(VERDICT_DETAILS, unpack("head", VERDICT_DETAILS)))
-    return survivors.selectExpr(*(columns[name] for name in TYPED))
-
-
 def deliveries(typed: DataFrame, details: Sequence[str] = DETAILS) -> DataFrame:
     """One row per trip key and ``run_id``: that landing's number of ``copies`` and its ``best`` version."""
     return typed.groupBy(*GROUPING_KEY, "run_id").agg(

@@ -28,18 +28,26 @@ def with_motion(trips: DataFrame) -> DataFrame:
     return timed.withColumn("avg_mph", rounded(F.col("trip_distance") / hours, 1))
 
 
-def with_features(trips: DataFrame) -> DataFrame:
-    """Add duration, speed, hour, weekday, distance band, tip fraction, airport flag and date."""
+def with_key_features(trips: DataFrame) -> DataFrame:
+    """Add what follows from the trip key alone: duration, speed, hour, weekday, distance band and date."""
     pickup_date = utc.date_of("pickup_ts")
-    airport_signs = F.col("ratecodeid").isin(*AIRPORT_RATE_CODES), F.col("airport_fee") > 0
     return with_motion(trips).withColumns(
         {
             "pickup_hour": utc.hour_of("pickup_ts"),
             "day_of_week": F.dayname(pickup_date),
             "distance_band": _distance_band(F.col("trip_distance")),
+            "pickup_date": pickup_date,
+        }
+    )
+
+
+def with_features(trips: DataFrame) -> DataFrame:
+    """Add all eight derived columns: those of the key, the tip as a fraction of the fare, and the airport flag."""
+    airport_signs = F.col("ratecodeid").isin(*AIRPORT_RATE_CODES), F.col("airport_fee") > 0
+    return with_key_features(trips).withColumns(
+        {
             "tip_pct": F.col("tip_amount") / _if_positive(F.col("fare_amount")),
             "is_airport_trip": F.greatest(*airport_signs, F.lit(False)),
-            "pickup_date": pickup_date,
         }
     )
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from flagfall.archive import Archive
 from flagfall.operators import months, paging, sampling
 from flagfall.operators.features import with_features
-from flagfall.schemas import DETAILS, TRIP_KEY
+from flagfall.schemas import FEATURES, TRIP_KEY
 
 
 def page_records(spark: SparkSession, archive_path: str) -> DataFrame:
@@ -27,8 +27,7 @@ def dedupe_trips(spark: SparkSession, archive_path: str) -> DataFrame:
 
 def trip_features(spark: SparkSession, archive_path: str) -> DataFrame:
     """Each trip's key and derived columns."""
-    trips = Archive(spark, archive_path).trips()
-    return with_features(trips.select(*TRIP_KEY, *DETAILS)).drop(*DETAILS)
+    return with_features(Archive(spark, archive_path).trips()).select(*TRIP_KEY, *FEATURES, "pickup_date")
 
 
 def flag_trips(spark: SparkSession, archive_path: str) -> DataFrame:

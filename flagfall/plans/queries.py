@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from flagfall.archive import RECORDED_PAGE_SIZE, Archive
 from flagfall.operators import earnings, scorecard, tipping
 from flagfall.operators.joins import join_null_safe
-from flagfall.operators.silver import clean_rows, quarantine_rows
+from flagfall.operators.silver import quarantine_rows
 from flagfall.plans import inventory, serve, transform
 from flagfall.plans.extract import extract
 from flagfall.plans.monthly import MonthlyLoad, report_frame
@@ -48,13 +48,12 @@ def run_counts(spark: SparkSession, archive_path: str) -> DataFrame:
 
 def clean_trips(spark: SparkSession, archive_path: str) -> DataFrame:
     """Publish the silver table of trips that break no rule."""
-    archive = Archive(spark, archive_path)
-    return _published(CLEAN, clean_rows(archive.judged(), archive.zones))
+    return _published(CLEAN, Archive(spark, archive_path).clean_table_rows())
 
 
 def quarantine_trips(spark: SparkSession, archive_path: str) -> DataFrame:
     """Publish the silver table of rejected trips, with their reasons."""
-    return _published(QUARANTINE, quarantine_rows(Archive(spark, archive_path).judged()))
+    return _published(QUARANTINE, quarantine_rows(Archive(spark, archive_path).judged(itemized=True)))
 
 
 def zone_hour_earnings(spark: SparkSession, archive_path: str) -> DataFrame:
@@ -64,7 +63,8 @@ def zone_hour_earnings(spark: SparkSession, archive_path: str) -> DataFrame:
 
 def tipping_behavior(spark: SparkSession, archive_path: str) -> DataFrame:
     """Publish card tips by borough, hour, distance band and airport flag."""
-    return _published(TIPPING, tipping.tipping_behavior(Archive(spark, archive_path).clean_by_pickup_zone()))
+    clean = Archive(spark, archive_path).clean_by_pickup_zone(itemized=True)
+    return _published(TIPPING, tipping.tipping_behavior(clean))
 
 
 def dq_scorecard(spark: SparkSession, archive_path: str) -> DataFrame:
@@ -92,7 +92,7 @@ def register_tables(spark: SparkSession, archive_path: str) -> DataFrame:
 def discover_partitions(spark: SparkSession, archive_path: str, late_from: dt.date = dt.date(2023, 3, 1)) -> DataFrame:
     """Register the clean table, write the dates from ``late_from`` on past the catalog, and discover them."""
     archive, warehouse = Archive(spark, archive_path), new_warehouse(spark)
-    clean = materialize(clean_rows(archive.judged(), archive.zones))
+    clean = materialize(archive.clean_table_rows())
     warehouse.clean.write(clean.where(F.col("pickup_date") < late_from))
     database = serve.register(warehouse, _new_database_name(), CLEAN)
     warehouse.clean.write(clean.where(F.col("pickup_date") >= late_from))
@@ -163,7 +163,7 @@ def _published(name: str, rows: DataFrame) -> DataFrame:
 
 def _registered_clean_trips(archive: Archive) -> Database:
     warehouse = new_warehouse(archive.spark)
-    warehouse.clean.write(clean_rows(archive.judged(), archive.zones))
+    warehouse.clean.write(archive.clean_table_rows())
     return serve.register(warehouse, _new_database_name(), CLEAN)
 
 

@@ -75,13 +75,8 @@ def publish(
     with scratch(spark) as folder:
         judged = materialize(judge_records(records, rules), (folder / "judged").path)
         write(CLEAN, clean_rows(judged, zones))
-        by_pickup_zone = zones.name_pickups(judged.where(is_clean()))
-        others = {
-            QUARANTINE: quarantine_rows(judged),
-            EARNINGS: zone_hour_earnings(by_pickup_zone, min_trips),
-            TIPPING: tipping_behavior(by_pickup_zone, min_trips),
-            SCORECARD: dq_scorecard(judged, run_date, rules),
-        }
+        gold = _gold_rows(zones.name_pickups(judged.where(is_clean())), judged, run_date, rules, min_trips)
+        others = {QUARANTINE: quarantine_rows(judged), **gold}
         run_together(spark, (functools.partial(write, name, rows) for name, rows in others.items()))
         counts = RunCounts(*run_counts(judged).first())
     log.info("%d trips after dedupe, %d rejected", counts.total_rows, counts.rejected_rows)
@@ -92,6 +87,7 @@ def publish_silver(
     records: DataFrame, zones: ZoneLookup, warehouse: Warehouse, rules: Rules = STANDARD_RULES
 ) -> dict[str, set[dt.date | None]]:
     """Write only the silver tables, and return the dates replaced in each. The records must hold those dates whole."""
+    warehouse.journal.recover()
     with scratch(warehouse.spark) as folder:
         judged = materialize(judge_records(records, rules), (folder / "judged").path)
         _, _, written = run_together(
@@ -105,6 +101,29 @@ def publish_silver(
     return {name: {day for table, day in written if table == name} for name in warehouse.silver}
 
 
+def refresh_gold(
+    warehouse: Warehouse,
+    run_date: dt.date | None = None,
+    rules: Rules = STANDARD_RULES,
+    min_trips: int = MIN_GROUP_TRIPS,
+) -> None:
+    """Replace the gold tables from the stored silver ones, after a job that changed only those. Bronze is not read."""
+    warehouse.journal.recover()
+    gold = _gold_rows(warehouse.clean.read(), warehouse.stored_trips(), run_date, rules, min_trips)
+    writes = (functools.partial(warehouse.tables[name].write, rows) for name, rows in gold.items())
+    run_together(warehouse.spark, writes)
+
+
+def _gold_rows(
+    clean: DataFrame, judged: DataFrame, run_date: dt.date | None, rules: Rules, min_trips: int
+) -> dict[str, DataFrame]:
+    return {
+        EARNINGS: zone_hour_earnings(clean, min_trips),
+        TIPPING: tipping_behavior(clean, min_trips),
+        SCORECARD: dq_scorecard(judged, run_date, rules),
+    }
+
+
 def run_counts(judged: DataFrame) -> DataFrame:
     """One row with the number of trips and the number of them that break a rule."""
     return judged.agg(F.count("*").alias("total_rows"), F.count_if(~is_clean()).alias("rejected_rows"))

@@ -14,7 +14,7 @@ def top_zones_per_slot(spark: SparkSession, archive_path: str, top: int = 3) ->
 
 def revenue_rollup(spark: SparkSession, archive_path: str) -> DataFrame:
     """Trips and revenue by month, borough and zone, with subtotals."""
-    return revenue.revenue_rollup(Archive(spark, archive_path).clean_by_pickup_zone())
+    return revenue.revenue_rollup(Archive(spark, archive_path).clean_by_pickup_zone(itemized=True))
 
 
 def daily_revenue_trend(spark: SparkSession, archive_path: str) -> DataFrame:
@@ -29,7 +29,7 @@ def zone_month_change(spark: SparkSession, archive_path: str) -> DataFrame:
 
 def airport_premium(spark: SparkSession, archive_path: str) -> DataFrame:
     """What airport trips earn per minute compared with other trips."""
-    return revenue.airport_premium(Archive(spark, archive_path).clean_by_pickup_zone())
+    return revenue.airport_premium(Archive(spark, archive_path).clean_by_pickup_zone(itemized=True))
 
 
 def payment_mix(spark: SparkSession, archive_path: str) -> DataFrame:

@@ -46,7 +46,7 @@ CHARGES = tuple(name for name in DOUBLE_FIELDS if name not in TRIP_KEY)
 
 ZONE_NAMES = dict.fromkeys(("pu_borough", "pu_zone", "do_borough", "do_zone"), "string")
 PICKUP_DATE = {"pickup_date": "date"}
-_JUDGED = TYPED | {
+FEATURES = {
     "duration_min": "double",
     "avg_mph": "double",
     "pickup_hour": "int",
@@ -54,8 +54,8 @@ _JUDGED = TYPED | {
     "distance_band": "string",
     "tip_pct": "double",
     "is_airport_trip": "boolean",
-    "reject_reason": "string",
 }
+_JUDGED = TYPED | FEATURES | {"reject_reason": "string"}
 
 QUARANTINE_TRIPS = _JUDGED | PICKUP_DATE
 CLEAN_TRIPS = {"dolocationid": "int", "pulocationid": "int"} | _JUDGED | ZONE_NAMES | PICKUP_DATE

@@ -25,5 +25,5 @@ def approx_frequent_routes(spark: SparkSession, archive_path: str) -> DataFrame:
 
 def approx_tip_rollup(spark: SparkSession, archive_path: str) -> DataFrame:
     """Store tip summaries per day, and merge them into quantiles per month and for all history."""
-    daily = tips.daily_sketches(Archive(spark, archive_path).clean_by_pickup_zone())
+    daily = tips.daily_sketches(Archive(spark, archive_path).clean_by_pickup_zone(itemized=True))
     return tips.tip_quantiles(materialize(daily, new_folder(spark, "tip-sketches")))

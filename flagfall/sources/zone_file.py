@@ -26,6 +26,6 @@ def read_zones(spark: SparkSession, path: str) -> ZoneLookup:
 
 
 def write_zone_entries(entries: DataFrame, path: str) -> None:
-    """Write the entries as one CSV file in the folder ``path``."""
+    """Write the entries as one CSV file in the folder ``path``, which must be new."""
     rows = entries.select(*(F.col(name).alias(header) for name, header in HEADERS.items()))
-    rows.repartition(1).write.mode("overwrite").options(**_DIALECT).csv(path)
+    rows.repartition(1).write.options(**_DIALECT).csv(path)

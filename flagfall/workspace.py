@@ -28,8 +28,8 @@ def _local_root() -> tempfile.TemporaryDirectory:
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
-    """The path of a folder in working storage that no other run uses."""
-    return f"{shared_root(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
+    """The path of a folder that no other run uses. An application's folders share a parent, to be expired together."""
+    return f"{shared_root(spark).rstrip('/')}/flagfall-{spark.sparkContext.applicationId}/{label}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
