@@ -12,11 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from flagfall.functions.keys import one_of
 from flagfall.operators.conform import type_records
 from flagfall.operators.dedupe import VERDICT_DETAILS, deduplicate
-from flagfall.operators.features import with_key_features
-from flagfall.operators.rules import is_clean, with_verdict
-from flagfall.operators.silver import clean_rows, judge
+from flagfall.operators.rules import is_clean
+from flagfall.operators.silver import clean_rows, judge, judge_briefly
 from flagfall.operators.zones import ZoneLookup
-from flagfall.schemas import PICKUP_FIELD, ddl
+from flagfall.schemas import ddl
 from flagfall.sources import bronze, zone_file
 from flagfall.sources.bronze import LandingZone
 from flagfall.sources.feed import FETCHES, RecordedFeed
@@ -50,11 +49,7 @@ class Archive:
 
     def records(self, run_ids: Sequence[int] | None = None) -> DataFrame:
         """The raw records of some landings or of all."""
-        return self._for_parsing("raw_trips", run_ids, PICKUP_FIELD)
-
-    def lines(self) -> DataFrame:
-        """The lines of the landed files."""
-        return self._for_parsing("bronze_lines", None, "line_text")
+        return _of_landings(self.table("raw_trips"), run_ids)
 
     def run_ids(self, table: str = "raw_trips") -> list[int]:
         """The landings that have rows in a table, ascending."""
@@ -80,7 +75,7 @@ class Archive:
         """
         if itemized:
             return judge(self.trips())
-        return with_verdict(with_key_features(deduplicate(self.typed(), VERDICT_DETAILS)))
+        return judge_briefly(deduplicate(self.typed(), VERDICT_DETAILS))
 
     def clean(self, itemized: bool = False) -> DataFrame:
         """The clean trips without zone names, for analyses that work on zone ids."""
@@ -113,13 +108,6 @@ class Archive:
         zone_file.write_zone_entries(self.table("zone_lookup"), path)
         return path
 
-    def _for_parsing(self, name: str, run_ids: Sequence[int] | None, spread_by: str) -> DataFrame:
-        """Spread a table that has fewer splits than there are cores. Any larger one is parsed where it is read."""
-        stored = self.table(name)
-        chosen = _of_landings(stored, run_ids)
-        cores = self.spark.sparkContext.defaultParallelism
-        return chosen.repartition(cores, spread_by) if stored.rdd.getNumPartitions() < cores else chosen
-
 
 def _of_landings(rows: DataFrame, run_ids: Sequence[int] | None) -> DataFrame:
     return rows if run_ids is None else rows.where(one_of("run_id", run_ids))

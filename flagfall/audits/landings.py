@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from flagfall.functions import utc
 from flagfall.functions.keys import trip_id
 from flagfall.operators.dedupe import GROUPING_KEY, VERDICT_DETAILS, deliveries, unpack, version
-from flagfall.operators.features import with_motion
-from flagfall.operators.rules import is_clean, with_verdict
+from flagfall.operators.rules import is_clean
+from flagfall.operators.silver import judge_briefly
 from flagfall.schemas import DETAILS, TRIP_KEY
 
 
@@ -38,7 +38,7 @@ def landing_reconciliation(typed: DataFrame, runs: DataFrame) -> DataFrame:
         "new_rejected": F.count_if(is_new & ~is_clean()),
     }
     per_month = (
-        with_verdict(with_motion(delivered))
+        judge_briefly(delivered)
         .groupBy("run_id", utc.month_of("pickup_ts").alias("pickup_month"))
         .agg(*(count.alias(name) for name, count in counts.items()))
     )
@@ -56,7 +56,7 @@ def landing_reconciliation(typed: DataFrame, runs: DataFrame) -> DataFrame:
 
 def duplicate_conflicts(typed: DataFrame) -> DataFrame:
     """The trips whose copies disagree: in which fields, and whether a rejected copy displaced a clean one."""
-    versions = with_verdict(with_motion(typed.groupBy(*GROUPING_KEY, *DETAILS).agg(F.count("*").alias("copies"))))
+    versions = judge_briefly(typed.groupBy(*GROUPING_KEY, *DETAILS).agg(F.count("*").alias("copies")))
 
     def varies(name: str) -> Column:
         partly_null = F.count(name).between(1, F.count("*") - 1)

@@ -29,7 +29,7 @@ def page_audit(spark: SparkSession, archive_path: str) -> DataFrame:
 
 def schema_drift(spark: SparkSession, archive_path: str) -> DataFrame:
     """The fields that each landing lacks or adds."""
-    return fields.schema_drift(Archive(spark, archive_path).lines())
+    return fields.schema_drift(Archive(spark, archive_path).table("bronze_lines"))
 
 
 def field_profile(spark: SparkSession, archive_path: str) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from flagfall.operators.joins import broadcast_if_small
@@ -104,7 +104,8 @@ class _Graph:
         """Score a division, given as ``node``, ``degree`` and ``community``, and find each node's best move."""
         nodes = nodes.select("node", "degree", "community", F.sum("degree").over(Window.partitionBy("community")))
         per_target = (
-            self.links.join(self._side(nodes.toDF("node", "degree", "community", "home_degree")), "node")
+            self.links.repartition("node")
+            .join(self._side(nodes.toDF("node", "degree", "community", "home_degree")), "node")
             .join(self._side(nodes.toDF("other", "other_degree", "target", "target_degree")), "other")
             .groupBy("node", "degree", "community", "home_degree", "target", "target_degree")
             .agg(
@@ -118,6 +119,13 @@ class _Graph:
         at_home = F.col("target") == F.col("community")
         offer = F.struct((F.col("trips") - share * F.col("target_degree")).alias("pull"), "target")
         hold = F.col("inside") - F.col("loops") - share * (F.col("home_degree") - F.col("degree"))
+        # Whole numbers, so that no decision depends on the order in which rows are added up.
+        sums = {
+            "inside": F.sum("inside"),
+            "squares": F.sum(F.col("degree").cast("decimal(18,0)") * F.col("home_degree")),
+            "movers": F.count_if(F.col("gain") > MIN_GAIN),
+        }
+        observation = Observation()
         assessed = materialize(
             per_target.groupBy("node", "degree", "community", "home_degree")
             .agg(
@@ -126,14 +134,10 @@ class _Graph:
                 F.max(F.when(~at_home & ~F.col("waits"), offer)).alias("best"),
             )
             .withColumns({"target": F.col("best.target"), "gain": 2 * (F.col("best.pull") - hold) / self.total_degree})
+            .observe(observation, *(total.alias(name) for name, total in sums.items()))
         )
-        # Whole numbers, so that no decision depends on the order in which rows are added up.
-        inside, squares, movers = assessed.agg(
-            F.sum("inside"),
-            F.sum(F.col("degree").cast("decimal(18,0)") * F.col("home_degree")),
-            F.count_if(F.col("gain") > MIN_GAIN),
-        ).first()
-        return _Division(assessed, (inside * self.total_degree - int(squares)) / self.total_degree**2, movers)
+        inside, squares, movers = (int(observation.get[name]) for name in sums)
+        return _Division(assessed, (inside * self.total_degree - squares) / self.total_degree**2, movers)
 
     def _after_moves(self, division: _Division, allowed: int) -> _Division:
         nodes, moves = division.nodes, F.col("gain") > MIN_GAIN

@@ -15,7 +15,7 @@ from flagfall.functions import utc
 from flagfall.functions.keys import fingerprint, one_of
 from flagfall.operators import joins
 from flagfall.operators.dedupe import GROUPING_KEY, unpack, version
-from flagfall.schemas import PICKUP_DATE, TRIP_KEY, Columns
+from flagfall.schemas import DETAILS, PICKUP_DATE, TRIP_KEY, Columns
 from flagfall.sources.journal import Date
 from flagfall.sources.tables import SteppedTable
 from flagfall.workspace import cached
@@ -45,19 +45,19 @@ class Batch:
         marked = fingerprint() == F.col("_mark")
         return known.join(marks, marked, "left_semi"), known.join(marks, marked, "left_anti")
 
-    def new_survivors(self, known: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    def new_survivors(self, known: DataFrame, details: Sequence[str] = DETAILS, carry: Sequence[str] = ()) -> DataFrame:
         """The batch's trips that are unknown or beat the known copy in survivor order.
 
         ``displaced`` is the version that a trip replaces, null for a new one. ``carry`` names columns of the known
         copy to pass along.
         """
         compared = self._beside(known).agg(
-            F.min(F.when(~F.col("_known"), version())).alias("offered"),
-            F.min(F.when(F.col("_known"), version())).alias("displaced"),
+            F.min(F.when(~F.col("_known"), version(details))).alias("offered"),
+            F.min(F.when(F.col("_known"), version(details))).alias("displaced"),
             *(F.max(name).alias(name) for name in carry),
         )
         wins = F.isnotnull("offered") & (F.isnull("displaced") | (F.col("offered") < F.col("displaced")))
-        return compared.where(wins).selectExpr(*TRIP_KEY, *unpack("offered"), "displaced", *carry)
+        return compared.where(wins).selectExpr(*TRIP_KEY, *unpack("offered", details), "displaced", *carry)
 
     def new_trips(self, known: DataFrame, *aggregates: Column) -> DataFrame:
         """One row per trip key that is not known yet, with aggregates over its copies in the batch."""

@@ -4,11 +4,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flagfall.functions import utc
-from flagfall.operators.dedupe import GROUPING_KEY, VERDICT_DETAILS, deliveries, unpack
-from flagfall.operators.features import with_motion
-from flagfall.operators.rules import STANDARD_RULES, with_verdict
+from flagfall.operators.dedupe import GROUPING_KEY, VERDICT_DETAILS, deliveries, signed_copies
+from flagfall.operators.rules import STANDARD_RULES
 from flagfall.operators.scorecard import percent_failed, rule_counts
-from flagfall.schemas import TRIP_KEY
+from flagfall.operators.silver import judge_briefly
 from flagfall.sources.tables import PartitionedTable
 
 COLUMNS = {
@@ -56,9 +55,4 @@ def _verdict_changes(typed: DataFrame) -> DataFrame:
         .withColumn("before", F.min("best").over(earlier_landings))
         .where(F.isnull("before") | (F.col("best") < F.col("before")))
     )
-    entries = F.array(
-        F.struct(F.lit(1).alias("sign"), F.col("best").alias("copy")),
-        F.struct(F.lit(-1).alias("sign"), F.col("before").alias("copy")),
-    )
-    copies = changes.select(*TRIP_KEY, "run_id", F.inline(entries)).dropna(subset="copy")
-    return with_verdict(with_motion(copies.selectExpr("*", *unpack("copy", VERDICT_DETAILS))))
+    return judge_briefly(signed_copies(changes, "best", "before", "run_id"))

@@ -6,16 +6,19 @@ from pyspark.sql import functions as F
 from flagfall.maintenance.arrivals import TripLedger, arriving
 from flagfall.operators import earnings
 from flagfall.operators.conform import type_records
-from flagfall.operators.dedupe import unpack
-from flagfall.operators.rules import STANDARD_RULES, Rules, is_clean
-from flagfall.operators.silver import judge
+from flagfall.operators.dedupe import VERDICT_DETAILS, signed_copies, version
+from flagfall.operators.rules import RuleLimits, is_clean
+from flagfall.operators.silver import judge_briefly
 from flagfall.operators.zones import ZoneLookup
-from flagfall.schemas import DETAILS, TRIP_KEY, TYPED, ZONE_HOUR_EARNINGS, ddl
+from flagfall.schemas import TRIP_KEY, TYPED, ZONE_HOUR_EARNINGS, ddl
 from flagfall.sources.tables import SteppedTable
 
 # Totals are kept by zone id and named only when published, so a revised lookup needs no rebuild.
 _TOTALS_KEY = {"pulocationid": "int", "day_of_week": "string", "pickup_hour": "int"}
-_DISPLACED = {"displaced": f"struct<{ddl({name: TYPED[name] for name in DETAILS})}>"}
+
+# Of a trip, the earnings depend only on its key and on whether it is clean.
+_REMEMBERED = {name: TYPED[name] for name in (*TRIP_KEY, *VERDICT_DETAILS)}
+_DISPLACED = {"displaced": f"struct<{ddl(dict.fromkeys(VERDICT_DETAILS, 'double'))}>"}
 
 
 class RunningEarnings:
@@ -26,13 +29,13 @@ class RunningEarnings:
         spark: SparkSession,
         path: str,
         zones: ZoneLookup,
-        rules: Rules = STANDARD_RULES,
+        limits: RuleLimits = RuleLimits(),
         min_trips: int = earnings.MIN_GROUP_TRIPS,
     ):
-        self.survivors = TripLedger(spark, f"{path}/survivors", TYPED | _DISPLACED)
+        self.survivors = TripLedger(spark, f"{path}/survivors", _REMEMBERED | _DISPLACED)
         self.totals = SteppedTable(spark, f"{path}/totals", _TOTALS_KEY | earnings.TOTALS)
         self.zones = zones
-        self.rules = rules
+        self.rules = limits.rules()
         self.min_trips = min_trips
 
     def advance(self, step: int, records: DataFrame) -> DataFrame:
@@ -41,23 +44,19 @@ class RunningEarnings:
         Steps come in ascending order. One may be repeated with the same records, which changes nothing.
         """
         earlier_totals = self._totals_before(step)
-        with arriving(type_records(records)) as batch:
-            winners = batch.new_survivors(self.survivors.known_before(step, batch))
-            displaced = F.when(F.isnotnull("displaced"), F.struct(*map(F.expr, unpack("displaced"))))
-            winners = self.survivors.record(step, winners.withColumn("displaced", displaced))
+        with arriving(type_records(records).select(*_REMEMBERED)) as batch:
+            winners = batch.new_survivors(self.survivors.known_before(step, batch), VERDICT_DETAILS)
+            winners = self.survivors.record(step, winners)
         totals = earlier_totals.unionByName(self._change_in_totals(winners))
         self.totals.write_step(step, earnings.merge_totals(totals, list(_TOTALS_KEY)))
-        named = self.zones.name_pickups(self.totals.read_step(step))
+        # A slot has one row per zone, and one shuffle by slot serves both merging zones by name and ranking them.
+        named = self.zones.name_pickups(self.totals.read_step(step)).repartition(*earnings.SLOT)
         return earnings.rank_totals(earnings.merge_totals(named, earnings.GROUP), self.min_trips)
 
     def _change_in_totals(self, winners: DataFrame) -> DataFrame:
         """Each winner is added and the copy that it displaces withdrawn, in either case only if it is clean."""
-        entries = F.array(
-            F.struct(F.lit(1).alias("sign"), F.struct(*DETAILS).alias("copy")),
-            F.struct(F.lit(-1).alias("sign"), F.col("displaced").alias("copy")),
-        )
-        copies = winners.select(*TRIP_KEY, F.inline(entries)).dropna(subset="copy").select(*TRIP_KEY, "copy.*", "sign")
-        return earnings.earnings_totals(judge(copies, self.rules).where(is_clean()), list(_TOTALS_KEY), F.col("sign"))
+        copies = judge_briefly(signed_copies(winners, version(VERDICT_DETAILS), "displaced"), self.rules)
+        return earnings.earnings_totals(copies.where(is_clean()), list(_TOTALS_KEY), F.col("sign"))
 
     def _totals_before(self, step: int) -> DataFrame:
         begun = self.survivors.table.steps()

@@ -11,35 +11,45 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flagfall.functions.keys import fingerprint
 from flagfall.functions.rows import one_row_each, record
 from flagfall.operators.joins import measured
 from flagfall.operators.quantiles import MEDIAN, grid_quantiles, value_counts
-from flagfall.operators.running import running_sum, with_running
-from flagfall.schemas import TRIP_KEY
+from flagfall.operators.running import with_row_number
+from flagfall.schemas import ROUTE, TRIP_KEY
 from flagfall.workspace import materialize
 
 
 @dataclass(frozen=True)
 class Signal:
-    """A SQL expression for a value, and SQL lists of what its close peers and its distant peers have in common."""
+    """A SQL expression for a value, and the columns that its close peers and its distant peers have in common."""
 
     value: str
-    close_peers: str
-    distant_peers: str
+    close_peers: tuple[str, ...]
+    distant_peers: tuple[str, ...]
 
 
+# Classes of similar trips, each about 30% wider than the one before.
+_CLASSES = {"distance_class": "trip_distance", "duration_class": "duration_min", "fare_class": "fare_amount"}
+
 SIGNALS = {
-    "distance": Signal("trip_distance", "pulocationid, dolocationid", "floor(2 * asinh(duration_min))"),
-    "duration": Signal("duration_min", "floor(4 * asinh(trip_distance)), pickup_hour", "distance_band"),
-    "fare": Signal(
-        "fare_amount", "ratecodeid, floor(4 * asinh(trip_distance)), floor(4 * asinh(duration_min))", "distance_band"
-    ),
-    "tip": Signal("tip_amount", "payment_type, floor(3 * asinh(fare_amount))", "payment_type"),
+    "distance": Signal("trip_distance", ROUTE, ("duration_class",)),
+    "duration": Signal("duration_min", ("distance_class", "pickup_hour"), ("distance_band",)),
+    "fare": Signal("fare_amount", ("ratecodeid", "distance_class", "duration_class"), ("distance_band",)),
+    "tip": Signal("tip_amount", ("payment_type", "fare_class"), ("payment_type",)),
     "other_charges": Signal(
-        "total_amount - fare_amount - tip_amount", "pulocationid, is_airport_trip, distance_band", "is_airport_trip"
+        "total_amount - fare_amount - tip_amount",
+        ("pulocationid", "is_airport_trip", "distance_band"),
+        ("is_airport_trip",),
     ),
 }
 
+_PEER_GROUPS = {
+    f"{name}_{reach}": (name, common)
+    for name, signal in SIGNALS.items()
+    for reach, common in {"close": signal.close_peers, "distant": signal.distant_peers}.items()
+}
+
 # Close peers are used if there are at least this many, and otherwise distant ones.
 MIN_PEERS = 30
 
@@ -54,44 +64,51 @@ _SPREADS_TO_QUANTILE = 1.645
 
 def anomaly_scores(clean: DataFrame) -> DataFrame:
     """Every clean trip, ranked from the least normal, with the signal that stands out most and its usual value."""
-    peers = {
-        f"{name}_{reach}": F.expr(f"xxhash64('{name}_{reach}', CAST(struct({common}) AS string))")
-        for name, signal in SIGNALS.items()
-        for reach, common in {"close": signal.close_peers, "distant": signal.distant_peers}.items()
-    }
-    values = {name: F.expr(signal.value) for name, signal in SIGNALS.items()}
-    trips = materialize(clean.withColumns(values | peers).select(*TRIP_KEY, *values, *peers))
-
-    readings = one_row_each(*(record(peers=group, step=_step(group.rpartition("_")[0])) for group in peers))
-    counts = value_counts(trips.select(readings).dropna(), "peers", "step")
-    quantiles = grid_quantiles(counts, ["peers"], "step", _QUANTILES)
-    norms = measured(quantiles.where(F.col("trips") >= MIN_PEERS).select("peers", F.struct(*_QUANTILES)))
-    for group in peers:
+    trips = materialize(_readings(clean))
+    norms = measured(_norms(trips))
+    for group in _PEER_GROUPS:
         trips = trips.join(norms.toDF(group, f"{group}_norm"), group, "left")
 
     scored = trips.select(*TRIP_KEY, *(_deviation(name).alias(name) for name in SIGNALS)).select(
         *TRIP_KEY,
         F.sqrt(sum(F.col(f"{name}.spreads") ** 2 for name in SIGNALS)).alias("anomaly_score"),
         F.greatest(*SIGNALS).alias("worst"),
-        F.lit(1).alias("one"),
     )
-    ranked = with_running(scored, [], ["anomaly_score", *TRIP_KEY], {"anomaly_rank": running_sum("one", backward=True)})
-    return ranked.select(*TRIP_KEY, "anomaly_rank", "anomaly_score", "worst.signal", "worst.observed", "worst.usual")
+    ranked = with_row_number(scored, "anomaly_rank", F.desc("anomaly_score"), *TRIP_KEY)
+    usual = F.sinh(F.col("worst.median") / _STEPS).alias("usual")
+    return ranked.select(*TRIP_KEY, "anomaly_rank", "anomaly_score", "worst.signal", "worst.observed", usual)
+
+
+def _readings(clean: DataFrame) -> DataFrame:
+    """Each trip's key, its signals as values and as steps, and a hash for each group of its peers."""
+    classes = {name: F.floor(4 * F.asinh(column)) for name, column in _CLASSES.items()}
+    values = {name: F.expr(signal.value) for name, signal in SIGNALS.items()}
+    return clean.withColumns(classes | values).select(
+        *TRIP_KEY,
+        *SIGNALS,
+        *(F.rint(_STEPS * F.asinh(name)).try_cast("int").alias(f"{name}_step") for name in SIGNALS),
+        *(fingerprint(common, seed).alias(group) for seed, (group, (_, common)) in enumerate(_PEER_GROUPS.items())),
+    )
 
 
-def _step(name: str) -> Column:
-    return F.rint(_STEPS * F.asinh(name)).try_cast("int")
+def _norms(readings: DataFrame) -> DataFrame:
+    """For each large enough group of ``peers``: its median step, and the spread below and above that."""
+    steps = one_row_each(*(record(peers=group, step=f"{name}_step") for group, (name, _) in _PEER_GROUPS.items()))
+    counts = value_counts(readings.select(steps).where(F.isnotnull("step")), "peers", "step")
+    below, above = (
+        F.greatest(F.abs(F.col(side) - F.col("median")) / _SPREADS_TO_QUANTILE, F.lit(_MIN_SPREAD))
+        for side in ("low", "high")
+    )
+    return (
+        grid_quantiles(counts, ["peers"], "step", _QUANTILES)
+        .where(F.col("trips") >= MIN_PEERS)
+        .select("peers", record(median="median", below=below, above=above).alias("norm"))
+    )
 
 
 def _deviation(name: str) -> Column:
     """How many ``spreads`` a signal lies from its peers' median, measured on its own side; 0 if that is unknown."""
     norm = F.coalesce(f"{name}_close_norm", f"{name}_distant_norm")
-    offset = _step(name) - norm["median"]
-    reach = F.abs(F.when(offset > 0, norm["high"]).otherwise(norm["low"]) - norm["median"])
-    spreads = F.abs(offset) / F.greatest(reach / _SPREADS_TO_QUANTILE, F.lit(_MIN_SPREAD))
-    return F.struct(
-        F.coalesce(spreads, F.lit(0.0)).alias("spreads"),
-        F.lit(name).alias("signal"),
-        F.col(name).alias("observed"),
-        F.sinh(norm["median"] / _STEPS).alias("usual"),
-    )
+    offset = F.col(f"{name}_step") - norm["median"]
+    spreads = F.greatest(F.lit(0.0), offset / norm["above"], -offset / norm["below"])
+    return record(spreads=spreads, signal=F.lit(name), observed=name, median=norm["median"])

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from flagfall.functions.rows import one_row_each, record
 from flagfall.schemas import DETAILS, TRIP_KEY, TYPED
 
 # The trip key with its most selective column first, because Spark sorts fastest on the leading column.
@@ -54,6 +55,16 @@ def unpack(packed: str, details: Sequence[str] = DETAILS) -> list[str]:
     return expressions
 
 
+def signed_copies(changes: DataFrame, added: Column | str, withdrawn: Column | str, *keep: str) -> DataFrame:
+    """Spell out changes of survivor, given as two versions of the ``VERDICT_DETAILS``, for totals to be adjusted by.
+
+    The ``added`` version becomes a trip with ``sign`` 1, and the ``withdrawn`` one, unless null, a trip with -1.
+    """
+    entries = one_row_each(record(sign=1, copy=added), record(sign=-1, copy=withdrawn))
+    copies = changes.select(*TRIP_KEY, *keep, entries).where(F.isnotnull("copy"))
+    return copies.selectExpr(*TRIP_KEY, *keep, "sign", *unpack("copy", VERDICT_DETAILS))
+
+
 def deliveries(typed: DataFrame, details: Sequence[str] = DETAILS) -> DataFrame:
     """One row per trip key and ``run_id``: that landing's number of ``copies`` and its ``best`` version."""
     return typed.groupBy(*GROUPING_KEY, "run_id").agg(

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from flagfall import schemas
 from flagfall.operators.conform import type_records
 from flagfall.operators.dedupe import deduplicate
-from flagfall.operators.features import with_features
+from flagfall.operators.features import with_features, with_key_features
 from flagfall.operators.rules import STANDARD_RULES, Rules, is_clean, with_verdict
 from flagfall.operators.zones import ZoneLookup
 
@@ -15,6 +15,11 @@ def judge(trips: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
     return with_verdict(with_features(trips), rules)
 
 
+def judge_briefly(trips: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
+    """The same for trips that have only their key and ``VERDICT_DETAILS``, and so get no tip or airport column."""
+    return with_verdict(with_key_features(trips), rules)
+
+
 def judge_records(records: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
     """From raw records to one judged row per trip, in a single shuffle."""
     return judge(deduplicate(type_records(records)), rules)

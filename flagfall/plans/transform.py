@@ -77,8 +77,8 @@ def publish(
         write(CLEAN, clean_rows(judged, zones))
         gold = _gold_rows(zones.name_pickups(judged.where(is_clean())), judged, run_date, rules, min_trips)
         others = {QUARANTINE: quarantine_rows(judged), **gold}
-        run_together(spark, (functools.partial(write, name, rows) for name, rows in others.items()))
-        counts = RunCounts(*run_counts(judged).first())
+        writes = [functools.partial(write, name, rows) for name, rows in others.items()]
+        counts, *_ = run_together(spark, [lambda: RunCounts(*run_counts(judged).first()), *writes])
     log.info("%d trips after dedupe, %d rejected", counts.total_rows, counts.rejected_rows)
     return counts
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from flagfall.audits.money import refund_matches
 from flagfall.operators.quantiles import exact_quantiles, grid_quantiles, value_counts
-from flagfall.operators.running import running_max, running_min, running_sum, with_running
+from flagfall.operators.running import running_max, running_min, running_sum, with_row_number, with_running
 from flagfall.operators.sampling import even_sample, month_head
 from flagfall.reports.fleet import trips_in_progress, wait_after_dropoff
 from flagfall.session import local_frame
@@ -39,6 +39,11 @@ def test_running_aggregates(spark, slice_size):
     assert_same_rows(with_running(frame, ["group"], ["step"], aggregates, slice_by), expected)
 
 
+def test_row_numbers_run_on_across_partitions(spark):
+    numbered = with_row_number(spark.range(500), "number", F.desc("id"))
+    assert_same_rows(numbered, [(value, 500 - value) for value in range(500)])
+
+
 @pytest.mark.parametrize("find", [exact_quantiles, grid_quantiles])
 def test_quantiles_are_observed_values_at_exact_positions(spark, find):
     chance = random.Random(2)

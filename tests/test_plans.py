@@ -16,9 +16,7 @@ from tests.samples import clean, day, ride
 
 
 @pytest.fixture
-def archive(spark, city_archive, settings):
-    """The archive with more splits than cores, as any real one has."""
-    settings("spark.sql.files.maxPartitionBytes", "64k")
+def archive(spark, city_archive):
     return Archive(spark, city_archive)
 
 
