@@ -21,9 +21,8 @@ def field_profile(records: DataFrame) -> DataFrame:
 
     Texts are counted first, so each distinct one is parsed once.
     """
-    no_rows = local_frame(
-        records.sparkSession, [(name, None, 0) for name in RAW], {"field_name": "string", "text": "string", "rows": "int"}
-    )
+    columns = {"field_name": "string", "text": "string", "rows": "int"}
+    no_rows = local_frame(records.sparkSession, [(name, None, 0) for name in RAW], columns)
     values = records.unpivot([], list(RAW), "field_name", "text")
     counts = values.groupBy("field_name", "text").agg(F.count("*").alias("rows")).union(no_rows)
 

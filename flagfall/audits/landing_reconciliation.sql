@@ -11,7 +11,9 @@ WITH copies AS (
             ELSE 'rejected'
         END AS fate
     FROM judged_copies
-    WINDOW trip AS (PARTITION BY vendorid, pickup_ts, dropoff_ts, pulocationid, dolocationid, trip_distance, total_amount)
+    WINDOW trip AS (
+        PARTITION BY vendorid, pickup_ts, dropoff_ts, pulocationid, dolocationid, trip_distance, total_amount
+    )
 )
 SELECT
     run_id,

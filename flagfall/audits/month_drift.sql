@@ -5,7 +5,9 @@ WITH categories AS (
     FROM (
         SELECT
             date_trunc('month', pickup_date)::DATE AS month_start,
-            COLUMNS(['vendorid', 'payment_type', 'passenger_count', 'pulocationid', 'pickup_hour', 'distance_band'])::VARCHAR
+            COLUMNS([
+                'vendorid', 'payment_type', 'passenger_count', 'pulocationid', 'pickup_hour', 'distance_band'
+            ])::VARCHAR
         FROM clean_trips
     ) UNPIVOT INCLUDE NULLS (category FOR field_name IN (COLUMNS(* EXCLUDE (month_start))))
 ), sizes AS (

@@ -1,7 +1,8 @@
 -- The outcome and coverage of each fetch. Its records must be fetched_records.
 -- uses: parsed_pages, page_walk, typed_trips
 WITH fetches AS (
-    SELECT fetch_id, min(max_rows) AS cap, count(*) AS responses, count(*) FILTER (http_status <> 200) AS error_responses
+    SELECT
+        fetch_id, min(max_rows) AS cap, count(*) AS responses, count(*) FILTER (http_status <> 200) AS error_responses
     FROM feed_pages
     GROUP BY fetch_id
 ), stops AS (
@@ -14,7 +15,8 @@ WITH fetches AS (
     SELECT
         run_id AS fetch_id,
         count(*) AS n,
-        count(DISTINCT (vendorid, pickup_ts, dropoff_ts, pulocationid, dolocationid, trip_distance, total_amount)) AS trips,
+        count(DISTINCT (vendorid, pickup_ts, dropoff_ts, pulocationid, dolocationid, trip_distance, total_amount))
+            AS trips,
         max(pickup_ts) AS last_pickup_ts,
         count(DISTINCT pickup_ts::DATE) AS dates
     FROM typed_trips

@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from flagfall.archive import RECORDED_PAGE_SIZE, Archive
-from flagfall.audits import coverage, fetches, fields, landings, money, rejections
+from flagfall.audits import coverage, fetches, fields, landings, money, rejections, stored
+from flagfall.plans.transform import publish_silver
+from flagfall.sources.warehouse import new_warehouse
 
 
 def trip_lineage(spark: SparkSession, archive_path: str) -> DataFrame:
@@ -17,6 +19,13 @@ def landing_reconciliation(spark: SparkSession, archive_path: str) -> DataFrame:
     return landings.landing_reconciliation(archive.typed(), archive.table("landing_runs"))
 
 
+def silver_reconciliation(spark: SparkSession, archive_path: str) -> DataFrame:
+    """Publish silver as it stood before the newest landing, and show on which dates it falls short of all landings."""
+    archive, warehouse = Archive(spark, archive_path), new_warehouse(spark)
+    publish_silver(archive.records(archive.run_ids()[:-1]), archive.zones, warehouse)
+    return stored.silver_reconciliation(archive.judged(itemized=True), archive.zones, warehouse)
+
+
 def duplicate_conflicts(spark: SparkSession, archive_path: str) -> DataFrame:
     """The trips whose copies disagree."""
     return landings.duplicate_conflicts(Archive(spark, archive_path).typed())
@@ -47,6 +56,11 @@ def vendor_daily_quality(spark: SparkSession, archive_path: str) -> DataFrame:
     return rejections.vendor_daily_quality(Archive(spark, archive_path).judged())
 
 
+def rule_limit_sweep(spark: SparkSession, archive_path: str) -> DataFrame:
+    """How many trips and how much revenue would be clean under other limits on duration and speed."""
+    return rejections.rule_limit_sweep(Archive(spark, archive_path).judged())
+
+
 def fare_reconciliation(spark: SparkSession, archive_path: str) -> DataFrame:
     """The trips whose total is not the sum of their charges."""
     return money.fare_reconciliation(Archive(spark, archive_path).trips())

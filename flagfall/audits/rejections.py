@@ -1,11 +1,15 @@
-"""Which rules reject trips together, and which meters cause the rejections."""
+"""Which rules reject trips together, which meters cause the rejections, and what other limits would change."""
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flagfall.functions.totals import exact_sum
-from flagfall.operators.rules import is_clean
+from flagfall.functions.rows import record
+from flagfall.functions.totals import exact_sum, merge_tallies, tally, tally_value
+from flagfall.operators.rules import RuleLimits, is_clean, with_verdict
 from flagfall.operators.scorecard import rule_counts
+from flagfall.session import local_frame
 
 
 def reject_combinations(judged: DataFrame) -> DataFrame:
@@ -31,7 +35,7 @@ def vendor_daily_quality(judged: DataFrame, prior_days: int = 7) -> DataFrame:
     days = rule_counts(judged, ["vendorid", "pickup_date"]).withColumnsRenamed(
         {"total_rows": "trips", "rejected_rows": "rejected"}
     )
-    most_broken_first = F.transform("by_rule", lambda entry: F.struct(-entry["rows_failed"], entry["rule"].alias("rule")))
+    most_broken_first = F.transform("by_rule", lambda entry: record(order=-entry["rows_failed"], rule=entry["rule"]))
     before = Window.partitionBy("vendorid").orderBy(F.unix_date("pickup_date")).rangeBetween(-prior_days, -1)
     prior_share = F.sum("rejected").over(before) / F.sum("trips").over(before)
     return days.select(
@@ -43,3 +47,32 @@ def vendor_daily_quality(judged: DataFrame, prior_days: int = 7) -> DataFrame:
         F.when(F.col("rejected") > 0, F.array_min(most_broken_first)["rule"]).alias("top_rule"),
         F.when(F.isnotnull("pickup_date"), prior_share).alias("prior_share"),
     )
+
+
+def rule_limit_sweep(
+    judged: DataFrame,
+    minutes: Sequence[int] = (60, 120, 180, 360, 720, 1440),
+    mph: Sequence[int] = (40, 60, 80, 100, 150),
+) -> DataFrame:
+    """The trips and revenue that would be clean under each pair of limits, to choose those for a quarantine replay.
+
+    A trip is counted once, under the tightest limits that admit it. Running totals then give all the looser pairs.
+    """
+    limits = {"max_minutes": _tightest("duration_min", minutes), "max_mph": _tightest("avg_mph", mph)}
+    admitted = with_verdict(judged, RuleLimits(max(minutes), max(mph)).rules()).where(is_clean()).withColumns(limits)
+    pairs = {(longest, fastest) for longest in minutes for fastest in mph}
+    sweep = local_frame(judged.sparkSession, pairs, dict.fromkeys(limits, "int")).join(
+        admitted.groupBy(*limits).agg(F.count("*").alias("trips"), tally("total_amount").alias("money")),
+        list(limits),
+        "left",
+    )
+    for fixed, loosened in (limits, reversed(limits)):
+        so_far = Window.partitionBy(fixed).orderBy(loosened)
+        sweep = sweep.withColumns({"trips": F.sum("trips").over(so_far), "money": merge_tallies("money", so_far)})
+    clean_trips = F.coalesce("trips", F.lit(0)).alias("clean_trips")
+    return sweep.select(*limits, clean_trips, tally_value("money").alias("clean_revenue"))
+
+
+def _tightest(name: str, limits: Sequence[int]) -> Column:
+    """The lowest of the limits that a value does not exceed. A null exceeds none."""
+    return F.coalesce(*(F.when(F.isnull(name) | (F.col(name) <= limit), limit) for limit in sorted(limits)))

@@ -1,6 +1,6 @@
 """Load taxi trips from a paged feed into checked Parquet tables, keep those current, and report on them.
 
-Every command is one Spark application for a scheduler to start. It exits with 1 if a fetch or the quality gate fails.
+Every command is one Spark application for a scheduler to start. It exits with 1 if a fetch or a check fails.
 """
 
 import argparse
@@ -11,6 +11,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from flagfall.audits.stored import silver_reconciliation
 from flagfall.maintenance import compaction
 from flagfall.maintenance.merge import merge_new_landings
 from flagfall.maintenance.replay import replay_quarantine
@@ -19,6 +20,7 @@ from flagfall.operators.earnings import MIN_GROUP_TRIPS
 from flagfall.operators.gate import QualityGateError
 from flagfall.operators.months import MONTHLY_ROW_CAP
 from flagfall.operators.rules import RuleLimits, Rules
+from flagfall.operators.silver import judge_records
 from flagfall.operators.zones import RepeatedZoneError
 from flagfall.plans import serve
 from flagfall.plans.extract import extract_month
@@ -33,6 +35,7 @@ from flagfall.sources.journal import JournaledTable
 from flagfall.sources.warehouse import Warehouse
 from flagfall.sources.zone_file import read_zones
 from flagfall.streaming.tables import SilverStream
+from flagfall.workspace import checkpoint
 
 log = logging.getLogger("flagfall")
 
@@ -92,6 +95,7 @@ def _load(spark: SparkSession, options: Options) -> None:
         database_name=options.database,
         max_rows=options.max_rows,
         page_size=options.page_size,
+        rules=_rules(options),
         fetches=feed.fetches() if isinstance(feed, RecordedFeed) else None,
     )
     reports = job.catch_up(options.first_month, options.last_month)
@@ -111,7 +115,8 @@ def _merge(spark: SparkSession, options: Options) -> None:
 
 def _stream(spark: SparkSession, options: Options) -> None:
     """Keep the silver tables current as files land. Without --interval, stop once caught up."""
-    job = SilverStream(spark, options.state, read_zones(spark, options.zones), Warehouse(spark, options.target))
+    zones, warehouse = read_zones(spark, options.zones), Warehouse(spark, options.target)
+    job = SilverStream(spark, options.state, zones, warehouse, _rules(options))
     job.start(LandingZone(spark, options.landing).stream(), options.interval).awaitTermination()
 
 
@@ -120,6 +125,16 @@ def _refresh(spark: SparkSession, options: Options) -> None:
     refresh_gold(_published(spark, options.target), options.run_date, min_trips=options.min_trips)
 
 
+def _reconcile(spark: SparkSession, options: Options) -> None:
+    """Fail, listing the dates that differ, unless silver holds exactly what a transform of all landings would write."""
+    judged = judge_records(LandingZone(spark, options.landing).read(), _rules(options))
+    dates = silver_reconciliation(judged, read_zones(spark, options.zones), _published(spark, options.target))
+    differing = checkpoint(dates.where("missing_rows > 0 OR stale_rows > 0"))
+    _deliver(differing, options)
+    if not differing.isEmpty():
+        raise RunFailed("the silver tables differ from the landings")
+
+
 def _replay(spark: SparkSession, options: Options) -> None:
     """Judge the quarantine again under other limits, and release the trips that now pass."""
     verdicts = replay_quarantine(_published(spark, options.target), read_zones(spark, options.zones), _rules(options))
@@ -218,10 +233,11 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Options], None], str]] = {
     "register": (_register, "--target --database"),
     "gate": (_gate, "--target --database"),
     "sql": (_sql, f"statement --target --database {_RESULT}"),
-    "load": (_load, f"--source --landing --target --zones --first-month --last-month {_PAGING} --database"),
+    "load": (_load, f"--source --landing --target --zones --first-month --last-month {_PAGING} --database {_LIMITS}"),
     "merge": (_merge, f"--landing --target --zones {_LIMITS}"),
-    "stream": (_stream, "--landing --target --zones --state --interval"),
+    "stream": (_stream, f"--landing --target --zones --state --interval {_LIMITS}"),
     "refresh": (_refresh, "--target --run-date --min-trips"),
+    "reconcile": (_reconcile, f"--landing --target --zones {_LIMITS} {_RESULT}"),
     "replay": (_replay, f"--target --zones {_LIMITS} {_RESULT}"),
     "restate": (_restate, f"--target --zones {_RESULT}"),
     "compact": (_compact, "--table --file-bytes"),

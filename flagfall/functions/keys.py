@@ -1,5 +1,6 @@
 """Comparing and hashing keys in which null is a value like any other."""
 
+import datetime as dt
 import functools
 import operator
 from collections.abc import Iterable, Sequence
@@ -14,10 +15,12 @@ def all_of(conditions: Iterable[Column]) -> Column:
     return functools.reduce(operator.and_, conditions, F.lit(True))
 
 
-def one_of(name: str, values: Iterable) -> Column:
-    """Whether a column holds one of the values, which may include None. Scans can prune by this condition."""
+def one_of(name: str, values: Iterable[int | dt.date | None]) -> Column:
+    """Whether a column holds one of the ids or dates, which may include None. Scans can prune by this condition."""
     values = set(values)
-    listed = F.col(name).isin(sorted(values - {None}))
+    # As SQL text, because Python dates pass through a JVM calendar that lacks ten days of 1582.
+    literals = [f"DATE'{value}'" if isinstance(value, dt.date) else f"{value:d}" for value in sorted(values - {None})]
+    listed = F.expr(f"`{name}` IN ({', '.join(literals)})") if literals else F.lit(False)
     return listed | F.col(name).isNull() if None in values else listed
 
 

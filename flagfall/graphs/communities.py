@@ -52,7 +52,7 @@ def zone_communities(clean: DataFrame, zones: ZoneLookup) -> DataFrame:
 
 @dataclass(frozen=True)
 class _Division:
-    """Each node's ``degree``, ``community`` and trips ``inside`` it, with the ``target`` and ``gain`` of its best move."""
+    """Each node's ``degree``, ``community`` and trips ``inside`` it, and its best move's ``target`` and ``gain``."""
 
     nodes: DataFrame
     modularity: float

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flagfall.functions import utc
+from flagfall.functions.rows import one_row_each, record
 from flagfall.functions.totals import exact_sum
 from flagfall.operators.features import trip_seconds
 from flagfall.operators.joins import broadcast_if_small, measured
@@ -17,6 +18,7 @@ from flagfall.session import local_frame
 from flagfall.workspace import checkpoint
 
 _STEPS_PER_CHECKPOINT = 10
+_MOVE = {"zone_id": "bigint", "to": "bigint", "chance": "double"}
 
 # Not a 32-bit number, so no zone has this id.
 _HUB = 1 << 32
@@ -31,15 +33,19 @@ def zone_flow_rank(clean: DataFrame, damping: float = 0.85, tolerance: float = 1
     if not 0 <= damping < 1:
         raise ValueError("damping must be at least 0 and below 1")
     flows = checkpoint(value_counts(clean.where(F.isnotnull("dolocationid")), *ROUTE))
-    ends = flows.selectExpr("stack(2, pulocationid, trips, 0L, dolocationid, 0L, trips) AS (zone_id, leaving, entering)")
-    zones = checkpoint(ends.groupBy("zone_id").agg(F.sum("leaving").alias("departures"), F.sum("entering").alias("arrivals")))
+    ends = one_row_each(
+        record(zone_id="pulocationid", departures="trips", arrivals=0),
+        record(zone_id="dolocationid", departures=0, arrivals="trips"),
+    )
+    traffic = (F.sum(name).alias(name) for name in ("departures", "arrivals"))
+    zones = checkpoint(flows.select(ends).groupBy("zone_id").agg(*traffic))
     zone_count = zones.count()
     if zone_count == 0:
         return zones.withColumn("score", F.lit(0.0))
 
     share = F.col("trips") / F.sum("trips").over(Window.partitionBy("pulocationid"))
     moves = measured(
-        local_frame(clean.sparkSession, [(_HUB, _HUB, 1 - damping)], {"zone_id": "bigint", "to": "bigint", "chance": "double"})
+        local_frame(clean.sparkSession, [(_HUB, _HUB, 1 - damping)], _MOVE)
         .union(flows.select(*ROUTE, damping * share))
         .union(zones.select("zone_id", F.lit(_HUB), F.when(F.col("departures") > 0, 1 - damping).otherwise(1)))
         .union(zones.select(F.lit(_HUB), "zone_id", F.lit(damping / zone_count)))
@@ -70,7 +76,7 @@ def fastest_zone_paths(clean: DataFrame, min_trips: int = 5) -> DataFrame:
     onward = measured(legs.toDF("to_zone_id", "next_zone_id", "leg_seconds"))
 
     direct = legs.toDF("from_zone_id", "to_zone_id", "direct_seconds")
-    paths = direct.select("from_zone_id", "to_zone_id", F.col("direct_seconds").alias("travel_seconds"), F.lit(1).alias("legs"))
+    paths = direct.withColumnRenamed("direct_seconds", "travel_seconds").withColumn("legs", F.lit(1))
     longest = 1
     while not (improved := paths.where(F.col("legs") == longest)).isEmpty():
         longest += 1

@@ -17,7 +17,7 @@ from flagfall.operators import joins
 from flagfall.operators.dedupe import GROUPING_KEY, unpack, version
 from flagfall.schemas import DETAILS, PICKUP_DATE, TRIP_KEY, Columns
 from flagfall.sources.journal import Date
-from flagfall.sources.tables import SteppedTable
+from flagfall.sources.tables import PartitionedTable
 from flagfall.workspace import cached
 
 
@@ -83,25 +83,32 @@ def arriving(typed: DataFrame) -> Iterator[Batch]:
 class TripLedger:
     """An append-only memory of trips, in which each step of a job adds what was new to it.
 
-    Nothing is rewritten, and a step sees only earlier steps, so repeating it gives the same rows. A step has a folder
-    per pickup month with rows in date order, which lets a lookup skip folders and then row groups.
+    Nothing is rewritten, and a step sees only earlier steps, so repeating it gives the same rows. Each pickup month
+    has a folder per step with rows in date order, so a lookup lists only its own months and skips most row groups.
     """
 
     def __init__(self, spark: SparkSession, path: str, columns: Columns):
         self.columns = columns
-        self.table = SteppedTable(spark, path, {**columns, **PICKUP_DATE, "pickup_month": "date"})
+        stored = {**columns, **PICKUP_DATE, "pickup_month": "date", "step": "bigint"}
+        self.table = PartitionedTable(spark, path, stored, partition="pickup_month")
 
     def known_before(self, step: int, batch: Batch) -> DataFrame:
         """What earlier steps recorded on the batch's dates."""
-        nearby = one_of("pickup_month", batch.months) & one_of("pickup_date", batch.dates)
-        return self.table.read().where((F.col("step") < step) & nearby).select(*self.columns)
-
-    def record(self, step: int, trips: DataFrame) -> DataFrame:
-        """Store a step's trips, and return them as stored."""
-        dated = trips.withColumns({"pickup_date": utc.date_of("pickup_ts"), "pickup_month": utc.month_of("pickup_ts")})
-        clustered = dated.hint("rebalance", "pickup_date").sortWithinPartitions("pickup_month", "pickup_date")
-        self.table.write_step(step, clustered, subfolders=["pickup_month"])
-        return self.table.read_step(step).select(*self.columns)
+        earlier = self.table.read_partitions(batch.months).where(F.col("step") < step)
+        return earlier.where(one_of("pickup_date", batch.dates)).select(*self.columns)
+
+    def record(self, step: int, trips: DataFrame) -> None:
+        places = {
+            "pickup_month": utc.month_of("pickup_ts"),
+            "step": F.lit(step),
+            "pickup_date": utc.date_of("pickup_ts"),
+        }
+        clustered = trips.withColumns(places).hint("rebalance", "pickup_date").sortWithinPartitions(*places)
+        self.table.write_as_arranged(clustered, "step")
+
+    def recorded_in(self, step: int, batch: Batch) -> DataFrame:
+        """What a step recorded of its batch."""
+        return self.table.read_partitions(batch.months).where(F.col("step") == step).select(*self.columns)
 
     def read(self) -> DataFrame:
         return self.table.read().select(*self.columns)

@@ -5,7 +5,8 @@ WITH survivors AS (
     FROM (SELECT DISTINCT run_id FROM judged_copies) AS runs
     JOIN judged_copies AS copies ON copies.run_id <= runs.run_id
     QUALIFY row_number() OVER (
-        PARTITION BY runs.run_id, vendorid, pickup_ts, dropoff_ts, pulocationid, dolocationid, trip_distance, total_amount
+        PARTITION BY
+            runs.run_id, vendorid, pickup_ts, dropoff_ts, pulocationid, dolocationid, trip_distance, total_amount
         ORDER BY place
     ) = 1
 )

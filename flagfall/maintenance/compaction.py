@@ -23,7 +23,7 @@ def compact(table: JournaledTable, target_bytes: int = TARGET_FILE_BYTES) -> set
     Merged files compress better, so a large partition may qualify once more. Each pass lowers its number of files,
     and the last one leaves nothing for a later call to do.
     """
-    table.recover()
+    table.journal.recover()
     rewritten = set()
     while files := _fragmented(table, target_bytes):
         table.replace("compact", Replacement(files.keys(), table.read_partitions(files), files))

@@ -27,7 +27,7 @@ class CurrentTrips:
 
         The stored run ids decide which copy wins, so landings may be applied twice or in any order.
         """
-        self.table.recover()
+        self.table.journal.recover()
         with arriving(type_records(records, keep=["run_id"])) as batch:
             contested, untouched = batch.split(self.table.read_partitions(batch.dates))
             run_id = F.col("run_id")

@@ -24,10 +24,9 @@ def merge_new_landings(
     landings: Iterable[tuple[int, DataFrame]], zones: ZoneLookup, warehouse: Warehouse, rules: Rules = STANDARD_RULES
 ) -> list[int]:
     """Merge those of the landings, given as id and raw records, that are not merged yet, and return their ids."""
-    done = warehouse.journal.recover()
     merged = []
     for run_id, records in landings:
-        if landing_label(run_id) not in done:
+        if not warehouse.journal.has_done(landing_label(run_id)):
             merge_records(records, zones, warehouse, landing_label(run_id), rules)
             merged.append(run_id)
     return merged

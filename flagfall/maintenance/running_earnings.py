@@ -44,10 +44,10 @@ class RunningEarnings:
         Steps come in ascending order. One may be repeated with the same records, which changes nothing.
         """
         earlier_totals = self._totals_before(step)
+        self.totals.begin(step)
         with arriving(type_records(records).select(*_REMEMBERED)) as batch:
-            winners = batch.new_survivors(self.survivors.known_before(step, batch), VERDICT_DETAILS)
-            winners = self.survivors.record(step, winners)
-        totals = earlier_totals.unionByName(self._change_in_totals(winners))
+            self.survivors.record(step, batch.new_survivors(self.survivors.known_before(step, batch), VERDICT_DETAILS))
+        totals = earlier_totals.unionByName(self._change_in_totals(self.survivors.recorded_in(step, batch)))
         self.totals.write_step(step, earnings.merge_totals(totals, list(_TOTALS_KEY)))
         # A slot has one row per zone, and one shuffle by slot serves both merging zones by name and ranking them.
         named = self.zones.name_pickups(self.totals.read_step(step)).repartition(*earnings.SLOT)
@@ -59,7 +59,7 @@ class RunningEarnings:
         return earnings.earnings_totals(copies.where(is_clean()), list(_TOTALS_KEY), F.col("sign"))
 
     def _totals_before(self, step: int) -> DataFrame:
-        begun = self.survivors.table.steps()
+        begun = self.totals.steps()
         if begun and step < begun[-1] and step not in begun:
             raise ValueError(f"step {step} comes too late: step {begun[-1]} was already applied")
         previous = max((earlier for earlier in begun if earlier < step), default=None)

@@ -4,7 +4,8 @@ WITH survivors AS (
     SELECT runs.run_id, string_split(reject_reason, ',') AS broken
     FROM landing_runs AS runs JOIN judged_copies AS copies ON copies.run_id <= runs.run_id
     QUALIFY row_number() OVER (
-        PARTITION BY runs.run_id, vendorid, pickup_ts, dropoff_ts, pulocationid, dolocationid, trip_distance, total_amount
+        PARTITION BY
+            runs.run_id, vendorid, pickup_ts, dropoff_ts, pulocationid, dolocationid, trip_distance, total_amount
         ORDER BY place
     ) = 1
 ), counts AS (

@@ -21,6 +21,8 @@ _REWEIGHTINGS = 2
 
 _RIDGE = 1e-4
 
+_EXAMPLE = {"ratecodeid": "int"} | dict.fromkeys(("trip_distance", "duration_min", "label", "trust"), "double")
+
 
 def is_priced() -> Column:
     """Whether a trip has the positive fare, distance and duration that a price can be learned from."""
@@ -42,10 +44,9 @@ def fit(trips: DataFrame) -> PipelineModel:
     ]
 
     # A ride that goes nowhere for nothing, almost without weight, keeps the fit defined when there are no trips.
-    columns = {"ratecodeid": "int", "trip_distance": "double", "duration_min": "double", "label": "double", "trust": "double"}
-    anchor = local_frame(trips.sparkSession, [(None, 0.0, 0.0, 0.0, 1e-6)], columns)
-    priced = trips.where(is_priced()).withColumns({"label": F.least("fare_amount", F.lit(_HIGHEST_FARE)), "trust": F.lit(1.0)})
-    examples = PipelineModel(stages).transform(priced.select(*columns).union(anchor))
+    anchor = local_frame(trips.sparkSession, [(None, 0.0, 0.0, 0.0, 1e-6)], _EXAMPLE)
+    labelled = trips.withColumns({"label": F.least("fare_amount", F.lit(_HIGHEST_FARE)), "trust": F.lit(1.0)})
+    examples = PipelineModel(stages).transform(labelled.where(is_priced()).select(*_EXAMPLE).union(anchor))
 
     regression = LinearRegression(solver="normal", regParam=_RIDGE, weightCol="weight")
     model = regression.fit(examples.withColumn("weight", F.col("trust")))

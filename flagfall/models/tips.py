@@ -61,7 +61,8 @@ def fit_tip_rate(trips: DataFrame) -> PipelineModel:
 def estimate_tips(model: PipelineModel, trips: DataFrame) -> DataFrame:
     """For trips with a fare, however paid, the tip that a comparable card trip gets on average."""
     estimate = (F.greatest("prediction", F.lit(0.0)) * _bill()).alias("estimated_tip")
-    return model.transform(trips.where(F.col("fare_amount") > 0)).select(*TRIP_KEY, "payment_type", "tip_amount", estimate)
+    scored = model.transform(trips.where(F.col("fare_amount") > 0))
+    return scored.select(*TRIP_KEY, "payment_type", "tip_amount", estimate)
 
 
 def _bill() -> Column:

@@ -6,7 +6,8 @@ WITH texts AS (
 ), matched AS (
     SELECT
         text,
-        CASE WHEN regexp_full_match(bare, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?') THEN try_cast(bare AS DOUBLE) END AS n,
+        CASE WHEN regexp_full_match(bare, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
+            THEN try_cast(bare AS DOUBLE) END AS n,
         regexp_extract(
             bare,
             '^(\d{4}-\d\d-\d\d)(?:[T ]([01]\d|2[0-3])(?::([0-5]\d)(?::([0-5]\d)(?:\.(\d+))?)?)?'

@@ -41,6 +41,14 @@ def transform_landings(spark: SparkSession, archive_path: str) -> DataFrame:
     return inventory.table_totals(warehouse)
 
 
+def refresh_gold(spark: SparkSession, archive_path: str) -> DataFrame:
+    """Publish silver, build the gold tables from those stored trips alone, and return each table's control totals."""
+    archive, warehouse = Archive(spark, archive_path), new_warehouse(spark)
+    transform.publish_silver(archive.records(), archive.zones, warehouse)
+    transform.refresh_gold(warehouse, RUN_DATE)
+    return inventory.table_totals(warehouse)
+
+
 def run_counts(spark: SparkSession, archive_path: str) -> DataFrame:
     """The two figures that a transform reports: trips after dedupe, and trips rejected."""
     return transform.run_counts(Archive(spark, archive_path).judged())

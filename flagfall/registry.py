@@ -16,6 +16,7 @@ Query = Callable[[SparkSession, str], DataFrame]
 _PACKAGES = "plans sources operators maintenance audits reports streaming sketches graphs models".split()
 
 CLEAN_TABLE_REPORTS: dict[str, Callable[[DataFrame], DataFrame]] = {
+    "earnings_confidence": revenue.earnings_confidence,
     "revenue_rollup": revenue.revenue_rollup,
     "daily_revenue_trend": revenue.daily_revenue_trend,
     "zone_month_change": revenue.zone_month_change,

@@ -12,6 +12,11 @@ def top_zones_per_slot(spark: SparkSession, archive_path: str, top: int = 3) ->
     return revenue.top_zones_per_slot(zone_hour_earnings(spark, archive_path), top)
 
 
+def earnings_confidence(spark: SparkSession, archive_path: str) -> DataFrame:
+    """The margin of error on each zone's revenue per minute, and which zones cannot be told from their slot's best."""
+    return revenue.earnings_confidence(Archive(spark, archive_path).clean_by_pickup_zone())
+
+
 def revenue_rollup(spark: SparkSession, archive_path: str) -> DataFrame:
     """Trips and revenue by month, borough and zone, with subtotals."""
     return revenue.revenue_rollup(Archive(spark, archive_path).clean_by_pickup_zone(itemized=True))

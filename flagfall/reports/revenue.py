@@ -4,9 +4,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flagfall.functions.totals import exact_sum, merge_tallies, tally, tally_value
-from flagfall.operators.earnings import MIN_GROUP_TRIPS, SLOT
+from flagfall.operators.earnings import GROUP, MIN_GROUP_TRIPS, SLOT
 from flagfall.operators.months import beside_previous_month, pickup_month
 from flagfall.operators.tipping import is_paid_by_card
+from flagfall.operators.zones import UNKNOWN_BOROUGH
 from flagfall.schemas import CARD, CASH, DISPUTE, NO_CHARGE
 from flagfall.session import local_frame
 
@@ -23,6 +24,26 @@ def top_zones_per_slot(earnings: DataFrame, top: int = 3) -> DataFrame:
     )
 
 
+def earnings_confidence(clean: DataFrame, errors: float = 2, min_trips: int = MIN_GROUP_TRIPS) -> DataFrame:
+    """For each row of the earnings table, how far chance may have moved its revenue per minute.
+
+    ``standard_error`` is that of a ratio of two sums, by the delta method, and needs only sums of squares. A zone
+    ``may_be_best`` unless, with that many ``errors`` allowed either way, another zone of its slot still earns more.
+    """
+    money, minutes = F.coalesce("total_amount", F.lit(0.0)), F.col("duration_min")
+    trips, rate = F.count("*"), F.try_divide(exact_sum(money), exact_sum(minutes))
+    residuals = F.sum(money * money) - 2 * rate * F.sum(money * minutes) + rate * rate * F.sum(minutes * minutes)
+    error = F.try_divide(F.sqrt(F.greatest(residuals, F.lit(0)) * F.try_divide(trips, trips - 1)), exact_sum(minutes))
+    low, high = (F.col("revenue_per_min") + sign * errors * F.col("standard_error") for sign in (-1, 1))
+    return (
+        clean.where(F.col("pu_borough") != UNKNOWN_BOROUGH)
+        .groupBy(*GROUP)
+        .agg(trips.alias("trips"), rate.alias("revenue_per_min"), error.alias("standard_error"))
+        .where(F.col("trips") >= min_trips)
+        .withColumn("may_be_best", high >= F.max(low).over(Window.partitionBy(*SLOT)))
+    )
+
+
 def revenue_rollup(clean: DataFrame) -> DataFrame:
     """Trips and revenue by month, borough and zone, with subtotals and a grand total told apart by ``grain``.
 
@@ -60,7 +81,9 @@ def revenue_rollup(clean: DataFrame) -> DataFrame:
 
 def daily_revenue_trend(clean: DataFrame) -> DataFrame:
     """Each borough's daily revenue, with a seven-day mean, a month-to-date total and the ratio to a week earlier."""
-    days = clean.groupBy("pu_borough", "pickup_date").agg(F.count("*").alias("trips"), tally("total_amount").alias("day"))
+    days = clean.groupBy("pu_borough", "pickup_date").agg(
+        F.count("*").alias("trips"), tally("total_amount").alias("day")
+    )
     calendar = Window.partitionBy("pu_borough").orderBy(F.unix_date("pickup_date"))
     month = Window.partitionBy("pu_borough", F.trunc("pickup_date", "month")).orderBy("pickup_date")
     last_week, week_ago, month_so_far = (

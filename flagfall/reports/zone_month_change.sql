@@ -3,7 +3,9 @@
 WITH monthly AS (
     SELECT *, rank() OVER (PARTITION BY month_start ORDER BY n DESC)::INT AS place
     FROM (
-        SELECT date_trunc('month', pickup_date)::DATE AS month_start, pulocationid, count(*) AS n, fsum(total_amount) AS money
+        SELECT
+            date_trunc('month', pickup_date)::DATE AS month_start, pulocationid,
+            count(*) AS n, fsum(total_amount) AS money
         FROM clean_trips
         GROUP BY ALL
     )

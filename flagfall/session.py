@@ -14,12 +14,14 @@ from flagfall.schemas import Columns, ddl
 
 T = TypeVar("T")
 
-# No result depends on these. They make times print in UTC and let Spark split skewed shuffle partitions.
+# No result depends on these. They make times print in UTC, let Spark split skewed shuffle partitions, and keep the
+# code generated for one batch compiled for the next.
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

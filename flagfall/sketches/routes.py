@@ -12,7 +12,7 @@ _DURATION_QUANTILES = {"p50_min": 0.5, "p90_min": 0.9, "p99_min": 0.99}
 # A frequent-items sketch with m counters is off by at most this many m-ths of all that it has seen.
 _COUNTER_ERROR = 3.5
 
-# Routes are divided among this many sketches, so that no single task merges them all.
+# Routes are divided among this many sketches, so that no single task merges them all. Each ends as one row.
 _SHARDS = 64
 
 
@@ -41,10 +41,10 @@ def frequent_routes(clean: DataFrame, share: float = 0.002, tolerance: float = 0
         .groupBy(F.pmod(F.hash("route"), F.lit(_SHARDS)))
         .agg(F.count("*").alias("trips"), F.expr(f"approx_top_k(route, {most}, {counters})").alias("heaviest"))
     )
-    ids = F.split("item", " ").cast("array<int>")
+    zone_ids = (F.split("item", " ")[place].cast("int").alias(name) for place, name in enumerate(ROUTE))
     return (
         shards.withColumn("total_trips", F.sum("trips").over(Window.partitionBy()))
         .select(F.inline("heaviest"), "total_trips")
         .where(F.col("count") >= F.col("total_trips") * (share - tolerance / 2))
-        .select(*(ids[i].alias(name) for i, name in enumerate(ROUTE)), F.col("count").alias("estimated_trips"), "total_trips")
+        .select(*zone_ids, F.col("count").alias("estimated_trips"), "total_trips")
     )

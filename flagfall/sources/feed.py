@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flagfall.operators.joins import measured
 from flagfall.operators.months import next_month
 from flagfall.schemas import PICKUP_FIELD
 
@@ -58,7 +59,9 @@ class RecordedFeed:
 
     def answer(self, requests: DataFrame, page_size: int) -> DataFrame:
         offset = F.col("page_offset")
-        asked_for = self.responses.join(requests.select("fetch_id", "first_offset", "end_offset"), "fetch_id").where(
+        # A shuffled join would hand all the pages of a fetch to one task, which would then also have to parse them.
+        ranges = measured(requests.select("fetch_id", "first_offset", "end_offset"))
+        asked_for = self.responses.join(ranges, "fetch_id").where(
             (offset >= F.col("first_offset")) & (offset < F.col("end_offset")) & (offset % page_size == 0)
         )
         return latest_responses(asked_for)

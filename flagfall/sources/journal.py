@@ -2,8 +2,8 @@
 
 Overwriting a table from itself can lose rows if the job stops half way, and moving rows between two tables takes two
 writes. So the new rows are first written beside the tables, and a small plan file marks them as complete. Only then
-are the tables overwritten from that copy, which can be repeated any number of times. A job that finds a plan without
-its receipt finishes it before doing anything else. One job at a time may write to the tables of a journal.
+are the tables overwritten from that copy, which can be repeated any number of times. A job that finds a plan still
+pending finishes it before doing anything else. One job at a time may write to the tables of a journal.
 """
 
 import datetime as dt
@@ -29,7 +29,7 @@ Date = dt.date | None
 # About 128 MB of trips in Parquet.
 ROWS_PER_FILE = 4_000_000
 
-_PLAN, _RECEIPT = ".plan", ".done"
+_PLAN = ".plan"
 
 
 @dataclass(frozen=True)
@@ -50,6 +50,7 @@ class Journal:
     def __init__(self, spark: SparkSession, path: str, tables: Mapping[str, PartitionedTable]):
         self.spark = spark
         self.folder = Location(spark, path)
+        self.pending, self.done = self.folder / "pending", self.folder / "done"
         self.tables = tables
 
     def replace(self, label: str, replacements: Mapping[str, Replacement]) -> None:
@@ -62,25 +63,30 @@ class Journal:
                 self.spark,
                 (functools.partial(self._stage, entry, name, change.rows) for name, change in replacements.items()),
             )
-            (self.folder / f"{entry}{_PLAN}").write_text(json.dumps(plan, default=str))
+            (self.pending / f"{entry}{_PLAN}").write_text(json.dumps(plan, default=str))
             self._finish(entry)
 
-    def recover(self) -> set[str]:
-        """Finish what a stopped job left half applied, and return the labels of all work done so far."""
-        names = set(self.folder.names())
-        entries = [name.removesuffix(_PLAN) for name in names if name.endswith(_PLAN)]
-        for entry in entries:
-            if f"{entry}{_RECEIPT}" not in names:
-                self._finish(entry)
-        return {entry.rpartition(".")[0] for entry in entries}
+    def recover(self) -> None:
+        """Finish what a stopped job left half applied."""
+        for name in self.pending.names():
+            if name.endswith(_PLAN):
+                self._finish(name.removesuffix(_PLAN))
+
+    def has_done(self, label: str) -> bool:
+        """Whether the work of that name is applied, once any pending work has been finished."""
+        self.recover()
+        return bool((self.done / label).names())
 
     def _stage(self, entry: str, name: str, rows: DataFrame) -> None:
         rows.select(*self.tables[name].columns).write.parquet((self.folder / entry / name).path)
 
     def _finish(self, entry: str) -> None:
-        plan = json.loads((self.folder / f"{entry}{_PLAN}").read_text())
+        plan_file = self.pending / f"{entry}{_PLAN}"
+        plan = json.loads(plan_file.read_text())
         run_together(self.spark, (functools.partial(self._publish, entry, name, days) for name, days in plan.items()))
-        (self.folder / f"{entry}{_RECEIPT}").write_text("")
+        label, _, attempt = entry.rpartition(".")
+        (self.done / label).make_folder()
+        plan_file.move_to(self.done / label / f"{attempt}{_PLAN}")
 
     def _publish(self, entry: str, name: str, days: list[tuple[str | None, int | None]]) -> None:
         table = self.tables[name]
@@ -97,14 +103,11 @@ class JournaledTable(PartitionedTable):
     """A single date-partitioned table that keeps its journal in a hidden folder of its own."""
 
     @property
-    def _journal(self) -> Journal:
+    def journal(self) -> Journal:
         return Journal(self.spark, f"{self.path}/_journal", {"rows": self})
 
     def replace(self, label: str, replacement: Replacement) -> None:
-        self._journal.replace(label, {"rows": replacement})
-
-    def recover(self) -> set[str]:
-        return self._journal.recover()
+        self.journal.replace(label, {"rows": replacement})
 
 
 def _arrange(staged: DataFrame, partition: str, files: Mapping[Date, int], row_count: int) -> DataFrame:

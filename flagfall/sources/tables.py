@@ -1,7 +1,7 @@
 """Parquet tables with a declared schema."""
 
 import datetime as dt
-from collections.abc import Collection, Sequence
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
@@ -67,9 +67,12 @@ class PartitionedTable(Table):
         """
         self.write_as_arranged(rows.select(*self.columns).hint("rebalance", self.partition))
 
-    def write_as_arranged(self, rows: DataFrame) -> None:
-        """Like ``write``, for rows that are already spread over tasks the way their files should be."""
-        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
+    def write_as_arranged(self, rows: DataFrame, *subfolders: str) -> None:
+        """Like ``write``, for rows that are already spread over tasks the way their files should be.
+
+        Naming further columns divides each partition by them, and then only those subfolders are replaced.
+        """
+        self._writer(rows, *subfolders).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
 
     def append(self, rows: DataFrame) -> None:
         self._writer(rows.select(*self.columns).hint("rebalance", self.partition)).mode("append").parquet(self.path)
@@ -79,8 +82,8 @@ class PartitionedTable(Table):
         for folder in self._existing_folders(values):
             self.empty().drop(self.partition).write.mode("overwrite").parquet(folder.path)
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return rows.select(*self.columns).write.partitionBy(self.partition)
+    def _writer(self, rows: DataFrame, *subfolders: str) -> DataFrameWriter:
+        return rows.select(*self.columns).write.partitionBy(self.partition, *subfolders)
 
     def _existing_folders(self, values: Collection[PartitionValue]) -> list[Location]:
         wanted = {self.folder_name(value) for value in values}
@@ -99,15 +102,18 @@ class SteppedTable(Table):
         prefix = f"{self.partition}="
         return sorted(int(name.removeprefix(prefix)) for name in self.location.names() if name.startswith(prefix))
 
+    def begin(self, step: int) -> None:
+        self._folder(step).make_folder()
+
     def is_complete(self, step: int) -> bool:
         return (self._folder(step) / "_SUCCESS").exists()
 
     def read_step(self, step: int) -> DataFrame:
         return self._scan(self._folder(step).path).drop(self.partition)
 
-    def write_step(self, step: int, rows: DataFrame, subfolders: Sequence[str] = ()) -> None:
+    def write_step(self, step: int, rows: DataFrame) -> None:
         columns = [name for name in self.columns if name != self.partition]
-        rows.select(columns).write.mode("overwrite").partitionBy(*subfolders).parquet(self._folder(step).path)
+        rows.select(columns).write.mode("overwrite").parquet(self._folder(step).path)
 
     def _folder(self, step: int) -> Location:
         return self.location / f"{self.partition}={step}"

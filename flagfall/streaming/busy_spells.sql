@@ -4,7 +4,8 @@ WITH breaks AS (
     SELECT
         pulocationid,
         pickup_ts,
-        pickup_ts > lag(pickup_ts) OVER (PARTITION BY pulocationid ORDER BY pickup_ts) + INTERVAL 10 MINUTE AS after_break
+        pickup_ts > lag(pickup_ts) OVER (PARTITION BY pulocationid ORDER BY pickup_ts) + INTERVAL 10 MINUTE
+            AS after_break
     FROM dedupe_trips
     WHERE pickup_ts IS NOT NULL AND pulocationid IS NOT NULL
 ), numbered AS (

@@ -52,9 +52,10 @@ class LateTripStream(StreamJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         with arriving(type_records(batch, keep=["run_id"]).select(*TRIP_KEY, "run_id")) as arrived:
             known = self.seen.known_before(batch_id, arrived)
-            new = self.seen.record(batch_id, arrived.new_trips(known, F.min("run_id").alias("first_run_id")))
+            self.seen.record(batch_id, arrived.new_trips(known, F.min("run_id").alias("first_run_id")))
         late = (
-            new.join(self.due_runs, utc.month_of("pickup_ts") == F.col("month"))
+            self.seen.recorded_in(batch_id, arrived)
+            .join(self.due_runs, utc.month_of("pickup_ts") == F.col("month"))
             .where(F.col("first_run_id") > F.col("due_run_id"))
             .join(self.run_dates, "first_run_id", "left")
             .withColumn("delay_days", F.datediff("landed_on", utc.date_of("pickup_ts")))

@@ -71,7 +71,8 @@ class RejectAlertStream(StreamJob):
         shares = batch.withColumns(
             {"window_start": F.col("window.start"), "reject_share": F.col("rejected") / F.col("records")}
         )
-        self.table.write(shares.where((F.col("records") >= self.min_records) & (F.col("reject_share") > self.max_share)))
+        alarming = (F.col("records") >= self.min_records) & (F.col("reject_share") > self.max_share)
+        self.table.write(shares.where(alarming))
 
     def result(self) -> DataFrame:
         return self.table.read()

@@ -3,6 +3,7 @@
 The landings arrive in order, in a few deliveries. The job stops after each and restarts from its saved progress.
 """
 
+import functools
 import itertools
 import math
 from collections.abc import Iterator
@@ -11,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flagfall.archive import Archive
 from flagfall.schemas import ddl
+from flagfall.session import run_together
 from flagfall.sources.bronze import RECORDS, LandingZone
+from flagfall.sources.files import Location
 from flagfall.sources.warehouse import new_warehouse
 from flagfall.streaming.first_arrivals import DedupeStream, LateTripStream
 from flagfall.streaming.job import StreamJob
@@ -71,10 +74,19 @@ def stream_late_trips(spark: SparkSession, archive_path: str) -> DataFrame:
 
 
 def _play(archive: Archive, job: StreamJob) -> DataFrame:
-    inbox = new_folder(archive.spark, "inbox")
-    for run_ids in _deliveries(archive.run_ids()):
-        archive.records(run_ids).write.mode("append").parquet(inbox)
-        job.catch_up(archive.spark.readStream.schema(ddl(RECORDS)).parquet(inbox))
+    """Pack all deliveries side by side, then move them into the stream's view one at a time."""
+    spark = archive.spark
+    inbox = Location(spark, new_folder(spark, "inbox"))
+    deliveries = list(_deliveries(archive.run_ids()))
+
+    def pack(run_ids: tuple[int, ...]) -> Location:
+        parcel = inbox / f"packed-{run_ids[0]}"
+        archive.records(run_ids).write.parquet(parcel.path)
+        return parcel
+
+    for number, parcel in enumerate(run_together(spark, (functools.partial(pack, run_ids) for run_ids in deliveries))):
+        parcel.move_to(inbox / f"delivered-{number}")
+        job.catch_up(spark.readStream.schema(ddl(RECORDS)).parquet((inbox / "delivered-*").path))
     return job.result()
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flagfall.maintenance.merge import merge_records
 from flagfall.maintenance.running_earnings import RunningEarnings
+from flagfall.operators.rules import STANDARD_RULES, Rules
 from flagfall.operators.zones import ZoneLookup
 from flagfall.sources.warehouse import Warehouse
 from flagfall.streaming.job import StreamJob
@@ -12,13 +13,16 @@ from flagfall.streaming.job import StreamJob
 class SilverStream(StreamJob):
     """Merges every batch into the clean and quarantine tables, which are all the state that it needs."""
 
-    def __init__(self, spark: SparkSession, path: str, zones: ZoneLookup, warehouse: Warehouse):
+    def __init__(
+        self, spark: SparkSession, path: str, zones: ZoneLookup, warehouse: Warehouse, rules: Rules = STANDARD_RULES
+    ):
         super().__init__(spark, path)
         self.zones = zones
         self.warehouse = warehouse
+        self.rules = rules
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        merge_records(batch, self.zones, self.warehouse, f"batch-{batch_id}")
+        merge_records(batch, self.zones, self.warehouse, f"batch-{batch_id}", self.rules)
 
     def result(self) -> DataFrame:
         return self.warehouse.stored_trips()

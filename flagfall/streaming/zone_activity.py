@@ -28,12 +28,12 @@ class _ZoneWindows(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         label = f"batch-{batch_id}"
-        if label in self.windows.recover():
+        if self.windows.journal.has_done(label):
             return
         with arriving(type_records(batch).select(*TRIP_KEY)) as arrived:
             new = arrived.new_trips(self.seen.known_before(batch_id, arrived))
-            new = self.seen.record(batch_id, new.dropna(subset=["pickup_ts", "pulocationid"]))
-        months = arrived.months - {None}
+            self.seen.record(batch_id, new.dropna(subset=["pickup_ts", "pulocationid"]))
+        new, months = self.seen.recorded_in(batch_id, arrived), arrived.months - {None}
         window_start = utc.slot_start(utc.slot_of("pickup_ts", self.window_seconds), self.window_seconds)
         added = new.groupBy("pulocationid", window_start).agg(
             F.count("*"), tally("total_amount"), F.min("pickup_ts"), F.max("pickup_ts")

@@ -6,6 +6,7 @@ Each function has its query's name, and takes that query's rows and a DuckDB con
 import bisect
 import datetime as dt
 import math
+import statistics
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -117,7 +118,8 @@ def even_month_sample(rows, db):
 
 
 def trip_lineage(rows, db):
-    assert_same_columns(rows, rows_of(db, "trip_deliveries"), *TRIP_KEY, "run_id", "copies", "is_first", "holds_survivor")
+    deliveries = rows_of(db, "trip_deliveries")
+    assert_same_columns(rows, deliveries, *TRIP_KEY, "run_id", "copies", "is_first", "holds_survivor")
     pairs = {(row["trip_id"], pick(row, TRIP_KEY)) for row in rows}
     assert len(pairs) == len({trip_id for trip_id, _ in pairs}) == len({key for _, key in pairs})
     assert all(len(trip_id) == 64 for trip_id, _ in pairs)
@@ -206,11 +208,14 @@ def next_fares_value(rows, db):
     trips = rows_of(db, "clean_trips", "dolocationid IS NOT NULL AND total_amount IS NOT NULL")
     leaving = grouped(trips, lambda trip: (trip["pulocationid"], trip["pickup_hour"]), lambda trip: trip)
 
+    def entered(trip: dict) -> tuple:
+        return trip["dolocationid"], trip["dropoff_ts"].hour
+
     def after_ten_fares(measure: str) -> dict:
         values = {}
         for _ in range(10):
             values = {
-                state: sum(t[measure] + values.get((t["dolocationid"], t["dropoff_ts"].hour), 0) for t in some) / len(some)
+                state: statistics.fmean(trip[measure] + values.get(entered(trip), 0) for trip in some)
                 for state, some in leaving.items()
             }
         return values
@@ -266,7 +271,6 @@ def _assert_beats_median(rows, training, actual: str, predicted: str, ratio: flo
     if len(training) >= ENOUGH_TO_LEARN:
         median = np.median([trip[actual] for trip in training])
         error = sum(abs(row[predicted] - row[actual]) for row in rows) / sum(abs(median - row[actual]) for row in rows)
-        print(f"{predicted}: {error:.3f} of the median's error")
         assert error <= ratio
 
 
@@ -291,7 +295,6 @@ def no_tip_model(rows, db):
         scored = pd.DataFrame(rows)
         ranks = scored.no_tip_probability.rank()[scored.no_tip]
         area = (ranks.mean() - (len(ranks) + 1) / 2) / (len(scored) - len(ranks))
-        print(f"no_tip_probability: area under the curve {area:.3f}")
         assert area >= 0.70
         assert scored.no_tip_probability.mean() == pytest.approx(scored.no_tip.mean(), abs=0.02)
 
@@ -321,7 +324,6 @@ def demand_forecast(rows, db):
         recent = Counter(zone for zone, time in training if time >= cutoff - dt.timedelta(days=28))
         flat = sum((recent[row["pulocationid"]] / 672 - row["actual_trips"]) ** 2 for row in rows)
         error = math.sqrt(sum((row["forecast_trips"] - row["actual_trips"]) ** 2 for row in rows) / flat)
-        print(f"forecast_trips: {error:.3f} of the flat forecast's error")
         assert error <= 0.75
 
 
@@ -344,7 +346,6 @@ def zone_demand_clusters(rows, db):
     assert (to_own - distances.min(1)).max() <= 0.005
     if len(busy) >= 100:
         spread = (to_own**2).sum() / ((profiles - profiles.mean(0)) ** 2).sum()
-        print(f"centre_distance: {spread:.3f} of one cluster's spread")
         assert spread <= 0.75
 
 

@@ -81,8 +81,8 @@ def test_limits_and_rules_can_be_changed(spark):
 
 
 def test_keys_compare_after_typing_and_nulls_match(spark):
-    copies = [ride(total_amount=None), ride(vendorid="2.0", total_amount="n/a", tpep_pickup_datetime="2023-01-02 08:00")]
-    assert judged(spark, copies).count() == 1
+    respelled = ride(vendorid="2.0", total_amount="n/a", tpep_pickup_datetime="2023-01-02 08:00")
+    assert judged(spark, [ride(total_amount=None), respelled]).count() == 1
 
 
 def test_the_survivor_is_one_whole_copy_chosen_before_the_rules(spark):

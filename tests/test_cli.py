@@ -8,7 +8,19 @@ from flagfall import cli
 from flagfall.registry import CLEAN_TABLE_REPORTS, archive_queries
 from flagfall.sources.warehouse import Warehouse
 from tests.compare import assert_same_rows, tuples
-from tests.samples import as_page, clean, data_files, later, raw, ride, rides, table, write_landing, write_zone_file
+from tests.samples import (
+    as_page,
+    clean,
+    data_files,
+    day,
+    later,
+    raw,
+    ride,
+    rides,
+    table,
+    write_landing,
+    write_zone_file,
+)
 
 
 @pytest.fixture
@@ -75,6 +87,16 @@ def test_upkeep_without_a_full_transform(spark, run, tmp_path):
     assert_same_rows(earnings.select("pu_zone", "trips"), [("Docks", 2), ("Summit", 1)])
 
 
+def test_reconciling_finds_the_row_that_a_transform_left_on_an_emptied_date(spark, run, tmp_path):
+    landing = write_landing(tmp_path, 1, [ride(passenger_count=None)])
+    paths = {"landing": landing, "target": tmp_path / "target", "zones": write_zone_file(tmp_path)}
+    assert run("transform", **paths) == run("reconcile", **paths) == 0
+    write_landing(tmp_path, 2, [ride()])
+    assert run("transform", **paths) == 0
+    assert run("reconcile", output=tmp_path / "dates", **paths) == 1
+    assert tuples(spark.read.parquet(str(tmp_path / "dates"))) == [("quarantine_trips", day(0), 0, 1, 0, 1)]
+
+
 def test_compacting_a_table_by_its_path(spark, run, tmp_path):
     clean(spark, rides(6)).repartition(3).write.partitionBy("pickup_date").parquet(str(tmp_path / "table"))
     before = tuples(spark.read.parquet(str(tmp_path / "table")))

@@ -22,7 +22,22 @@ from flagfall.sources.journal import JournaledTable
 from flagfall.sources.tables import PartitionedTable
 from flagfall.sources.warehouse import CLEAN, QUARANTINE, Warehouse
 from tests.compare import assert_same_rows, tuples
-from tests.samples import MONDAY, ZONES, Stopped, clean, data_files, day, later, raw, ride, rides, stop, table, typed, zones
+from tests.samples import (
+    MONDAY,
+    ZONES,
+    Stopped,
+    clean,
+    data_files,
+    day,
+    later,
+    raw,
+    ride,
+    rides,
+    stop,
+    table,
+    typed,
+    zones,
+)
 
 FIRST = [ride(passenger_count=None), ride(later(days=1)), ride(later(days=2)), ride(tpep_pickup_datetime=None)]
 

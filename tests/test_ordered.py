@@ -60,8 +60,8 @@ def test_quantiles_are_observed_values_at_exact_positions(spark, find):
 def test_the_cap_on_a_month_can_fall_between_identical_records(spark):
     january = [ride(vendorid=None), ride(vendorid=6), *[ride(later(hours=5))] * 4, *rides(50, later(days=1))]
     head = month_head(typed(spark, [*january, ride(later(days=31)), ride(tpep_pickup_datetime=None)]), max_rows=4)
-    expected = [(1, MONDAY, 6), (2, MONDAY, None), (3, later(hours=5), 2), (4, later(hours=5), 2), (1, later(days=31), 2)]
-    assert_same_rows(head.select("month_rank", "pickup_ts", "vendorid"), expected)
+    expected = [(1, MONDAY, 6), (2, MONDAY, None), (3, later(hours=5), 2), (4, later(hours=5), 2)]
+    assert_same_rows(head.select("month_rank", "pickup_ts", "vendorid"), [*expected, (1, later(days=31), 2)])
 
 
 def test_an_even_sample_depends_on_the_seed_and_not_on_row_order(spark):

@@ -60,6 +60,13 @@ def test_months_and_landings_are_filtered_in_the_scan(archive, plan_of):
     assert "EqualTo(run_id,5)" in pushed and "GreaterThanOrEqual(tpep_pickup_datetime" in pushed
 
 
+def test_the_pages_of_one_fetch_are_spread_over_tasks(archive, plan_of, settings):
+    settings("spark.sql.autoBroadcastJoinThreshold", -1)
+    requests = archive.feed().fetches().selectExpr("fetch_id", "0 AS first_offset", "max_rows AS end_offset")
+    (shuffle,) = re.findall(r"Exchange hashpartitioning\(.*?\)", plan_of(archive.feed().answer(requests, 25)))
+    assert "page_offset" in shuffle
+
+
 def test_a_date_filter_prunes_partitions(spark, tmp_path, plan_of):
     stored = Warehouse(spark, tmp_path).clean
     stored.write(clean(spark, [ride()]))

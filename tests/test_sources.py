@@ -125,7 +125,7 @@ def test_a_stopped_move_between_tables_happens_whole_or_not_at_all(
         patch.setattr(owner, step, stop)
         journal.replace("move", move)
 
-    assert journal.recover() == ({"move"} if is_applied else set())
+    assert journal.has_done("move") == is_applied
     assert (source.read().count(), target.read().count()) == ((0, 1) if is_applied else (1, 0))
 
 
