@@ -1,8 +1,9 @@
--- A profile of each raw field.
+-- A profile of each raw field. A record without weight keeps the fields listed when there are no others.
 -- uses: records, read_texts
 WITH counts AS (
-    SELECT field_name, text, count(*) AS n
-    FROM records UNPIVOT INCLUDE NULLS (text FOR field_name IN (COLUMNS(* EXCLUDE (run_id))))
+    SELECT field_name, text, sum(weight)::BIGINT AS n
+    FROM (SELECT *, 1 AS weight FROM records UNION ALL BY NAME SELECT 0 AS weight)
+        UNPIVOT INCLUDE NULLS (text FOR field_name IN (COLUMNS(* EXCLUDE (run_id, weight))))
     GROUP BY ALL
 ), judged AS (
     SELECT

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flagfall.session import local_frame
 from flagfall.sources.journal import Date, JournaledTable, Replacement
 from flagfall.sources.tables import PartitionedTable
 
@@ -11,7 +12,8 @@ TARGET_FILE_BYTES = 128 * 1024 * 1024
 
 def file_layout(table: PartitionedTable) -> DataFrame:
     """The number of data ``files`` and their ``bytes`` in each partition, from the listing alone."""
-    table.location.make_folder()
+    if not table.has_partitions():
+        return local_frame(table.spark, [], {table.partition: "date", "files": "bigint", "bytes": "bigint"})
     columns = f"path string, modificationTime timestamp, length bigint, content binary, {table.partition} date"
     listing = table.spark.read.format("binaryFile").schema(columns).load(table.path)
     return listing.groupBy(table.partition).agg(F.count("*").alias("files"), F.sum("length").alias("bytes"))

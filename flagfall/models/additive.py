@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flagfall.session import local_frame
-from flagfall.workspace import cached
+from flagfall.workspace import checkpoint
 
 # Input names, each with the SQL expression that gives a trip's category. Null is a category too.
 Factors = Mapping[str, str]
@@ -51,8 +51,9 @@ def _fit(
     categorize = SQLTransformer(statement=f"SELECT *, array({labels}) AS categories FROM __THIS__")
     mean = F.sum(weight * target) / F.sum(weight)
     observed = categorize.transform(trips).groupBy("categories").agg(mean, F.sum(weight))
-    with cached(local_frame(trips.sparkSession, [(["prior"], prior, 1.0)], _CELL).union(observed)) as cells:
-        (total_weight,) = cells.agg(F.sum("weight")).first()
-        encode = CountVectorizer(inputCol="categories", outputCol="features", vocabSize=_EFFECTS).fit(cells)
-        regression.setParams(weightCol="weight", regParam=_SHRINKAGE / total_weight)
-        return PipelineModel([categorize, encode, regression.fit(encode.transform(cells))])
+    # The solver keeps a matrix per partition. Unlike a cache, a checkpoint lets Spark merge small partitions first.
+    cells = checkpoint(local_frame(trips.sparkSession, [(["prior"], prior, 1.0)], _CELL).union(observed))
+    (total_weight,) = cells.agg(F.sum("weight")).first()
+    encode = CountVectorizer(inputCol="categories", outputCol="features", vocabSize=_EFFECTS).fit(cells)
+    regression.setParams(weightCol="weight", regParam=_SHRINKAGE / total_weight)
+    return PipelineModel([categorize, encode, regression.fit(encode.transform(cells))])

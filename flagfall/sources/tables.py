@@ -55,6 +55,9 @@ class PartitionedTable(Table):
     def folder_name(self, value: PartitionValue) -> str:
         return f"{self.partition}={NULL_PARTITION if value is None else value}"
 
+    def has_partitions(self) -> bool:
+        return any(name.startswith(f"{self.partition}=") for name in self.location.names())
+
     def read_partitions(self, values: Collection[PartitionValue]) -> DataFrame:
         """The rows of some partitions. The files of the others are not even listed."""
         folders = self._existing_folders(values)

@@ -6,14 +6,19 @@ whole and the small output is replaced after every batch.
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from flagfall.operators.conform import type_records
 from flagfall.operators.rules import is_clean
 from flagfall.operators.scorecard import per_rule, rule_counts
 from flagfall.operators.silver import judge
+from flagfall.schemas import Columns
+from flagfall.session import setting
 from flagfall.sources.tables import SummaryTable
 from flagfall.streaming.job import StreamJob
 
+_STATE_PARTITIONS = 4
+
 _SCORECARD = {
     "run_id": "bigint",
     "rule": "string",
@@ -30,14 +35,29 @@ _ALERTS = {
 }
 
 
-class LandingScorecardStream(StreamJob):
-    """How many of each landing's records break each rule."""
+class _Monitor(StreamJob):
+    """A streaming aggregate with a small state, from which one table is replaced after every batch."""
 
     output_mode = "complete"
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, name: str, columns: Columns):
         super().__init__(spark, path)
-        self.table = SummaryTable(spark, f"{self.path}/scorecard", _SCORECARD)
+        self.table = SummaryTable(spark, f"{self.path}/{name}", columns)
+
+    def start(self, records: DataFrame, interval: str | None = None) -> StreamingQuery:
+        # A stream keeps the settings that it starts with, and saves a state file per shuffle partition and batch.
+        with setting(records.sparkSession, "spark.sql.shuffle.partitions", _STATE_PARTITIONS):
+            return super().start(records, interval)
+
+    def result(self) -> DataFrame:
+        return self.table.read()
+
+
+class LandingScorecardStream(_Monitor):
+    """How many of each landing's records break each rule."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path, "scorecard", _SCORECARD)
 
     def prepare(self, records: DataFrame) -> DataFrame:
         return rule_counts(judge(type_records(records, keep=["run_id"])), ["run_id"])
@@ -45,18 +65,12 @@ class LandingScorecardStream(StreamJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self.table.write(per_rule(batch, ["run_id"]))
 
-    def result(self) -> DataFrame:
-        return self.table.read()
 
-
-class RejectAlertStream(StreamJob):
+class RejectAlertStream(_Monitor):
     """The sliding days in which too many of a vendor's records are bad. Later good records can lift an alert."""
 
-    output_mode = "complete"
-
     def __init__(self, spark: SparkSession, path: str, min_records: int = 20, max_share: float = 0.2):
-        super().__init__(spark, path)
-        self.table = SummaryTable(spark, f"{self.path}/alerts", _ALERTS)
+        super().__init__(spark, path, "alerts", _ALERTS)
         self.min_records = min_records
         self.max_share = max_share
 
@@ -73,6 +87,3 @@ class RejectAlertStream(StreamJob):
         )
         alarming = (F.col("records") >= self.min_records) & (F.col("reject_share") > self.max_share)
         self.table.write(shares.where(alarming))
-
-    def result(self) -> DataFrame:
-        return self.table.read()

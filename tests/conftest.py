@@ -1,11 +1,12 @@
 """The Spark session and the archives that the tests share."""
 
 import os
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 
-from flagfall.session import build_session
+from flagfall.session import build_session, setting
 
 pytest.register_assert_rewrite("tests.compare", "tests.laws")
 
@@ -30,15 +31,8 @@ def spark(tmp_path_factory):
 @pytest.fixture
 def settings(spark):
     """Changes SQL settings for the length of one test."""
-    before = {}
-
-    def change(name: str, value) -> None:
-        before.setdefault(name, spark.conf.get(name))
-        spark.conf.set(name, value)
-
-    yield change
-    for name, value in before.items():
-        spark.conf.set(name, value)
+    with ExitStack() as changes:
+        yield lambda name, value: changes.enter_context(setting(spark, name, value))
 
 
 @pytest.fixture

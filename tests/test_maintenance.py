@@ -155,6 +155,7 @@ def test_a_bad_day_is_held_whole_until_it_is_mended(spark, warehouse, tmp_path):
 
 def test_compaction_survives_a_stop_that_takes_the_old_files(spark, tmp_path, monkeypatch):
     stored = JournaledTable(spark, tmp_path, {"number": "int", "pickup_date": "date"})
+    assert compact(stored) == set()
     appends = [[(1, day(0)), (2, None), (3, day(1))], [(1, day(0)), (4, None)]]
     for rows in appends:
         stored.append(local_frame(spark, rows, stored.columns))
