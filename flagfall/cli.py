@@ -207,7 +207,7 @@ _ARGUMENTS = {
     "--first-month": _MONTH,
     "--last-month": _MONTH,
     "--max-rows": {"type": int, "default": MONTHLY_ROW_CAP, "help": "records per fetch (%(default)s)"},
-    "--page-size": {"type": int, "default": PAGE_SIZE, "help": "records per request (%(default)s)"},
+    "--page-size": {"type": int, "default": PAGE_SIZE, "help": "records per page, live or as recorded (%(default)s)"},
     "--fetch-id": {"type": int, "help": "the landing to write or replace (the current UTC time)"},
     "--database": {"default": DEFAULT_DATABASE, "help": "the catalog database (%(default)s)"},
     "--run-date": {"type": dt.date.fromisoformat, "help": "the date on the scorecard (today, UTC)"},

@@ -38,9 +38,10 @@ class LandingZone:
         Blank lines give no record. Any other line that is not one complete JSON object gives a record of nulls, which
         the row rules then quarantine.
         """
-        if run_id is None and not self._folder_names():
+        folders = [self.root / name for name in self._folder_names()] if run_id is None else [self.folder(run_id)]
+        if not folders:
             return local_frame(self.spark, [], RECORDS)
-        return _records(self.spark.read.text(self.folder("*" if run_id is None else run_id).path, lineSep="\n"))
+        return _records(self.spark.read.text([folder.path for folder in folders], lineSep="\n"))
 
     def stream(self, max_bytes_per_batch: int | None = None) -> DataFrame:
         """The same records as a stream that takes up each file once."""

@@ -116,7 +116,9 @@ class SteppedTable(Table):
 
     def write_step(self, step: int, rows: DataFrame) -> None:
         columns = [name for name in self.columns if name != self.partition]
-        rows.select(columns).write.mode("overwrite").parquet(self._folder(step).path)
+        # Some clusters turn off the marker file that is_complete looks for.
+        writer = rows.select(columns).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer.mode("overwrite").parquet(self._folder(step).path)
 
     def _folder(self, step: int) -> Location:
         return self.location / f"{self.partition}={step}"

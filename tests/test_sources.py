@@ -1,6 +1,7 @@
 """Landing folders, the zone file, stored tables and the catalog. The damaged lines are made up for the tests."""
 
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 
@@ -142,6 +143,12 @@ def test_lineage_is_cut_in_the_shared_folder(spark):
     assert files and all(shared_root(spark).removeprefix("file:") in file for file in files)
 
 
+def test_a_cluster_without_a_shared_folder_gets_no_local_one():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_root(SimpleNamespace(sparkContext=context, conf={}))
+
+
 def test_scratch_removes_only_the_folder_that_it_made(spark, tmp_path):
     (tmp_path / "kept").touch()
     with scratch(spark, str(tmp_path)) as folder:
