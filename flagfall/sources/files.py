@@ -51,11 +51,14 @@ class Location:
             raise OSError(f"could not rename {self.path} to {target.path}")
 
     def write_text(self, text: str) -> None:
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, content: bytes) -> None:
         """Create a small file that appears complete or not at all."""
         draft = Location(self.spark, f"{self.path}.draft")
         stream = self._file_system.create(draft._hadoop_path, True)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         draft.move_to(self)
