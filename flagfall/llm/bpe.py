@@ -90,7 +90,7 @@ def repair_joins(encoder: WordEncoder, parts: Sequence[np.ndarray]) -> np.ndarra
         for margin in (2**power for power in itertools.count()):
             start, end = borders.take([after - 1 - margin, after + margin], mode="clip").clip(done)
             window = tokens.data[tokens.offsets[start] : tokens.offsets[end]].tobytes().decode()
-            fresh = encoder.encode_afresh([window]).data
+            fresh = np.array(encoder.encode_afresh(window), ID)
             if (start == done or fresh[0] == ids[start]) and (end == len(ids) or fresh[-1] == ids[end - 1]):
                 break
         repaired += [ids[done:start], fresh]

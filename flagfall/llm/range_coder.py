@@ -51,7 +51,7 @@ class _Guesses:
         self._table = np.zeros(contexts, np.int32)
 
     def look_up(self, contexts: np.ndarray) -> None:
-        entries = self._table.take(contexts)
+        entries = self._table[contexts]
         self._contexts, self.ids, self.confidence = contexts, entries >> 2, entries & 3
 
     def learn(self, ids: np.ndarray) -> None:
@@ -59,7 +59,7 @@ class _Guesses:
         right, unsure = surprise == 0, self.confidence == 0
         confidence = self.confidence + (right & (self.confidence < 3)) - ~(right | unsure)
         # Where lanes share a context, the last one's entry stays.
-        self._table.put(self._contexts, (self.ids + surprise * unsure) << 2 | confidence)
+        self._table[self._contexts] = (self.ids + surprise * unsure) << 2 | confidence
 
 
 class _Model:
@@ -134,7 +134,7 @@ def encode_block(ids: np.ndarray, vocabulary: int) -> bytes:
     digits, cursors = np.empty(lanes * (steps + 2), np.int64), firsts.copy()
 
     def shift_out(which: np.ndarray) -> None:
-        settled, places = low.take(which), cursors.take(which)
+        settled, places = low[which], cursors[which]
         digits[places], cursors[which] = settled >> _LOW_BITS, places + 1
         low[which] = (settled & (1 << _LOW_BITS) - 1) << 32
         width[which] <<= 32
@@ -147,10 +147,10 @@ def encode_block(ids: np.ndarray, vocabulary: int) -> bytes:
         symbols = model.symbols(current, unguessed)
 
         unit = width >> _WEIGHT_BITS
-        low += unit * model.weight_below.take(cells)
-        unit = unit * model.weight.take(cells) >> _FREQUENCY_BITS
-        low += unit * model.frequency_below.take(symbols)
-        np.multiply(unit, model.frequency.take(symbols), out=width)
+        low += unit * model.weight_below[cells]
+        unit = unit * model.weight[cells] >> _FREQUENCY_BITS
+        low += unit * model.frequency_below[symbols]
+        np.multiply(unit, model.frequency[symbols], out=width)
         shift_out(np.flatnonzero(width < 1 << _LOW_BITS))
         model.learn(current, cells, symbols)
     for _ in range(2):
@@ -190,21 +190,21 @@ def decode_block(block: bytes) -> np.ndarray:
     for current in by_step:
         cells = model.predict()
         unit = width >> _WEIGHT_BITS
-        missed = above_low >= unit * model.weight_below[_ORDER_1:].take(cells)
-        unguessed = above_low >= unit * model.weight_below[_ORDER_0:].take(cells)
+        missed = above_low >= unit * model.weight_below[_ORDER_1:][cells]
+        unguessed = above_low >= unit * model.weight_below[_ORDER_0:][cells]
         cells += missed.view(np.int8) + unguessed.view(np.int8)
-        above_low -= unit * model.weight_below.take(cells)
-        unit = unit * model.weight.take(cells) >> _FREQUENCY_BITS
+        above_low -= unit * model.weight_below[cells]
+        unit = unit * model.weight[cells] >> _FREQUENCY_BITS
 
         by_2, by_1, by_0 = model.order_2.ids, model.order_1.ids, model.id_at(above_low // unit)
         current[:] = by_2 + missed * (by_1 - by_2) + unguessed * (by_0.astype(np.int32) - by_1)
         symbols = model.symbols(current, unguessed)
-        above_low -= unit * model.frequency_below.take(symbols)
-        width = unit * model.frequency.take(symbols)
+        above_low -= unit * model.frequency_below[symbols]
+        width = unit * model.frequency[symbols]
 
         narrow = np.flatnonzero(width < 1 << _LOW_BITS)
-        places = cursors.take(narrow)
-        above_low[narrow], cursors[narrow] = above_low.take(narrow) << 32 | words.take(places), places + 1
+        places = cursors[narrow]
+        above_low[narrow], cursors[narrow] = above_low[narrow] << 32 | words[places], places + 1
         width[narrow] <<= 32
         model.learn(current, cells, symbols)
 

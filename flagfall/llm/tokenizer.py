@@ -8,7 +8,7 @@ ids is a byte string of little-endian unsigned 32-bit integers, which ``numpy.fr
 from __future__ import annotations
 
 import functools
-import itertools
+import re
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -28,11 +28,13 @@ PIECE_BYTES = 2 << 20
 
 _SLOT_BITS = 22
 _MAX_REMEMBERED_BYTES = 64 << 20
-_WORDS_PER_CALL = 512
+
+# Latin, Greek and Cyrillic, whose letters do not combine with each other.
+_ALPHABETS = range(0x530)
 
 _MAY_BEGIN_WORD = np.array([chr(byte) in " .,;:!?" for byte in range(256)])
 _IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
-_PROBE = "It's  a test, isn't it?\n\n 1234 5 a.b x...y Über  café; ΟΔΟΣ 語 é   \tend. "
+_PROBE = "It's  a test, isn't it?\n\n 1234 5 a.b x...y camelCase Über  café; ΟΔΟΣ 語 é   \tend. "
 
 
 def word_borders(data: np.ndarray) -> np.ndarray:
@@ -56,6 +58,8 @@ class WordEncoder:
         self.library = Tokenizer.from_str(definition)
         self.library.no_padding()
         self.library.no_truncation()
+        self._spelling = self._letter_spelling()
+        self._plain_word = re.compile(f" ?[{''.join(map(chr, self._spelling)).strip()}]+")
         self._forget()
 
     def encode(self, texts: pa.Array) -> Packed:
@@ -68,14 +72,31 @@ class WordEncoder:
         ids = Packed.of(self._recall(words.dictionary).take(words.indices), ID)
         return Packed(ids.data, ids.offsets[np.searchsorted(edges, packed.offsets)])
 
-    def encode_afresh(self, texts: list[str]) -> Packed:
-        """The ids of each text, straight from the library."""
-        lengths, ids = [], []
-        for some in itertools.batched(texts, _WORDS_PER_CALL):
-            for encoding in self.library.encode_batch_fast(some, add_special_tokens=False):
-                lengths.append(len(encoding))
-                ids += encoding.ids
-        return Packed(np.array(ids, ID), offsets_of(lengths))
+    def encode_afresh(self, text: str) -> list[int]:
+        """The ids of a text, straight from the library."""
+        return self.library.encode(text, add_special_tokens=False).ids
+
+    def _letter_spelling(self) -> dict[int, str]:
+        """What the normalizer and pre-tokenizer make of a word's leading space, and of each letter that they keep in it."""
+        normalizer, pre_tokenizer = self.library.normalizer, self.library.pre_tokenizer
+
+        def pieces(text: str) -> list[str]:
+            return [piece for piece, _ in pre_tokenizer.pre_tokenize_str(normalizer.normalize_str(text) if normalizer else text)]
+
+        within_word = {code: pieces(f"a{chr(code)}a") for code in _ALPHABETS if chr(code).isalpha()}
+        letters = {code: found[0][1:-1] for code, found in within_word.items() if len(found) == 1}
+        return {ord(" "): pieces(" a")[0][:-1], **letters}
+
+    def _encode_words(self, words: list[str]) -> Packed:
+        """A word of plain letters is one piece, and goes straight to the library's model at a third of the cost."""
+        tokenize, ids, offsets = self.library.model.tokenize, [], [0]
+        for word in words:
+            if self._plain_word.fullmatch(word):
+                ids += [token.id for token in tokenize(word.translate(self._spelling))]
+            else:
+                ids += self.encode_afresh(word)
+            offsets.append(len(ids))
+        return Packed(np.array(ids, ID), np.array(offsets))
 
     def _forget(self) -> None:
         self._entry_of_slot = np.zeros(1 << _SLOT_BITS, np.int32)
@@ -91,7 +112,7 @@ class WordEncoder:
         unknown = np.flatnonzero(pc.not_equal(self._words.take(entries), words).to_numpy(zero_copy_only=False))
         if len(unknown):
             new_words = words.take(unknown)
-            new_ids = self.encode_afresh(new_words.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist())
+            new_ids = self._encode_words(new_words.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist())
             entries[unknown] = len(self._words) + np.arange(len(unknown))
             self._words = pa.concat_arrays([self._words, new_words])
             self._ids = pa.concat_arrays([self._ids, new_ids.to_binary()])
@@ -117,7 +138,7 @@ class SharedTokenizer:
         definition = Path(path).read_text(encoding="utf-8")
         encoder = _encoder_of(definition)
         probe = " ".join([_PROBE, *(token.content for token in encoder.library.get_added_tokens_decoder().values()), "a"])
-        if not np.array_equal(encoder.encode(pa.array([probe])).data, encoder.encode_afresh([probe]).data):
+        if not np.array_equal(encoder.encode(pa.array([probe])).data, encoder.encode_afresh(probe)):
             raise ValueError(f"{path} does not encode words independently of each other")
         return cls(spark.sparkContext.broadcast(definition), encoder.library.get_vocab_size())
 
