@@ -7,7 +7,7 @@ use it. A cut may fall within a token, so the ids around each join are encoded a
 
 import functools
 import itertools
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -22,18 +22,32 @@ from flagfall.llm.tasks import apply_to_texts, map_batches, text_pieces
 from flagfall.llm.tokenizer import ID, PIECE_BYTES, SharedTokenizer, WordEncoder, word_borders
 from flagfall.workspace import materialize, scratch
 
+_ENCODED = "doc_id bigint, ids binary, reused_chunks int"
 
-def encode_documents(docs: DataFrame, tokenizer: SharedTokenizer, chunker: Chunker = Chunker()) -> DataFrame:
+
+def encode_documents(
+    docs: DataFrame, tokenizer: SharedTokenizer, chunker: Chunker = Chunker(), round_trip: bool = False
+) -> DataFrame:
     """Every row's ``doc_id``, the ``ids`` that the tokenizer gives its whole text, and its ``reused_chunks``.
 
     A null or empty text has no ids. Rows with null or repeated ids each get their own result, and other columns are
     ignored. The rows are read three times. The tokenizer must be lossless: byte-level, and without a normalizer.
+
+    ``round_trip`` adds the ``decoded`` ids, without the second Python worker per task that a later step would need.
     """
     _token_bytes(tokenizer.encoder)
+
+    def results(rows: DataFrame, encode: Callable[[Iterator[pa.RecordBatch]], Iterator[tuple]]) -> DataFrame:
+        def encode_and_decode(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+            return ((doc_ids, ids, reused, _decode(tokenizer, ids)) for doc_ids, ids, reused in encode(batches))
+
+        if round_trip:
+            return map_batches(rows, encode_and_decode, f"{_ENCODED}, decoded string")
+        return map_batches(rows, encode, _ENCODED)
+
     texts = docs.select("doc_id", "text")
     shared = _shared_chunk_filter(texts, chunker)
-    returns = "doc_id bigint, ids binary, reused_chunks int"
-    unshared = map_batches(texts, functools.partial(_encode_unshared, tokenizer, chunker, shared), returns)
+    unshared = results(texts, functools.partial(_encode_unshared, tokenizer, chunker, shared))
 
     # A document as its shared ``chunks``, the ``text`` that is left without them, and the ``gaps`` where they belong.
     divided = materialize(
@@ -56,22 +70,22 @@ def encode_documents(docs: DataFrame, tokenizer: SharedTokenizer, chunker: Chunk
         .agg(F.sort_array(F.collect_list(F.struct("place", "ids")))["ids"].alias("chunk_ids"))
     )
     to_stitch = divided.join(reused, "number").select("doc_id", "text", "gaps", "chunk_ids")
-    return unshared.union(map_batches(to_stitch, functools.partial(_stitch_documents, tokenizer), returns))
+    return unshared.union(results(to_stitch, functools.partial(_stitch_documents, tokenizer)))
 
 
 def decoded(ids: Column | str, tokenizer: SharedTokenizer) -> Column:
     """The text of the ids, special tokens included. Null is empty, and bytes that form no character become U+FFFD."""
+    return apply_to_texts(functools.partial(_decode, tokenizer), "string", ids)
 
-    def decode(sequences: pa.Array) -> pa.Array:
-        packed = Packed.of(sequences, ID)
-        tokens = Packed.of(_token_bytes(tokenizer.encoder).take(packed.data))
-        texts = Packed(tokens.data, tokens.offsets[packed.offsets])
-        try:
-            return texts.to_binary().cast(pa.string())
-        except pa.ArrowInvalid:
-            return pa.array([text.tobytes().decode(errors="replace") for text in texts])
 
-    return apply_to_texts(decode, "string", ids)
+def _decode(tokenizer: SharedTokenizer, sequences: pa.Array) -> pa.Array:
+    packed = Packed.of(sequences, ID)
+    tokens = Packed.of(_token_bytes(tokenizer.encoder).take(packed.data))
+    texts = Packed(tokens.data, tokens.offsets[packed.offsets])
+    try:
+        return texts.to_binary().cast(pa.string())
+    except pa.ArrowInvalid:
+        return pa.array([text.tobytes().decode(errors="replace") for text in texts])
 
 
 def repair_joins(encoder: WordEncoder, parts: Sequence[np.ndarray]) -> np.ndarray:

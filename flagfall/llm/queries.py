@@ -115,11 +115,11 @@ def personal_data_spans(spark: SparkSession, corpus: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, corpus: str) -> DataFrame:
     """Encode every document with byte-level BPE, decode it again, and give the digests of both."""
     tokenizer = SharedTokenizer.load(spark, tokenizer_path(BYTE_TOKENIZER))
-    return bpe.encode_documents(read_table(spark, corpus, "documents"), tokenizer).select(
+    return bpe.encode_documents(read_table(spark, corpus, "documents"), tokenizer, round_trip=True).select(
         "doc_id",
         (F.length("ids") / ID.itemsize).cast("bigint").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(bpe.decoded("ids", tokenizer), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
         "reused_chunks",
     )
 

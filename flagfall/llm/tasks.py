@@ -20,12 +20,20 @@ from flagfall.workspace import new_folder
 # Working arrays take some tens of times the text that they describe. At this size they stay near the processor.
 PIECE_BYTES = 1 << 19
 
+# Spark's default of 64 MB per batch is held several times over, in the executor and in each of its Python workers.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
+
 _PACKAGE = Path(__file__).parents[1]
 _supplied_applications: set[str] = set()
 
 
 def supply_executors(spark: SparkSession) -> None:
-    """Make Flagfall importable in tasks, once per application. If it came as an archive, Spark has done that."""
+    """Let the session send small batches unless it has a size set, and make Flagfall importable in tasks.
+
+    If Flagfall came as an archive, Spark has already done the latter.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
     context = spark.sparkContext
     if context.applicationId in _supplied_applications or not _PACKAGE.is_dir():
         return
