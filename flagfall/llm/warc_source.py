@@ -3,6 +3,9 @@
 A scan parses a record's WARC header first and tests the pushed-down predicates on it. Only then does it read the HTTP
 header, and the payload only for a record that passed, if the schema has that column. Paths may be on any file system
 that PyArrow reaches from every executor.
+
+Spark 4.1 keeps one set of pushed predicates per ``load()``, so two filters on the same DataFrame would get each other's
+rows. Pushdown is therefore an option, which ``read_warc`` turns on for a scan that it shields from later filters.
 """
 
 import io
@@ -18,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, datasource
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from flagfall.functions.rows import computed_once
 from flagfall.llm.tasks import supply_executors
 from flagfall.llm.warc_records import Record, WarcFormatError, encode_record, gzip_member, header_block, scan_records
 from flagfall.schemas import ddl
@@ -85,12 +89,15 @@ def read_warc(
 ) -> DataFrame:
     """Some columns of the records that meet a condition, from one archive or all that lie under a folder.
 
-    An empty folder gives no rows. A missing path or a damaged archive is an error, never a shorter result.
+    The condition may use those columns, and is pushed into the scan. An empty folder gives no rows. A missing path
+    or a damaged archive is an error, never a shorter result.
     """
     register(spark)
     reader = spark.read.format("warc").schema(ddl({name: COLUMNS[name] for name in columns}))
-    records = reader.option("minPartitions", spark.sparkContext.defaultParallelism).load(path)
-    return records if where is None else records.where(where)
+    reader.options(minPartitions=spark.sparkContext.defaultParallelism, pushdown=where is not None)
+    if where is None:
+        return reader.load(path)
+    return reader.load(path).where(where).select(computed_once(**{name: name for name in columns}))
 
 
 def write_warc(records: DataFrame, path: str, compress: bool = True, file_bytes: int = FILE_BYTES) -> None:
@@ -100,7 +107,7 @@ def write_warc(records: DataFrame, path: str, compress: bool = True, file_bytes:
 
 
 class WarcDataSource(datasource.DataSource):
-    """Options: ``maxPartitionBytes`` and ``minPartitions`` for reading, ``compress`` and ``maxFileBytes`` for writing."""
+    """Read with ``pushdown``, ``maxPartitionBytes`` and ``minPartitions``; write with ``compress``, ``maxFileBytes``."""
 
     @classmethod
     def name(cls) -> str:
@@ -111,7 +118,9 @@ class WarcDataSource(datasource.DataSource):
 
     def reader(self, schema: StructType) -> datasource.DataSourceReader:
         partition_bytes = int(self.options.get("maxPartitionBytes", FILE_BYTES))
-        return WarcReader(self.options["path"], schema, partition_bytes, int(self.options.get("minPartitions", 1)))
+        min_partitions = int(self.options.get("minPartitions", 1))
+        pushdown = self.options.get("pushdown", "false").lower() == "true"
+        return WarcReader(self.options["path"], schema, partition_bytes, min_partitions, pushdown)
 
     def writer(self, schema: StructType, overwrite: bool) -> datasource.DataSourceArrowWriter:
         if overwrite:
@@ -121,14 +130,17 @@ class WarcDataSource(datasource.DataSource):
 
 
 class WarcReader(datasource.DataSourceReader):
-    def __init__(self, path: str, schema: StructType, partition_bytes: int, min_partitions: int):
+    def __init__(self, path: str, schema: StructType, partition_bytes: int, min_partitions: int, pushdown: bool = False):
         self.path = _absolute(path)
         self.schema = schema
         self.partition_bytes = partition_bytes
         self.min_partitions = min_partitions
+        self.pushdown = pushdown
         self.predicates: list[datasource.Filter] = []
 
     def pushFilters(self, filters: list[datasource.Filter]) -> Iterable[datasource.Filter]:
+        if not self.pushdown:
+            return filters
         supported = filter(_is_supported, filters)
         self.predicates = sorted(supported, key=lambda each: list(COLUMNS).index(_unwrapped(each).attribute[0]))
         return [each for each in filters if not _is_supported(each)]
