@@ -51,13 +51,33 @@ class Similarity:
 
 
 def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """Every row's ``doc_id``, ``n_shingles``, ``component_id``, ``kept`` and ``row_key``.
+    """Every row's ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
 
     The component is the least id reachable through links, and ``kept`` marks the row that has it. Whole texts are
     compared. One that is null or without words has no shingles and is linked with nothing. Each row is judged by its
     own text, so repeated rows get equal results. A null id is the least only in a group without any other. Other
     columns are ignored.
     """
+    doc_id, component_id = F.col("row_key.doc_id"), F.col("survivor.doc_id")
+    return _with_survivors(docs, similarity).select(
+        doc_id, "n_shingles", component_id.alias("component_id"), doc_id.eqNullSafe(component_id).alias("kept")
+    )
+
+
+def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """One unchanged row of each group of ``group_near_duplicates``, even where several rows have its least id."""
+    rows = _with_survivors(docs, similarity).where("n_shingles > 0").withColumn("kept", F.expr("row_key = survivor"))
+    surplus = materialize(rows.groupBy("row_key", "kept").count().where("NOT kept OR count > 1"))
+    single = join_by_row_key(docs, broadcast_if_small(surplus, surplus.count()), "anti")
+    repeated = surplus.where("kept")
+    if not (count := repeated.count()):
+        return single
+    copies = join_by_row_key(docs, broadcast_if_small(repeated, count), "semi")
+    return single.union(copies.groupBy(row_key(copies)).agg(F.first(F.struct("*")).alias("row")).select("row.*"))
+
+
+def _with_survivors(docs: DataFrame, similarity: Similarity) -> DataFrame:
+    """Every row's ``row_key`` and ``n_shingles``, and the key of the ``survivor`` of its group."""
     sketches = materialize(
         map_batches(
             docs.select(row_key(docs).alias("row_key"), "text"),
@@ -69,9 +89,8 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()
         sketches.where("n_shingles > 0")
         .groupBy("set_hash")
         .agg(
-            F.min("row_key.doc_id").alias("least_id"),
+            F.min(F.struct(F.isnull("row_key.doc_id").alias("has_no_id"), "row_key")).alias("least"),
             F.count("*").alias("copies"),
-            F.first("row_key").alias("row_key"),
             F.first("signature").alias("signature"),
         )
         .withColumn("node", F.monotonically_increasing_id())
@@ -79,27 +98,12 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()
     labelled = materialize(
         nodes.join(_connect(docs, nodes, similarity), "node", "left")
         .where("copies > 1 OR label IS NOT NULL")
-        .select("set_hash", "least_id", F.coalesce("label", "node").alias("label"))
-    )
-    least_ids = labelled.groupBy("label").agg(F.min("least_id").alias("component_id"))
-    components = labelled.join(measured(least_ids), "label").select("set_hash", "component_id")
-    doc_id = F.col("row_key.doc_id")
-    component_id = F.coalesce("component_id", doc_id)
-    return sketches.join(measured(components), "set_hash", "left").select(
-        doc_id, "n_shingles", component_id.alias("component_id"), doc_id.eqNullSafe(component_id).alias("kept"), "row_key"
+        .select("set_hash", "least", F.coalesce("label", "node").alias("label"))
     )
-
-
-def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """One unchanged row of each group of ``group_near_duplicates``, even where several rows have its least id."""
-    rows = group_near_duplicates(docs, similarity).where("n_shingles > 0")
-    surplus = materialize(rows.groupBy("row_key", "kept").count().where("NOT kept OR count > 1"))
-    single = join_by_row_key(docs, broadcast_if_small(surplus, surplus.count()), "anti")
-    repeated = surplus.where("kept")
-    if not (count := repeated.count()):
-        return single
-    copies = join_by_row_key(docs, broadcast_if_small(repeated, count), "semi")
-    return single.union(copies.groupBy(row_key(copies)).agg(F.first(F.struct("*")).alias("row")).select("row.*"))
+    survivors = labelled.groupBy("label").agg(F.min("least")["row_key"].alias("survivor"))
+    by_set = labelled.join(measured(survivors), "label").select("set_hash", "survivor")
+    grouped = sketches.join(measured(by_set), "set_hash", "left")
+    return grouped.select("row_key", "n_shingles", F.coalesce("survivor", "row_key").alias("survivor"))
 
 
 def _sketch(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
@@ -113,7 +117,7 @@ def _connect(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataF
     """A ``label`` for each ``node`` that shares a bucket. Nodes have the same one exactly if links connect them."""
     centrality = F.sum("size").over(Window.partitionBy("node"))
     members = materialize(bucket_members(nodes, similarity.index).withColumn("centrality", centrality))
-    suspects = materialize(nodes.select("node", "row_key", "signature").join(members.select("node").distinct(), "node"))
+    suspects = materialize(nodes.select("node", "least.row_key", "signature").join(members.select("node").distinct(), "node"))
 
     wanted = broadcast_if_small(suspects.select("node", "row_key"), suspects.count())
     found = join_by_row_key(docs.select("doc_id", "text"), wanted, "inner").select("node", "text")

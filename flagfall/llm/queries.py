@@ -126,7 +126,7 @@ def bpe_round_trip(spark: SparkSession, corpus: str) -> DataFrame:
 
 def near_duplicate_documents(spark: SparkSession, corpus: str) -> DataFrame:
     """Put every document into its group of exact and near copies, and mark the one to keep."""
-    return group_near_duplicates(read_table(spark, corpus, "documents")).drop("row_key")
+    return group_near_duplicates(read_table(spark, corpus, "documents"))
 
 
 def _span_summary(column: str, base_kinds: Sequence[str]) -> list[Column]:
