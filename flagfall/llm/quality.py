@@ -78,13 +78,17 @@ def measure(docs: DataFrame) -> DataFrame:
     text, words, lines = F.col("text"), F.col("words"), F.col("lines")
 
     def characters(character_class: str) -> Column:
-        return F.length(text) - F.length(F.regexp_replace(text, f"{character_class}+", ""))
+        return F.length("uncommon") - F.length(F.regexp_replace("uncommon", f"{character_class}+", ""))
 
+    # Splitting at a single character needs no pattern matching.
+    spaced = F.regexp_replace(text, r"[\x09-\x0D]", " ")
     split = docs.select("doc_id", text_or_empty().alias("text")).select(
-        "*",
+        "doc_id",
         computed_once(
-            words=F.array_remove(F.split(text, f"[{_SPACE}]+"), ""),
+            words=F.array_remove(F.split(spaced, " "), ""),
             lines=F.filter(F.split(text, "\n"), lambda line: line.rlike(f"[^{_SPACE}]")),
+            # No character class below holds a space or a to z, so one pass takes most of the text out for all of them.
+            uncommon=F.regexp_replace(text, "[a-z ]+", ""),
         ),
     )
     counts = {
@@ -106,25 +110,39 @@ def measure(docs: DataFrame) -> DataFrame:
 
 
 def _with_repeat_starts(split: DataFrame) -> DataFrame:
-    """Add the ascending starts of the windows that occur twice. Sorted, each of those has an equal neighbour."""
-    words, windows, in_order = F.col("words"), F.col("windows"), F.col("in_order")
-    last_start = F.size(words) - WINDOW_WORDS + 1
-    starts = F.when(last_start > 0, F.sequence(F.lit(1), last_start))
-    has_repeats = F.size(F.array_distinct(windows)) < F.size(windows)
+    """Add the ascending starts of the windows that occur twice; null if there are none.
+
+    Windows are hashed by doubling their width. Only those whose hash repeats are spelled out and compared as text.
+    """
+    words, hashes = F.col("words"), F.col("hashes")
+
+    def with_step(rows: DataFrame, **step: Column) -> DataFrame:
+        return rows.select(*(name for name in rows.columns if name not in step), computed_once(**step))
+
+    def doubled(spans: Column, width: int) -> Column:
+        count = F.greatest(F.size(spans) - width, F.lit(0))
+        return F.zip_with(F.slice(spans, 1, count), F.slice(spans, 1 + width, count), lambda a, b: F.xxhash64(a, b))
+
+    def spelled(start: Column) -> Column:
+        return record(window=F.concat_ws(" ", F.slice(words, start + 1, WINDOW_WORDS)), start=start)
+
+    rows = with_step(split, hashes=doubled(words, 1))
+    for width in (2, 4):
+        rows = with_step(rows, hashes=doubled(hashes, width))
+    hashed = F.transform(hashes, lambda window, start: record(window=window, start=start))
+    rows = with_step(rows, in_order=F.when(F.size(F.array_distinct(hashes)) < F.size(hashes), F.sort_array(hashed)))
+    rows = with_step(rows, in_order=F.sort_array(F.transform(_repeated_starts(F.col("in_order")), spelled)))
+    return with_step(rows, repeat_starts=F.sort_array(_repeated_starts(F.col("in_order"))))
+
+
+def _repeated_starts(in_order: Column) -> Column:
+    """Among sorted entries, the ``start`` of each whose ``window`` equals a neighbour's."""
 
     def is_repeated(entry: Column, place: Column) -> Column:
         before, after = (F.get(in_order, place + step)["window"] for step in (-1, 1))
         return (entry["window"] == before) | (entry["window"] == after)
 
-    entries = F.transform(windows, lambda window, start: record(window=window, start=start))
-    steps = {
-        "windows": F.transform(starts, lambda start: F.concat_ws(" ", F.slice(words, start, WINDOW_WORDS))),
-        "in_order": F.when(has_repeats, F.sort_array(entries)),
-        "repeat_starts": F.sort_array(F.filter(in_order, is_repeated)["start"]),
-    }
-    for name, step in steps.items():
-        split = split.select("*", computed_once(**{name: step}))
-    return split
+    return F.filter(in_order, is_repeated)["start"]
 
 
 def _covered_words(starts: Column) -> Column:
