@@ -109,7 +109,7 @@ def hash_words(texts: Packed, in_word: np.ndarray) -> Packed:
 
 
 def hash_windows(words: np.ndarray, places: Sequence[int], family: int = 0) -> np.ndarray:
-    """For every position, a hash of the word hashes that lie the given ``places`` further on. Past the end are zeros."""
+    """For every position, a hash of the words that lie the given ``places`` further on. Past the end are zeros."""
     total = np.zeros_like(words)
     for place, multiplier in zip(places, odd_constants(len(places), family)):
         later = words[place:]

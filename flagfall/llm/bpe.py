@@ -57,7 +57,7 @@ def encode_documents(
             "doc_id bigint, text binary, gaps array<int>, digests array<binary>, chunks array<binary>",
         ).withColumn("number", F.monotonically_increasing_id())
     )
-    encoded = apply_to_texts(lambda chunks: tokenizer.encoder.encode(chunks).to_binary(), "binary", "chunk", PIECE_BYTES)
+    encoded = apply_to_texts(lambda some: tokenizer.encoder.encode(some).to_binary(), "binary", "chunk", PIECE_BYTES)
     dictionary = materialize(
         divided.select(F.inline(F.arrays_zip("digests", "chunks")).alias("digest", "chunk"))
         .dropDuplicates(["digest"])
@@ -168,7 +168,7 @@ def _divide_sharing(chunker: Chunker, shared: BloomFilter, batches: Iterator[pa.
                 parts = [part.tobytes() for part in Packed(texts.data, edges)]
                 own, chunks = parts[::2], parts[1::2]
                 gaps = list(itertools.accumulate(map(len, own[:-1])))
-                rows.append((doc_ids[row], b"".join(own), gaps, [each.tobytes() for each in hashes[first:last]], chunks))
+                rows.append((doc_ids[row], b"".join(own), gaps, list(map(bytes, hashes[first:last])), chunks))
         if rows:
             yield tuple(zip(*rows))
 

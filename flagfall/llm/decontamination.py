@@ -139,7 +139,9 @@ def _seed_rows(numbered: DataFrame, seeds: SpacedSeeds, wanted: BloomFilter | No
     return map_batches(numbered.select("number", "words"), explode, "number bigint, place int, seed bigint")
 
 
-def _passages_around_hits(seeds: SpacedSeeds, wanted: BloomFilter, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+def _passages_around_hits(
+    seeds: SpacedSeeds, wanted: BloomFilter, batches: Iterator[pa.RecordBatch]
+) -> Iterator[tuple]:
     """The words within a window of any seed that may be the benchmark's. Only these leave the scanning task."""
     for piece in text_pieces(batches):
         words = _words(piece["text"])

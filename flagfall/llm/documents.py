@@ -1,4 +1,4 @@
-"""What the operators assume of a table of documents: an integer ``doc_id`` and a ``text``, both of which may be null."""
+"""What the operators assume of a table of documents: an integer ``doc_id`` and a ``text``. Both may be null."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F

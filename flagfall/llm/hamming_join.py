@@ -1,10 +1,10 @@
 """A multi-index self-join of signatures by Hamming distance (Norouzi, Punjani and Fleet, 2012).
 
-A signature is split into chunks. If two signatures differ in fewer than ``chunks * (chunk_errors + 1)`` symbols, then by
-the pigeonhole principle they differ in at most ``chunk_errors`` symbols of some chunk. Each chunk is therefore filed once
-for every way of leaving that many symbols out, and every such pair meets in at least one bucket.
+A signature is split into chunks. If two signatures differ in fewer than ``chunks * (chunk_errors + 1)`` symbols, then
+by the pigeonhole principle they differ in at most ``chunk_errors`` symbols of some chunk. Each chunk is therefore filed
+once for every way of leaving that many symbols out, and every such pair meets in at least one bucket.
 
-The functions take a stored table with a unique ``node`` and its ``signature``. No bucket is capped or given to one task.
+The functions take a stored table of unique ``node`` and ``signature``. No bucket is capped or given to one task.
 """
 
 import functools
@@ -92,7 +92,8 @@ def close_pairs(members: DataFrame, nodes: DataFrame, index: HammingIndex, homes
         )
         .where("other_strips > 0")
     )
-    is_main, main_strips, other_strips = F.col("label") == F.col("main_label"), F.col("main_strips"), F.col("other_strips")
+    is_main = F.col("label") == F.col("main_label")
+    main_strips, other_strips = F.col("main_strips"), F.col("other_strips")
     draw = F.xxhash64("node")
     strip = F.when(is_main, other_strips + F.pmod(draw, main_strips)).otherwise(F.pmod(draw, other_strips))
     faced = F.sequence(F.lit(0), F.when(is_main, other_strips).otherwise(other_strips + main_strips) - 1)
@@ -123,9 +124,11 @@ def _compare_tiles(index: HammingIndex, homes: int, batches: Iterator[pa.RecordB
         strips, nodes, labels = (members.field(name).to_numpy() for name in ("strip", "node", "label"))
         signatures = index.matrix(members.field("signature"))
         edges = itertools.pairwise(offsets_of(batch["members"].value_lengths().to_numpy()))
-        for (start, end), bucket, low, high in zip(edges, *(batch[name].to_numpy() for name in ("bucket", "low", "high"))):
+        tiles = zip(*(batch[name].to_numpy() for name in ("bucket", "low", "high")))
+        for (start, end), (bucket, low, high) in zip(edges, tiles):
             left, right = (start + np.flatnonzero(strips[start:end] == strip) for strip in (low, high))
-            close = (_distances(signatures[left], signatures[right]) <= index.radius) & (labels[left, None] != labels[right])
+            close = _distances(signatures[left], signatures[right]) <= index.radius
+            close &= labels[left, None] != labels[right]
             rows, columns = np.nonzero(np.triu(close) if low == high else close)
             if len(rows):
                 left, right = left[rows], right[columns]

@@ -43,6 +43,6 @@ def signatures(sets: Packed, symbols: int) -> np.ndarray:
 
 
 def are_similar(one: np.ndarray, other: np.ndarray, percent: int) -> bool:
-    """Whether the intersection of two sets of ``shingle_sets``, neither empty, is at least that share of their union."""
+    """Whether two sets of ``shingle_sets``, neither empty, have at least that share of their union in common."""
     common = np.count_nonzero(other.take(other.searchsorted(one), mode="clip") == one)
     return 100 * common >= percent * (len(one) + len(other) - common)

@@ -117,7 +117,8 @@ def _connect(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataF
     """A ``label`` for each ``node`` that shares a bucket. Nodes have the same one exactly if links connect them."""
     centrality = F.sum("size").over(Window.partitionBy("node"))
     members = materialize(bucket_members(nodes, similarity.index).withColumn("centrality", centrality))
-    suspects = materialize(nodes.select("node", "least.row_key", "signature").join(members.select("node").distinct(), "node"))
+    sharing = members.select("node").distinct()
+    suspects = materialize(nodes.select("node", "least.row_key", "signature").join(sharing, "node"))
 
     wanted = broadcast_if_small(suspects.select("node", "row_key"), suspects.count())
     found = join_by_row_key(docs.select("doc_id", "text"), wanted, "inner").select("node", "text")
@@ -163,7 +164,7 @@ def _confirm(requests: DataFrame, texts: DataFrame, similarity: Similarity, home
 
 
 def _compare_sets(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-    """Links among the texts of one home. A pair that this task's links already connect is neither tried nor reported."""
+    """Links among the texts of one home. A pair that this task's links already connect is not tried."""
     residents: dict[int, tuple[int, np.ndarray]] = {}
     parents: dict[int, int] = {}
 

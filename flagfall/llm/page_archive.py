@@ -43,7 +43,7 @@ def archive_pages(
     date = (captured_at or dt.datetime.now(dt.UTC)).astimezone(dt.UTC)
     records = (
         captures.join(measured(originals), "content", "left")
-        .select("*", computed_once(sha1=F.sha1("payload")))
+        .select("*", _payload_sha1())
         .select(
             F.when(is_revisit, "revisit").otherwise("response").alias("record_type"),
             _record_id("page_id").alias("record_id"),
@@ -70,7 +70,7 @@ def list_archived_pages(spark: SparkSession, path: str) -> DataFrame:
     shared = ["headers", "record_type", "target_uri"]
     responses = materialize(
         read_warc(spark, path, [*shared, "record_id", "payload"], where="record_type = 'response'")
-        .select(*page, "record_id", computed_once(payload_bytes=F.length("payload").cast("long"), sha1=F.sha1("payload")))
+        .select(*page, "record_id", F.length("payload").cast("bigint").alias("payload_bytes"), _payload_sha1())
         .withColumn("payload_digest", _base32("sha1"))
         .drop("sha1")
     )
@@ -91,6 +91,10 @@ def _record_id(page_id: str) -> Column:
     return F.regexp_replace(digits, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "<urn:uuid:$1-$2-3$3-8$4-$5>")
 
 
+def _payload_sha1() -> Column:
+    return computed_once(sha1=F.sha1("payload"))
+
+
 def _base32(sha1_hex: str) -> Column:
     """Forty hexadecimal digits as 32 of base 32, converted 40 bits at a time."""
     groups = (F.lpad(F.conv(F.substring(sha1_hex, start, 10), 16, 32), 8, "0") for start in range(1, 40, 10))

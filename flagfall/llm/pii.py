@@ -16,7 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 
-from flagfall.llm.spans import redacted
+from flagfall.llm.spans import SPAN_FIELDS, redacted
 from flagfall.llm.tasks import apply_to_texts
 
 Span = tuple[int, int]
@@ -27,7 +27,7 @@ Expander = Callable[[str, int, int, int], Span | None]
 _MAILBOX_CHARACTERS = frozenset(string.ascii_letters + string.digits + "._%+-")
 _HOUSE_AND_STREET = re.compile(r"\b[0-9]{1,5}[A-Za-z]?(?: [A-Z][\w'.-]{1,24}){1,3}\Z")
 _LONGEST_STREET = 90
-_SPAN = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()})
+_SPAN = pa.struct(SPAN_FIELDS)
 
 
 @dataclass(frozen=True)
@@ -113,7 +113,9 @@ def _is_iban(text: str) -> bool:
 PARSERS = {
     "email": Parser(["@"], _mailbox_and_domain(r"\.")),
     "ip": Parser(
-        [f"{digit}." for digit in string.digits], _from_anchor(r"[0-9]++(?:\.[0-9]++){3}", string.digits), _is_ip_address
+        [f"{digit}." for digit in string.digits],
+        _from_anchor(r"[0-9]++(?:\.[0-9]++){3}", back_over=string.digits),
+        _is_ip_address,
     ),
     "card": Parser(string.digits, _from_anchor(r"[0-9](?:[\x20-]?[0-9])++"), _is_card_number),
     "phone": Parser(["+"], _from_anchor(r"\+[0-9][\x20().0-9-]+[0-9]"), _has_digits(9, 15)),

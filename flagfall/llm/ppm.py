@@ -1,7 +1,7 @@
 """Prediction by partial matching over bytes: escape method C with exclusions, under frozen counts.
 
-See Cleary and Witten (1984) and Moffat (1990). A *gram* is a byte with the bytes before it, packed into an integer whose
-lowest byte is the predicted one. Shifting a gram gives its context, and masking it gives the gram of a shorter context.
+See Cleary and Witten (1984) and Moffat (1990). A *gram* is a byte with the bytes before it, packed into an integer with
+the predicted byte lowest. Shifting a gram gives its context, and masking it gives the gram of a shorter context.
 """
 
 from __future__ import annotations

@@ -178,7 +178,7 @@ def ablate(ledger: DataFrame, policy: Policy = CURRENT_POLICY) -> DataFrame:
     patterns = ledger.groupBy(policy.known_failures().alias("bits")).agg(
         F.count("*").alias("documents"), F.sum("n_words").alias("words")
     )
-    each_rule = (record(rule=F.lit(name), bit=F.lit(mask_of([name], policy.rules)).cast("long")) for name in policy.rules)
+    each_rule = (record(rule=F.lit(name), bit=F.lit(1 << n).cast("bigint")) for n, name in enumerate(policy.rules))
     bits, bit = F.col("bits"), F.col("bit")
     fails = bits.bitwiseAND(bit) != 0
     rescued = ~policy.keeps(bits) & policy.keeps(bits.bitwiseAND(F.bitwise_not(bit)))

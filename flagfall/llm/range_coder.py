@@ -163,7 +163,7 @@ def encode_block(ids: np.ndarray, vocabulary: int) -> bytes:
 
 
 def _to_words(digits: np.ndarray) -> np.ndarray:
-    """Add the carries that digits bear in their 33rd bit, and shift by two bits so that a lane's first 62 are two words."""
+    """Add the carries in the digits' 33rd bits, and shift by two bits so that a lane's first 62 are two words."""
     carrying = np.flatnonzero(digits >= 1 << 32)
     while len(carrying):
         digits[carrying] -= 1 << 32

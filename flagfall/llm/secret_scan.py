@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flagfall.llm.spans import redacted
+from flagfall.llm.spans import SPAN_FIELDS, redacted
 from flagfall.llm.tasks import apply_to_texts
 from flagfall.operators.joins import measured
 from flagfall.workspace import materialize
@@ -44,9 +44,7 @@ _PLACEHOLDER = re.compile("example|changeme|dummy|sample|placeholder|your[_-]|xx
 _MIN_BITS_PER_CHARACTER = 2.8
 
 _CANDIDATES = "array<struct<kind: string, start: bigint, end: bigint, fingerprint: binary, looks_random: boolean>>"
-_CANDIDATE = pa.struct(
-    {"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "fingerprint": pa.binary(), "looks_random": pa.bool_()}
-)
+_CANDIDATE = pa.struct(SPAN_FIELDS | {"fingerprint": pa.binary(), "looks_random": pa.bool_()})
 
 
 @dataclass(frozen=True)
@@ -63,7 +61,7 @@ class Ownership:
 
 
 def find_secrets(docs: DataFrame, ownership: Ownership) -> DataFrame:
-    """Every row's ``doc_id`` and ``secrets``: spans by start and kind, with ``owners``, ``repositories`` and ``verdict``.
+    """Every row's ``doc_id`` and ``secrets``: spans in order, with ``owners``, ``repositories`` and ``verdict``.
 
     A widely spread value is an ``example``. Any other is ``live`` if it looks random, and else ``weak``. Whole texts
     are scanned, and a null or empty one has no secrets. Repeated rows each get their result but add nothing to the

@@ -113,7 +113,7 @@ def _find_ranges(weights: DataFrame, names: Sequence[str], shards: int, toleranc
 def _subdivide(
     weights: DataFrame, names: Sequence[str], splitters: np.ndarray, piece_bytes: np.ndarray, seed: int
 ) -> np.ndarray:
-    """Splitters that cut each range into pieces of about its ``piece_bytes``, and set apart any key larger than that."""
+    """Splitters that cut each range into pieces of about its ``piece_bytes``, and set apart any larger key."""
     share = F.col("bytes") / _look_up(weights.sparkSession, names, splitters, piece_bytes=piece_bytes)["piece_bytes"]
     chance = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *names), 11) / float(1 << 53)
     sample = weights.select(*names, share.alias("share")).where(chance < F.col("share") * _SAMPLES_PER_PIECE).toArrow()

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from flagfall.llm.tasks import apply_arrow
 
+SPAN_FIELDS = {"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}
+
 
 def of_kinds(spans: Column | str, kinds: Sequence[str]) -> Column:
     return F.filter(spans, lambda span: span["kind"].isin(*kinds))
@@ -15,7 +17,8 @@ def of_kinds(spans: Column | str, kinds: Sequence[str]) -> Column:
 
 def listed(spans: Column | str) -> Column:
     """The spans as ``kind:start:end``, joined by commas."""
-    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+    spelled = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+    return F.array_join(spelled, ",")
 
 
 def redacted(text: Column | str, spans: Column | str) -> Column:

@@ -85,7 +85,7 @@ def apply_to_texts(
 def map_batches(
     rows: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]], Iterable[Sequence]], returns: str
 ) -> DataFrame:
-    """Turn each partition into new rows. ``compute`` yields their columns, as arrays or lists, in the order declared."""
+    """Turn each partition into new rows. ``compute`` yields their columns in order, as arrays or lists."""
     supply_executors(rows.sparkSession)
     schema = to_arrow_schema(StructType.fromDDL(returns))
 

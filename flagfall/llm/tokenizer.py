@@ -19,7 +19,7 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from flagfall.llm.arrays import Packed, hash_spans, offsets_of
+from flagfall.llm.arrays import Packed, hash_spans
 
 ID = np.dtype("<u4")
 
@@ -52,7 +52,7 @@ def word_borders(data: np.ndarray) -> np.ndarray:
 
 
 class WordEncoder:
-    """Gives the library's ids without added special tokens, padding or truncation, and remembers up to 64 MB of words."""
+    """Gives the library's ids without added special tokens, padding or truncation. It remembers 64 MB of words."""
 
     def __init__(self, definition: str):
         self.library = Tokenizer.from_str(definition)
@@ -77,11 +77,12 @@ class WordEncoder:
         return self.library.encode(text, add_special_tokens=False).ids
 
     def _letter_spelling(self) -> dict[int, str]:
-        """What the normalizer and pre-tokenizer make of a word's leading space, and of each letter that they keep in it."""
+        """What normalizer and pre-tokenizer make of a word's leading space, and of each letter that stays in it."""
         normalizer, pre_tokenizer = self.library.normalizer, self.library.pre_tokenizer
 
         def pieces(text: str) -> list[str]:
-            return [piece for piece, _ in pre_tokenizer.pre_tokenize_str(normalizer.normalize_str(text) if normalizer else text)]
+            normalized = normalizer.normalize_str(text) if normalizer else text
+            return [piece for piece, _ in pre_tokenizer.pre_tokenize_str(normalized)]
 
         within_word = {code: pieces(f"a{chr(code)}a") for code in _ALPHABETS if chr(code).isalpha()}
         letters = {code: found[0][1:-1] for code, found in within_word.items() if len(found) == 1}
@@ -137,7 +138,8 @@ class SharedTokenizer:
         """Read a local ``tokenizer.json``. One that is seen to treat a word differently among others is refused."""
         definition = Path(path).read_text(encoding="utf-8")
         encoder = _encoder_of(definition)
-        probe = " ".join([_PROBE, *(token.content for token in encoder.library.get_added_tokens_decoder().values()), "a"])
+        added_tokens = encoder.library.get_added_tokens_decoder().values()
+        probe = " ".join([_PROBE, *(token.content for token in added_tokens), "a"])
         if not np.array_equal(encoder.encode(pa.array([probe])).data, encoder.encode_afresh(probe)):
             raise ValueError(f"{path} does not encode words independently of each other")
         return cls(spark.sparkContext.broadcast(definition), encoder.library.get_vocab_size())

@@ -107,7 +107,7 @@ def write_warc(records: DataFrame, path: str, compress: bool = True, file_bytes:
 
 
 class WarcDataSource(datasource.DataSource):
-    """Read with ``pushdown``, ``maxPartitionBytes`` and ``minPartitions``; write with ``compress``, ``maxFileBytes``."""
+    """Reading takes pushdown, maxPartitionBytes and minPartitions as options; writing, compress and maxFileBytes."""
 
     @classmethod
     def name(cls) -> str:
@@ -130,7 +130,9 @@ class WarcDataSource(datasource.DataSource):
 
 
 class WarcReader(datasource.DataSourceReader):
-    def __init__(self, path: str, schema: StructType, partition_bytes: int, min_partitions: int, pushdown: bool = False):
+    def __init__(
+        self, path: str, schema: StructType, partition_bytes: int, min_partitions: int, pushdown: bool = False
+    ):
         self.path = _absolute(path)
         self.schema = schema
         self.partition_bytes = partition_bytes
@@ -146,7 +148,7 @@ class WarcReader(datasource.DataSourceReader):
         return [each for each in filters if not _is_supported(each)]
 
     def partitions(self) -> list[datasource.InputPartition]:
-        """Pack whole files into tasks. A payload may itself hold an archive, so no record can be found from mid-file."""
+        """Pack whole files into tasks. A payload may itself hold an archive, so a scan cannot begin in mid-file."""
         files = _list_archives(self.path)
         room = min(self.partition_bytes, sum(file.size for file in files) / self.min_partitions)
         groups, filled = [[]], 0
