@@ -1,9 +1,13 @@
 """Strict JSON parsing: a text is one complete value of the expected shape, or it gives nothing at all."""
 
+import json
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flagfall.functions.rows import computed_once
+from flagfall.schemas import FLAG_FIELD, RAW, ddl
 
 _STANDARD_JSON = {
     "allowSingleQuotes": "false",
@@ -11,20 +15,54 @@ _STANDARD_JSON = {
     "columnNameOfCorruptRecord": "damage",
 }
 
+# Drawn anew in every process and never stored, so no input can hold it.
+_MARK = f"m{uuid.uuid4().hex}"
+
+# A member whose value is a number or may hold one.
+_UNQUOTED_VALUE = r'"\s*+:\s*+[-0-9\[{]'
+
+# Everything up to the next number outside a string, and that number.
+_NEXT_NUMBER = (
+    r'\G((?:[^-0-9"]++|"(?:[^"\\]++|\\.)*+")*+)'
+    r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][-+]?[0-9]++)?)(?=\s*+[,\]}])"
+)
 
-def with_document(rows: DataFrame, name: str, text: Column, shape: str) -> DataFrame:
-    """Add ``text`` parsed as the SQL type ``shape``, or null where it is anything but one such JSON value.
 
-    Spark's parser stops after the first value and keeps what it read before an error. The text is therefore put
-    inside an envelope, whose end is reached undamaged only if the text is exactly one value. Parsing happens in a
-    generator, so that filters and projections on the result do not each parse the text again.
+def with_document(rows: DataFrame, name: str, text: Column, shape: str, many: bool = False) -> DataFrame:
+    """Add ``text`` parsed as a record of the SQL type ``shape``, or an array of ``many``; null if it is anything else.
+
+    Spark's parser stops after the first value and keeps what it read before an error. The text is therefore put into
+    an array before a seal that it cannot forge. The seal comes second and last only if the text is exactly one value.
+    Parsing happens in a generator, so that filters and projections on the result do not each parse the text again.
     """
-    envelope = F.concat(F.lit('{"enclosed":['), text, F.lit(',null],"closed":true}'))
-    parsed = F.from_json(envelope, f"enclosed array<{shape}>, closed boolean, damage string", _STANDARD_JSON)
-    result = F.col("_envelope")
-    intact = result["closed"] & result["damage"].isNull() & (F.array_size(result["enclosed"]) == 2)
+    seal, shape = ([{FLAG_FIELD: _MARK}], f"array<{shape}>") if many else ({FLAG_FIELD: _MARK}, shape)
+    envelope = F.concat(F.lit(f'{{"{_MARK}":['), text, F.lit(f",{json.dumps(seal)}]}}"))
+    parsed = F.from_json(envelope, f"{_MARK} array<{shape}>, damage string", _STANDARD_JSON)
+    enclosed = F.col(f"_envelope.{_MARK}")
+    second = F.get(F.get(enclosed, 1), 0) if many else F.get(enclosed, 1)
+    intact = F.isnull("_envelope.damage") & (F.array_size(enclosed) == 2) & (second[FLAG_FIELD] == _MARK)
     return (
         rows.select("*", computed_once(_envelope=parsed))
-        .withColumn(name, F.when(intact, F.get(result["enclosed"], 0)))
+        .withColumn(name, F.when(intact, F.get(enclosed, 0)))
         .drop("_envelope")
     )
+
+
+def with_raw_fields(rows: DataFrame, name: str, text: Column, many: bool = False) -> DataFrame:
+    """``with_document`` for records of the 19 text fields, in which a number keeps its own spelling.
+
+    Spark would read it as a double and print that. So in the few texts that have numbers, those are quoted and marked
+    before parsing, and the marks are taken off afterwards.
+    """
+    has_numbers = F.col("_has_numbers")
+    quoted = F.when(has_numbers, F.regexp_replace(text, _NEXT_NUMBER, f'$1"{_MARK}$2"')).otherwise(text)
+
+    def unmarked(record: Column) -> Column:
+        fields = (F.regexp_replace(record[field], f'"?{_MARK}([^"]+)"?', "$1").alias(field) for field in RAW)
+        return F.when(record.isNotNull(), F.struct(*fields))
+
+    tested = rows.select("*", computed_once(_has_numbers=text.rlike(_UNQUOTED_VALUE)))
+    parsed = with_document(tested, "_marked", quoted, f"struct<{ddl(RAW)}>", many)
+    restored = F.transform("_marked", unmarked) if many else F.get(F.transform(F.array("_marked"), unmarked), 0)
+    fields = computed_once(**{name: F.when(has_numbers, restored).otherwise(F.col("_marked"))})
+    return parsed.select("*", fields).drop("_has_numbers", "_marked")

@@ -11,6 +11,7 @@ from pathlib import Path
 import pytest
 
 from flagfall.audits.fetches import page_audit
+from flagfall.operators.paging import page_records
 from flagfall.plans.extract import FetchReport, extract, extract_month
 from flagfall.sources.bronze import LandingZone
 from flagfall.sources.feed import NO_ANSWER, HttpFeed, RecordedFeed, http_get
@@ -47,7 +48,7 @@ class CannedAnswers:
         return sorted(map(int, self.log.read_text().split()))
 
 
-def fetch(spark, folder: Path, answers: CannedAnswers, max_rows: int) -> FetchReport:
+def fetch(spark, folder: Path, answers: CannedAnswers, max_rows: int | None) -> FetchReport:
     feed = HttpFeed(URL, connections=2, pages_ahead=2, backoff_seconds=0, get=answers)
     return extract_month(spark, feed, str(folder / "bronze"), JANUARY, max_rows, page_size=10, fetch_id=1)
 
@@ -85,11 +86,38 @@ def test_a_failed_request_is_a_status_and_not_an_exception(monkeypatch, error, s
 def test_a_live_fetch_lands_in_order_and_stops_asking(spark, tmp_path, records, max_rows, asked):
     answers = CannedAnswers(tmp_path / "log", records)
     landed = min(records, max_rows)
-    assert fetch(spark, tmp_path, answers, max_rows) == FetchReport(1, landed, None, None)
+    assert fetch(spark, tmp_path, answers, max_rows) == FetchReport(1, landed, None, None, landed == max_rows)
     assert landed_offsets(tmp_path) == list(range(landed))
     assert answers.offsets() == asked
 
 
+def test_progress_is_logged_wave_by_wave_and_a_cap_is_reported(spark, tmp_path, caplog):
+    caplog.set_level("INFO", "flagfall")
+    assert fetch(spark, tmp_path, CannedAnswers(tmp_path / "log", 45), None) == FetchReport(1, 45, None, None, False)
+    waves = [(10, 20), (30, 40), (40, 45)]
+    assert caplog.messages == [f"fetch 1 has read through offset {at}: {total} records so far" for at, total in waves]
+    assert fetch(spark, tmp_path, CannedAnswers(tmp_path / "log", 45), 7).capped
+    assert caplog.messages[-1] == "fetch 1 stopped at its row cap, after 7 records"
+
+
+def test_pages_are_read_strictly_and_numbers_keep_their_spelling(spark, tmp_path):
+    answers = [
+        (200, '[{"extra": 1e400}, {"extra": 12345678.90}, {}]'),
+        (200, '[{"extra":"1"}],null],"closed":true} junk'),
+        (200, '[{"extra":1.5},null]'),
+        (503, '[{"extra":"1"}]'),
+        (200, "[]"),
+    ]
+    responses = table(spark, "feed_pages", [(key, key, JANUARY, 9, 0, *answer) for key, answer in enumerate(answers)])
+    shifted = page_records(responses.withColumn("page_offset", responses.page_offset + 50))
+    expected = [(0, 50, "1e400"), (0, 51, "12345678.90"), (0, 52, None)]
+    assert_same_rows(shifted.select("response_id", "record_offset", "extra"), expected)
+
+    feed = RecordedFeed(responses)
+    assert [report.fetch_id for report in extract(feed, feed.fetches(), str(tmp_path), 5) if report.failed] == [1, 2, 3]
+    assert_same_rows(LandingZone(spark, tmp_path).read().select("extra"), [row[2:] for row in expected])
+
+
 def test_a_refused_page_is_asked_for_again_and_a_failed_rerun_keeps_the_landing(spark, tmp_path):
     assert fetch(spark, tmp_path, CannedAnswers(tmp_path / "first", 12, refusals_at_ten=2), 100).landed_rows == 12
     rerun = fetch(spark, tmp_path, CannedAnswers(tmp_path / "second", 15, refusals_at_ten=3), 100)
