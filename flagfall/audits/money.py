@@ -17,7 +17,7 @@ from flagfall.schemas import CHARGES, TRIP_KEY
 from flagfall.workspace import materialize
 
 # Beyond this a double no longer holds a sum of cents exactly.
-_LARGEST_AMOUNT = 1e12
+LARGEST_AMOUNT = 1e12
 
 # A refund repeats its charge in the whole trip key but the total.
 _RIDE = tuple(name for name in GROUPING_KEY if name != "total_amount")
@@ -25,20 +25,20 @@ _RIDE = tuple(name for name in GROUPING_KEY if name != "total_amount")
 
 def fare_reconciliation(trips: DataFrame) -> DataFrame:
     """The trips whose total differs from the sum of their eight charges, in whole cents. A null charge counts as 0."""
-    charges = functools.reduce(operator.add, (F.coalesce(_cents(name), F.lit(0.0)) for name in CHARGES))
-    in_range = F.greatest(*map(F.abs, ("total_amount", *CHARGES))) <= _LARGEST_AMOUNT
-    cents = computed_once(
-        charges_cents=F.when(in_range, charges).cast("bigint"), total_cents=_cents("total_amount").try_cast("bigint")
+    charges = functools.reduce(operator.add, (F.coalesce(cents(name), F.lit(0.0)) for name in CHARGES))
+    in_range = F.greatest(*map(F.abs, ("total_amount", *CHARGES))) <= LARGEST_AMOUNT
+    in_cents = computed_once(
+        charges_cents=F.when(in_range, charges).cast("bigint"), total_cents=cents("total_amount").try_cast("bigint")
     )
     null_charges = functools.reduce(operator.add, (F.isnull(name).cast("int") for name in CHARGES))
     return (
-        trips.select(*TRIP_KEY, cents, null_charges.alias("null_charges"))
+        trips.select(*TRIP_KEY, in_cents, null_charges.alias("null_charges"))
         .selectExpr(*TRIP_KEY, "charges_cents", "total_cents - charges_cents AS gap_cents", "null_charges")
         .where("gap_cents <> 0")
     )
 
 
-def _cents(name: str) -> Column:
+def cents(name: str) -> Column:
     """An amount in whole cents. Only the few with finer digits need decimal rounding, which is slow."""
     return F.expr(f"rint(100 * if(rint(100 * {name}) / 100 = {name}, {name}, round({name}, 2)))")
 

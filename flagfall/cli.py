@@ -14,8 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from flagfall.audits.stored import silver_reconciliation
 from flagfall.maintenance import compaction
 from flagfall.maintenance.merge import merge_new_landings
+from flagfall.maintenance.repair import RepairedTrips
 from flagfall.maintenance.replay import replay_quarantine
 from flagfall.maintenance.restate import restate_zone_names
+from flagfall.maintenance.withdrawal import withdraw
 from flagfall.operators.earnings import MIN_GROUP_TRIPS
 from flagfall.operators.gate import QualityGateError
 from flagfall.operators.months import MONTHLY_ROW_CAP
@@ -28,7 +30,7 @@ from flagfall.plans.monthly import MonthlyLoad, report_frame
 from flagfall.plans.transform import refresh_gold, transform
 from flagfall.registry import CLEAN_TABLE_REPORTS, archive_queries
 from flagfall.session import build_session
-from flagfall.sources.bronze import LandingZone
+from flagfall.sources.bronze import LandingZone, find_landings, read_landings
 from flagfall.sources.catalog import DEFAULT_DATABASE, Database
 from flagfall.sources.feed import PAGE_SIZE, Feed, HttpFeed, RecordedFeed
 from flagfall.sources.journal import JournaledTable
@@ -56,11 +58,11 @@ def _extract(spark: SparkSession, options: Options) -> None:
     )
     if report.failed:
         raise RunFailed(f"fetch {report.fetch_id} landed nothing")
-    print(f"fetch {report.fetch_id} landed {report.landed_rows} records")
+    print(f"fetch {report.fetch_id} landed {report.landed_rows} records{' and stopped at its cap' * report.capped}")
 
 
 def _transform(spark: SparkSession, options: Options) -> None:
-    """Rebuild the two silver and three gold tables from all landings."""
+    """Rebuild the two silver and three gold tables from all landings, a glob of them or a single one."""
     counts = transform(
         spark, options.landing, options.target, options.zones, options.run_date, _rules(options), options.min_trips
     )
@@ -100,6 +102,8 @@ def _load(spark: SparkSession, options: Options) -> None:
     )
     reports = job.catch_up(options.first_month, options.last_month)
     report_frame(spark, reports).show(len(reports))
+    if capped := [f"{report.month_start:%Y-%m}" for report in reports if report.capped_fetches]:
+        print(f"cut at the row cap: {', '.join(capped)}; --max-rows all lands whole months")
     failed = [f"{report.month_start:%Y-%m}" for report in reports if report.failed_fetches or not report.passed]
     if failed:
         raise RunFailed(f"a fetch or the quality gate failed for {', '.join(failed)}")
@@ -110,7 +114,7 @@ def _merge(spark: SparkSession, options: Options) -> None:
     bronze = LandingZone(spark, options.landing)
     landings = ((run_id, bronze.read(run_id)) for run_id in bronze.run_ids())
     zones, warehouse = read_zones(spark, options.zones), Warehouse(spark, options.target)
-    print(f"merged {len(merge_new_landings(landings, zones, warehouse, _rules(options)))} landings")
+    print(f"merged {len(merge_new_landings(landings, zones, warehouse, _rules(options), bronze.version))} landings")
 
 
 def _stream(spark: SparkSession, options: Options) -> None:
@@ -127,8 +131,9 @@ def _refresh(spark: SparkSession, options: Options) -> None:
 
 def _reconcile(spark: SparkSession, options: Options) -> None:
     """Fail, listing the dates that differ, unless silver holds exactly what a transform of all landings would write."""
-    judged = judge_records(LandingZone(spark, options.landing).read(), _rules(options))
-    dates = silver_reconciliation(judged, read_zones(spark, options.zones), _published(spark, options.target))
+    warehouse = _published(spark, options.target)
+    judged = judge_records(warehouse.admitted(_landed(spark, options)), _rules(options))
+    dates = silver_reconciliation(judged, read_zones(spark, options.zones), warehouse)
     differing = checkpoint(dates.where("missing_rows > 0 OR stale_rows > 0"))
     _deliver(differing, options)
     if not differing.isEmpty():
@@ -146,6 +151,23 @@ def _restate(spark: SparkSession, options: Options) -> None:
     _deliver(restate_zone_names(_published(spark, options.target), read_zones(spark, options.zones)), options)
 
 
+def _withdraw(spark: SparkSession, options: Options) -> None:
+    """Take one landing back out of the five tables, and keep it out of later runs."""
+    zones, warehouse = read_zones(spark, options.zones), _published(spark, options.target)
+    changed = withdraw(
+        _landed(spark, options), options.run_id, zones, warehouse, options.run_date, _rules(options), options.min_trips
+    )
+    print(f"landing {options.run_id} {'is withdrawn' if changed else 'is unknown or was withdrawn before'}")
+
+
+def _repair(spark: SparkSession, options: Options) -> None:
+    """Publish the clean trips that pass the gate, mended where possible, under "repaired", and hold back the others."""
+    warehouse = _published(spark, options.target)
+    repaired = RepairedTrips(spark, f"{warehouse.path}/repaired")
+    repaired.publish(warehouse.clean.read())
+    _deliver(repaired.report().where("status != 'sound'"), options)
+
+
 def _compact(spark: SparkSession, options: Options) -> None:
     """Merge the small files of a Parquet table that is partitioned by pickup_date."""
     columns = dict(spark.read.option("mergeSchema", True).parquet(options.table).dtypes)
@@ -167,6 +189,10 @@ def _feed(spark: SparkSession, source: str) -> Feed:
     return HttpFeed(source) if source.startswith(("http://", "https://")) else RecordedFeed(spark.read.parquet(source))
 
 
+def _landed(spark: SparkSession, options: Options) -> DataFrame:
+    return read_landings(spark, find_landings(spark, options.landing))
+
+
 def _rules(options: Options) -> Rules:
     return RuleLimits(options.max_minutes, options.max_mph, options.allow_missing_passengers).rules()
 
@@ -194,6 +220,10 @@ def month(text: str) -> dt.date:
     return dt.datetime.strptime(text, "%Y-%m").date()
 
 
+def row_cap(text: str) -> int | None:
+    return None if text == "all" else int(text)
+
+
 _MONTH = {"type": month, "required": True, "metavar": "YYYY-MM"}
 _ARGUMENTS = {
     "--source": {"required": True, "help": "the feed's URL, or the path of a Parquet table of recorded responses"},
@@ -206,9 +236,10 @@ _ARGUMENTS = {
     "--month": _MONTH,
     "--first-month": _MONTH,
     "--last-month": _MONTH,
-    "--max-rows": {"type": int, "default": MONTHLY_ROW_CAP, "help": "records per fetch (%(default)s)"},
+    "--max-rows": {"type": row_cap, "default": MONTHLY_ROW_CAP, "help": 'records per fetch, or "all" (%(default)s)'},
     "--page-size": {"type": int, "default": PAGE_SIZE, "help": "records per page, live or as recorded (%(default)s)"},
     "--fetch-id": {"type": int, "help": "the landing to write or replace (the current UTC time)"},
+    "--run-id": {"type": int, "required": True, "help": "the number in the landing's folder name"},
     "--database": {"default": DEFAULT_DATABASE, "help": "the catalog database (%(default)s)"},
     "--run-date": {"type": dt.date.fromisoformat, "help": "the date on the scorecard (today, UTC)"},
     "--min-trips": {"type": int, "default": MIN_GROUP_TRIPS, "help": "the smallest gold group (%(default)s)"},
@@ -240,6 +271,8 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Options], None], str]] = {
     "reconcile": (_reconcile, f"--landing --target --zones {_LIMITS} {_RESULT}"),
     "replay": (_replay, f"--target --zones {_LIMITS} {_RESULT}"),
     "restate": (_restate, f"--target --zones {_RESULT}"),
+    "withdraw": (_withdraw, f"--landing --target --zones --run-id --run-date --min-trips {_LIMITS}"),
+    "repair": (_repair, f"--target {_RESULT}"),
     "compact": (_compact, "--table --file-bytes"),
     "report": (_report, f"report --target {_RESULT}"),
     "query": (_query, f"query --archive {_RESULT}"),

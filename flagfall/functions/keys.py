@@ -8,6 +8,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from flagfall.functions.dates import Date
 from flagfall.schemas import TRIP_KEY, TYPED
 
 
@@ -15,11 +16,11 @@ def all_of(conditions: Iterable[Column]) -> Column:
     return functools.reduce(operator.and_, conditions, F.lit(True))
 
 
-def one_of(name: str, values: Iterable[int | dt.date | None]) -> Column:
+def one_of(name: str, values: Iterable[int | dt.date | Date]) -> Column:
     """Whether a column holds one of the ids or dates, which may include None. Scans can prune by this condition."""
     values = set(values)
     # As SQL text, because Python dates pass through a JVM calendar that lacks ten days of 1582.
-    literals = [f"DATE'{value}'" if isinstance(value, dt.date) else f"{value:d}" for value in sorted(values - {None})]
+    literals = [f"{value:d}" if isinstance(value, int) else f"DATE'{value}'" for value in sorted(values - {None})]
     listed = F.expr(f"`{name}` IN ({', '.join(literals)})") if literals else F.lit(False)
     return listed | F.col(name).isNull() if None in values else listed
 

@@ -12,14 +12,18 @@ from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from flagfall.functions import utc
-from flagfall.functions.keys import fingerprint, one_of
+from flagfall.functions.dates import Date, per_date
+from flagfall.functions.keys import fingerprint
+from flagfall.maintenance.compaction import compact
 from flagfall.operators import joins
 from flagfall.operators.dedupe import GROUPING_KEY, unpack, version
 from flagfall.schemas import DETAILS, PICKUP_DATE, TRIP_KEY, Columns
-from flagfall.sources.journal import Date
-from flagfall.sources.tables import PartitionedTable
+from flagfall.sources.journal import JournaledTable
 from flagfall.workspace import cached
 
+# A date of a ledger is compacted once it has more files than this.
+MAX_LEDGER_FILES = 16
+
 
 @dataclass(frozen=True)
 class Batch:
@@ -29,10 +33,6 @@ class Batch:
     row_count: int
     dates: frozenset[Date]
 
-    @property
-    def months(self) -> set[Date]:
-        return {day and day.replace(day=1) for day in self.dates}
-
     def split(self, known: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Divide known trips into those that may share a key with the batch and those that cannot.
 
@@ -76,39 +76,43 @@ class Batch:
 def arriving(typed: DataFrame) -> Iterator[Batch]:
     """Hold typed records as a batch for one block, so that they are read and parsed once."""
     with cached(typed) as rows:
-        per_date = dict(rows.groupBy(utc.date_of("pickup_ts")).count().collect())
-        yield Batch(rows, sum(per_date.values()), frozenset(per_date))
+        counts = per_date(rows, F.count("*"), utc.date_of("pickup_ts"))
+        yield Batch(rows, sum(counts.values()), frozenset(counts))
 
 
 class TripLedger:
     """An append-only memory of trips, in which each step of a job adds what was new to it.
 
-    Nothing is rewritten, and a step sees only earlier steps, so repeating it gives the same rows. Each pickup month
-    has a folder per step with rows in date order, so a lookup lists only its own months and skips most row groups.
+    A step is recorded whole or not at all, and only once. Trips lie by pickup date, so a lookup lists only its own
+    dates, and a date's small files are merged as they pile up, so it stays cheap after any number of steps.
     """
 
     def __init__(self, spark: SparkSession, path: str, columns: Columns):
         self.columns = columns
-        stored = {**columns, **PICKUP_DATE, "pickup_month": "date", "step": "bigint"}
-        self.table = PartitionedTable(spark, path, stored, partition="pickup_month")
+        self.table = JournaledTable(spark, path, {**columns, "step": "bigint", **PICKUP_DATE})
+
+    def has_recorded(self, step: int) -> bool:
+        return self.table.journal.has_done(f"step-{step}")
 
     def known_before(self, step: int, batch: Batch) -> DataFrame:
         """What earlier steps recorded on the batch's dates."""
-        earlier = self.table.read_partitions(batch.months).where(F.col("step") < step)
-        return earlier.where(one_of("pickup_date", batch.dates)).select(*self.columns)
-
-    def record(self, step: int, trips: DataFrame) -> None:
-        places = {
-            "pickup_month": utc.month_of("pickup_ts"),
-            "step": F.lit(step),
-            "pickup_date": utc.date_of("pickup_ts"),
-        }
-        clustered = trips.withColumns(places).hint("rebalance", "pickup_date").sortWithinPartitions(*places)
-        self.table.write_as_arranged(clustered, "step")
+        self.table.journal.recover()
+        return self.table.read_partitions(batch.dates).where(F.col("step") < step).select(*self.columns)
+
+    def record(self, step: int, batch: Batch, trips: DataFrame) -> None:
+        """Remember some trips of a batch, unless that step is recorded already."""
+        places = {"step": F.lit(step).cast("bigint"), "pickup_date": utc.date_of("pickup_ts")}
+        self.table.append_once(f"step-{step}", batch.dates, trips.withColumns(places))
+        stored_dates = batch.dates & self.table.partitions()
+        folders = {day: self.table.location / self.table.folder_name(day) for day in stored_dates}
+        if crowded := [day for day, folder in folders.items() if len(folder.data_files()) > MAX_LEDGER_FILES]:
+            compact(self.table, dates=crowded)
 
     def recorded_in(self, step: int, batch: Batch) -> DataFrame:
         """What a step recorded of its batch."""
-        return self.table.read_partitions(batch.months).where(F.col("step") == step).select(*self.columns)
+        return self.table.read_partitions(batch.dates).where(F.col("step") == step).select(*self.columns)
 
-    def read(self) -> DataFrame:
-        return self.table.read().select(*self.columns)
+    def read(self, through_step: int | None = None) -> DataFrame:
+        """What all steps recorded, or those up to one."""
+        rows = self.table.read()
+        return (rows if through_step is None else rows.where(F.col("step") <= through_step)).select(*self.columns)

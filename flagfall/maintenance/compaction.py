@@ -1,39 +1,66 @@
 """Merging the small files that repeated appends leave in a date-partitioned table."""
 
+import itertools
+from collections.abc import Collection, Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flagfall.functions.dates import Date, per_date
+from flagfall.operators.joins import broadcast_if_small, join_null_safe
 from flagfall.session import local_frame
-from flagfall.sources.journal import Date, JournaledTable, Replacement
+from flagfall.sources.journal import JournaledTable, Replacement
 from flagfall.sources.tables import PartitionedTable
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
+# Most dates make a small file, so a task writes several.
+_FILES_PER_TASK = 8
+
 
-def file_layout(table: PartitionedTable) -> DataFrame:
-    """The number of data ``files`` and their ``bytes`` in each partition, from the listing alone."""
-    if not table.has_partitions():
+def file_layout(table: PartitionedTable, dates: Collection[Date] | None = None) -> DataFrame:
+    """The number of data ``files`` and their ``bytes`` in each partition, or in some, from the listing alone."""
+    folders = table.existing_folders(table.partitions() if dates is None else dates)
+    if not any(folder.names() for folder in folders):
         return local_frame(table.spark, [], {table.partition: "date", "files": "bigint", "bytes": "bigint"})
     columns = f"path string, modificationTime timestamp, length bigint, content binary, {table.partition} date"
-    listing = table.spark.read.format("binaryFile").schema(columns).load(table.path)
+    reader = table.spark.read.format("binaryFile").schema(columns).option("basePath", table.path)
+    listing = reader.load([folder.path for folder in folders])
     return listing.groupBy(table.partition).agg(F.count("*").alias("files"), F.sum("length").alias("bytes"))
 
 
-def compact(table: JournaledTable, target_bytes: int = TARGET_FILE_BYTES) -> set[Date]:
-    """Rewrite the partitions that have small files to merge, keeping every row, and return their dates.
+def compact(
+    table: JournaledTable, target_bytes: int = TARGET_FILE_BYTES, dates: Collection[Date] | None = None
+) -> set[Date]:
+    """Rewrite the partitions, among all or some, that have small files to merge, and return their dates.
 
-    Merged files compress better, so a large partition may qualify once more. Each pass lowers its number of files,
-    and the last one leaves nothing for a later call to do.
+    Every row is kept. Merged files compress better, so a large partition may qualify once more. Each pass lowers its
+    number of files, and the last one leaves nothing for a later call to do.
     """
     table.journal.recover()
     rewritten = set()
-    while files := _fragmented(table, target_bytes):
-        table.replace("compact", Replacement(files.keys(), table.read_partitions(files), files))
-        rewritten.update(files)
+    while files := _fragmented(table, target_bytes, dates):
+        rows = _arrange(table.read_partitions(files), table.partition, files)
+        table.replace("compact", Replacement(files.keys(), rows, arranged=True))
+        rewritten.update(dates := files.keys())
     return rewritten
 
 
-def _fragmented(table: PartitionedTable, target_bytes: int) -> dict[Date, int]:
+def _fragmented(table: PartitionedTable, target_bytes: int, dates: Collection[Date] | None) -> dict[Date, int]:
     """The partitions with at least twice the files that their size calls for, and that smaller number."""
     needed = F.ceil(F.col("bytes") / target_bytes)
-    return dict(file_layout(table).where(F.col("files") >= 2 * needed).select(table.partition, needed).collect())
+    return per_date(file_layout(table, dates).where(F.col("files") >= 2 * needed), F.max(needed), table.partition)
+
+
+def _arrange(stored: DataFrame, partition: str, files: Mapping[Date, int]) -> DataFrame:
+    """Deal each date's rows out to as many tasks as it should have files, by their place in the old files."""
+    spark, total = stored.sparkSession, sum(files.values())
+    tasks = min(total, max(spark.sparkContext.defaultParallelism, total // _FILES_PER_TASK, *files.values()))
+    first_tasks = itertools.accumulate(files.values(), initial=0)
+    layout = local_frame(
+        spark, zip(files, files.values(), first_tasks), {partition: "string", "_files": "int", "_first_task": "int"}
+    ).withColumn(partition, F.col(partition).cast("date"))
+    placed = stored.withColumn("_place", F.xxhash64("_metadata.file_name", "_metadata.row_index"))
+    task = (F.col("_first_task") + F.pmod("_place", "_files")) % tasks
+    with_layout = join_null_safe(placed, broadcast_if_small(layout, len(files)), [partition])
+    return with_layout.repartitionById(tasks, task.cast("int"))

@@ -4,11 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flagfall.functions import utc
+from flagfall.functions.dates import dates_of
+from flagfall.functions.keys import one_of
 from flagfall.maintenance.arrivals import arriving
 from flagfall.operators.conform import type_records
 from flagfall.operators.dedupe import GROUPING_KEY, unpack, version
 from flagfall.schemas import PICKUP_DATE, TRIP_KEY, TYPED
 from flagfall.sources.journal import JournaledTable, Replacement
+from flagfall.workspace import cached
 
 COLUMNS = TYPED | {"first_run_id": "bigint", "last_run_id": "bigint"}
 
@@ -23,7 +26,7 @@ class CurrentTrips:
         return self.table.read().select(*COLUMNS)
 
     def upsert(self, records: DataFrame) -> None:
-        """Apply raw records that carry their ``run_id``, rewriting the pickup dates that they hold.
+        """Apply raw records that carry their ``run_id``, rewriting only the dates on which they change something.
 
         The stored run ids decide which copy wins, so landings may be applied twice or in any order.
         """
@@ -32,17 +35,22 @@ class CurrentTrips:
             contested, untouched = batch.split(self.table.read_partitions(batch.dates))
             run_id = F.col("run_id")
             arrived = batch.rows.select(*TYPED, run_id.alias("first_run_id"), run_id.alias("last_run_id"))
-            settled = _latest_copies(contested.select(*COLUMNS).union(arrived))
-            self.table.replace("upsert", Replacement(batch.dates, untouched.unionByName(settled)))
+            copies = contested.withColumn("is_stored", F.lit(True)).unionByName(arrived, allowMissingColumns=True)
+            with cached(_latest_copies(copies)) as settled:
+                dates = dates_of(settled.where("changed"))
+                rows = untouched.unionByName(settled.drop("changed")).where(one_of("pickup_date", dates))
+                self.table.replace("upsert", Replacement(dates, rows))
 
 
 def _latest_copies(copies: DataFrame) -> DataFrame:
-    """Per trip, the copy from its highest run; among several from that run, the first in survivor order."""
-    latest_first = F.struct(F.bitwise_not("last_run_id"), version().alias("version"))
+    """Per trip, the first copy in survivor order from its highest run, and whether the stored row is ``changed``."""
+    latest_first = F.struct(F.bitwise_not("last_run_id").alias("age"), version().alias("version"))
     per_trip = copies.groupBy(*GROUPING_KEY).agg(
-        F.min(latest_first)["version"].alias("latest"),
+        F.min(latest_first).alias("latest"),
         F.min("first_run_id").alias("first_run_id"),
         F.max("last_run_id").alias("last_run_id"),
+        F.min(F.when(F.col("is_stored"), F.struct(latest_first.alias("latest"), "first_run_id"))).alias("stored"),
     )
-    latest = per_trip.selectExpr(*TRIP_KEY, *unpack("latest"), "first_run_id", "last_run_id")
+    changed = "NOT stored <=> struct(latest, first_run_id) AS changed"
+    latest = per_trip.selectExpr(*TRIP_KEY, *unpack("latest.version"), "first_run_id", "last_run_id", changed)
     return latest.withColumn("pickup_date", utc.date_of("pickup_ts"))

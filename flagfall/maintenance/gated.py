@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flagfall.functions.dates import per_date
 from flagfall.functions.keys import one_of
 from flagfall.operators import gate
 from flagfall.session import run_together
@@ -23,7 +24,7 @@ def publish_passing_dates(
     with scratch(spark) as folder:
         candidates = materialize(clean, (folder / "candidates").path)
         verdicts = checkpoint(gate.evaluate_dates(candidates, demands))
-        passes = dict(verdicts.select("pickup_date", F.col("rows_failed") == 0).collect())
+        passes = per_date(verdicts, F.sum("rows_failed") == 0)
         passing = {day for day, passed in passes.items() if passed}
         run_together(
             spark,

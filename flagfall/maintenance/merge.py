@@ -1,11 +1,12 @@
 """Keeping both silver tables current by merging each new landing into them, instead of rereading all history."""
 
 import functools
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flagfall.functions.dates import per_date
 from flagfall.functions.keys import one_of
 from flagfall.maintenance.arrivals import arriving
 from flagfall.operators.conform import type_records
@@ -17,17 +18,25 @@ from flagfall.schemas import TRIP_KEY, TYPED
 from flagfall.session import run_together
 from flagfall.sources.journal import Replacement
 from flagfall.sources.warehouse import CLEAN, QUARANTINE, Warehouse, table_name
-from flagfall.workspace import materialize, scratch
+from flagfall.workspace import cached
 
 
 def merge_new_landings(
-    landings: Iterable[tuple[int, DataFrame]], zones: ZoneLookup, warehouse: Warehouse, rules: Rules = STANDARD_RULES
+    landings: Iterable[tuple[int, DataFrame]],
+    zones: ZoneLookup,
+    warehouse: Warehouse,
+    rules: Rules = STANDARD_RULES,
+    version_of: Callable[[int], str] | None = None,
 ) -> list[int]:
-    """Merge those of the landings, given as id and raw records, that are not merged yet, and return their ids."""
+    """Merge those of the landings, given as id and raw records, that are not merged yet, and return their ids.
+
+    One whose version has changed since was landed again, and is merged again. Trips that it no longer holds stay.
+    """
     merged = []
     for run_id, records in landings:
-        if not warehouse.journal.has_done(landing_label(run_id)):
-            merge_records(records, zones, warehouse, landing_label(run_id), rules)
+        label = f"{landing_label(run_id)}-{version_of(run_id)}" if version_of else landing_label(run_id)
+        if not warehouse.journal.has_done(label):
+            merge_records(records, zones, warehouse, label, rules)
             merged.append(run_id)
     return merged
 
@@ -45,25 +54,28 @@ def merge_records(
     A stored trip is replaced only by a copy that comes before it in survivor order, and changes table if that changes
     its verdict. A table's date is rewritten only if it gains or loses a row, so records merged twice write nothing.
     """
-    spark = warehouse.spark
     warehouse.journal.recover()
-    with arriving(type_records(records)) as batch, scratch(spark) as folder:
+    with arriving(type_records(warehouse.admitted(records))) as batch:
         readers = (functools.partial(table.read_partitions, batch.dates) for table in warehouse.silver.values())
-        stored = dict(zip(warehouse.silver, run_together(spark, readers)))
-        known = functools.reduce(
-            DataFrame.union, (rows.select(*TYPED, F.lit(name).alias("held_in")) for name, rows in stored.items())
+        stored = dict(zip(warehouse.silver, run_together(warehouse.spark, readers)))
+        # Each winner gets a flag under the name of either table, set if that table holds an older copy of it.
+        marked = (
+            rows.select(*TYPED, *(F.lit(name == table).alias(table) for table in stored))
+            for name, rows in stored.items()
         )
-        winners = judge(batch.new_survivors(known, carry=["held_in"]).drop("displaced"), rules)
-        winners = materialize(winners, (folder / "winners").path)
-        moves = winners.groupBy("pickup_date", "held_in", table_name()).agg(F.count("*").alias("trips")).collect()
-
-        replacements = {}
-        for name, added in {CLEAN: clean_rows(winners, zones), QUARANTINE: quarantine_rows(winners)}.items():
-            dates = {move.pickup_date for move in moves if name in (move.held_in, move.table_name)}
-            outdated = broadcast_if_small(
-                winners.where(F.col("held_in") == name).select(*TRIP_KEY),
-                sum(move.trips for move in moves if move.held_in == name),
+        survivors = batch.new_survivors(functools.reduce(DataFrame.union, marked), carry=list(stored))
+        with cached(judge(survivors.drop("displaced"), rules)) as winners:
+            moves = (
+                F.struct(F.count_if(table_name() == name).alias("gained"), F.count_if(name).alias("lost")).alias(name)
+                for name in stored
             )
-            kept = join_null_safe(stored[name].where(one_of("pickup_date", dates)), outdated, TRIP_KEY, "left_anti")
-            replacements[name] = Replacement(dates, kept.unionByName(added))
-        warehouse.journal.replace(label, replacements)
+            moved = per_date(winners, F.struct(*moves))
+            replacements = {}
+            for name, added in {CLEAN: clean_rows(winners, zones), QUARANTINE: quarantine_rows(winners)}.items():
+                dates = {day for day, move in moved.items() if move[name].gained or move[name].lost}
+                kept = stored[name].where(one_of("pickup_date", dates))
+                if lost := sum(move[name].lost for move in moved.values()):
+                    outdated = broadcast_if_small(winners.where(name).select(*TRIP_KEY), lost)
+                    kept = join_null_safe(kept, outdated, TRIP_KEY, "left_anti")
+                replacements[name] = Replacement(dates, kept.unionByName(added))
+            warehouse.journal.replace(label, replacements)

@@ -6,20 +6,22 @@ from pyspark.sql import functions as F
 from flagfall import schemas
 from flagfall.archive import Archive
 from flagfall.functions import utc
-from flagfall.maintenance import compaction, history, merge, restate
+from flagfall.maintenance import compaction, history, merge, restate, withdrawal
 from flagfall.maintenance.corrections import CurrentTrips
 from flagfall.maintenance.gated import publish_passing_dates
+from flagfall.maintenance.repair import RepairedTrips
 from flagfall.maintenance.replay import replay_quarantine
 from flagfall.maintenance.running_earnings import EarningsVersions
 from flagfall.operators.conform import type_records
 from flagfall.operators.joins import join_null_safe
 from flagfall.operators.rules import RuleLimits
-from flagfall.plans.transform import publish_silver
+from flagfall.plans.queries import RUN_DATE
+from flagfall.plans.transform import publish, publish_silver
 from flagfall.sources.journal import JournaledTable
 from flagfall.sources.tables import PartitionedTable
 from flagfall.sources.warehouse import new_warehouse
 from flagfall.sources.zone_file import read_zones, write_zone_entries
-from flagfall.workspace import checkpoint, new_folder
+from flagfall.workspace import checkpoint, materialize, new_folder
 
 RELAXED_LIMITS = RuleLimits(max_minutes=720, max_mph=100, allow_missing_passengers=True)
 
@@ -81,6 +83,25 @@ def gated_publish(spark: SparkSession, archive_path: str) -> DataFrame:
     return publish_passing_dates(archive.clean_table_rows(), warehouse.clean, held)
 
 
+def repair_gate_failures(spark: SparkSession, archive_path: str) -> DataFrame:
+    """Publish the clean trips, then a table of them that passes the gate, and tell what became of each trip."""
+    archive, warehouse = Archive(spark, archive_path), new_warehouse(spark)
+    warehouse.clean.write(archive.clean_table_rows())
+    repaired = RepairedTrips(spark, new_folder(spark, "repaired"))
+    repaired.publish(warehouse.clean.read())
+    return repaired.report()
+
+
+def withdraw_landing(spark: SparkSession, archive_path: str) -> DataFrame:
+    """Publish all five tables, withdraw the earliest landing, and tell what became of each trip."""
+    archive, warehouse = Archive(spark, archive_path), new_warehouse(spark)
+    publish(archive.records(), archive.zones, warehouse, RUN_DATE)
+    before = materialize(warehouse.stored_trips().select("table_name", *schemas.TYPED))
+    for run_id in archive.run_ids()[:1]:
+        withdrawal.withdraw(archive.records(), run_id, archive.zones, warehouse, RUN_DATE)
+    return withdrawal.trip_outcomes(before, warehouse.stored_trips())
+
+
 def compact_partitions(
     spark: SparkSession, archive_path: str, target_bytes: int = compaction.TARGET_FILE_BYTES
 ) -> DataFrame:

@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flagfall.functions.dates import per_date
 from flagfall.functions.keys import one_of
+from flagfall.maintenance.superseded import remove_superseded
 from flagfall.operators.rules import Rules, is_clean, with_verdict
 from flagfall.operators.silver import clean_rows, quarantine_rows
 from flagfall.operators.zones import ZoneLookup
@@ -17,13 +19,13 @@ def replay_quarantine(warehouse: Warehouse, zones: ZoneLookup, rules: Rules) ->
     """Move the quarantined trips that pass ``rules`` to the clean table, and give the others their new reasons.
 
     Returns every trip that was in quarantine, with its old and new reason and, if released, its zone names. Only
-    dates on which something changes are rewritten.
+    dates on which something changes are rewritten. Superseded copies are removed first, so none is ever released.
     """
-    warehouse.journal.recover()
+    remove_superseded(warehouse)
     stored = warehouse.quarantine.read().withColumn("old_reason", F.col("reject_reason"))
     rejudged = materialize(with_verdict(stored, rules))
     changed = rejudged.where(F.col("reject_reason") != F.col("old_reason"))
-    any_released = dict(changed.groupBy("pickup_date").agg(F.max(is_clean())).collect())
+    any_released = per_date(changed, F.max(is_clean()))
 
     release_dates = {day for day, released in any_released.items() if released}
     with_released = warehouse.clean.read_partitions(release_dates).unionByName(clean_rows(rejudged, zones))

@@ -11,7 +11,8 @@ from flagfall.operators.rules import RuleLimits, is_clean
 from flagfall.operators.silver import judge_briefly
 from flagfall.operators.zones import ZoneLookup
 from flagfall.schemas import TRIP_KEY, TYPED, ZONE_HOUR_EARNINGS, ddl
-from flagfall.sources.tables import SteppedTable
+from flagfall.sources.tables import RotatingTable, SteppedTable
+from flagfall.workspace import cached
 
 # Totals are kept by zone id and named only when published, so a revised lookup needs no rebuild.
 _TOTALS_KEY = {"pulocationid": "int", "day_of_week": "string", "pickup_hour": "int"}
@@ -33,7 +34,7 @@ class RunningEarnings:
         min_trips: int = earnings.MIN_GROUP_TRIPS,
     ):
         self.survivors = TripLedger(spark, f"{path}/survivors", _REMEMBERED | _DISPLACED)
-        self.totals = SteppedTable(spark, f"{path}/totals", _TOTALS_KEY | earnings.TOTALS)
+        self.totals = RotatingTable(spark, f"{path}/totals", _TOTALS_KEY | earnings.TOTALS)
         self.zones = zones
         self.rules = limits.rules()
         self.min_trips = min_trips
@@ -41,16 +42,16 @@ class RunningEarnings:
     def advance(self, step: int, records: DataFrame) -> DataFrame:
         """Take in one step's raw records and return the earnings over this and all earlier steps.
 
-        Steps come in ascending order. One may be repeated with the same records, which changes nothing.
+        Steps come in ascending order. One may be repeated with the same records, which changes nothing. Only the
+        last two steps keep their totals; those of an older one are added up again from the ledger.
         """
-        earlier_totals = self._totals_before(step)
-        self.totals.begin(step)
-        with arriving(type_records(records).select(*_REMEMBERED)) as batch:
-            self.survivors.record(step, batch.new_survivors(self.survivors.known_before(step, batch), VERDICT_DETAILS))
-        totals = earlier_totals.unionByName(self._change_in_totals(self.survivors.recorded_in(step, batch)))
-        self.totals.write_step(step, earnings.merge_totals(totals, list(_TOTALS_KEY)))
+        stored = [stored for stored in self.totals.steps() if self.survivors.has_recorded(stored)]
+        if not self.survivors.has_recorded(step):
+            self._apply(step, max(stored, default=None), records)
+            stored.append(step)
+        totals = self.totals.read_step(step) if step in stored else self._change_in_totals(self.survivors.read(step))
         # A slot has one row per zone, and one shuffle by slot serves both merging zones by name and ranking them.
-        named = self.zones.name_pickups(self.totals.read_step(step)).repartition(*earnings.SLOT)
+        named = self.zones.name_pickups(totals).repartition(*earnings.SLOT)
         return earnings.rank_totals(earnings.merge_totals(named, earnings.GROUP), self.min_trips)
 
     def _change_in_totals(self, winners: DataFrame) -> DataFrame:
@@ -58,16 +59,17 @@ class RunningEarnings:
         copies = judge_briefly(signed_copies(winners, version(VERDICT_DETAILS), "displaced"), self.rules)
         return earnings.earnings_totals(copies.where(is_clean()), list(_TOTALS_KEY), F.col("sign"))
 
-    def _totals_before(self, step: int) -> DataFrame:
-        begun = self.totals.steps()
-        if begun and step < begun[-1] and step not in begun:
-            raise ValueError(f"step {step} comes too late: step {begun[-1]} was already applied")
-        previous = max((earlier for earlier in begun if earlier < step), default=None)
-        if previous is None:
-            return self.totals.empty().drop("step")
-        if not self.totals.is_complete(previous):
-            raise ValueError(f"step {previous} did not finish and must be applied again first")
-        return self.totals.read_step(previous)
+    def _apply(self, step: int, previous: int | None, records: DataFrame) -> None:
+        """The new totals count only once the ledger has the step, so a stop anywhere leaves the previous state."""
+        if previous is not None and step < previous:
+            raise ValueError(f"step {step} comes too late: step {previous} was already applied")
+        with (
+            arriving(type_records(records).select(*_REMEMBERED)) as batch,
+            cached(batch.new_survivors(self.survivors.known_before(step, batch), VERDICT_DETAILS)) as winners,
+        ):
+            totals = self.totals.read_step(previous).unionByName(self._change_in_totals(winners))
+            self.totals.write_step(step, earnings.merge_totals(totals, list(_TOTALS_KEY)), previous)
+            self.survivors.record(step, batch, winners)
 
 
 class EarningsVersions:

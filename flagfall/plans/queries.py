@@ -1,6 +1,7 @@
 """The batch jobs, run from an archive into a new target. Each returns what it finds in the files it wrote."""
 
 import contextlib
+import dataclasses
 import datetime as dt
 import functools
 import uuid
@@ -13,10 +14,10 @@ from flagfall.operators import earnings, scorecard, tipping
 from flagfall.operators.joins import join_null_safe
 from flagfall.operators.silver import quarantine_rows
 from flagfall.plans import inventory, serve, transform
-from flagfall.plans.extract import extract
+from flagfall.plans.extract import extract, log_progress
 from flagfall.plans.monthly import MonthlyLoad, report_frame
 from flagfall.session import local_frame
-from flagfall.sources.bronze import LandingZone
+from flagfall.sources.bronze import LandingZone, find_landings
 from flagfall.sources.catalog import Database
 from flagfall.sources.warehouse import CLEAN, EARNINGS, QUARANTINE, SCORECARD, TIPPING, new_warehouse
 from flagfall.workspace import checkpoint, materialize, new_folder
@@ -33,6 +34,19 @@ def extract_months(spark: SparkSession, archive_path: str) -> DataFrame:
     return LandingZone(spark, landing_path).read().withColumnRenamed("run_id", "fetch_id")
 
 
+def extract_progress(spark: SparkSession, archive_path: str, pages_ahead: int = 32) -> DataFrame:
+    """Run every recorded fetch in waves, as a live one runs, and return the progress that it reported on the way."""
+    feed = dataclasses.replace(Archive(spark, archive_path).feed(), pages_ahead=pages_ahead)
+    progress_path = new_folder(spark, "progress")
+
+    def report(pages: DataFrame) -> None:
+        pages.write.mode("append").parquet(progress_path)
+        log_progress(pages)
+
+    extract(feed, checkpoint(feed.fetches()), new_folder(spark, "bronze"), RECORDED_PAGE_SIZE, report)
+    return spark.read.parquet(progress_path)
+
+
 def transform_landings(spark: SparkSession, archive_path: str) -> DataFrame:
     """Run the whole transform from landing folders and the zone file, and return each table's control totals."""
     archive, warehouse = Archive(spark, archive_path), new_warehouse(spark)
@@ -41,6 +55,25 @@ def transform_landings(spark: SparkSession, archive_path: str) -> DataFrame:
     return inventory.table_totals(warehouse)
 
 
+def transform_source_paths(spark: SparkSession, archive_path: str) -> DataFrame:
+    """Transform from one landing, from a glob and from a wrong folder, and give the control totals after each run."""
+    archive, warehouse = Archive(spark, archive_path), new_warehouse(spark)
+    bronze, zone_path = archive.restore_landings(), archive.restore_zone_file()
+    first_landing = bronze.folder(min(bronze.run_ids(), default=0))
+    sources = {"folder": first_landing.path, "glob": f"{bronze.folder('*').path}/", "wrong": zone_path}
+    runs = []
+    for kind, source in sources.items():
+        try:
+            transform.transform(spark, source, warehouse.path, zone_path, RUN_DATE)
+            landings = len(find_landings(spark, source))
+        except FileNotFoundError:
+            landings = 0
+        totals = checkpoint(inventory.table_totals(warehouse))
+        outcome = [F.lit(landings > 0).alias("accepted"), F.lit(landings).cast("bigint").alias("landings")]
+        runs.append(totals.select(F.lit(kind).alias("source_kind"), "table_name", *outcome, *totals.columns[1:]))
+    return functools.reduce(DataFrame.union, runs)
+
+
 def refresh_gold(spark: SparkSession, archive_path: str) -> DataFrame:
     """Publish silver, build the gold tables from those stored trips alone, and return each table's control totals."""
     archive, warehouse = Archive(spark, archive_path), new_warehouse(spark)
@@ -106,9 +139,9 @@ def discover_partitions(spark: SparkSession, archive_path: str, late_from: dt.da
     warehouse.clean.write(clean.where(F.col("pickup_date") >= late_from))
     new = database.discover_partitions(CLEAN)
 
-    listed = [(dt.date.fromisoformat(day), day in new) for day in database.partitions(CLEAN)]
+    listed = [(day, day in new) for day in database.partitions(CLEAN)]
     trips = database.sql(f"SELECT pickup_date, count(*) AS trips FROM {CLEAN} GROUP BY pickup_date")
-    partitions = local_frame(spark, listed, {"pickup_date": "date", "is_new": "boolean"})
+    partitions = _with_dates(local_frame(spark, listed, {"pickup_date": "string", "is_new": "boolean"}))
     return partitions.join(trips, "pickup_date", "left").fillna(0, ["trips"])
 
 
@@ -157,12 +190,16 @@ def overwrite_dates(spark: SparkSession, archive_path: str) -> DataFrame:
     marks = local_frame(
         spark,
         [(name, day, True) for name, days in rewritten.items() for day in days],
-        {"table_name": "string", "pickup_date": "date", "rewritten": "boolean"},
+        {"table_name": "string", "pickup_date": "string", "rewritten": "boolean"},
     )
-    marked = join_null_safe(inventory.date_totals(warehouse), marks, ["table_name", "pickup_date"], "left")
+    marked = join_null_safe(inventory.date_totals(warehouse), _with_dates(marks), ["table_name", "pickup_date"], "left")
     return marked.fillna(False, ["rewritten"])
 
 
+def _with_dates(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("pickup_date", F.col("pickup_date").cast("date"))
+
+
 def _published(name: str, rows: DataFrame) -> DataFrame:
     table = new_warehouse(rows.sparkSession).tables[name]
     table.write(rows)

@@ -9,6 +9,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flagfall.functions.dates import Date, per_date
+from flagfall.maintenance.superseded import current_rows
 from flagfall.operators.earnings import MIN_GROUP_TRIPS, zone_hour_earnings
 from flagfall.operators.rules import STANDARD_RULES, Rules, is_clean
 from flagfall.operators.scorecard import dq_scorecard
@@ -16,7 +18,7 @@ from flagfall.operators.silver import clean_rows, judge_records, quarantine_rows
 from flagfall.operators.tipping import tipping_behavior
 from flagfall.operators.zones import ZoneLookup
 from flagfall.session import run_together
-from flagfall.sources.bronze import LandingZone
+from flagfall.sources.bronze import find_landings, read_landings
 from flagfall.sources.warehouse import CLEAN, EARNINGS, QUARANTINE, SCORECARD, TIPPING, Warehouse, table_name
 from flagfall.sources.zone_file import read_zones
 from flagfall.workspace import materialize, scratch
@@ -41,12 +43,13 @@ def transform(
     rules: Rules = STANDARD_RULES,
     min_trips: int = MIN_GROUP_TRIPS,
 ) -> RunCounts:
-    """Publish all five tables from every landing under ``source_path``. A bad zone file fails before any write."""
+    """Publish all five tables from the landings that ``source_path`` names: one, a glob, or the folder above them.
+
+    A source without any landing, or a bad zone file, fails before any write.
+    """
+    records = read_landings(spark, find_landings(spark, source_path))
     zones = read_zones(spark, zone_lookup_path)
-    landings = LandingZone(spark, source_path)
-    if not landings.root.exists():
-        raise FileNotFoundError(f"no landing zone at {source_path}")
-    return publish(landings.read(), zones, Warehouse(spark, target_path), run_date, rules, min_trips)
+    return publish(records, zones, Warehouse(spark, target_path), run_date, rules, min_trips)
 
 
 def publish(
@@ -63,7 +66,7 @@ def publish(
     The records are parsed and deduplicated once, into working storage, and each table reads its own columns from
     there. The clean table comes first and the rest follow side by side. Every write replaces what it covers, the
     dates it holds in silver and the whole table in gold, so a run that stopped anywhere is repaired by running it
-    again. A silver date for which a table gets no rows keeps its old ones.
+    again. A silver date for which a table gets no rows keeps its old ones. Withdrawn landings are left out.
     """
     spark = warehouse.spark
 
@@ -73,7 +76,7 @@ def publish(
 
     warehouse.journal.recover()
     with scratch(spark) as folder:
-        judged = materialize(judge_records(records, rules), (folder / "judged").path)
+        judged = materialize(judge_records(warehouse.admitted(records), rules), (folder / "judged").path)
         write(CLEAN, clean_rows(judged, zones))
         gold = _gold_rows(zones.name_pickups(judged.where(is_clean())), judged, run_date, rules, min_trips)
         others = {QUARANTINE: quarantine_rows(judged), **gold}
@@ -85,20 +88,20 @@ def publish(
 
 def publish_silver(
     records: DataFrame, zones: ZoneLookup, warehouse: Warehouse, rules: Rules = STANDARD_RULES
-) -> dict[str, set[dt.date | None]]:
+) -> dict[str, set[Date]]:
     """Write only the silver tables, and return the dates replaced in each. The records must hold those dates whole."""
     warehouse.journal.recover()
     with scratch(warehouse.spark) as folder:
-        judged = materialize(judge_records(records, rules), (folder / "judged").path)
+        judged = materialize(judge_records(warehouse.admitted(records), rules), (folder / "judged").path)
         _, _, written = run_together(
             warehouse.spark,
             [
                 lambda: warehouse.clean.write(clean_rows(judged, zones)),
                 lambda: warehouse.quarantine.write(quarantine_rows(judged)),
-                judged.select(table_name(), "pickup_date").distinct().collect,
+                lambda: per_date(judged, F.collect_set(table_name())),
             ],
         )
-    return {name: {day for table, day in written if table == name} for name in warehouse.silver}
+    return {name: {day for day, tables in written.items() if name in tables} for name in warehouse.silver}
 
 
 def refresh_gold(
@@ -107,9 +110,13 @@ def refresh_gold(
     rules: Rules = STANDARD_RULES,
     min_trips: int = MIN_GROUP_TRIPS,
 ) -> None:
-    """Replace the gold tables from the stored silver ones, after a job that changed only those. Bronze is not read."""
-    warehouse.journal.recover()
-    gold = _gold_rows(warehouse.clean.read(), warehouse.stored_trips(), run_date, rules, min_trips)
+    """Replace the gold tables from the stored silver ones, after a job that changed only those. Bronze is not read.
+
+    A trip that is stored in both silver tables counts once, as its current copy.
+    """
+    current, _ = current_rows(warehouse)
+    reasons = current[CLEAN].select("reject_reason").union(current[QUARANTINE].select("reject_reason"))
+    gold = _gold_rows(current[CLEAN], reasons, run_date, rules, min_trips)
     writes = (functools.partial(warehouse.tables[name].write, rows) for name, rows in gold.items())
     run_together(warehouse.spark, writes)
 

@@ -1,12 +1,14 @@
 """The bronze layer: raw records as JSON Lines, one folder per landing."""
 
-from collections.abc import Iterable
+import hashlib
+import uuid
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flagfall.operators.documents import with_document
-from flagfall.schemas import RAW, ddl
+from flagfall.operators.documents import with_raw_fields
+from flagfall.schemas import RAW
 from flagfall.session import local_frame
 from flagfall.sources.files import Location
 from flagfall.workspace import scratch
@@ -14,11 +16,36 @@ from flagfall.workspace import scratch
 # A landing's folder is named by this prefix and its run id, normally a yyyyMMddHHmmss stamp.
 FOLDER_PREFIX = "api_data_"
 
+# A complete folder that is about to replace the landing of the same name.
+_INCOMING_PREFIX = "_incoming_"
+
 RECORDS = {"run_id": "bigint"} | RAW
 
 
+def find_landings(spark: SparkSession, source: str) -> list[Location]:
+    """The landings that a path or glob names, directly or by the folder above them. None at all is an error."""
+    landings = []
+    for folder in Location(spark, source).matching_folders():
+        inside = LandingZone(spark, folder.path).folders()
+        landings += [folder] if folder.name.startswith(FOLDER_PREFIX) and not inside else inside
+    if not landings:
+        raise FileNotFoundError(f"no {FOLDER_PREFIX}* landing at {source}")
+    return landings
+
+
+def read_landings(spark: SparkSession, folders: Sequence[Location]) -> DataFrame:
+    """The records in some landing folders, as ``run_id`` and the 19 text fields.
+
+    Blank lines give no record. Any other line that is not one complete JSON object gives a record of nulls, which the
+    row rules then quarantine.
+    """
+    if not folders:
+        return local_frame(spark, [], RECORDS)
+    return _records(spark.read.text([folder.path for folder in folders], lineSep="\n"))
+
+
 class LandingZone:
-    """The folder under which all landings lie."""
+    """The folder under which all landings lie. Those that were replaced stay in ``_replaced``: expire them by age."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -27,21 +54,23 @@ class LandingZone:
     def folder(self, run_id: int | str) -> Location:
         return self.root / f"{FOLDER_PREFIX}{run_id}"
 
+    def folders(self) -> list[Location]:
+        """The landings, once any replacement that was cut off has been finished."""
+        self._finish_replacements()
+        return [self.root / name for name in self.root.names() if name.startswith(FOLDER_PREFIX)]
+
     def run_ids(self) -> list[int]:
         """The ids of the landings, ascending."""
-        suffixes = (name.removeprefix(FOLDER_PREFIX) for name in self._folder_names())
+        suffixes = (folder.name.removeprefix(FOLDER_PREFIX) for folder in self.folders())
         return sorted(int(suffix) for suffix in suffixes if suffix.removeprefix("-").isdecimal())
 
-    def read(self, run_id: int | None = None) -> DataFrame:
-        """The records of one landing or of all, as ``run_id`` and the 19 text fields.
+    def version(self, run_id: int) -> str:
+        """A digest of a landing's file names and sizes, which changes when it is landed again."""
+        return hashlib.sha256(repr(self.folder(run_id).data_files()).encode()).hexdigest()[:16]
 
-        Blank lines give no record. Any other line that is not one complete JSON object gives a record of nulls, which
-        the row rules then quarantine.
-        """
-        folders = [self.root / name for name in self._folder_names()] if run_id is None else [self.folder(run_id)]
-        if not folders:
-            return local_frame(self.spark, [], RECORDS)
-        return _records(self.spark.read.text([folder.path for folder in folders], lineSep="\n"))
+    def read(self, run_id: int | None = None) -> DataFrame:
+        """The records of one landing or of all. See ``read_landings``."""
+        return read_landings(self.spark, self.folders() if run_id is None else [self.folder(run_id)])
 
     def stream(self, max_bytes_per_batch: int | None = None) -> DataFrame:
         """The same records as a stream that takes up each file once."""
@@ -60,8 +89,9 @@ class LandingZone:
         """Write each ``line_text`` to the folder of its ``run_id``, replacing those folders and no others.
 
         Listed ``run_ids`` that have no lines end up as empty landings. All folders are written by one job, out of
-        sight, and a new one then appears by a single rename.
+        sight, and then appear by renames. After a stop each landing has either its old records or its new ones.
         """
+        self._finish_replacements()
         with scratch(self.spark, self.root.path) as staging:
             written = staging / "lines"
             lines.select("run_id", "line_text").write.partitionBy("run_id").text(written.path, lineSep="\n")
@@ -69,17 +99,19 @@ class LandingZone:
             for run_id in sorted(filled.union(run_ids)):
                 source, target = written / f"run_id={run_id}", self.folder(run_id)
                 source.make_folder()
-                if target.exists():
-                    rewritten = self.spark.read.text(source.path, lineSep="\n")
-                    rewritten.write.mode("overwrite").text(target.path, lineSep="\n")
-                else:
-                    source.move_to(target)
+                source.move_to(self.root / f"{_INCOMING_PREFIX}{target.name}" if target.exists() else target)
+        self._finish_replacements()
 
-    def _folder_names(self) -> list[str]:
-        return [name for name in self.root.names() if name.startswith(FOLDER_PREFIX)]
+    def _finish_replacements(self) -> None:
+        for name in self.root.names():
+            if name.startswith(_INCOMING_PREFIX):
+                target = self.root / name.removeprefix(_INCOMING_PREFIX)
+                if target.exists():
+                    target.move_to(self.root / "_replaced" / f"{uuid.uuid4().hex}-{target.name}")
+                (self.root / name).move_to(target)
 
 
 def _records(files: DataFrame) -> DataFrame:
     run_id = F.regexp_extract("_metadata.file_path", rf".*/{FOLDER_PREFIX}(-?\d+)/", 1).try_cast("bigint")
     lines = files.select(run_id.alias("run_id"), "value").where(F.col("value").rlike(r"\S"))
-    return with_document(lines, "record", F.col("value"), f"struct<{ddl(RAW)}>").select("run_id", "record.*")
+    return with_raw_fields(lines, "record", F.col("value")).select("run_id", "record.*")

@@ -17,11 +17,21 @@ class Location:
         self.path = str(path).rstrip("/")
 
     def __truediv__(self, name: str) -> Location:
-        return Location(self.spark, f"{self.path}/{name}")
+        child = Location(self.spark, f"{self.path}/{name}")
+        child._file_system, child._path_class = self._file_system, self._path_class
+        return child
+
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
 
     @cached_property
     def _hadoop_path(self):
-        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        return self._path_class(self.path)
+
+    @cached_property
+    def _path_class(self):
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")
 
     @cached_property
     def _file_system(self):
@@ -40,6 +50,17 @@ class Location:
             return []
         return sorted(status.getPath().getName() for status in self._file_system.listStatus(self._hadoop_path))
 
+    def data_files(self) -> dict[str, int]:
+        """The names and sizes of what a reader of this folder sees."""
+        listing = self._file_system.listStatus(self._hadoop_path)
+        sizes = {status.getPath().getName(): status.getLen() for status in listing}
+        return {name: size for name, size in sorted(sizes.items()) if not name.startswith((".", "_"))}
+
+    def matching_folders(self) -> list[Location]:
+        """The folders that this path names, if it is read as a glob."""
+        matches = self._file_system.globStatus(self._hadoop_path) or ()
+        return [Location(self.spark, status.getPath().toString()) for status in matches if status.isDirectory()]
+
     def make_folder(self) -> None:
         self._file_system.mkdirs(self._hadoop_path)
 
@@ -47,6 +68,7 @@ class Location:
         """Rename to a path that must still be free."""
         if target.exists():
             raise FileExistsError(target.path)
+        self._file_system.mkdirs(target._hadoop_path.getParent())
         if not self._file_system.rename(self._hadoop_path, target._hadoop_path):
             raise OSError(f"could not rename {self.path} to {target.path}")
 

@@ -1,125 +1,131 @@
-"""Replacing partitions by rows computed from those same partitions, safely.
+"""Changing partitions with rows computed from those same partitions, safely and with a single write.
 
 Overwriting a table from itself can lose rows if the job stops half way, and moving rows between two tables takes two
-writes. So the new rows are first written beside the tables, and a small plan file marks them as complete. Only then
-are the tables overwritten from that copy, which can be repeated any number of times. A job that finds a plan still
-pending finishes it before doing anything else. One job at a time may write to the tables of a journal.
+writes. So the new files are written beside the tables, already divided by date, and a small plan file marks them as
+complete. The rest is renames, which can be repeated any number of times. A job that finds a plan still pending finishes
+it before doing anything else. One job at a time may write to the tables of a journal.
+
+A journal deletes only files that it wrote itself in the same run. Partitions that it replaces otherwise are moved to
+its ``retired`` folder, where nothing reads them: expire those by age.
 """
 
-import datetime as dt
 import functools
-import itertools
 import json
-import math
 import uuid
 from collections.abc import Collection, Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from flagfall.operators.joins import broadcast_if_small, join_null_safe
-from flagfall.schemas import ddl
-from flagfall.session import local_frame, run_together
+from flagfall.functions.dates import Date
+from flagfall.session import run_together
 from flagfall.sources.files import Location
 from flagfall.sources.tables import PartitionedTable
 
-Date = dt.date | None
-
 # About 128 MB of trips in Parquet.
 ROWS_PER_FILE = 4_000_000
 
-_PLAN = ".plan"
+_PLAN = "plan.json"
 
 
 @dataclass(frozen=True)
 class Replacement:
     """The complete new ``rows`` of some ``dates``. A date without rows is left empty.
 
-    ``files`` can fix a date's number of files, which otherwise follows from its number of rows.
+    Rows that are ``arranged`` are already spread over tasks the way their files should be.
     """
 
     dates: Collection[Date]
     rows: DataFrame
-    files: Mapping[Date, int] = field(default_factory=dict)
+    arranged: bool = False
 
 
 class Journal:
-    """Applies replacements to a set of date-partitioned tables: after a restart, to all of them or to none."""
+    """Applies changes to a set of date-partitioned tables: after a restart, to all of them or to none."""
 
     def __init__(self, spark: SparkSession, path: str, tables: Mapping[str, PartitionedTable]):
         self.spark = spark
-        self.folder = Location(spark, path)
-        self.pending, self.done = self.folder / "pending", self.folder / "done"
+        folder = Location(spark, path)
+        self.pending, self.done, self.retired = folder / "pending", folder / "done", folder / "retired"
         self.tables = tables
+        self._own_files: dict[str, set[str]] = {}
 
     def replace(self, label: str, replacements: Mapping[str, Replacement]) -> None:
         """Apply one replacement per table name, and record that the work named ``label`` is done."""
-        replacements = {name: change for name, change in replacements.items() if change.dates}
-        plan = {name: [(day, change.files.get(day)) for day in change.dates] for name, change in replacements.items()}
-        entry = f"{label}.{uuid.uuid4().hex}"
-        with (self.folder / entry).temporary(keep_on_error=True):
-            run_together(
-                self.spark,
-                (functools.partial(self._stage, entry, name, change.rows) for name, change in replacements.items()),
-            )
-            (self.pending / f"{entry}{_PLAN}").write_text(json.dumps(plan, default=str))
-            self._finish(entry)
+        self._apply(label, replacements, keep_old=False)
+
+    def append(self, label: str, additions: Mapping[str, Replacement]) -> None:
+        """Like ``replace``, but the dates keep the rows that they have."""
+        self._apply(label, additions, keep_old=True)
 
     def recover(self) -> None:
-        """Finish what a stopped job left half applied."""
-        for name in self.pending.names():
-            if name.endswith(_PLAN):
-                self._finish(name.removesuffix(_PLAN))
+        """Finish what a stopped job left half applied, and set aside what it had not staged completely."""
+        for entry in (self.pending / name for name in self.pending.names()):
+            if (entry / _PLAN).exists():
+                self._finish(entry)
+            entry.move_to(self.retired / entry.name / "staged")
 
     def has_done(self, label: str) -> bool:
         """Whether the work of that name is applied, once any pending work has been finished."""
         self.recover()
-        return bool((self.done / label).names())
-
-    def _stage(self, entry: str, name: str, rows: DataFrame) -> None:
-        rows.select(*self.tables[name].columns).write.parquet((self.folder / entry / name).path)
-
-    def _finish(self, entry: str) -> None:
-        plan_file = self.pending / f"{entry}{_PLAN}"
-        plan = json.loads(plan_file.read_text())
-        run_together(self.spark, (functools.partial(self._publish, entry, name, days) for name, days in plan.items()))
-        label, _, attempt = entry.rpartition(".")
-        (self.done / label).make_folder()
-        plan_file.move_to(self.done / label / f"{attempt}{_PLAN}")
-
-    def _publish(self, entry: str, name: str, days: list[tuple[str | None, int | None]]) -> None:
-        table = self.tables[name]
-        fixed_files = {day and dt.date.fromisoformat(day): files for day, files in days}
-        staged = self.spark.read.schema(ddl(table.columns)).parquet((self.folder / entry / name).path)
-        sizes = dict(staged.groupBy(table.partition).count().collect())
-        if sizes:
-            files = {day: fixed_files[day] or math.ceil(rows / ROWS_PER_FILE) for day, rows in sizes.items()}
-            table.write_as_arranged(_arrange(staged, table.partition, files, sum(sizes.values())))
-        table.empty_partitions(fixed_files.keys() - sizes.keys())
+        return (self.done / label).exists()
+
+    def _apply(self, label: str, changes: Mapping[str, Replacement], keep_old: bool) -> None:
+        changes = {name: change for name, change in changes.items() if change.dates}
+        with (self.pending / uuid.uuid4().hex).temporary(keep_on_error=True) as entry:
+            stagings = (functools.partial(self._stage, entry / name, changes[name], keep_old) for name in changes)
+            folders = dict(zip(changes, run_together(self.spark, stagings)))
+            (entry / _PLAN).write_text(json.dumps({"label": label, "keep_old": keep_old, "folders": folders}))
+            self._finish(entry)
+
+    def _stage(self, staging: Location, change: Replacement, keep_old: bool) -> list[str]:
+        """Write one table's new files, and return the names of the partition folders that are to change."""
+        table = self.tables[staging.name]
+        rows = change.rows.select(*table.columns)
+        if change.arranged:
+            writer = rows.write
+        else:
+            writer = rows.hint("rebalance", table.partition).write.option("maxRecordsPerFile", ROWS_PER_FILE)
+        writer.partitionBy(table.partition).parquet(staging.path)
+
+        wanted, written = set(map(table.folder_name, change.dates)), set(staging.names())
+        if keep_old:
+            return sorted(wanted & written)
+        for name in wanted - written:
+            (staging / name).make_folder()
+        return sorted(wanted)
+
+    def _finish(self, entry: Location) -> None:
+        plan = json.loads((entry / _PLAN).read_text())
+        for name, folders in plan["folders"].items():
+            for folder in set(folders).intersection((entry / name).names()):
+                staged, target = entry / name / folder, self.tables[name].location / folder
+                files, own_files = staged.names(), self._own_files.pop(target.path, set())
+                if not target.exists():
+                    staged.move_to(target)
+                elif plan["keep_old"]:
+                    for file in files:
+                        (staged / file).move_to(target / file)
+                    files += own_files
+                else:
+                    shelf = entry / "superseded" if own_files.issuperset(target.names()) else self.retired / entry.name
+                    target.move_to(shelf / name / folder)
+                    staged.move_to(target)
+                self._own_files[target.path] = set(files)
+        (self.done / plan["label"]).make_folder()
 
 
 class JournaledTable(PartitionedTable):
     """A single date-partitioned table that keeps its journal in a hidden folder of its own."""
 
-    @property
+    @functools.cached_property
     def journal(self) -> Journal:
         return Journal(self.spark, f"{self.path}/_journal", {"rows": self})
 
     def replace(self, label: str, replacement: Replacement) -> None:
         self.journal.replace(label, {"rows": replacement})
 
-
-def _arrange(staged: DataFrame, partition: str, files: Mapping[Date, int], row_count: int) -> DataFrame:
-    """Deal each date's rows out to as many tasks as it should have files, by their place in the staged files."""
-    spark = staged.sparkSession
-    busy_tasks = max(spark.sparkContext.defaultParallelism, math.ceil(row_count / ROWS_PER_FILE), *files.values())
-    tasks = min(busy_tasks, sum(files.values()))
-    first_tasks = itertools.accumulate(files.values(), initial=0)
-    layout = local_frame(
-        spark, zip(files, files.values(), first_tasks), {partition: "date", "_files": "int", "_first_task": "int"}
-    )
-    placed = staged.withColumn("_place", F.xxhash64("_metadata.file_name", "_metadata.row_index"))
-    task = (F.col("_first_task") + F.pmod("_place", "_files")) % tasks
-    with_layout = join_null_safe(placed, broadcast_if_small(layout, len(files)), [partition])
-    return with_layout.repartitionById(tasks, task.cast("int"))
+    def append_once(self, label: str, dates: Collection[Date], rows: DataFrame) -> None:
+        """Add rows on some of the dates, all of them or none, unless the work named ``label`` is done already."""
+        if not self.journal.has_done(label):
+            self.journal.append(label, {"rows": Replacement(dates, rows)})

@@ -5,11 +5,12 @@ from collections.abc import Collection
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+from flagfall.functions.dates import Date
 from flagfall.schemas import Columns, ddl
 from flagfall.session import local_frame
 from flagfall.sources.files import Location
 
-PartitionValue = dt.date | int | None
+PartitionValue = dt.date | Date | int
 
 # How Spark spells null in the name of a partition's folder.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -55,12 +56,15 @@ class PartitionedTable(Table):
     def folder_name(self, value: PartitionValue) -> str:
         return f"{self.partition}={NULL_PARTITION if value is None else value}"
 
-    def has_partitions(self) -> bool:
-        return any(name.startswith(f"{self.partition}=") for name in self.location.names())
+    def partitions(self) -> set[str | None]:
+        """The values that have a folder, as they are spelled there."""
+        prefix = f"{self.partition}="
+        values = (name.removeprefix(prefix) for name in self.location.names() if name.startswith(prefix))
+        return {None if value == NULL_PARTITION else value for value in values}
 
     def read_partitions(self, values: Collection[PartitionValue]) -> DataFrame:
         """The rows of some partitions. The files of the others are not even listed."""
-        folders = self._existing_folders(values)
+        folders = self.existing_folders(values)
         return self._scan(*(folder.path for folder in folders)) if folders else self.empty()
 
     def write(self, rows: DataFrame) -> None:
@@ -68,27 +72,20 @@ class PartitionedTable(Table):
 
         Rebalancing gives a small partition one file and splits a large one over as many tasks as it needs.
         """
-        self.write_as_arranged(rows.select(*self.columns).hint("rebalance", self.partition))
-
-    def write_as_arranged(self, rows: DataFrame, *subfolders: str) -> None:
-        """Like ``write``, for rows that are already spread over tasks the way their files should be.
-
-        Naming further columns divides each partition by them, and then only those subfolders are replaced.
-        """
-        self._writer(rows, *subfolders).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
+        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
 
     def append(self, rows: DataFrame) -> None:
-        self._writer(rows.select(*self.columns).hint("rebalance", self.partition)).mode("append").parquet(self.path)
+        self._writer(rows).mode("append").parquet(self.path)
 
     def empty_partitions(self, values: Collection[PartitionValue]) -> None:
         """Replace partitions by ones without rows, which ``write`` cannot do."""
-        for folder in self._existing_folders(values):
+        for folder in self.existing_folders(values):
             self.empty().drop(self.partition).write.mode("overwrite").parquet(folder.path)
 
-    def _writer(self, rows: DataFrame, *subfolders: str) -> DataFrameWriter:
-        return rows.select(*self.columns).write.partitionBy(self.partition, *subfolders)
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return rows.select(*self.columns).hint("rebalance", self.partition).write.partitionBy(self.partition)
 
-    def _existing_folders(self, values: Collection[PartitionValue]) -> list[Location]:
+    def existing_folders(self, values: Collection[PartitionValue]) -> list[Location]:
         wanted = {self.folder_name(value) for value in values}
         return [self.location / name for name in self.location.names() if name in wanted] if wanted else []
 
@@ -100,25 +97,35 @@ class SteppedTable(Table):
         super().__init__(spark, path, {partition: "bigint", **columns})
         self.partition = partition
 
-    def steps(self) -> list[int]:
-        """The steps that were begun, ascending."""
-        prefix = f"{self.partition}="
-        return sorted(int(name.removeprefix(prefix)) for name in self.location.names() if name.startswith(prefix))
+    def write_step(self, step: int, rows: DataFrame) -> None:
+        columns = [name for name in self.columns if name != self.partition]
+        rows.select(columns).write.mode("overwrite").parquet((self.location / f"{self.partition}={step}").path)
 
-    def begin(self, step: int) -> None:
-        self._folder(step).make_folder()
 
-    def is_complete(self, step: int) -> bool:
-        return (self._folder(step) / "_SUCCESS").exists()
+class RotatingTable(Table):
+    """The state after the latest steps of a job, in two folders that are overwritten in turn."""
 
-    def read_step(self, step: int) -> DataFrame:
-        return self._scan(self._folder(step).path).drop(self.partition)
+    _MARKER = "_step="
 
-    def write_step(self, step: int, rows: DataFrame) -> None:
-        columns = [name for name in self.columns if name != self.partition]
-        # Some clusters turn off the marker file that is_complete looks for.
-        writer = rows.select(columns).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.mode("overwrite").parquet(self._folder(step).path)
+    def steps(self) -> dict[int, Location]:
+        """The steps that are stored completely, with their folders."""
+        return {
+            int(name.removeprefix(self._MARKER)): folder
+            for folder in self._folders()
+            for name in folder.names()
+            if name.startswith(self._MARKER)
+        }
+
+    def read_step(self, step: int | None) -> DataFrame:
+        """The state after a stored step. Before the first one, at None, it is empty."""
+        return self.empty() if step is None else self._scan(self.steps()[step].path)
+
+    def write_step(self, step: int, rows: DataFrame, previous: int | None) -> None:
+        """Store a step, and keep the ``previous`` one, from which the rows may be computed."""
+        kept = self.steps().get(previous)
+        folder = next(folder for folder in self._folders() if kept is None or folder.path != kept.path)
+        rows.select(*self.columns).write.mode("overwrite").parquet(folder.path)
+        (folder / f"{self._MARKER}{step}").make_folder()
 
-    def _folder(self, step: int) -> Location:
-        return self.location / f"{self.partition}={step}"
+    def _folders(self) -> list[Location]:
+        return [self.location / "even", self.location / "odd"]

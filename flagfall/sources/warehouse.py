@@ -4,7 +4,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flagfall import schemas
+from flagfall.functions.keys import one_of
 from flagfall.operators.rules import is_clean
+from flagfall.sources.files import Location
 from flagfall.sources.journal import Journal
 from flagfall.sources.tables import PartitionedTable, SummaryTable
 from flagfall.workspace import new_folder
@@ -36,6 +38,15 @@ class Warehouse:
         self.silver = {CLEAN: self.clean, QUARANTINE: self.quarantine}
         self.tables = self.silver | {EARNINGS: self.earnings, TIPPING: self.tipping, SCORECARD: self.scorecard}
         self.journal = Journal(spark, f"{self.path}/silver/_journal", self.silver)
+        self._withdrawals = Location(spark, f"{self.path}/silver/_withdrawn")
+
+    def record_withdrawal(self, run_id: int) -> None:
+        (self._withdrawals / str(run_id)).make_folder()
+
+    def admitted(self, records: DataFrame) -> DataFrame:
+        """The raw records that do not come from a landing that was withdrawn from these tables."""
+        withdrawn = [int(name) for name in self._withdrawals.names()]
+        return records.where(~one_of("run_id", withdrawn).eqNullSafe(True)) if withdrawn else records
 
     def stored_trips(self) -> DataFrame:
         """Both silver tables as one, with each trip's ``table_name``. Zone names are null in quarantine."""

@@ -28,7 +28,7 @@ class DedupeStream(StreamJob):
         with arriving(type_records(batch)) as arrived:
             known = self.trips.known_before(batch_id, arrived).select(*TRIP_KEY)
             new = arrived.new_trips(known, F.min(version()).alias("copy"))
-            self.trips.record(batch_id, new.selectExpr(*TRIP_KEY, *unpack("copy")))
+            self.trips.record(batch_id, arrived, new.selectExpr(*TRIP_KEY, *unpack("copy")))
 
     def result(self) -> DataFrame:
         return self.trips.read()
@@ -52,7 +52,7 @@ class LateTripStream(StreamJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         with arriving(type_records(batch, keep=["run_id"]).select(*TRIP_KEY, "run_id")) as arrived:
             known = self.seen.known_before(batch_id, arrived)
-            self.seen.record(batch_id, arrived.new_trips(known, F.min("run_id").alias("first_run_id")))
+            self.seen.record(batch_id, arrived, arrived.new_trips(known, F.min("run_id").alias("first_run_id")))
         late = (
             self.seen.recorded_in(batch_id, arrived)
             .join(self.due_runs, utc.month_of("pickup_ts") == F.col("month"))

@@ -1,83 +1,106 @@
 """Streams that follow each pickup zone in event time, counting every trip once however late it comes."""
 
+from abc import abstractmethod
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flagfall.functions import utc
+from flagfall.functions.dates import dates_of
 from flagfall.functions.totals import TALLY_TYPE, merge_tallies, tally, tally_value
 from flagfall.maintenance.arrivals import TripLedger, arriving
 from flagfall.operators.conform import type_records
-from flagfall.schemas import KEY_COLUMNS, TRIP_KEY
+from flagfall.schemas import KEY_COLUMNS, PICKUP_DATE, TRIP_KEY, Columns
 from flagfall.sources.journal import JournaledTable, Replacement
 from flagfall.streaming.job import StreamJob
 
-_WINDOW = {"pulocationid": "int", "window_start": "timestamp"}
-_ACTIVITY = {"trips": "bigint", "amount": TALLY_TYPE, "first_pickup_ts": "timestamp", "last_pickup_ts": "timestamp"}
+_ZONE_DATE = ("pulocationid", "pickup_date")
+_DEMAND = {"pulocationid": "int", "window_start": "timestamp", "trips": "bigint", "amount": TALLY_TYPE}
+_SPELLS = {"pulocationid": "int", "first_pickup_ts": "timestamp", "last_pickup_ts": "timestamp", "trips": "bigint"}
 
 
-class _ZoneWindows(StreamJob):
-    """Upserts each batch's new trips into stored totals per pickup zone and window of event time."""
+class _ZoneActivity(StreamJob):
+    """Folds each batch's new trips into a stored summary per zone. Only dates that gain a trip are rewritten."""
 
-    def __init__(self, spark: SparkSession, path: str, window_minutes: int):
+    def __init__(self, spark: SparkSession, path: str, columns: Columns, minutes: int):
         super().__init__(spark, path)
-        if window_minutes < 1 or utc.DAY % (window_minutes * utc.MINUTE):
+        if minutes < 1 or utc.DAY % (minutes * utc.MINUTE):
             raise ValueError("a day must be a whole number of windows")
-        self.window_seconds = window_minutes * utc.MINUTE
+        self.seconds = minutes * utc.MINUTE
         self.seen = TripLedger(spark, f"{self.path}/seen", KEY_COLUMNS)
-        self.windows = JournaledTable(spark, f"{self.path}/windows", _WINDOW | _ACTIVITY | {"month": "date"}, "month")
+        self.summary = JournaledTable(spark, f"{self.path}/summary", columns | PICKUP_DATE)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         label = f"batch-{batch_id}"
-        if self.windows.journal.has_done(label):
+        if self.summary.journal.has_done(label):
             return
         with arriving(type_records(batch).select(*TRIP_KEY)) as arrived:
             new = arrived.new_trips(self.seen.known_before(batch_id, arrived))
-            self.seen.record(batch_id, new.dropna(subset=["pickup_ts", "pulocationid"]))
-        new, months = self.seen.recorded_in(batch_id, arrived), arrived.months - {None}
-        window_start = utc.slot_start(utc.slot_of("pickup_ts", self.window_seconds), self.window_seconds)
-        added = new.groupBy("pulocationid", window_start).agg(
-            F.count("*"), tally("total_amount"), F.min("pickup_ts"), F.max("pickup_ts")
-        )
-        merged = (
-            self.windows.read_partitions(months)
-            .select(*_WINDOW, *_ACTIVITY)
-            .union(added)
-            .groupBy(*_WINDOW)
-            .agg(F.sum("trips"), merge_tallies("amount"), F.min("first_pickup_ts"), F.max("last_pickup_ts"))
-            .toDF(*_WINDOW, *_ACTIVITY)
+            self.seen.record(batch_id, arrived, new.dropna(subset=["pickup_ts", "pulocationid"]))
+        new = self.seen.recorded_in(batch_id, arrived).withColumns(
+            {
+                "pickup_date": utc.date_of("pickup_ts"),
+                "window_start": utc.slot_start(utc.slot_of("pickup_ts", self.seconds), self.seconds),
+            }
         )
-        self.windows.replace(label, Replacement(months, merged.withColumn("month", utc.month_of("window_start"))))
+        dates = dates_of(new)
+        self.summary.replace(label, Replacement(dates, self._fold(self.summary.read_partitions(dates), new)))
+
+    @abstractmethod
+    def _fold(self, stored: DataFrame, trips: DataFrame) -> DataFrame:
+        """The summary of some dates, given the stored one and their new trips with each one's ``window_start``."""
 
 
-class ZoneDemandStream(_ZoneWindows):
+class ZoneDemandStream(_ZoneActivity):
     """Trips and takings per pickup zone and quarter of an hour."""
 
     def __init__(self, spark: SparkSession, path: str, window_minutes: int = 15):
-        super().__init__(spark, path, window_minutes)
+        super().__init__(spark, path, _DEMAND, window_minutes)
+
+    def _fold(self, stored: DataFrame, trips: DataFrame) -> DataFrame:
+        window = [*_ZONE_DATE, "window_start"]
+        added = trips.groupBy(window).agg(F.count("*").alias("trips"), tally("total_amount").alias("amount"))
+        totals = F.sum("trips").alias("trips"), merge_tallies("amount").alias("amount")
+        return stored.unionByName(added).groupBy(window).agg(*totals)
 
     def result(self) -> DataFrame:
-        return self.windows.read().select(*_WINDOW, "trips", tally_value("amount").alias("amount"))
+        return self.summary.read().withColumn("amount", tally_value("amount")).select(*_DEMAND)
 
 
-class BusySpellStream(_ZoneWindows):
+class BusySpellStream(_ZoneActivity):
     """Unbroken spells of pickups in each zone, in which no two consecutive ones are more than the gap apart.
 
-    Pickups in a window as long as the gap always share a spell, so the windows are all the state needed, and a late
-    trip joins two spells just by landing between them. Spells are put together on reading, from at most one row per
-    zone and window however many trips there are.
+    The spells themselves are all the state needed, stored as their pieces on each date. Pickups in a window as long as
+    the gap always share a spell, so new trips are reduced to such windows before they are fitted in. Reading joins only
+    the pieces near midnight, of which a zone has at most two a day.
     """
 
     def __init__(self, spark: SparkSession, path: str, gap_minutes: int = 10):
-        super().__init__(spark, path, gap_minutes)
+        super().__init__(spark, path, _SPELLS, gap_minutes)
+
+    def _fold(self, stored: DataFrame, trips: DataFrame) -> DataFrame:
+        added = trips.groupBy(*_ZONE_DATE, "window_start").agg(
+            F.min("pickup_ts").alias("first_pickup_ts"),
+            F.max("pickup_ts").alias("last_pickup_ts"),
+            F.count("*").alias("trips"),
+        )
+        return self._join_pieces(stored.unionByName(added.drop("window_start")), *_ZONE_DATE)
 
     def result(self) -> DataFrame:
-        in_order = Window.partitionBy("pulocationid").orderBy("window_start")
-        pause = F.unix_micros("first_pickup_ts") - F.unix_micros(F.lag("last_pickup_ts").over(in_order))
+        pieces, midnight = self.summary.read(), F.unix_date("pickup_date").cast("bigint") * utc.DAY
+        begins, ends = (F.unix_seconds(name) - midnight for name in ("first_pickup_ts", "last_pickup_ts"))
+        near_midnight = (begins < self.seconds) | (ends >= utc.DAY - self.seconds)
+        joined = self._join_pieces(pieces.where(near_midnight), "pulocationid")
+        return pieces.where(~near_midnight).select(*_SPELLS).unionByName(joined)
+
+    def _join_pieces(self, pieces: DataFrame, *group: str) -> DataFrame:
+        in_order = Window.partitionBy(*group).orderBy("first_pickup_ts")
+        busy_until = F.max("last_pickup_ts").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+        pause = F.unix_micros("first_pickup_ts") - F.unix_micros(busy_until)
         return (
-            self.windows.read()
-            .withColumn("after_break", pause > self.window_seconds * utc.MICROS)
+            pieces.withColumn("after_break", pause > self.seconds * utc.MICROS)
             .withColumn("spell", F.count_if("after_break").over(in_order))
-            .groupBy("pulocationid", "spell")
+            .groupBy(*group, "spell")
             .agg(
                 F.min("first_pickup_ts").alias("first_pickup_ts"),
                 F.max("last_pickup_ts").alias("last_pickup_ts"),

@@ -3,13 +3,16 @@
 import functools
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from flagfall.sources.files import Location
 
+_interim_root: ContextVar[str | None] = ContextVar("interim_root", default=None)
+
 
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared working folder. Only a local session may fall back to a temporary one."""
@@ -29,7 +32,8 @@ def _local_root() -> tempfile.TemporaryDirectory:
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """The path of a folder that no other run uses. An application's folders share a parent, to be expired together."""
-    return f"{shared_root(spark).rstrip('/')}/flagfall-{spark.sparkContext.applicationId}/{label}-{uuid.uuid4().hex}"
+    parent = _interim_root.get() or f"{shared_root(spark).rstrip('/')}/flagfall-{spark.sparkContext.applicationId}"
+    return f"{parent}/{label}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
@@ -39,6 +43,18 @@ def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def result_of(compute: Callable[[], DataFrame]) -> DataFrame:
+    """Store what a computation returns, and remove the working tables that it made on the way."""
+    spark = SparkSession.active()
+    path = new_folder(spark, "step")
+    with scratch(spark) as folder:
+        outer = _interim_root.set(folder.path)
+        try:
+            return materialize(compute(), path)
+        finally:
+            _interim_root.reset(outer)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Cut lineage through a reliable checkpoint, which costs less than a table for the small state of a loop."""
     context = rows.sparkSession.sparkContext

@@ -6,12 +6,16 @@ from collections.abc import Iterable, Sequence
 
 import duckdb
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from flagfall.archive import TABLES
 
 _SPARK_TYPES = {"INTEGER": "int", "VARCHAR": "string"}
 
+_FIRST_DAY, _LAST_DAY = ((day - dt.date(1970, 1, 1)).days for day in (dt.date.min, dt.date.max))
+_CALENDAR_CYCLE_DAYS = 146_097
+
 
 def connect(archive_path: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with the archive's tables as views."""
@@ -23,13 +27,21 @@ def connect(archive_path: str) -> duckdb.DuckDBPyConnection:
 
 def tuples(rows: DataFrame | duckdb.DuckDBPyRelation) -> list[tuple]:
     """All rows, with times as naive UTC."""
-    if not isinstance(rows, DataFrame):
-        return rows.fetchall()
-    columns = [
-        column.cast(pa.timestamp("us")) if pa.types.is_timestamp(column.type) else column
-        for column in rows.toArrow().columns
-    ]
-    return list(zip(*(column.to_pylist() for column in columns)))
+    table = rows.toArrow() if isinstance(rows, DataFrame) else pa.table(rows)
+    return list(zip(*(_within_python_years(column).to_pylist() for column in table.columns)))
+
+
+def _within_python_years(column: pa.ChunkedArray) -> pa.ChunkedArray:
+    """Show the years 0 and 10000 as 400 and 9600, which have the same calendar and which no test uses otherwise."""
+    if pa.types.is_timestamp(column.type):
+        kind, ticks, per_day = pa.timestamp("us"), column.cast(pa.int64()), 86_400_000_000
+    elif pa.types.is_date32(column.type):
+        kind, ticks, per_day = column.type, column.cast(pa.int32()), 1
+    else:
+        return column
+    early, late = pc.less(ticks, _FIRST_DAY * per_day), pc.greater_equal(ticks, (_LAST_DAY + 1) * per_day)
+    cycles = pc.subtract(early.cast(pa.int64()), late.cast(pa.int64()))
+    return pc.add(ticks, pc.multiply(cycles, _CALENDAR_CYCLE_DAYS * per_day)).cast(ticks.type).cast(kind)
 
 
 def dicts(rows: DataFrame | duckdb.DuckDBPyRelation) -> list[dict]:
@@ -52,7 +64,7 @@ def assert_matches_sql(actual: DataFrame, archive_path: str, sql: str) -> None:
     with connect(archive_path) as connection:
         expected = connection.sql(sql)
         assert actual.dtypes == list(zip(expected.columns, map(spark_type, expected.types)))
-        assert_same_rows(actual, expected.fetchall())
+        assert_same_rows(actual, tuples(expected))
 
 
 def spark_type(duckdb_type) -> str:

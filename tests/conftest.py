@@ -45,4 +45,6 @@ def many_partitions(settings):
 @pytest.fixture(scope="session")
 def city_archive() -> str:
     """Three months of trips, enough to fill the gold tables and to train the models."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))

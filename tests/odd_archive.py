@@ -27,6 +27,11 @@ _REVISIONS = [
     (5, "3", "Hills", "Summit", None),
 ]
 _WRONG_CLOCKS = [dt.datetime(*time) for time in ((1, 1, 1), (1582, 10, 10), (2037, 6, 1), (9999, 12, 31, 23))]
+# Valid times whose offset carries them into the years 0 and 10000.
+_BEYOND_THE_CALENDAR = [
+    {"tpep_pickup_datetime": f"{hour}:00:00{offset}", "tpep_dropoff_datetime": f"{hour}:10:00{offset}"}
+    for hour, offset in (("0001-01-01T00", "+01:00"), ("9999-12-31T23", "-05:00"))
+]
 _BAD_TEXTS = (None, None, "", " ", "n/a", "NaN", "Infinity", "$9.8", "17,50", "٣", " 2 ", "-0", "2.7", "-1", "0")
 
 
@@ -61,6 +66,12 @@ def _records() -> list[dict]:
         ride(run_id=20, tpep_pickup_datetime="2023-02-30T08:00:00.000"),
         ride(dt.datetime(1969, 12, 31, 23, 59, 59, 500_000), run_id=10),
         *(ride(time, run_id=run_id, passenger_count=4 - run_id // 10) for time in _WRONG_CLOCKS for run_id in (10, 30)),
+        *(
+            ride(run_id=run_id, vendorid=vendor, passenger_count=passengers, **times)
+            for times in _BEYOND_THE_CALENDAR
+            for run_id in (10, 30)
+            for vendor, passengers in ((1, None), (2, 4 - run_id // 10))
+        ),
         ride(dt.datetime(2023, 1, 31, 23, 30), seconds=3 * 3600, run_id=30),
         ride(run_id=30, pulocationid=2**31 - 1, dolocationid=-(2**31)),
         ride(run_id=30, total_amount="1e12", fare_amount="2e12", payment_type=3),

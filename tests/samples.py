@@ -2,6 +2,7 @@
 
 import datetime as dt
 import functools
+import itertools
 import json
 from collections.abc import Iterable, Sequence
 from pathlib import Path
@@ -128,5 +129,11 @@ class Stopped(Exception):
     """Stands for the loss of the application at a chosen point."""
 
 
+def stop_after(calls: int, method):
+    """The method, made to stop the application once it has been called that often."""
+    made = itertools.count()
+    return lambda *arguments: method(*arguments) if next(made) < calls else stop()
+
+
 def stop(*_arguments, **_options):
     raise Stopped

@@ -5,7 +5,9 @@ import datetime as dt
 import pytest
 
 from flagfall import cli
+from flagfall.maintenance.repair import RepairedTrips
 from flagfall.registry import CLEAN_TABLE_REPORTS, archive_queries
+from flagfall.sources.bronze import LandingZone
 from flagfall.sources.warehouse import Warehouse
 from tests.compare import assert_same_rows, tuples
 from tests.samples import (
@@ -97,6 +99,21 @@ def test_reconciling_finds_the_row_that_a_transform_left_on_an_emptied_date(spar
     assert tuples(spark.read.parquet(str(tmp_path / "dates"))) == [("quarantine_trips", day(0), 0, 1, 0, 1)]
 
 
+def test_merging_a_replaced_landing_then_repairing_and_withdrawing_it(spark, run, tmp_path, capsys):
+    landing, target = write_landing(tmp_path, 1, rides(2)), tmp_path / "target"
+    paths = {"landing": landing, "target": target, "zones": write_zone_file(tmp_path)}
+    assert run("merge", **paths) == 0
+    LandingZone(spark, landing).land_records(raw(spark, [*rides(4), ride(total_amount=None)]))
+    assert run("merge", **paths) == run("merge", **paths) == 0
+    assert capsys.readouterr().out.splitlines() == [f"merged {count} landings" for count in (1, 1, 0)]
+
+    passing = RepairedTrips(spark, f"{target}/repaired").passing
+    assert run("repair", target=target) == 0
+    assert tuples(passing.read().select("total_amount")) == [(17.0,)] * 5
+    assert run("withdraw", run_id=1, **paths) == run("reconcile", **paths) == run("repair", target=target) == 0
+    assert passing.read().isEmpty()
+
+
 def test_compacting_a_table_by_its_path(spark, run, tmp_path):
     clean(spark, rides(6)).repartition(3).write.partitionBy("pickup_date").parquet(str(tmp_path / "table"))
     before = tuples(spark.read.parquet(str(tmp_path / "table")))

@@ -10,14 +10,17 @@ from flagfall.maintenance.corrections import CurrentTrips
 from flagfall.maintenance.gated import publish_passing_dates
 from flagfall.maintenance.history import history_table, scorecard_history
 from flagfall.maintenance.merge import merge_new_landings, merge_records
+from flagfall.maintenance.repair import RepairedTrips
 from flagfall.maintenance.replay import replay_quarantine
 from flagfall.maintenance.restate import restate_zone_names, revise_entries
 from flagfall.maintenance.running_earnings import EarningsVersions
+from flagfall.maintenance.withdrawal import withdraw
 from flagfall.operators import joins
 from flagfall.operators.rules import RuleLimits
 from flagfall.operators.zones import ZoneLookup
-from flagfall.plans.transform import publish_silver
+from flagfall.plans.transform import publish, publish_silver, refresh_gold
 from flagfall.session import local_frame
+from flagfall.sources.files import Location
 from flagfall.sources.journal import JournaledTable
 from flagfall.sources.tables import PartitionedTable
 from flagfall.sources.warehouse import CLEAN, QUARANTINE, Warehouse
@@ -34,6 +37,7 @@ from tests.samples import (
     ride,
     rides,
     stop,
+    stop_after,
     table,
     typed,
     zones,
@@ -80,7 +84,7 @@ def test_a_merge_moves_trips_and_rewrites_only_changed_dates(spark, warehouse, m
 def test_a_restarted_merge_finishes_its_landing_and_goes_on(spark, warehouse, monkeypatch):
     landings = [(1, raw(spark, SECOND)), (2, raw(spark, FIRST))]
     with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(warehouse.quarantine, "write_as_arranged", stop)
+        patch.setattr(Location, "move_to", stop_after(3, Location.move_to))
         merge_new_landings(landings, zones(spark), warehouse)
     assert merge_new_landings(landings, zones(spark), Warehouse(spark, warehouse.path)) == [2]
     assert_same_rows(placement(warehouse), MERGED)
@@ -95,12 +99,24 @@ def test_an_older_landing_never_overwrites_a_newer_copy(spark, tmp_path):
     assert_same_rows(stored, [(17.0, None, 3, 5), (18.0, 2.0, 3, 3)])
 
 
+def test_an_upsert_rewrites_only_dates_on_which_something_changes(spark, tmp_path):
+    current = CurrentTrips(spark, str(tmp_path))
+    current.upsert(raw(spark, [ride(), ride(later(days=1))]))
+    before = data_files(tmp_path)
+    current.upsert(raw(spark, [ride(), ride(later(days=1), run_id=2)]))
+    assert before & data_files(tmp_path) == data_files(tmp_path, str(day(0)))
+
+
 def test_an_earnings_group_comes_at_twenty_trips_and_goes_below(spark, tmp_path):
     versions = EarningsVersions(spark, str(tmp_path), zones(spark))
     landings = {2: rides(19), 4: rides(20), 6: [ride(passenger_count=0)]}
     for run_id in (2, 4, 6, 4):
         versions.apply(run_id, raw(spark, landings[run_id]))
     assert tuples(versions.read().select("run_id", "trips", "total_revenue")) == [(4, 20, 340.0)]
+    for run_id in (7, 4):
+        versions.apply(run_id, raw(spark, landings[4]))
+    assert tuples(versions.read().select("run_id", "trips", "total_revenue")) == [(4, 20, 340.0)]
+    assert versions.state.totals.steps().keys() == {6, 7}
     with pytest.raises(ValueError, match="too late"):
         versions.apply(5, raw(spark, []))
 
@@ -130,6 +146,61 @@ def test_a_replay_releases_trips_once(spark, warehouse):
     assert silver_files(warehouse) == files
 
 
+@pytest.mark.parametrize(
+    ("first", "correction", "table_name", "scorecard"), [(None, 1, CLEAN, []), (1, 0, QUARANTINE, [(1, 1)])]
+)
+def test_a_copy_left_on_an_emptied_date_is_neither_counted_nor_released(
+    spark, warehouse, first, correction, table_name, scorecard
+):
+    for counts in ([first], [first, correction]):
+        publish_silver(raw(spark, [ride(passenger_count=count) for count in counts]), zones(spark), warehouse)
+    assert warehouse.stored_trips().count() == 2
+    refresh_gold(warehouse, min_trips=1)
+    assert tuples(warehouse.scorecard.read().select("rows_failed", "total_rows")) == scorecard
+    assert warehouse.earnings.read().count() == (table_name == CLEAN)
+    replay_quarantine(warehouse, zones(spark), RuleLimits(allow_missing_passengers=True).rules())
+    assert tuples(placement(warehouse)) == [(table_name, day(0), correction, 2.0)]
+
+
+def test_a_withdrawal_survives_a_stop_and_lasts(spark, warehouse, monkeypatch):
+    others = [ride(run_id=2, passenger_count=None), ride(later(days=2), run_id=2)]
+    records = raw(spark, [ride(), ride(later(days=1)), ride(tpep_pickup_datetime=None), *others])
+    publish(records, zones(spark), warehouse)
+    untouched = data_files(warehouse.clean.path, str(day(2)))
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(warehouse.scorecard, "write", stop)
+        withdraw(records, 1, zones(spark), warehouse)
+    assert [withdraw(records, run_id, zones(spark), warehouse) for run_id in (1, 1, 9)] == [True, False, False]
+
+    remaining = [(QUARANTINE, day(0), None, 2.0), (CLEAN, day(2), 1, 2.0)]
+    assert_same_rows(placement(warehouse), remaining)
+    assert untouched == data_files(warehouse.clean.path)
+    assert tuples(warehouse.scorecard.read().select("rule", "total_rows")) == [("bad_passenger_count", 2)]
+    publish(records, zones(spark), warehouse)
+    merge_records(records, zones(spark), warehouse, "again")
+    assert_same_rows(placement(warehouse), remaining)
+
+
+def test_repairs_use_the_bill_and_the_route_and_never_guess_a_zone(spark, warehouse, tmp_path):
+    cases = [
+        ({"trip_distance": 1}, "sound", 10.0, 17.0, 1.0),
+        ({"trip_distance": 5}, "sound", 10.0, 17.0, 5.0),
+        ({"fare_amount": None, "trip_distance": -3}, "repaired", 10.0, 17.0, 1.0),
+        ({"total_amount": None, "extra": "1.005", "tip_amount": None}, "repaired", 10.0, 15.01, 2.0),
+        ({"fare_amount": None, "total_amount": 6}, "held", None, 6.0, 2.0),
+        ({"fare_amount": None, "total_amount": None}, "held", None, None, 2.0),
+        ({"fare_amount": "1e12", "total_amount": None}, "held", 1e12, None, 2.0),
+        ({"trip_distance": None, "dolocationid": 3}, "held", 10.0, 17.0, None),
+        ({"total_amount": None, "dolocationid": None}, "held", 10.0, None, 2.0),
+    ]
+    warehouse.clean.write(clean(spark, [ride(vendorid=number, **case[0]) for number, case in enumerate(cases)]))
+    repaired = RepairedTrips(spark, str(tmp_path / "repaired"))
+    repaired.publish(warehouse.clean.read())
+    found = repaired.report().select("vendorid", "status", "final_fare", "final_total", "final_distance")
+    assert_same_rows(found, [(number, *case[1:]) for number, case in enumerate(cases)])
+    assert_same_rows(repaired.held.read(), warehouse.clean.read().where("vendorid >= 4"))
+
+
 def test_restating_rewrites_only_dates_with_changed_names(spark, warehouse):
     warehouse.clean.write(clean(spark, [ride(), ride(dolocationid=3), ride(later(days=1), dolocationid=3)]))
     unchanged = data_files(warehouse.clean.path, str(day(1)))
@@ -161,14 +232,10 @@ def test_compaction_survives_a_stop_that_takes_the_old_files(spark, tmp_path, mo
         stored.append(local_frame(spark, rows, stored.columns))
     whole = data_files(tmp_path, str(day(1)))
 
-    def lose_files_and_stop(*_):
-        for file in data_files(tmp_path, str(day(0))):
-            file.unlink()
-        raise Stopped
-
     with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(stored, "write_as_arranged", lose_files_and_stop)
+        patch.setattr(Location, "move_to", stop_after(2, Location.move_to))
         compact(stored)
+    assert stored.read().count() == 3
     compact(stored)
 
     files = data_files(tmp_path)

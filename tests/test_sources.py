@@ -4,19 +4,19 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from flagfall.operators.zones import RepeatedZoneError
 from flagfall.session import local_frame
-from flagfall.sources import journal as journal_module
 from flagfall.sources.bronze import LandingZone
 from flagfall.sources.catalog import Database
 from flagfall.sources.files import Location
 from flagfall.sources.journal import Journal, Replacement
 from flagfall.sources.tables import PartitionedTable, SummaryTable
 from flagfall.sources.zone_file import read_zones
-from flagfall.workspace import materialize, scratch, shared_root
+from flagfall.workspace import materialize, result_of, scratch, shared_root
 from tests.compare import assert_same_rows, tuples
-from tests.samples import Stopped, data_files, day, raw, ride, stop, table
+from tests.samples import Stopped, data_files, day, raw, ride, stop_after, table
 
 COLUMNS = {"name": "string", "pickup_date": "date"}
 
@@ -32,6 +32,11 @@ LINES = {
     '[{"vendorid": "2"}]': (None, None),
     "{'vendorid': '2'}": (None, None),
     "null": (None, None),
+    '{"vendorid":"1"},null],"closed":true} junk': (None, None),
+    '{"vendorid":"1"},null],"more":[1': (None, None),
+    '{"vendorid": 1e400, "extra": 0.0001}': ("1e400", "0.0001"),
+    '{"vendorid" : -0, "extra": [12345678.90, "a\\": 1.0,"]}': ("-0", '[12345678.90,"a\\": 1.0,"]'),
+    '{"vendorid": 01, "extra": 1.5}': (None, None),
 }
 
 
@@ -50,11 +55,21 @@ def test_landing_again_replaces_only_that_folder(spark, tmp_path):
     assert landings.read().isEmpty()
     landings.land_records(raw(spark, [ride(run_id=1), ride(run_id=2), ride(run_id=3)]))
     landings.land_records(raw(spark, [ride(run_id=2, vendorid=6, extra=None)]), run_ids=[3])
-    assert sorted(path.name for path in tmp_path.iterdir()) == ["api_data_1", "api_data_2", "api_data_3"]
+    assert sorted(path.name for path in tmp_path.iterdir()) == ["_replaced", "api_data_1", "api_data_2", "api_data_3"]
     assert_same_rows(landings.read().select("run_id", "vendorid"), [(1, "2"), (2, "6")])
     assert '"extra"' not in "".join(path.read_text() for path in tmp_path.glob("api_data_2/part-*"))
 
 
+@pytest.mark.parametrize(("renames", "vendor"), [(0, "2"), (1, "6"), (2, "6")])
+def test_a_stop_while_landing_again_leaves_the_old_records_or_the_new(spark, tmp_path, monkeypatch, renames, vendor):
+    landings = LandingZone(spark, tmp_path)
+    landings.land_records(raw(spark, [ride()]))
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(Location, "move_to", stop_after(renames, Location.move_to))
+        landings.land_records(raw(spark, [ride(vendorid=6)]))
+    assert tuples(LandingZone(spark, tmp_path).read().select("vendorid")) == [(vendor,)]
+
+
 def test_the_zone_file_is_read_by_header(spark, tmp_path):
     path = tmp_path / "zones.csv"
     path.write_text('Zone,note,LocationID,Borough\n" A, ""B""\nC",x, 1.0 ,N/A\n,x,tbd,Île \n', encoding="utf-8")
@@ -107,35 +122,52 @@ def test_partitions_are_invisible_to_sql_until_discovered(spark, tmp_path):
         database.register({"things": PartitionedTable(spark, stored.path, {"size": "int"} | COLUMNS)})
 
 
-@pytest.mark.parametrize(
-    ("owner", "step", "is_applied"),
-    [
-        (Location, "write_text", False),
-        (PartitionedTable, "write_as_arranged", True),
-        (PartitionedTable, "empty_partitions", True),
-    ],
-)
-def test_a_stopped_move_between_tables_happens_whole_or_not_at_all(
-    spark, tmp_path, monkeypatch, owner, step, is_applied
-):
+@pytest.mark.parametrize(("renames", "is_applied"), [(0, False), (1, True), (2, True), (3, True)])
+def test_a_stopped_move_between_tables_happens_whole_or_not_at_all(spark, tmp_path, monkeypatch, renames, is_applied):
     source, target = (PartitionedTable(spark, tmp_path / name, COLUMNS) for name in ("source", "target"))
     source.write(rows(spark, ("a", day(0))))
     journal = Journal(spark, tmp_path / "journal", {"source": source, "target": target})
     move = {"source": Replacement([day(0)], rows(spark)), "target": Replacement([day(0)], source.read())}
     with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(owner, step, stop)
+        patch.setattr(Location, "move_to", stop_after(renames, Location.move_to))
         journal.replace("move", move)
 
     assert journal.has_done("move") == is_applied
     assert (source.read().count(), target.read().count()) == ((0, 1) if is_applied else (1, 0))
 
 
-def test_a_crowded_date_is_replaced_by_several_tasks(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(journal_module, "ROWS_PER_FILE", 100)
+def test_a_crowded_date_is_replaced_by_several_tasks(spark, tmp_path, settings):
+    settings("spark.sql.adaptive.advisoryPartitionSizeInBytes", 1000)
+    stored = PartitionedTable(spark, tmp_path / "table", COLUMNS)
+    crowd = rows(spark, *((str(number), day(0)) for number in range(3000)), ("rare", day(1)))
+    journal = Journal(spark, tmp_path / "journal", {"table": stored})
+    journal.replace("fill", {"table": Replacement([day(0), day(1)], crowd)})
+    crowded, rare = ({file.name.split("-")[1] for file in data_files(stored.path, str(day(days)))} for days in (0, 1))
+    assert len(crowded) >= 3 and len(rare) == 1
+
+
+def test_replaced_rows_are_written_once_and_only_a_journals_own_files_are_deleted(spark, tmp_path, monkeypatch):
     stored = PartitionedTable(spark, tmp_path / "table", COLUMNS)
-    replacement = Replacement([day(0), day(1)], rows(spark, *[("same", day(0))] * 300, ("rare", day(1))))
-    Journal(spark, tmp_path / "journal", {"table": stored}).replace("fill", {"table": replacement})
-    assert [len(data_files(stored.path, str(day(days)))) for days in (0, 1)] == [3, 1]
+    stored.write(rows(spark, ("by another job", day(0))))
+    (foreign,) = data_files(stored.path)
+    writes, write = [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda *arguments: writes.append(write(*arguments)))
+    journal = Journal(spark, tmp_path / "journal", {"table": stored})
+    for name in ("first", "second"):
+        journal.replace(name, {"table": Replacement([day(0)], rows(spark, (name, day(0))))})
+    assert len(writes) == 2 and tuples(stored.read()) == [("second", day(0))]
+    assert [file.name for file in (tmp_path / "journal").rglob("*.parquet")] == [foreign.name]
+
+
+def test_a_result_outlives_the_working_tables_behind_it(spark):
+    interim = []
+
+    def compute():
+        interim.append(materialize(spark.range(3)))
+        return interim[0].where("id > 0")
+
+    assert result_of(compute).count() == 2
+    assert not any(Location(spark, file).exists() for file in interim[0].inputFiles())
 
 
 def test_lineage_is_cut_in_the_shared_folder(spark):

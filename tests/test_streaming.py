@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from flagfall.maintenance import arrivals
 from flagfall.schemas import ddl
 from flagfall.sources.bronze import RECORDS, LandingZone
 from flagfall.sources.warehouse import CLEAN, Warehouse
@@ -13,7 +14,7 @@ from flagfall.streaming.monitors import LandingScorecardStream, RejectAlertStrea
 from flagfall.streaming.tables import EarningsStream, SilverStream
 from flagfall.streaming.zone_activity import BusySpellStream, ZoneDemandStream
 from tests.compare import assert_same_rows, tuples
-from tests.samples import MONDAY, Stopped, later, raw, ride, rides, table, write_landing, zones
+from tests.samples import MONDAY, Stopped, data_files, day, later, raw, ride, rides, table, write_landing, zones
 
 FAR_AHEAD = dt.datetime(2037, 1, 1)
 
@@ -76,6 +77,26 @@ def test_a_late_trip_counts_after_one_from_the_far_future(spark, tmp_path, deliv
     assert_same_rows(deliver(job, late, crash=True), expected)
 
 
+@pytest.mark.parametrize("stream", [ZoneDemandStream, BusySpellStream])
+def test_known_copies_rewrite_no_file_and_a_late_trip_rewrites_one_date(spark, tmp_path, stream):
+    job, records = stream(spark, tmp_path), [ride(), ride(later(days=1))]
+    job.process(raw(spark, records), 0)
+    files, summary_files = set(tmp_path.rglob("*.parquet")), data_files(job.summary.path)
+    job.process(raw(spark, records), 1)
+    assert set(tmp_path.rglob("*.parquet")) == files
+    job.process(raw(spark, [*records, ride(later(days=1), vendorid=1)]), 2)
+    assert summary_files & data_files(job.summary.path) == data_files(job.summary.path, str(day(0)))
+
+
+def test_the_ledger_keeps_few_files_over_many_batches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(arrivals, "MAX_LEDGER_FILES", 2)
+    job = DedupeStream(spark, tmp_path)
+    for batch_id in (0, 1, 2, 2, 3, 4, 5):
+        job.process(raw(spark, rides(batch_id + 1)), batch_id)
+        assert len(list(tmp_path.rglob("*.parquet"))) <= 2
+    assert job.result().count() == 6
+
+
 def test_a_late_trip_joins_two_spells_across_the_end_of_a_month(spark, tmp_path, deliver):
     first, middle, last = (dt.datetime(2023, 1, 31, 23, 45) + dt.timedelta(minutes=10 * n) for n in range(3))
     apart = last + dt.timedelta(minutes=10, milliseconds=1)
@@ -88,8 +109,8 @@ def test_a_late_trip_is_reported_once_and_a_late_copy_never(spark, tmp_path, del
     runs = [(1, dt.datetime(2023, 2, 1), dt.date(2023, 1, 1)), (2, dt.datetime(2023, 3, 1), dt.date(2023, 2, 1))]
     job = LateTripStream(spark, tmp_path / "job", table(spark, "landing_runs", runs))
     deliver(job, [ride()])
-    arrivals = [ride(run_id=2, tip_amount=0), ride(run_id=2, vendorid=6), ride(run_id=3, vendorid=6)]
-    late = deliver(job, [*arrivals, ride(run_id=3, vendorid=1), ride(FAR_AHEAD, run_id=3)], crash=True)
+    second = [ride(run_id=2, tip_amount=0), ride(run_id=2, vendorid=6), ride(run_id=3, vendorid=6)]
+    late = deliver(job, [*second, ride(run_id=3, vendorid=1), ride(FAR_AHEAD, run_id=3)], crash=True)
     assert_same_rows(late.select("vendorid", "first_run_id", "delay_days"), [(6, 2, 58), (1, 3, None)])
 
 

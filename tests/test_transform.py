@@ -35,11 +35,20 @@ def test_bad_input_fails_before_any_write(spark, tmp_path):
     source, target = write_landing(tmp_path, 1, RECORDS), tmp_path / "target"
     with pytest.raises(RepeatedZoneError):
         transform(spark, source, str(target), write_zone_file(tmp_path, "1,Hills,Again"))
-    with pytest.raises(FileNotFoundError):
-        transform(spark, source + "-mistyped", str(target), write_zone_file(tmp_path))
+    for wrong in (source + "-mistyped", str(tmp_path), f"{source}/api_data_2*"):
+        with pytest.raises(FileNotFoundError):
+            transform(spark, wrong, str(target), write_zone_file(tmp_path))
     assert not target.exists()
 
 
+@pytest.mark.parametrize(("pattern", "trips"), [("api_data_12/", 1), ("api_data_1*/", 2)])
+def test_a_source_can_be_one_landing_or_a_glob(spark, tmp_path, pattern, trips):
+    for run_id in (11, 12, 21):
+        source = write_landing(tmp_path, run_id, [ride(vendorid=run_id)])
+    counts = transform(spark, f"{source}/{pattern}", str(tmp_path / "target"), write_zone_file(tmp_path))
+    assert counts == RunCounts(trips, 0)
+
+
 def test_a_stopped_run_is_repaired_by_running_it_again(spark, tmp_path):
     warehouse = Warehouse(spark, tmp_path)
     with pytest.raises(Stopped):
