@@ -1,59 +1,76 @@
 """Regressions whose inputs are all categories, fitted on cells instead of trips.
 
 Trips that agree in every input can be added up before fitting without changing the result. Training therefore
-shuffles partial sums once, and the solver then passes over a table that is bounded by the categories.
+shuffles partial sums once, and the solver then passes over a table that is bounded by the categories. Every category
+that occurs in training gets an effect. One that does not counts as average.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import CountVectorizer, SQLTransformer
-from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flagfall.session import local_frame
-from flagfall.workspace import checkpoint
+from flagfall.workspace import checkpoint, scratch
 
 # Input names, each with the SQL expression that gives a trip's category. Null is a category too.
 Factors = Mapping[str, str]
 
 _CELL = {"categories": "array<string>", "label": "double", "weight": "double"}
 
-# The commonest categories get an effect of their own, which fixes the model's size. Rarer ones count as average, like
-# those never seen in training.
-_EFFECTS = 2048
-
 # Each effect is pulled toward zero as if by this much weight of average trips, which tames rare categories.
 _SHRINKAGE = 10.0
 
 
+def credibility(value: Column, plausible: float) -> Column:
+    """A training weight near 1 for ordinary values, a half at ``plausible``, and falling fast toward 0 beyond it."""
+    return 1 / (1 + F.pow(value / plausible, 4))
+
+
 def fit_mean(trips: DataFrame, factors: Factors, target: Column, weight: Column, prior: float) -> PipelineModel:
     """Learn the weighted mean of ``target`` as a sum of effects. Without any trips, ``prediction`` is ``prior``."""
-    return _fit(LinearRegression(solver="normal", standardization=False), trips, factors, target, weight, prior)
+    categorize = _categorizer(factors)
+    weighed = categorize.transform(trips.where(weight > 0))
+    cells = weighed.groupBy("categories").agg(F.sum(weight * target) / F.sum(weight), F.sum(weight))
+    return _fit(LinearRegression(), categorize, cells, [prior])
 
 
 def fit_chance(trips: DataFrame, factors: Factors, event: Column) -> PipelineModel:
-    """Learn the log odds of ``event`` as a sum of effects. ``prediction`` is its chance, a half without any trips."""
-    logistic = GeneralizedLinearRegression(family="binomial", tol=1e-3)
-    return _fit(logistic, trips, factors, event.cast("double"), F.lit(1.0), prior=0.5)
+    """Learn the log odds of ``event`` as a sum of effects. Without any trips, ``predicted_chance`` is a half."""
+    categorize = _categorizer(factors)
+    cells = categorize.transform(trips).groupBy("categories", event.cast("double")).count()
+    *encoding, fitted = _fit(LogisticRegression(family="binomial", tol=1e-5), categorize, cells, [0.0, 1.0]).stages
+    # A fresh model's training summary holds the session, which cannot always be sent to executors. Saving drops it.
+    with scratch(trips.sparkSession) as folder:
+        fitted.save((folder / "model").path)
+        return PipelineModel([*encoding, LogisticRegressionModel.load((folder / "model").path)])
+
+
+def predicted_chance() -> Column:
+    return vector_to_array(F.col("probability"))[1]
+
+
+def _categorizer(factors: Factors) -> SQLTransformer:
+    labels = ", ".join(f"concat_ws('=', '{name}', CAST({sql} AS string))" for name, sql in factors.items())
+    return SQLTransformer(statement=f"SELECT *, array({labels}) AS categories FROM __THIS__")
 
 
 def _fit(
-    regression: LinearRegression | GeneralizedLinearRegression,
-    trips: DataFrame,
-    factors: Factors,
-    target: Column,
-    weight: Column,
-    prior: float,
+    regression: LinearRegression | LogisticRegression,
+    categorize: SQLTransformer,
+    observed: DataFrame,
+    prior_labels: Sequence[float],
 ) -> PipelineModel:
-    labels = ", ".join(f"concat_ws('=', '{name}', CAST({sql} AS string))" for name, sql in factors.items())
-    categorize = SQLTransformer(statement=f"SELECT *, array({labels}) AS categories FROM __THIS__")
-    mean = F.sum(weight * target) / F.sum(weight)
-    observed = categorize.transform(trips).groupBy("categories").agg(mean, F.sum(weight))
-    # The solver keeps a matrix per partition. Unlike a cache, a checkpoint lets Spark merge small partitions first.
-    cells = checkpoint(local_frame(trips.sparkSession, [(["prior"], prior, 1.0)], _CELL).union(observed))
+    prior = local_frame(observed.sparkSession, [(["prior"], label, 1.0) for label in prior_labels], _CELL)
+    # The solver keeps sums per partition. Unlike a cache, a checkpoint lets Spark merge small partitions first.
+    cells = checkpoint(prior.union(observed))
     (total_weight,) = cells.agg(F.sum("weight")).first()
-    encode = CountVectorizer(inputCol="categories", outputCol="features", vocabSize=_EFFECTS).fit(cells)
-    regression.setParams(weightCol="weight", regParam=_SHRINKAGE / total_weight)
+    categories = cells.select(F.explode("categories")).distinct().count()
+    encode = CountVectorizer(inputCol="categories", outputCol="features", vocabSize=categories).fit(cells)
+    regression.setParams(weightCol="weight", regParam=_SHRINKAGE / total_weight, standardization=False)
     return PipelineModel([categorize, encode, regression.fit(encode.transform(cells))])

@@ -2,9 +2,11 @@
 
 Each signal of a trip, such as its fare, is compared with that of its peers, such as the trips with the same tariff,
 distance and duration. What is normal for a peer group is learned as quantiles, which the anomalies themselves barely
-move. A trip's score combines how many spreads each of its signals lies from the median.
+move. A trip's score combines how many spreads each of its signals lies from the median, and how rare it is to lack
+the values that it lacks.
 """
 
+import math
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -12,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flagfall.functions.keys import fingerprint
-from flagfall.functions.rows import one_row_each, record
+from flagfall.functions.rows import computed_once, one_row_each, record
 from flagfall.operators.joins import measured
 from flagfall.operators.quantiles import MEDIAN, grid_quantiles, value_counts
 from flagfall.operators.running import with_row_number
@@ -47,11 +49,14 @@ SIGNALS = {
 _PEER_GROUPS = {
     f"{name}_{reach}": (name, common)
     for name, signal in SIGNALS.items()
-    for reach, common in {"close": signal.close_peers, "distant": signal.distant_peers}.items()
+    for reach, common in {"all": (), "distant": signal.distant_peers, "close": signal.close_peers}.items()
 }
 
-# Close peers are used if there are at least this many, and otherwise distant ones.
-MIN_PEERS = 30
+# A group with this many peers takes half of its norm from the next wider group, and a smaller one more.
+CREDIBLE_PEERS = 30
+
+# The columns of which a clean trip can lack any. A missing one scores the bits that it takes to point such a trip out.
+_OPTIONAL = ("trip_distance", "fare_amount", "total_amount", "tip_amount", "dolocationid")
 
 # Values are compared as steps of their inverse hyperbolic sine, about one percent each, which suits skewed amounts
 # and still takes zero and negative ones. A spread counts as at least about a tenth, so flat fares are not razor thin.
@@ -64,15 +69,16 @@ _SPREADS_TO_QUANTILE = 1.645
 
 def anomaly_scores(clean: DataFrame) -> DataFrame:
     """Every clean trip, ranked from the least normal, with the signal that stands out most and its usual value."""
-    trips = materialize(_readings(clean))
-    norms = measured(_norms(trips))
+    trips = readings = materialize(_readings(clean))
+    norms = measured(_norms(readings))
     for group in _PEER_GROUPS:
         trips = trips.join(norms.toDF(group, f"{group}_norm"), group, "left")
 
-    scored = trips.select(*TRIP_KEY, *(_deviation(name).alias(name) for name in SIGNALS)).select(
+    deviations = {name: _deviation(name) for name in SIGNALS} | {"gap": _rarest_gap(readings)}
+    scored = trips.select(*TRIP_KEY, computed_once(**deviations)).select(
         *TRIP_KEY,
-        F.sqrt(sum(F.col(f"{name}.spreads") ** 2 for name in SIGNALS)).alias("anomaly_score"),
-        F.greatest(*SIGNALS).alias("worst"),
+        F.sqrt(sum(F.col(f"{name}.spreads") ** 2 for name in deviations)).alias("anomaly_score"),
+        F.greatest(*deviations).alias("worst"),
     )
     ranked = with_row_number(scored, "anomaly_rank", F.desc("anomaly_score"), *TRIP_KEY)
     usual = F.sinh(F.col("worst.median") / _STEPS).alias("usual")
@@ -86,29 +92,50 @@ def _readings(clean: DataFrame) -> DataFrame:
     return clean.withColumns(classes | values).select(
         *TRIP_KEY,
         *SIGNALS,
+        *(F.isnull(name).alias(f"lacks_{name}") for name in _OPTIONAL),
         *(F.rint(_STEPS * F.asinh(name)).try_cast("int").alias(f"{name}_step") for name in SIGNALS),
         *(fingerprint(common, seed).alias(group) for seed, (group, (_, common)) in enumerate(_PEER_GROUPS.items())),
     )
 
 
 def _norms(readings: DataFrame) -> DataFrame:
-    """For each large enough group of ``peers``: its median step, and the spread below and above that."""
+    """For each group of ``peers``: its median step, the spread below and above that, and how far to ``trust`` them."""
     steps = one_row_each(*(record(peers=group, step=f"{name}_step") for group, (name, _) in _PEER_GROUPS.items()))
     counts = value_counts(readings.select(steps).where(F.isnotnull("step")), "peers", "step")
     below, above = (
         F.greatest(F.abs(F.col(side) - F.col("median")) / _SPREADS_TO_QUANTILE, F.lit(_MIN_SPREAD))
         for side in ("low", "high")
     )
-    return (
-        grid_quantiles(counts, ["peers"], "step", _QUANTILES)
-        .where(F.col("trips") >= MIN_PEERS)
-        .select("peers", record(median="median", below=below, above=above).alias("norm"))
-    )
+    trust = 1 / (1 + F.pow(CREDIBLE_PEERS / F.col("trips"), 2))
+    norm = record(median="median", below=below, above=above, trust=trust)
+    return grid_quantiles(counts, ["peers"], "step", _QUANTILES).select("peers", norm.alias("norm"))
 
 
 def _deviation(name: str) -> Column:
-    """How many ``spreads`` a signal lies from its peers' median, measured on its own side; 0 if that is unknown."""
-    norm = F.coalesce(f"{name}_close_norm", f"{name}_distant_norm")
-    offset = F.col(f"{name}_step") - norm["median"]
-    spreads = F.greatest(F.lit(0.0), offset / norm["above"], -offset / norm["below"])
-    return record(spreads=spreads, signal=F.lit(name), observed=name, median=norm["median"])
+    """How many ``spreads`` a signal lies from its peers' median, measured on its own side; 0 if it is missing."""
+
+    def blended(part: str) -> Column:
+        value = F.col(f"{name}_all_norm")[part]
+        for norm in (F.col(f"{name}_distant_norm"), F.col(f"{name}_close_norm")):
+            trust = F.coalesce(norm["trust"], F.lit(0.0))
+            value = (1 - trust) * value + trust * F.coalesce(norm[part], F.lit(0))
+        return value
+
+    offset = F.col(f"{name}_step") - blended("median")
+    spreads = F.greatest(F.lit(0.0), offset / blended("above"), -offset / blended("below"))
+    return record(spreads=spreads, signal=F.lit(name), observed=name, median=blended("median"))
+
+
+def _rarest_gap(readings: DataFrame) -> Column:
+    """The like of a deviation for the rarest column that a trip lacks."""
+    total, *lacking = readings.agg(F.count("*"), *(F.count_if(f"lacks_{name}") for name in _OPTIONAL)).first()
+    gaps = (
+        record(
+            spreads=F.col(f"lacks_{name}").cast("double") * math.log2((total + 1) / (count + 1)),
+            signal=F.lit(f"missing_{name}"),
+            observed=None,
+            median=None,
+        )
+        for name, count in zip(_OPTIONAL, lacking)
+    )
+    return F.greatest(*gaps)

@@ -2,11 +2,11 @@
 
 Demand repeats weekly, but most zones have too few trips to show their own week. So each estimate leans on a coarser
 one as far as its own counts are thin: the city's week, scaled to the zone, is adjusted by the zone's hours of the day
-and then by its single hours of the week, which is where weekly crowds show.
+and then by its single hours of the week, which is where weekly crowds show. Every trip before the cutoff counts, by
+the weight of its date.
 """
 
 import datetime as dt
-import statistics
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -19,20 +19,21 @@ _WEEK_HOURS = 7 * 24
 # An adjustment is believed by half once this many pickups were expected in the hours that it covers.
 _CREDIBLE_PICKUPS = 5.0
 
-# A date with less than this share of the median date's trips is a gap in the data or a wrong clock, not low demand.
-_MIN_DAY_SHARE = 0.1
+# A date with this share of the usual date's trips counts half: it is as likely a gap or a wrong clock as low demand.
+_DOUBTFUL_DAY_SHARE = 0.1
 
 
-def forecast(clean: DataFrame, cutoff: dt.date, days: int = 14, history_weeks: int = 12) -> DataFrame:
-    """Every hour's forecast and actual pickups from midnight on ``cutoff``, for each zone with an earlier trip."""
+def forecast(clean: DataFrame, cutoff: dt.date, days: int = 14, half_weight_days: float = 56) -> DataFrame:
+    """Every hour's forecast and actual pickups from midnight on ``cutoff``, for each zone with an earlier trip.
+
+    A date counts half when it lies ``half_weight_days`` before the latest busy one, and older ones ever less.
+    """
     hour = F.col("hour")
     first_hour = (cutoff - dt.date(1970, 1, 1)).days * 24
     counts = checkpoint(
         clean.groupBy("pulocationid", utc.slot_of("pickup_ts", utc.HOUR).alias("hour")).agg(F.count("*").alias("trips"))
     )
-    past = counts.where(hour < first_hour)
-    recent = past.where(hour >= first_hour - history_weeks * _WEEK_HOURS)
-    rates = _weekly_rates(past.select("pulocationid").distinct(), recent)
+    rates = _weekly_rates(counts.where(hour < first_hour).withColumn("day", F.floor(hour / 24)), half_weight_days)
 
     ahead = F.filter(
         F.sequence(F.lit(first_hour), F.lit(first_hour + 24 * days - 1)),
@@ -50,25 +51,34 @@ def forecast(clean: DataFrame, cutoff: dt.date, days: int = 14, history_weeks: i
     )
 
 
-def _weekly_rates(zones: DataFrame, recent: DataFrame) -> DataFrame:
-    """The expected pickups of every zone in each of the 168 hours of the week, counted from the epoch's weekday."""
-    day = F.floor(F.col("hour") / 24)
-    volumes = dict(recent.groupBy(day).agg(F.sum("trips")).collect())
-    threshold = _MIN_DAY_SHARE * statistics.median(volumes.values() or [0])
-    full_days = [number for number, trips in volumes.items() if trips >= threshold]
-    times_seen = [sum(number % 7 == weekday for number in full_days) for weekday in range(7)]
+def _day_weights(past: DataFrame, half_weight_days: float) -> DataFrame:
+    """Each ``day`` with a ``weight`` above 0 that falls smoothly as it is older or has implausibly few trips."""
+    trips = F.col("trips")
+    volumes = past.groupBy("day").agg(F.sum(trips).alias("trips"))
+    # The size of the average trip's date, which no number of stray dates can drag down.
+    usual = volumes.agg(F.exp(F.sum(trips * F.log(trips)) / F.sum(trips))).scalar()
+    judged = volumes.withColumn("fullness", 1 / (1 + F.pow(_DOUBTFUL_DAY_SHARE * usual / trips, 4)))
+    age = judged.where(F.col("fullness") >= 0.5).agg(F.max("day")).scalar() - F.col("day")
+    weight = F.col("fullness") / (1 + F.pow(age / half_weight_days, 2))
+    return checkpoint(judged.select("day", weight.alias("weight")))
 
-    week_hour = F.col("week_hour")
+
+def _weekly_rates(past: DataFrame, half_weight_days: float) -> DataFrame:
+    """The expected pickups of every zone in each of the 168 hours of the week, counted from the epoch's weekday."""
+    week_hour, weights = F.col("week_hour"), _day_weights(past, half_weight_days)
     observed = (
-        recent.where(day.isin(full_days))
+        past.join(weights, "day")
         .groupBy("pulocationid", F.pmod("hour", F.lit(_WEEK_HOURS)).alias("week_hour"))
-        .agg(F.sum("trips").alias("trips"))
+        .agg(F.sum(F.col("trips") * F.col("weight")).alias("trips"))
     )
+    weekdays = weights.groupBy(F.pmod("day", F.lit(7)).alias("weekday")).agg(F.sum("weight").alias("seen"))
     grid = (
-        zones.withColumn("week_hour", F.explode(F.sequence(F.lit(0), F.lit(_WEEK_HOURS - 1))))
+        past.select("pulocationid")
+        .distinct()
+        .withColumn("week_hour", F.explode(F.sequence(F.lit(0), F.lit(_WEEK_HOURS - 1))))
         .join(observed, ["pulocationid", "week_hour"], "left")
-        .fillna(0, ["trips"])
-        .withColumn("seen", F.get(F.lit(times_seen), (week_hour / 24).cast("int")))
+        .join(weekdays, F.floor(week_hour / 24) == F.col("weekday"), "left")
+        .fillna(0, ["trips", "seen"])
     )
     zone = Window.partitionBy("pulocationid")
     city_rate = F.coalesce(_mean(Window.partitionBy(week_hour)), _mean(Window.partitionBy(week_hour % 24)), F.lit(0.0))

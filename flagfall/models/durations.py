@@ -9,14 +9,14 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flagfall.models.additive import fit_mean
+from flagfall.models.additive import credibility, fit_mean
 from flagfall.schemas import TRIP_KEY
 
-# Outside this range, distance says little more about duration.
-_MILES = "least(greatest(trip_distance, 0.1), 200)"
+# Setting off and pulling up take about as long as a tenth of a mile, however short the trip.
+_MILES = "(trip_distance + 0.1)"
 
 _FACTORS = {
-    "coarse_length": f"floor(ln(least({_MILES}, 20)))",
+    "coarse_length": "size(filter(array(0.3, 1, 3, 8, 20), edge -> trip_distance >= edge))",
     "fine_length": f"floor(5 * ln({_MILES}))",
     "time_of_day": "pickup_hour",
     "weekend_time": "if(day_of_week IN ('Sat', 'Sun'), pickup_hour, NULL)",
@@ -25,6 +25,7 @@ _FACTORS = {
 }
 
 _USUAL_MINUTES_PER_MILE = 5
+_PLAUSIBLE_PACE_FACTOR = 20
 
 
 def is_moving() -> Column:
@@ -32,9 +33,10 @@ def is_moving() -> Column:
 
 
 def fit(trips: DataFrame) -> PipelineModel:
-    """Learn the logarithm of the minutes per mile."""
-    log_pace = F.log(F.col("duration_min") / F.expr(_MILES))
-    return fit_mean(trips.where(is_moving()), _FACTORS, log_pace, F.lit(1.0), math.log(_USUAL_MINUTES_PER_MILE))
+    """Learn the logarithm of the minutes per mile. Trips with an absurd pace count for little."""
+    log_pace, usual = F.log(F.col("duration_min") / F.expr(_MILES)), math.log(_USUAL_MINUTES_PER_MILE)
+    weight = credibility(log_pace - usual, math.log(_PLAUSIBLE_PACE_FACTOR))
+    return fit_mean(trips.where(is_moving()), _FACTORS, log_pace, weight, usual)
 
 
 def predict(model: PipelineModel, trips: DataFrame) -> DataFrame:

@@ -6,14 +6,15 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flagfall.models.additive import credibility
 from flagfall.schemas import TRIP_KEY
 from flagfall.session import local_frame
 
 # Rate codes that may have a tariff of their own. Every other code, null included, is priced by the standard meter.
 SPECIAL_RATE_CODES = (2, 3, 4, 5, 6)
 
-# Training fares count as at most this much, so that a single absurd one cannot overflow the fit.
-_HIGHEST_FARE = 2000.0
+# Fares far above this count for almost nothing in training, so that a single absurd one cannot swamp the first fit.
+_PLAUSIBLE_FARE = 1000.0
 
 # Errors beyond this many dollars weigh in proportion to their size instead of its square.
 _HUBER_DOLLARS = 1.0
@@ -45,8 +46,9 @@ def fit(trips: DataFrame) -> PipelineModel:
 
     # A ride that goes nowhere for nothing, almost without weight, keeps the fit defined when there are no trips.
     anchor = local_frame(trips.sparkSession, [(None, 0.0, 0.0, 0.0, 1e-6)], _EXAMPLE)
-    labelled = trips.withColumns({"label": F.least("fare_amount", F.lit(_HIGHEST_FARE)), "trust": F.lit(1.0)})
-    examples = PipelineModel(stages).transform(labelled.where(is_priced()).select(*_EXAMPLE).union(anchor))
+    trust = credibility(F.col("fare_amount"), _PLAUSIBLE_FARE)
+    labelled = trips.withColumns({"label": F.col("fare_amount"), "trust": trust}).where(is_priced() & (trust > 0))
+    examples = PipelineModel(stages).transform(labelled.select(*_EXAMPLE).union(anchor))
 
     regression = LinearRegression(solver="normal", regParam=_RIDGE, weightCol="weight")
     model = regression.fit(examples.withColumn("weight", F.col("trust")))

@@ -2,12 +2,13 @@
 
 import functools
 import operator
+import sys
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flagfall.models.additive import fit_chance, fit_mean
+from flagfall.models.additive import credibility, fit_chance, fit_mean, predicted_chance
 from flagfall.operators.tipping import is_paid_by_card
 from flagfall.schemas import CHARGES, TRIP_KEY
 
@@ -22,9 +23,9 @@ _FACTORS = {
     "fare_size": "floor(log2(fare_amount))",
 }
 
-# Bills count as at most this much, and tips as at most this share of the bill, so that typing errors do not teach.
-_HIGHEST_BILL = 2000.0
-_HIGHEST_TIP_RATE = 2.0
+# Bills and tip rates far above these are mostly typing errors, and count for almost nothing in training.
+_PLAUSIBLE_BILL = 1000.0
+_PLAUSIBLE_TIP_RATE = 3.0
 
 _USUAL_BILL = 20.0
 _USUAL_TIP_RATE = 0.15
@@ -48,19 +49,20 @@ def predict_no_tip(model: PipelineModel, trips: DataFrame) -> DataFrame:
     return model.transform(trips.where(has_known_tip())).select(
         *TRIP_KEY,
         (F.col("tip_amount") == 0).alias("no_tip"),
-        F.col("prediction").alias("no_tip_probability"),
+        predicted_chance().alias("no_tip_probability"),
     )
 
 
 def fit_tip_rate(trips: DataFrame) -> PipelineModel:
     """Learn from card trips the tip per dollar of the bill. Weighting by the bill makes estimates add up right."""
-    rate = F.least(F.col("tip_amount") / _bill(), F.lit(_HIGHEST_TIP_RATE))
-    return fit_mean(trips.where(has_usable_tip()), _FACTORS, rate, _bill() / _USUAL_BILL, _USUAL_TIP_RATE)
+    rate = F.col("tip_amount") / _bill()
+    weight = _bill() / _USUAL_BILL * credibility(_bill(), _PLAUSIBLE_BILL) * credibility(rate, _PLAUSIBLE_TIP_RATE)
+    return fit_mean(trips.where(has_usable_tip()), _FACTORS, rate, weight, _USUAL_TIP_RATE)
 
 
 def estimate_tips(model: PipelineModel, trips: DataFrame) -> DataFrame:
     """For trips with a fare, however paid, the tip that a comparable card trip gets on average."""
-    estimate = (F.greatest("prediction", F.lit(0.0)) * _bill()).alias("estimated_tip")
+    estimate = _finite(F.greatest("prediction", F.lit(0.0)) * _bill()).alias("estimated_tip")
     scored = model.transform(trips.where(F.col("fare_amount") > 0))
     return scored.select(*TRIP_KEY, "payment_type", "tip_amount", estimate)
 
@@ -68,4 +70,8 @@ def estimate_tips(model: PipelineModel, trips: DataFrame) -> DataFrame:
 def _bill() -> Column:
     """What the passenger owes before tipping, and at least the fare."""
     charges = (F.coalesce(name, F.lit(0.0)) for name in CHARGES if name != "tip_amount")
-    return F.least(F.greatest(functools.reduce(operator.add, charges), "fare_amount"), F.lit(_HIGHEST_BILL))
+    return _finite(F.greatest(functools.reduce(operator.add, charges), "fare_amount"))
+
+
+def _finite(amount: Column) -> Column:
+    return F.least(amount, F.lit(sys.float_info.max))

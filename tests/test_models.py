@@ -5,8 +5,9 @@ import math
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
-from flagfall.models import anomalies, demand, durations, fares, rhythms, tips
+from flagfall.models import additive, anomalies, demand, durations, fares, rhythms, tips
 from tests.compare import assert_same_rows, dicts, tuples
 from tests.samples import clean, later, ride, rides
 
@@ -52,6 +53,34 @@ def test_tariffs_are_recovered_despite_inflated_fares(spark):
     assert {row["vendorid"]: row["predicted_fare"] for row in priced} == pytest.approx({2: 13, 1: 70}, abs=0.1)
 
 
+def test_long_trips_and_large_bills_are_scored_as_they_are_and_absurd_ones_do_not_teach(spark):
+    training = clean(spark, [*metered(60), ride(fare_amount="1e300"), ride(vendorid=1, tip_amount="1e300")])
+    large = [ride(seconds=21600, trip_distance=miles, fare_amount=100 * miles - 5) for miles in (200, 400)]
+    for column in ("predicted_min", "estimated_tip"):
+        fit, predict = PREDICTORS[column]
+        (smaller,), (larger,) = sorted(tuples(predict(fit(training), clean(spark, large)).select(column)))
+        assert larger == pytest.approx(2 * smaller, rel=0.001) and larger < 10_000
+    priced = fares.predict(fares.fit(training), clean(spark, [ride()]))
+    assert priced.first().predicted_fare == pytest.approx(13, abs=0.1)
+
+
+def test_thousands_of_categories_each_get_their_effect(spark):
+    cells, is_odd = spark.range(5000), F.col("id") % 2 == 1
+    mean = additive.fit_mean(cells, {"zone": "id"}, is_odd.cast("double"), F.lit(100.0), prior=0.5)
+    chance = additive.fit_chance(cells, {"zone": "id"}, is_odd)
+    assert mean.transform(cells).where(F.abs(F.col("prediction") - is_odd.cast("double")) > 0.2).isEmpty()
+    assert chance.transform(cells).where((additive.predicted_chance() > 0.5) != is_odd).isEmpty()
+
+
+def test_old_trips_and_thin_days_move_a_forecast(spark):
+    past = [record for days in range(14) for record in rides(40, later(days=days))]
+    plain, with_thin_day = (
+        demand.forecast(clean(spark, records), later(days=200).date()).agg(F.sum("forecast_trips")).first()[0]
+        for records in (past, past + rides(3, later(days=14)))
+    )
+    assert plain == pytest.approx(14 * 40) and 0.95 * plain < with_thin_day < plain - 1
+
+
 def test_a_tip_estimate_ignores_tip_total_and_means_of_payment(spark):
     model = tips.fit_tip_rate(clean(spark, metered(60)))
     twins = clean(spark, [ride(tip_amount=9, total_amount=24), ride(payment_type=2, tip_amount=0, total_amount=15)])
@@ -90,3 +119,10 @@ def test_planted_anomalies_rank_first_and_name_their_signal(spark):
     ranked = anomalies.anomaly_scores(clean(spark, [*metered(300), *planted, ride(trip_distance=None)]))
     expected = [(11, "fare"), (12, "other_charges"), (13, "duration")]
     assert_same_rows(ranked.where("anomaly_rank <= 3").select("vendorid", "signal"), expected)
+    assert ranked.where("anomaly_rank = 4").first().signal == "missing_trip_distance"
+
+
+def test_an_absurd_trip_stands_out_however_few_its_peers(spark):
+    rare = [ride(later(seconds=tip), payment_type=7, tip_amount=tip, total_amount=15 + tip) for tip in (1, 2, 3, 900)]
+    first = anomalies.anomaly_scores(clean(spark, [*metered(300), *rare])).where("anomaly_rank = 1").first()
+    assert (first.signal, first.observed) == ("tip", 900) and first.anomaly_score > 10
