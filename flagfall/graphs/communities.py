@@ -17,7 +17,7 @@ from flagfall.operators.joins import broadcast_if_small
 from flagfall.operators.quantiles import value_counts
 from flagfall.operators.zones import ZoneLookup
 from flagfall.schemas import ROUTE
-from flagfall.workspace import checkpoint, materialize
+from flagfall.workspace import checkpoint, materialize, result_of
 
 # A move that would raise modularity by no more than this is not made.
 MIN_GAIN = 1e-5
@@ -28,6 +28,10 @@ def zone_communities(clean: DataFrame, zones: ZoneLookup) -> DataFrame:
 
     No single zone can be moved with profit, the result is at least as good as the boroughs, and nothing is random.
     """
+    return result_of(lambda: _best_division(clean, zones))
+
+
+def _best_division(clean: DataFrame, zones: ZoneLookup) -> DataFrame:
     flows = value_counts(clean.where(F.col("pulocationid") != F.col("dolocationid")), *ROUTE)
     both_ways = "stack(2, pulocationid, dolocationid, dolocationid, pulocationid) AS (node, other)"
     graph = _Graph.of(flows.selectExpr(both_ways, "trips"))

@@ -16,7 +16,7 @@ from flagfall.graphs.components import label_components
 from flagfall.operators.joins import measured
 from flagfall.operators.running import running_min, with_running
 from flagfall.schemas import TRIP_KEY
-from flagfall.workspace import materialize
+from flagfall.workspace import materialize, result_of
 
 _TIMES = ("pickup_ts", "dropoff_ts")
 _RIDE = ("total_amount", "trip_distance", "pulocationid", "dolocationid", "vendorid")
@@ -30,12 +30,7 @@ def near_duplicate_groups(trips: DataFrame, tolerance_seconds: int = 30) -> Data
 
     Exact copies of a trip may be among ``trips``, and count once.
     """
-    keys = materialize(trips.select(*TRIP_KEY)).dropna(subset=list(_TIMES))
-    x, y = (utc.slot_of(name, tolerance_seconds) for name in _TIMES)
-    cell = record(x=x, y=y, ride=F.struct(*_RIDE))
-    points = materialize(_not_alone(keys, tolerance_seconds).distinct().withColumn("cell", cell))
-    members = materialize(label_components(points, "cell", _linked_cells(points, tolerance_seconds)))
-
+    members = result_of(lambda: _label_groups(trips, tolerance_seconds))
     times = F.struct(*_TIMES)
     groups = members.groupBy("cell").agg(F.count("*").alias("group_size"), F.min(times).alias("first"))
     return members.join(measured(groups.where(F.col("group_size") > 1)), "cell").select(
@@ -46,6 +41,15 @@ def near_duplicate_groups(trips: DataFrame, tolerance_seconds: int = 30) -> Data
     )
 
 
+def _label_groups(trips: DataFrame, tolerance_seconds: int) -> DataFrame:
+    """The trips that may have a partner, each with one ``cell`` that stands for its whole group."""
+    keys = materialize(trips.select(*TRIP_KEY)).dropna(subset=list(_TIMES))
+    x, y = (utc.slot_of(name, tolerance_seconds) for name in _TIMES)
+    cell = record(x=x, y=y, ride=F.struct(*_RIDE))
+    points = materialize(_not_alone(keys, tolerance_seconds).distinct().withColumn("cell", cell))
+    return label_components(points, "cell", _linked_cells(points, tolerance_seconds))
+
+
 def _not_alone(keys: DataFrame, tolerance_seconds: int) -> DataFrame:
     """Drop the great majority of trips: those whose ride has no other trip in the same or an adjacent pickup slot."""
     placed = keys.withColumns({"ride": fingerprint(_RIDE), "slot": utc.slot_of("pickup_ts", tolerance_seconds)})

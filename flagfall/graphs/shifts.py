@@ -1,34 +1,41 @@
 """Plausible vehicle shifts, so that earnings can be measured per working minute with the waits included.
 
-The feed has no vehicle id. A trip is taken to follow another if a cab of the same vendor was set free in its pickup
-zone shortly before. The chains are one consistent reading of the data, good for fleet-wide figures; none of them is
-claimed to be a particular cab.
+The feed has no vehicle id. A trip is taken to follow another if a cab of the same vendor was set free shortly before,
+in its pickup zone or, failing that, near enough to have driven there. The chains are one consistent reading of the
+data, good for fleet-wide figures; none of them is claimed to be a particular cab.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flagfall.functions import utc
-from flagfall.functions.keys import fingerprint
+from flagfall.functions.keys import fingerprint, trip_id
+from flagfall.functions.rows import one_row_each, record
 from flagfall.functions.totals import exact_sum
 from flagfall.graphs.components import find_roots, relabel
-from flagfall.operators.running import running_sum, with_running
+from flagfall.operators.joins import measured
+from flagfall.operators.quantiles import MEDIAN, grid_quantiles, value_counts
+from flagfall.operators.running import running_max, running_sum, with_running
 from flagfall.schemas import TRIP_KEY
-from flagfall.workspace import materialize
+from flagfall.workspace import checkpoint, materialize, result_of
 
-_STAND = ("period", "zone_id", "vendorid")
+_STAND = ("stand", "vendorid")
+_MINUTE_MICROS = utc.MINUTE * utc.MICROS
 
 
 @dataclass(frozen=True)
 class ShiftHabits:
-    """What is assumed about cabs: how soon and how late a next fare can begin, and when shifts change (UTC)."""
+    """What is assumed about cabs: how soon and how late a next fare can begin, and for how long a driver takes fares.
+
+    A cab that finds no fare in its own zone tries the busiest zone within each of the ``drive_minutes`` in turn.
+    """
 
     turnaround_seconds: int = 60
     max_wait_minutes: int = 60
     shift_hours: int = 12
-    changeover_hour: int = 5
+    drive_minutes: tuple[int, ...] = (8, 20)
 
     def __post_init__(self) -> None:
         if self.turnaround_seconds < 1:
@@ -36,12 +43,12 @@ class ShiftHabits:
 
 
 def shift_earnings(clean: DataFrame, habits: ShiftHabits = ShiftHabits()) -> DataFrame:
-    """One row per shift: where and when it ran, its fares, and its revenue per occupied and per working minute."""
-    working_min = (F.unix_micros("ended_at") - F.unix_micros("started_at")) / (utc.MINUTE * utc.MICROS)
-    occupied = F.sum(F.unix_micros("dropoff_ts") - F.unix_micros("pickup_ts")) / (utc.MINUTE * utc.MICROS)
+    """One row per ``shift_id``: where and when it ran, its fares, and its revenue per occupied and working minute."""
+    working_min = (F.unix_micros("ended_at") - F.unix_micros("started_at")) / _MINUTE_MICROS
+    occupied = F.sum(F.unix_micros("dropoff_ts") - F.unix_micros("pickup_ts")) / _MINUTE_MICROS
     return (
         assign_shifts(clean, habits)
-        .groupBy("shift", "vendorid")
+        .groupBy("shift_id", "vendorid")
         .agg(
             F.min("pickup_ts").alias("started_at"),
             F.max("dropoff_ts").alias("ended_at"),
@@ -54,44 +61,72 @@ def shift_earnings(clean: DataFrame, habits: ShiftHabits = ShiftHabits()) -> Dat
         .withColumn("waiting_min", working_min - F.col("occupied_min"))
         .withColumn("revenue_per_occupied_min", F.try_divide("revenue", "occupied_min"))
         .withColumn("revenue_per_working_min", F.try_divide("revenue", working_min))
-        .drop("shift")
     )
 
 
 def assign_shifts(clean: DataFrame, habits: ShiftHabits = ShiftHabits()) -> DataFrame:
-    """Every trip's key with a number for its ``shift``. The shifts repeat from run to run; their numbers do not."""
-    trips = materialize(clean.select(*TRIP_KEY, F.monotonically_increasing_id().alias("trip")))
-    return relabel(trips, "trip", find_roots(_handovers(trips, habits))).withColumnRenamed("trip", "shift")
+    """Every trip's key with its ``shift_id``, which is the lasting ``trip_id`` of the shift's first trip.
 
-
-def _handovers(trips: DataFrame, habits: ShiftHabits) -> DataFrame:
-    """Pair trips one to one, as ``node`` and the ``parent`` that it follows.
-
-    A zone's free cabs form a stack: a pickup takes the one freed last, and those left waiting go off duty. This is
-    bracket matching. A running sum gives the height of the stack, and a cab is taken by the next pickup at its height.
+    A chain that runs on for longer than a shift changes drivers every ``shift_hours`` from its own first pickup.
     """
-
-    def event(zone: str, instant: str, delay_seconds: int, change: int) -> Column:
-        micros = F.unix_micros(instant) + delay_seconds * utc.MICROS
-        return F.struct(F.col(zone).alias("zone_id"), micros.alias("micros"), F.lit(change).alias("change"))
-
-    events = F.array(
-        event("dolocationid", "dropoff_ts", habits.turnaround_seconds, change=1),
-        event("pulocationid", "pickup_ts", 0, change=-1),
+    trips = materialize(clean.select(*TRIP_KEY, F.monotonically_increasing_id().alias("trip")))
+    roots = result_of(lambda: find_roots(_link_trips(trips, habits)))
+    starts = trips.select("trip", F.unix_micros("pickup_ts").alias("chain_start"))
+    turn = F.floor((F.unix_micros("pickup_ts") - F.col("chain_start")) / (habits.shift_hours * utc.HOUR * utc.MICROS))
+    shift = Window.partitionBy("trip", turn).orderBy("pickup_ts")
+    chained = relabel(trips, "trip", roots).join(starts, "trip")
+    return chained.select(*TRIP_KEY, F.first(trip_id()).over(shift).alias("shift_id"))
+
+
+def _link_trips(trips: DataFrame, habits: ShiftHabits) -> DataFrame:
+    """Pair trips one to one, as ``node`` and the ``parent`` that it follows: first within zones, then through hubs."""
+    both_ends = one_row_each(
+        record(zone_id="dolocationid", micros=F.unix_micros("dropoff_ts"), is_pickup=False),
+        record(zone_id="pulocationid", micros=F.unix_micros("pickup_ts"), is_pickup=True),
     )
-    period = F.floor((utc.slot_of("pickup_ts", utc.HOUR) - habits.changeover_hour) / habits.shift_hours)
-    timeline = (
-        trips.select(period.alias("period"), "vendorid", "trip", fingerprint().alias("lot"), F.inline(events))
-        .dropna(subset="zone_id")
-        .withColumn("is_pickup", F.col("change") < 0)
+    ends = trips.select("vendorid", "trip", fingerprint().alias("lot"), both_ends).dropna(subset="zone_id")
+    links = materialize(_match(ends.withColumns({"stand": F.col("zone_id"), "minutes": F.lit(0)}), habits))
+    drives = checkpoint(_drives(trips))
+    for reach in habits.drive_minutes:
+        within_reach = drives.where(F.col("minutes") <= reach)
+        hubs = within_reach.groupBy("zone_id").agg(F.max(F.struct("busy", "stand", "minutes")).alias("hub"))
+        linked = links.select(one_row_each(record(trip="node", is_pickup=True), record(trip="parent", is_pickup=False)))
+        loose = ends.join(linked, ["trip", "is_pickup"], "anti")
+        at_hubs = loose.join(measured(hubs.select("zone_id", "hub.*")), "zone_id")
+        links = links.union(materialize(_match(at_hubs, habits)))
+    return links
+
+
+def _drives(trips: DataFrame) -> DataFrame:
+    """The median ``minutes`` between each ``zone_id`` and ``stand``, 0 within a zone, and how ``busy`` the stand is."""
+    minutes = F.ceil((F.unix_micros("dropoff_ts") - F.unix_micros("pickup_ts")) / _MINUTE_MICROS)
+    sides = ("pulocationid", "dolocationid")
+    legs = one_row_each(*(record(zone_id=a, stand=b, minutes=minutes * int(a != b)) for a in sides for b in sides))
+    counts = value_counts(trips.where(minutes > 0).select(legs).dropna(), "zone_id", "stand", "minutes")
+    medians = grid_quantiles(counts, ["zone_id", "stand"], "minutes", {"minutes": MEDIAN})
+    return medians.withColumn("busy", F.sum("trips").over(Window.partitionBy("stand")))
+
+
+def _match(ends: DataFrame, habits: ShiftHabits) -> DataFrame:
+    """Pair the trip ends that meet at a ``stand``, which is so many ``minutes`` from each.
+
+    A stand's free cabs form a stack: a pickup takes the one that came last, and those left waiting go off duty. This
+    is bracket matching. A running sum gives the height of the stack, and a pickup gets the last cab at its height.
+    """
+    is_pickup, drive = F.col("is_pickup"), F.col("minutes").cast("bigint") * _MINUTE_MICROS
+    at_stand = F.col("micros") + F.when(is_pickup, -drive).otherwise(drive + habits.turnaround_seconds * utc.MICROS)
+    order = ["at_stand", "is_pickup", "lot", "trip"]
+    timeline = ends.withColumn("at_stand", at_stand).select(
+        *_STAND, *order, "micros", F.when(is_pickup, -1).otherwise(1).alias("change")
+    )
+    stacked = with_running(timeline, _STAND, order, {"height": running_sum("change")}).withColumns(
+        {
+            "height": F.col("height") + is_pickup.cast("int"),
+            "cab": F.when(~is_pickup, F.struct("at_stand", "lot", "trip", "micros")),
+        }
     )
-    order = ["micros", "is_pickup", "lot", "trip"]
-    stacked = with_running(timeline, _STAND, order, {"height": running_sum("change")})
-
-    same_height = Window.partitionBy(*_STAND, F.col("height") + F.col("is_pickup").cast("int")).orderBy(*order)
-    longest_idle = (habits.max_wait_minutes * utc.MINUTE - habits.turnaround_seconds) * utc.MICROS
     return (
-        stacked.withColumn("freed", F.lag(F.struct("trip", "micros")).over(same_height))
-        .where(F.col("is_pickup") & (F.col("micros") - F.col("freed.micros") <= longest_idle))
+        with_running(stacked, [*_STAND, "height"], order, {"freed": running_max("cab")})
+        .where(is_pickup & (F.col("micros") - F.col("freed.micros") <= habits.max_wait_minutes * _MINUTE_MICROS))
         .select(F.col("trip").alias("node"), F.col("freed.trip").alias("parent"))
     )

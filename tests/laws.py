@@ -8,13 +8,14 @@ import datetime as dt
 import math
 import statistics
 from collections import Counter, defaultdict
+from decimal import ROUND_HALF_UP, Decimal
 
 import numpy as np
 import pandas as pd
 import pytest
 
 from flagfall.crosscheck import statement
-from flagfall.schemas import ROUTE, TRIP_KEY, TYPED
+from flagfall.schemas import CHARGES, ROUTE, TRIP_KEY, TYPED
 from tests.compare import assert_same_rows, dicts, spark_type
 
 TEST_FROM = dt.date(2023, 3, 1)
@@ -97,6 +98,58 @@ def gated_publish(rows, db):
     assert_same_rows((row.values() for row in rows), expected)
 
 
+def transform_source_paths(rows, db):
+    db.sql("CREATE TABLE all_lines AS FROM bronze_lines")
+    ((first, count),) = db.sql("SELECT min(run_id), count(DISTINCT run_id) FROM all_lines").fetchall()
+    expected, silver = [], {"clean_trips": {}, "quarantine_trips": {}}
+    for kind, landings, condition in (("folder", 1, f"run_id = {first}"), ("glob", count, "true")):
+        db.sql(f"CREATE OR REPLACE VIEW bronze_lines AS FROM all_lines WHERE {condition}")
+        measured = rows_of(db, "table_totals", records="bronze_scan")
+        totals = {row["table_name"]: tuple(row.values())[1:] for row in measured}
+        for name, stored in silver.items():
+            trips = rows_of(db, name, records="bronze_scan")
+            stored.update(grouped(trips, lambda trip: trip["pickup_date"], lambda trip: trip["total_amount"] or 0))
+            amounts = [amount for day in stored.values() for amount in day]
+            totals[name] = len(amounts), len(stored), len(amounts), math.fsum(amounts)
+        expected += [(kind, name, True, landings, *figures) for name, figures in totals.items()]
+    expected += [("wrong", name, False, 0, *figures) for name, figures in totals.items()]
+    assert_same_rows((row.values() for row in rows), expected)
+
+
+def withdraw_landing(rows, db):
+    before = rows_of(db, "stored_trips")
+    db.sql("CREATE TABLE others AS FROM raw_trips WHERE run_id > (SELECT min(run_id) FROM raw_trips)")
+    db.sql("CREATE OR REPLACE VIEW raw_trips AS FROM others")
+    after, expected = {pick(trip, TRIP_KEY): trip for trip in rows_of(db, "stored_trips")}, []
+    for old in before:
+        if new := after.get(pick(old, TRIP_KEY)):
+            outcome = "kept" if pick(new, TYPED) == pick(old, TYPED) else "replaced"
+            fate = new["table_name"], new["reject_reason"], outcome
+        else:
+            fate = None, None, "removed"
+        expected.append((*pick(old, TRIP_KEY), old["table_name"], *fate))
+    assert_same_rows((row.values() for row in rows), expected)
+
+
+def repair_gate_failures(rows, db):
+    trips, expected = rows_of(db, "clean_trips"), []
+    sound = (trip for trip in trips if not broken_gate_rules(trip))
+    distances = grouped(sound, lambda trip: pick(trip, ROUTE), lambda trip: trip["trip_distance"])
+    for trip in trips:
+        mended, bill = dict(trip), {name: trip[name] or 0 for name in ("total_amount", *CHARGES)}
+        total, *charges = (int(Decimal(str(value)).scaleb(2).to_integral(ROUND_HALF_UP)) for value in bill.values())
+        gap = (total - sum(charges)) / 100
+        lacks_one = (trip["fare_amount"] is None) != (trip["total_amount"] is None)
+        if lacks_one and max(map(abs, [gap, *bill.values()])) <= 1e12:
+            mended |= {"fare_amount": gap} if trip["fare_amount"] is None else {"total_amount": -gap}
+        if "trip_distance_non_negative" in broken_gate_rules(trip) and pick(trip, ROUTE) in distances:
+            mended["trip_distance"] = statistics.median_low(distances[pick(trip, ROUTE)])
+        status = "held" if broken_gate_rules(mended) else "repaired" if broken_gate_rules(trip) else "sound"
+        final = pick(mended if status == "repaired" else trip, ("fare_amount", "total_amount", "trip_distance"))
+        expected.append((*pick(trip, TRIP_KEY), status, *final))
+    assert_same_rows((row.values() for row in rows), expected)
+
+
 def compact_partitions(rows, db):
     runs = grouped(rows_of(db, "judged_copies"), lambda copy: copy["pickup_date"], lambda copy: copy["run_id"])
     found = {row["pickup_date"]: (row["row_count"], row["landings"]) for row in rows}
@@ -254,6 +307,9 @@ def zone_communities(rows, db):
 def vehicle_shift_chains(rows, db):
     trips = rows_of(db, "clean_trips")
     assert sum(row["trips"] for row in rows) == len(trips)
+    assert len({row["shift_id"] for row in rows}) == len(rows)
+    if len(trips) >= ENOUGH_TO_LEARN:
+        assert sum(row["trips"] for row in rows if row["trips"] > 1) >= len(trips) / 2
     assert sum(row["revenue"] for row in rows) == pytest.approx(sum(trip["total_amount"] or 0 for trip in trips))
     for row in rows:
         waits = row["trips"] - 1
@@ -355,3 +411,7 @@ def trip_anomaly_scores(rows, db):
     assert [row["anomaly_rank"] for row in rows] == list(range(1, len(rows) + 1))
     scores = [row["anomaly_score"] for row in rows]
     assert scores == sorted(scores, reverse=True) and all(map(math.isfinite, scores))
+    if len(rows) >= ENOUGH_TO_LEARN:
+        failing = {pick(trip, TRIP_KEY) for trip in rows_of(db, "clean_trips") if broken_gate_rules(trip)}
+        ranks = [row["anomaly_rank"] for row in rows if pick(row, TRIP_KEY) in failing]
+        assert np.quantile(ranks, 0.9) <= 0.05 * len(rows)
