@@ -5,13 +5,16 @@ from pyspark.sql import functions as F
 
 from flagfall.functions import utc
 from flagfall.functions.rows import one_row_each, record
-from flagfall.functions.totals import exact_sum
-from flagfall.operators.running import running_min, running_sum, with_running
+from flagfall.functions.totals import merge_tallies, tally, tally_value
 from flagfall.workspace import checkpoint
 
 _MINUTE_MICROS = utc.MINUTE * utc.MICROS
 _HOUR_MICROS = utc.HOUR * utc.MICROS
 
+# Events are dealt out by place and by slices of time this long, so that the busiest place is spread over many tasks.
+_SLICE_SECONDS = 10 * utc.MINUTE
+_SLICE_MICROS = _SLICE_SECONDS * utc.MICROS
+
 
 def zone_net_flow(clean: DataFrame) -> DataFrame:
     """Dropoffs minus pickups per zone and clock hour, and their balance since midnight."""
@@ -33,8 +36,8 @@ def zone_net_flow(clean: DataFrame) -> DataFrame:
 def trips_in_progress(clean: DataFrame) -> DataFrame:
     """Per pickup borough and clock hour: the trips under way, their minutes in that hour, and the most at one instant.
 
-    Each trip is cut at the full hours, into at most seven pieces. A running sum over the distinct instants at which
-    pieces begin and end then gives the number under way.
+    Each trip is cut at the full hours, into at most seven pieces. Their beginnings and ends are shuffled once, and
+    added up in order within each slice of an hour. One row per slice then carries the number under way into the next.
     """
     start, end = F.unix_micros("pickup_ts"), F.unix_micros("dropoff_ts")
     hours = F.sequence(utc.slot_of("pickup_ts", utc.HOUR), utc.slot_of(F.timestamp_micros(end - 1), utc.HOUR))
@@ -44,16 +47,25 @@ def trips_in_progress(clean: DataFrame) -> DataFrame:
         record(instant=enters, change=1, micros=(leaves - enters).cast("double")),
         record(instant=leaves, change=-1, micros=None),
     )
-    instants = (
+    time_slice = ["hour", "pu_borough", "slice"]
+    slices = (
         clean.where(start < end)
         .select("pu_borough", "pickup_ts", "dropoff_ts", F.explode(hours).alias("hour"))
         .select("pu_borough", "hour", events)
-        .groupBy("hour", "pu_borough", "instant")
-        .agg(F.sum("change").alias("change"), F.count("micros").alias("entering"), F.sum("micros").alias("micros"))
+        .withColumn("slice", F.floor((F.col("instant") - hour_start) / _SLICE_MICROS))
+        .withColumn("gain", F.sum("change").over(Window.partitionBy(time_slice).orderBy("instant")))
+        .groupBy(time_slice)
+        .agg(
+            F.sum("change").alias("change"),
+            F.count("micros").alias("entering"),
+            F.sum("micros").alias("micros"),
+            F.max(record(gain="gain", minus_instant=-F.col("instant"))).alias("top"),
+        )
     )
-    peak = F.max(record(under_way="under_way", minus_instant=-F.col("instant")))
+    carried = F.sum("change").over(Window.partitionBy("hour", "pu_borough").orderBy("slice")) - F.col("change")
+    peak = F.max(record(under_way=F.col("carried") + F.col("top.gain"), minus_instant="top.minus_instant"))
     return (
-        with_running(instants, ["hour", "pu_borough"], ["instant"], {"under_way": running_sum("change")})
+        slices.withColumn("carried", carried)
         .groupBy("hour", "pu_borough")
         .agg(
             utc.slot_start(F.col("hour"), utc.HOUR).alias("hour_start"),
@@ -69,34 +81,74 @@ def trips_in_progress(clean: DataFrame) -> DataFrame:
 def wait_after_dropoff(clean: DataFrame, max_wait_minutes: int = 60) -> DataFrame:
     """Per dropoff zone and hour of day, the mean time to the zone's next pickup and what that fare pays.
 
-    This is an as-of match without a join: a zone's dropoffs and pickups are put on one timeline, along which the
-    earliest pickup is carried backward. At equal times pickups come first, so only later ones reach a dropoff.
+    This is an as-of match without a join. Dropoffs and pickups are shuffled once, by zone and slice of time, where most
+    dropoffs find their pickup. One row per slice passes on its first pickup and the instants of its open dropoffs.
     """
+    max_wait = max_wait_minutes * _MINUTE_MICROS
     events = one_row_each(
-        record(zone_id="dolocationid", instant="dropoff_ts", is_dropoff=True, total=None),
-        record(zone_id="pulocationid", instant="pickup_ts", is_dropoff=False, total="total_amount"),
+        record(zone_id="dolocationid", time="dropoff_ts", is_dropoff=True, total=None),
+        record(zone_id="pulocationid", time="pickup_ts", is_dropoff=False, total="total_amount"),
     )
     timeline = (
         clean.select(events)
         .where(F.isnotnull("zone_id"))
-        .groupBy("zone_id", "instant", "is_dropoff")
-        .agg(F.count("*").alias("trips"), F.max("total").alias("total"))
-        .withColumn("pickup", F.when(~F.col("is_dropoff"), F.struct("instant", "total")))
-        .drop("total")
-    )
-    wait = F.unix_micros("next.instant") - F.unix_micros("instant")
-    matched = F.when(wait <= max_wait_minutes * _MINUTE_MICROS, F.col("trips"))
-    return (
-        with_running(timeline, ["zone_id"], ["instant", "is_dropoff"], {"next": running_min("pickup", backward=True)})
-        .where("is_dropoff")
-        .groupBy(F.col("zone_id").alias("dolocationid"), utc.hour_of("instant").alias("dropoff_hour"))
+        .withColumn("slice", utc.slot_of("time", _SLICE_SECONDS))
+        .repartition("zone_id", "slice")
+        .groupBy("zone_id", "slice", F.unix_micros("time").alias("instant"))
         .agg(
-            F.sum("trips").alias("dropoffs"),
-            F.coalesce(F.sum(matched), F.lit(0)).alias("matched"),
-            _weighted_mean(wait / _MINUTE_MICROS, matched).alias("mean_wait_min"),
-            _weighted_mean(F.col("next.total"), matched).alias("mean_next_total"),
+            F.count_if("is_dropoff").alias("dropoffs"),
+            F.when(~F.every("is_dropoff"), record(instant=F.unix_micros("time"), total=F.max("total"))).alias("pickup"),
         )
+        .withColumn("next", _next_pickup(["zone_id", "slice"], "instant"))
+    )
+    is_open = F.isnull("next") & (F.col("dropoffs") > 0)
+    slices = timeline.groupBy("zone_id", "slice").agg(
+        F.min("pickup").alias("pickup"),
+        F.collect_list(F.when(is_open, F.struct("instant", "dropoffs"))).alias("open"),
+        record(dropoffs=F.sum("dropoffs"), **_wait_totals(max_wait)).alias("closed"),
+    )
+
+    # A slice is also shown to the days before it that it is within reach of, so that no task needs more than its day.
+    slice_start = F.col("slice") * _SLICE_SECONDS
+    first_day, day = F.floor((slice_start - max_wait_minutes * utc.MINUTE) / utc.DAY), F.floor(slice_start / utc.DAY)
+    closed_once = F.when(F.col("pos") > 0, None).otherwise(F.col("closed"))
+    carried = (
+        slices.withColumn("day", F.explode(F.sequence(first_day, day)))
+        .withColumn("next", _next_pickup(["zone_id", "day"], "slice"))
+        .where((F.col("day") == day) & (F.col("closed.dropoffs") > 0))
+        .select("zone_id", "slice", "next", "closed", F.posexplode_outer("open"))
+        .select("zone_id", "slice", "next", "col.*", closed_once.alias("closed"))
     )
+    late = _wait_totals(max_wait)
+    matched, priced = (F.sum(f"closed.{name}") + late[name] for name in ("matched", "priced"))
+    minutes, total = (
+        tally_value(merge_tallies(f"closed.{name}")) + tally_value(late[name]) for name in ("minutes", "total")
+    )
+    hour = utc.hour_of(utc.slot_start(F.col("slice"), _SLICE_SECONDS))
+    return carried.groupBy(F.col("zone_id").alias("dolocationid"), hour.alias("dropoff_hour")).agg(
+        F.sum("closed.dropoffs").alias("dropoffs"),
+        matched.alias("matched"),
+        F.try_divide(minutes, matched).alias("mean_wait_min"),
+        F.try_divide(total, priced).alias("mean_next_total"),
+    )
+
+
+def _next_pickup(group: list[str], order: str) -> Column:
+    """The earliest ``pickup`` in the group's later rows."""
+    later = Window.partitionBy(group).orderBy(F.desc(order)).rowsBetween(Window.unboundedPreceding, -1)
+    return F.last("pickup", ignorenulls=True).over(later)
+
+
+def _wait_totals(max_wait: int) -> dict[str, Column]:
+    """Aggregates over the ``dropoffs`` at each ``instant`` whose ``next`` pickup is soon enough."""
+    wait = F.col("next.instant") - F.col("instant")
+    matched = F.when(wait <= max_wait, F.col("dropoffs")).otherwise(0)
+    return {
+        "matched": F.sum(matched),
+        "priced": F.sum(matched * F.isnotnull("next.total").cast("int")),
+        "minutes": tally(matched * (wait / _MINUTE_MICROS)),
+        "total": tally(matched * F.col("next.total")),
+    }
 
 
 def demand_spikes(clean: DataFrame, min_score: float = 4, weeks: int = 4, min_weeks: int = 3) -> DataFrame:
@@ -120,7 +172,3 @@ def demand_spikes(clean: DataFrame, min_score: float = 4, weeks: int = 4, min_we
         .where(F.col("score") >= min_score)
         .select("pulocationid", "pickup_date", "pickup_hour", "trips", "baseline_days", "expected", "score")
     )
-
-
-def _weighted_mean(value: Column, weight: Column) -> Column:
-    return exact_sum(value * weight) / F.sum(F.when(value.isNotNull(), weight))

@@ -11,6 +11,7 @@ from flagfall.operators import zones as zone_module
 from flagfall.operators.earnings import zone_hour_earnings
 from flagfall.operators.months import month_window
 from flagfall.operators.silver import clean_rows, judge_records
+from flagfall.reports.fleet import trips_in_progress, wait_after_dropoff
 from flagfall.sources.warehouse import Warehouse
 from tests.samples import clean, day, ride
 
@@ -67,6 +68,16 @@ def test_the_pages_of_one_fetch_are_spread_over_tasks(archive, plan_of, settings
     assert "page_offset" in shuffle
 
 
+@pytest.mark.parametrize("report", [trips_in_progress, wait_after_dropoff])
+def test_trip_events_are_shuffled_once_and_never_stored(archive, plan_of, report):
+    steps = plan_of(report(archive.clean_by_pickup_zone())).splitlines()
+    (scan,) = (step for step in steps if "FileScan" in step and "tpep" in step)
+    first_event = max(number for number, step in enumerate(steps) if "Generate inline" in step)
+    by_slice = re.compile(r"Aggregate\(keys?=.*slice#\w+\]")
+    reduced_to_slices = max(number for number, step in enumerate(steps) if by_slice.search(step))
+    assert "raw_trips" in scan and sum("Exchange" in step for step in steps[reduced_to_slices:first_event]) == 1
+
+
 def test_a_date_filter_prunes_partitions(spark, tmp_path, plan_of):
     stored = Warehouse(spark, tmp_path).clean
     stored.write(clean(spark, [ride()]))
