@@ -100,7 +100,10 @@ def close_pairs(members: DataFrame, nodes: DataFrame, index: HammingIndex, homes
     tiles = (
         labelled.join(measured(mixed), "bucket")
         .select("bucket", "node", "label", "signature", strip.alias("strip"), F.explode(faced).alias("faced"))
-        .groupBy("bucket", F.least("strip", "faced").alias("low"), F.greatest("strip", "faced").alias("high"))
+        .withColumns({"low": F.least("strip", "faced"), "high": F.greatest("strip", "faced")})
+        # Without this, the tiles of a bucket would stay in the one task to which a shuffled join brings it.
+        .repartition("bucket", "low", "high")
+        .groupBy("bucket", "low", "high")
         .agg(F.sort_array(F.collect_list(F.struct("strip", "node", "label", "signature"))).alias("members"))
         .where(F.size("members") > 1)
     )

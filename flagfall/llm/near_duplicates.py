@@ -4,7 +4,8 @@
 2. The nodes' signatures are filed in the buckets of a multi-index (see ``hamming_join``).
 3. Each member of a bucket is compared with the bucket's most central one. That connects most of any group of near
    copies with about one comparison per document.
-4. The Hamming join finds all pairs within its radius that are not connected yet, and those are compared too.
+4. Crowded buckets, such as those of a common header, lose the members that provably have no further link in them.
+5. The Hamming join finds all pairs within its radius that are not connected yet, and those are compared too.
 
 Every link is confirmed on the full shingle sets. The default radius of 47 in 120 symbols lies 3.7 standard deviations
 beyond the mean distance at a similarity of 0.75: about 2 in 10,000 such pairs are outside it, and under 1 in a million
@@ -36,13 +37,15 @@ from flagfall.workspace import materialize
 class Similarity:
     """Documents are linked if the Jaccard similarity of their word shingles is at least ``percent``.
 
-    ``home_bytes`` is about how much text a task keeps at hand while it confirms links.
+    ``home_bytes`` is about how much text a task keeps at hand while it confirms links. A bucket with more than
+    ``crowd_size`` members is thinned out before its pairs are compared. Neither changes the result.
     """
 
     shingle_words: int = 5
     percent: int = 75
     index: HammingIndex = HammingIndex()
     home_bytes: int = 32 << 20
+    crowd_size: int = 2048
 
     def __post_init__(self):
         mean = self.index.symbols * (1 - self.percent / 100)
@@ -127,8 +130,8 @@ def _connect(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataF
     # Node numbers differ mostly in their high bits, which only an odd modulus takes into account.
     homes = max(text_bytes // similarity.home_bytes, docs.sparkSession.sparkContext.defaultParallelism) | 1
 
-    def confirmed(requests: DataFrame, labels: DataFrame) -> DataFrame:
-        return _confirm(requests, labels, similarity, homes)
+    def confirmed(requests: DataFrame, labelled_texts: DataFrame) -> DataFrame:
+        return _confirm(requests, labelled_texts, similarity, homes)
 
     centres = members.groupBy("bucket").agg(F.max(F.struct("centrality", "node"))["node"].alias("centre"))
     stars = (
@@ -142,8 +145,40 @@ def _connect(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataF
     partly = materialize(label_components(suspects.withColumn("label", F.col("node")).drop("row_key"), "label", links))
 
     labels = partly.select("node", "label")
-    links = confirmed(close_pairs(members, partly, similarity.index, homes), texts.join(measured(labels), "node"))
-    return label_components(labels, "label", links)
+    texts = texts.join(measured(labels), "node")
+    candidates = close_pairs(_thin_crowds(members, texts, similarity), partly, similarity.index, homes)
+    return label_components(labels, "label", confirmed(candidates, texts))
+
+
+def _thin_crowds(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The ``bucket`` and ``node`` of all members but those that cannot link to another label in their crowded bucket.
+
+    What a node has in common with one of another label lies among its ``foreign`` shingles: those that occur under
+    several labels in the crowds. A page that shares only its boilerplate has far too few of them.
+    """
+    is_crowded = F.col("size") > similarity.crowd_size
+    crowds, others = (members.where(side).select("bucket", "node") for side in (is_crowded, ~is_crowded))
+    if crowds.isEmpty():
+        return others
+
+    def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for piece in text_pieces(batches):
+            sets = Packed.join(shingle_sets(piece["text"], similarity.shingle_words))
+            yield sets.data.view(np.int64), *(np.repeat(piece[name], sets.lengths) for name in ("node", "label"))
+
+    in_crowds = texts.join(crowds.select("node").distinct(), "node").repartition("node")
+    shingles = map_batches(in_crowds, explode, "shingle bigint, node bigint, label bigint")
+    spread = shingles.groupBy("shingle").agg((F.min("label") < F.max("label")).alias("is_foreign"))
+    counts = materialize(
+        shingles.join(measured(spread.where("is_foreign")), "shingle", "left")
+        .groupBy("node")
+        .agg(F.count("*").alias("n_shingles"), F.count("is_foreign").alias("foreign"))
+    )
+    counted = crowds.join(counts, "node")
+    smallest = measured(counted.groupBy("bucket").agg(F.min("n_shingles").alias("smallest")))
+    least_union = F.col("n_shingles") + F.greatest(F.col("smallest") - F.col("foreign"), F.lit(0))
+    hopeful = counted.join(smallest, "bucket").where(100 * F.col("foreign") >= similarity.percent * least_union)
+    return others.union(materialize(hopeful.select("bucket", "node")))
 
 
 def _confirm(requests: DataFrame, texts: DataFrame, similarity: Similarity, homes: int) -> DataFrame:

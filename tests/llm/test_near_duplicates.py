@@ -58,7 +58,8 @@ def test_chains_crowds_borderline_pairs_and_awkward_rows_without_any_broadcast(s
     spellings = ["ONE", "É", "é", "a b", "b a", "a  b\n", "a b", prose("twin").upper().replace(" ", "\t")]
     texts = chance.sample(everything := crowd + chain + borderline + boilerplate + spellings, len(everything))
     rows = list(enumerate(texts, start=100))
-    found = group_near_duplicates(awkward(spark, rows), Similarity(index=HammingIndex(tile_side=32), home_bytes=20_000))
+    in_small_pieces = Similarity(index=HammingIndex(tile_side=32), home_bytes=20_000, crowd_size=1)
+    found = group_near_duplicates(awkward(spark, rows), in_small_pieces)
     assert_same_rows(found, groups_by_hand(AWKWARD_ROWS + rows))
 
 
