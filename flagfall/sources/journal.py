@@ -48,7 +48,8 @@ class Journal:
         folder = Location(spark, path)
         self.pending, self.done, self.retired = folder / "pending", folder / "done", folder / "retired"
         self.tables = tables
-        self._own_files: dict[str, set[str]] = {}
+        # The partition folders that this journal made, with the files that it put there.
+        self._own_files: dict[str, set[str] | None] = {}
 
     def replace(self, label: str, replacements: Mapping[str, Replacement]) -> None:
         """Apply one replacement per table name, and record that the work named ``label`` is done."""
@@ -100,18 +101,18 @@ class Journal:
         for name, folders in plan["folders"].items():
             for folder in set(folders).intersection((entry / name).names()):
                 staged, target = entry / name / folder, self.tables[name].location / folder
-                files, own_files = staged.names(), self._own_files.pop(target.path, set())
+                files, own_files = set(staged.names()), self._own_files.pop(target.path, None)
                 if not target.exists():
                     staged.move_to(target)
                 elif plan["keep_old"]:
                     for file in files:
                         (staged / file).move_to(target / file)
-                    files += own_files
+                    files = None if own_files is None else files | own_files
                 else:
-                    shelf = entry / "superseded" if own_files.issuperset(target.names()) else self.retired / entry.name
+                    shelf = entry / "superseded" if own_files == set(target.names()) else self.retired / entry.name
                     target.move_to(shelf / name / folder)
                     staged.move_to(target)
-                self._own_files[target.path] = set(files)
+                self._own_files[target.path] = files
         (self.done / plan["label"]).make_folder()
 
 
