@@ -195,7 +195,8 @@ def _confirm(requests: DataFrame, texts: DataFrame, similarity: Similarity, home
         .repartitionById(homes, F.col("home").cast("int"))
         .sortWithinPartitions(F.isnotnull("partners"))
     )
-    return map_batches(arrivals, functools.partial(_compare_sets, similarity), "label bigint, other bigint")
+    # Which links span a group depends on the order of arrival. Stored by task, they cannot mix with those of a retry.
+    return materialize(map_batches(arrivals, functools.partial(_compare_sets, similarity), "one bigint, other bigint"))
 
 
 def _compare_sets(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
