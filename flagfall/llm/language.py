@@ -63,7 +63,7 @@ class LanguageModel:
         The whole text is coded, and nothing else is looked at. Ties go to the first language in the alphabet. A text
         that is null or has no letter, and any text if no language is known, is ``und`` with score 0 and null bits.
         """
-        return apply_to_texts(self._predict, _PREDICTION, F.when(text.rlike(r"\p{L}"), text), _PIECE_BYTES)
+        return apply_to_texts(self._predict, _PREDICTION, F.when(_has_letter(text), text), _PIECE_BYTES)
 
     def code_lengths(self, texts: Packed) -> np.ndarray:
         """The bits of each text, none of them empty, in each language."""
@@ -96,12 +96,19 @@ def keep_identified(
 ) -> DataFrame:
     """The rows, unchanged, whose language is determined with ``min_score`` and whose text the model can compress.
 
-    A text that even the best language codes in more bits than its plain bytes is in none of them.
+    A text that even the best language codes in more bits than its plain bytes is in none of them. A model that
+    knows no language has no grounds to reject any text that has a letter.
     """
+    if not model.languages:
+        return docs.where(_has_letter(docs["text"]))
     found = model.prediction(docs["text"])
     return docs.where((found["score"] >= min_score) & (found["bits_per_byte"] <= max_bits_per_byte))
 
 
+def _has_letter(text: Column) -> Column:
+    return text.rlike(r"\p{L}")
+
+
 def _sample(labelled: DataFrame, sample_bytes: int) -> DataFrame:
     draw = F.shiftrightunsigned(F.xxhash64("doc_id"), 1).cast("double") + 1
     stratum = F.floor(F.log2(draw) * _STRATA_PER_DOUBLING).alias("stratum")

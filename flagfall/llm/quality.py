@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from flagfall.functions.rows import computed_once, one_row_each, record
 from flagfall.llm.documents import text_or_empty
 
-WINDOW_WORDS = 8
+_DOUBLINGS = 3
+WINDOW_WORDS = 2**_DOUBLINGS
 
 _SPACE = r"\x20\x09-\x0D"
 
@@ -127,8 +128,8 @@ def _with_repeat_starts(split: DataFrame) -> DataFrame:
         return record(window=F.concat_ws(" ", F.slice(words, start + 1, WINDOW_WORDS)), start=start)
 
     rows = with_step(split, hashes=doubled(words, 1))
-    for width in (2, 4):
-        rows = with_step(rows, hashes=doubled(hashes, width))
+    for doubling in range(1, _DOUBLINGS):
+        rows = with_step(rows, hashes=doubled(hashes, 2**doubling))
     hashed = F.transform(hashes, lambda window, start: record(window=window, start=start))
     rows = with_step(rows, in_order=F.when(F.size(F.array_distinct(hashes)) < F.size(hashes), F.sort_array(hashed)))
     rows = with_step(rows, in_order=F.sort_array(F.transform(_repeated_starts(F.col("in_order")), spelled)))

@@ -42,6 +42,19 @@ def source_ownership() -> secret_scan.Ownership:
     return secret_scan.Ownership(owner=F.col("source"), repository=F.col("doc_id"))
 
 
+def encoded_with_digests(docs: DataFrame) -> DataFrame:
+    """Each document's byte-level BPE ``ids``, with their number, their digest and that of the text they decode to."""
+    tokenizer = SharedTokenizer.load(docs.sparkSession, tokenizer_path(BYTE_TOKENIZER))
+    return bpe.encode_documents(docs, tokenizer, round_trip=True).select(
+        "doc_id",
+        (F.length("ids") / ID.itemsize).cast("bigint").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+        "reused_chunks",
+        "ids",
+    )
+
+
 def warc_round_trip(spark: SparkSession, corpus: str) -> DataFrame:
     """Archive every page as WARC, with revisits for repeated payloads, and list what the files then hold."""
     path = new_folder(spark, "warc")
@@ -114,14 +127,7 @@ def personal_data_spans(spark: SparkSession, corpus: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, corpus: str) -> DataFrame:
     """Encode every document with byte-level BPE, decode it again, and give the digests of both."""
-    tokenizer = SharedTokenizer.load(spark, tokenizer_path(BYTE_TOKENIZER))
-    return bpe.encode_documents(read_table(spark, corpus, "documents"), tokenizer, round_trip=True).select(
-        "doc_id",
-        (F.length("ids") / ID.itemsize).cast("bigint").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-        "reused_chunks",
-    )
+    return encoded_with_digests(read_table(spark, corpus, "documents")).drop("ids")
 
 
 def near_duplicate_documents(spark: SparkSession, corpus: str) -> DataFrame:

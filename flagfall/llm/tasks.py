@@ -41,7 +41,7 @@ def supply_executors(spark: SparkSession) -> None:
     with zipfile.ZipFile(content, "w") as archive:
         for module in _PACKAGE.rglob("*.py"):
             archive.writestr(module.relative_to(_PACKAGE.parent).as_posix(), module.read_bytes())
-    copy = Location(spark, new_folder(spark, "code")) / "flagfall-tasks.zip"
+    copy = Location(spark, f"{new_folder(spark, 'code')}.zip")
     copy.write_bytes(content.getvalue())
     context.addPyFile(copy.uri())
     _supplied_applications.add(context.applicationId)

@@ -86,6 +86,7 @@ def test_ties_go_to_the_first_language_and_no_labels_determine_nothing(spark):
     for labelled, expected in ((docs, ("mm", 0.5)), (docs.limit(0), ("und", 0))):
         found = identify_languages(docs, LanguageModel.fit(labelled))
         assert tuples(found.select("lang_pred", "score")) == [expected] * 2
+    assert_same_rows(keep_identified(docs, LanguageModel.fit(docs.limit(0))), docs)
 
 
 def test_the_sample_is_bounded_and_keeps_every_language(spark):

@@ -49,8 +49,8 @@ def test_each_stage_takes_effect_and_clean_documents_pass_unchanged(spark, tmp_p
     corpus = write_corpus(tmp_path, documents=awkward(spark, rows), benchmark=local_frame(spark, [(1, item)], ITEMS))
 
     library = Tokenizer.from_file(queries.tokenizer_path(queries.BYTE_TOKENIZER))
-    result = tuples(corpus_pipeline.run(spark, corpus))
-    texts = [(doc_id, library.decode(np.frombuffer(ids, ID).tolist())) for doc_id, _, ids in result]
+    result = tuples(corpus_pipeline.run(spark, corpus).select("doc_id", "ids"))
+    texts = [(doc_id, library.decode(np.frombuffer(ids, ID).tolist())) for doc_id, ids in result]
     expected = clean | {203: f"{prose('careless')} [ASSIGN]"}
     assert sorted(row for row in texts if row[0] in range(100, 300)) == sorted(expected.items())
     assert sorted(doc_id for doc_id, _ in texts if doc_id in (0, 1, 2, 10, 11, 50, 51)) == [10, 50, 51, 51]
