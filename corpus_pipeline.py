@@ -7,13 +7,11 @@ the columns of the documents.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flagfall.llm import bpe
 from flagfall.llm.decontamination import drop_contaminated
 from flagfall.llm.language import LanguageModel, keep_identified
 from flagfall.llm.near_duplicates import drop_near_duplicates
-from flagfall.llm.queries import BYTE_TOKENIZER, read_table, source_ownership, tokenizer_path
+from flagfall.llm.queries import encoded_with_digests, read_table, source_ownership
 from flagfall.llm.secret_scan import redact_secrets
-from flagfall.llm.tokenizer import ID, SharedTokenizer
 from flagfall.workspace import materialize
 
 
@@ -38,9 +36,8 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's ``doc_id``, ``n_tokens`` and ``ids``, as little-endian unsigned 32-bit integers."""
-    encoded = bpe.encode_documents(docs, SharedTokenizer.load(spark, tokenizer_path(BYTE_TOKENIZER)))
-    return encoded.select("doc_id", (F.length("ids") / ID.itemsize).cast("bigint").alias("n_tokens"), "ids")
+    """Encode each text as little-endian unsigned 32-bit ``ids``, and decode those again for a digest to audit by."""
+    return encoded_with_digests(docs)
 
 
 STAGES = [
