@@ -99,7 +99,7 @@ class Journal:
     def _finish(self, entry: Location) -> None:
         plan = json.loads((entry / _PLAN).read_text())
         for name, folders in plan["folders"].items():
-            for folder in set(folders).intersection((entry / name).names()):
+            for folder in sorted(set(folders).intersection((entry / name).names())):
                 staged, target = entry / name / folder, self.tables[name].location / folder
                 files, own_files = set(staged.names()), self._own_files.pop(target.path, None)
                 if not target.exists():
