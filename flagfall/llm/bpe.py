@@ -13,7 +13,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from tokenizers import decoders
 
 from flagfall.llm.arrays import Packed
 from flagfall.llm.bloom import BloomFilter
@@ -35,7 +34,8 @@ def encode_documents(
 
     ``round_trip`` adds the ``decoded`` ids, without the second Python worker per task that a later step would need.
     """
-    _token_bytes(tokenizer.encoder)
+    if not tokenizer.encoder.is_lossless:
+        raise ValueError("the tokenizer must be byte-level and have no normalizer")
 
     def results(rows: DataFrame, encode: Callable[[Iterator[pa.RecordBatch]], Iterator[tuple]]) -> DataFrame:
         def encode_and_decode(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
@@ -80,7 +80,7 @@ def decoded(ids: Column | str, tokenizer: SharedTokenizer) -> Column:
 
 def _decode(tokenizer: SharedTokenizer, sequences: pa.Array) -> pa.Array:
     packed = Packed.of(sequences, ID)
-    tokens = Packed.of(_token_bytes(tokenizer.encoder).take(packed.data))
+    tokens = Packed.of(tokenizer.encoder.token_bytes.take(packed.data))
     texts = Packed(tokens.data, tokens.offsets[packed.offsets])
     try:
         return texts.to_binary().cast(pa.string())
@@ -95,7 +95,7 @@ def repair_joins(encoder: WordEncoder, parts: Sequence[np.ndarray]) -> np.ndarra
     have there. Windows end on word borders, across which nothing merges, so that agreement is exact.
     """
     joined = Packed.join(parts)
-    ids, tokens = joined.data, Packed.of(_token_bytes(encoder).take(joined.data))
+    ids, tokens = joined.data, Packed.of(encoder.token_bytes.take(joined.data))
     borders = np.concatenate([[0], np.searchsorted(tokens.offsets, word_borders(tokens.data)), [len(ids)]])
     repaired, done = [], 0
     for join, after in zip(joined.offsets.tolist(), np.searchsorted(borders, joined.offsets).tolist()):
@@ -112,22 +112,6 @@ def repair_joins(encoder: WordEncoder, parts: Sequence[np.ndarray]) -> np.ndarra
     return np.concatenate([*repaired, ids[done:]])
 
 
-@functools.lru_cache(maxsize=1)
-def _token_bytes(encoder: WordEncoder) -> pa.Array:
-    """The bytes of each id. Visible Latin-1 bytes are spelled as themselves, and the others from U+0100 upward."""
-    library = encoder.library
-    if library.normalizer is not None or not isinstance(library.decoder, decoders.ByteLevel):
-        raise ValueError("the tokenizer must be byte-level and have no normalizer")
-    unseen = [byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable()]
-    respelling = dict(enumerate(unseen, start=0x100))
-    added = {number: token.content.encode() for number, token in library.get_added_tokens_decoder().items()}
-    spellings = (
-        added.get(number) or library.id_to_token(number).translate(respelling).encode("latin-1")
-        for number in range(library.get_vocab_size())
-    )
-    return pa.array(spellings, pa.large_binary())
-
-
 def _shared_chunk_filter(texts: DataFrame, chunker: Chunker) -> BloomFilter:
     def hash_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for piece in text_pieces(batches):

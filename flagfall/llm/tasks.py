@@ -90,6 +90,9 @@ def map_batches(
     schema = to_arrow_schema(StructType.fromDDL(returns))
 
     def evaluate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (pa.record_batch(list(columns), schema=schema) for columns in compute(batches) if len(columns[0]))
+        yield from (pa.record_batch(list(columns), schema=schema) for columns in compute(batches) if len(columns[0]))
+        # The worker lives on, and would keep its working memory while the executor needs it for other stages.
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
 
     return rows.mapInArrow(evaluate, returns)

@@ -17,7 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, decoders
 
 from flagfall.llm.arrays import Packed, hash_spans
 
@@ -62,6 +62,25 @@ class WordEncoder:
         self._plain_word = re.compile(f" ?[{''.join(map(chr, self._spelling)).strip()}]+")
         self._forget()
 
+    def __reduce__(self) -> tuple:
+        return WordEncoder, (self.library.to_str(),)
+
+    @property
+    def is_lossless(self) -> bool:
+        return self.library.normalizer is None and isinstance(self.library.decoder, decoders.ByteLevel)
+
+    @functools.cached_property
+    def token_bytes(self) -> pa.Array:
+        """The bytes of each id. Visible Latin-1 bytes are spelled as themselves, and the others from U+0100 upward."""
+        unseen = [byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable()]
+        respelling = dict(enumerate(unseen, start=0x100))
+        added = {number: token.content.encode() for number, token in self.library.get_added_tokens_decoder().items()}
+        spellings = (
+            added.get(number) or self.library.id_to_token(number).translate(respelling).encode("latin-1")
+            for number in range(self.library.get_vocab_size())
+        )
+        return pa.array(spellings, pa.large_binary())
+
     def encode(self, texts: pa.Array) -> Packed:
         """The ids of each text. Null has none."""
         packed = Packed.of(texts)
@@ -121,29 +140,23 @@ class WordEncoder:
         return self._ids.take(entries)
 
 
-@functools.lru_cache(maxsize=1)
-def _encoder_of(definition: str) -> WordEncoder:
-    return WordEncoder(definition)
-
-
 @dataclass(frozen=True)
 class SharedTokenizer:
-    """A tokenizer file, sent to the executors once. Each of their Python workers keeps one encoder for it."""
+    """A tokenizer file, sent to the executors once. A Python worker keeps its encoder until it gets other work."""
 
-    definition: Broadcast
+    broadcast: Broadcast
     vocabulary_size: int
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> SharedTokenizer:
         """Read a local ``tokenizer.json``. One that is seen to treat a word differently among others is refused."""
-        definition = Path(path).read_text(encoding="utf-8")
-        encoder = _encoder_of(definition)
+        encoder = WordEncoder(Path(path).read_text(encoding="utf-8"))
         added_tokens = encoder.library.get_added_tokens_decoder().values()
         probe = " ".join([_PROBE, *(token.content for token in added_tokens), "a"])
         if not np.array_equal(encoder.encode(pa.array([probe])).data, encoder.encode_afresh(probe)):
             raise ValueError(f"{path} does not encode words independently of each other")
-        return cls(spark.sparkContext.broadcast(definition), encoder.library.get_vocab_size())
+        return cls(spark.sparkContext.broadcast(encoder), encoder.library.get_vocab_size())
 
     @property
     def encoder(self) -> WordEncoder:
-        return _encoder_of(self.definition.value)
+        return self.broadcast.value
