@@ -5,7 +5,7 @@ that has been following the last one (order 1), and the frequencies of all ids (
 learned, separately for each degree of confidence in the first two. The model starts empty in every block.
 
 A block is cut into *lanes* of consecutive ids. Each lane has a range coder of its own, but all lanes feed one model and
-advance together, so that a step is a few array operations. All arithmetic is in integers.
+advance together, so that a step is a few array operations. All arithmetic is exact.
 
 The bytes of a block are little-endian: ``FRC1``, the vocabulary size, the number of ids, the number of lanes, the
 CRC-32 of the ids, each lane's number of 32-bit words, all those words, and the CRC-32 of everything before.
@@ -24,8 +24,11 @@ _MAGIC = b"FRC1"
 _HEADER = struct.Struct("<4sIQII")
 _WORD = np.dtype("<u4")
 
-_LANE_IDS = 1024
-_MAX_LANES = 4096
+_LANE_IDS = 512
+_MAX_LANES = 8192
+
+# Order 1 has few contexts, and would mostly overwrite its own entries if it learned from more lanes at once.
+_ORDER_1_LANES = 1024
 
 _WEIGHT_BITS = 10
 _FREQUENCY_BITS = 20
@@ -52,14 +55,15 @@ class _Guesses:
 
     def look_up(self, contexts: np.ndarray) -> None:
         entries = self._table[contexts]
-        self._contexts, self.ids, self.confidence = contexts, entries >> 2, entries & 3
+        self._contexts, self.ids, self.confidence = contexts, entries >> 2, entries.astype(np.int8) & 3
 
     def learn(self, ids: np.ndarray) -> None:
-        surprise = ids - self.ids
-        right, unsure = surprise == 0, self.confidence == 0
-        confidence = self.confidence + (right & (self.confidence < 3)) - ~(right | unsure)
-        # Where lanes share a context, the last one's entry stays.
-        self._table[self._contexts] = (self.ids + surprise * unsure) << 2 | confidence
+        """Take the votes of the first ``len(ids)`` lanes. Where lanes share a context, the last one's entry stays."""
+        contexts, guesses, before = self._contexts[: len(ids)], self.ids[: len(ids)], self.confidence[: len(ids)]
+        surprise = ids - guesses
+        right, unsure = surprise == 0, before == 0
+        confidence = before + (right & (before < 3)).view(np.int8) - (~(right | unsure)).view(np.int8)
+        self._table[contexts] = (guesses + surprise * unsure) << 2 | confidence
 
 
 class _Model:
@@ -68,19 +72,20 @@ class _Model:
     The frequency tables have an extra symbol, ``whole``, that takes all of a range: it stands for a guessed id.
     """
 
-    def __init__(self, vocabulary: int, lanes: int):
+    def __init__(self, vocabulary: int, lanes: int, steps: int):
         self.whole = vocabulary
         self.order_2, self.order_1 = _Guesses(1 << _CONTEXT_BITS), _Guesses(vocabulary)
         self._last = self._pair = np.zeros(lanes, np.int64)
         self._cell_counts, self._id_counts = np.ones(3 * _STATES, np.int64), np.zeros(vocabulary + 1, np.int64)
-        self._steps = 0
+        self._steps, self._last_rescale = 0, 1 << (steps - 1).bit_length() >> 1
         self._rescale()
 
     def predict(self) -> np.ndarray:
         """Look up both guesses, and return each lane's first cell."""
         self.order_2.look_up(self._pair)
         self.order_1.look_up(self._last)
-        state = self.order_2.confidence << 3 | self.order_1.confidence << 1 | (self.order_2.ids == self.order_1.ids)
+        agree = (self.order_2.ids == self.order_1.ids).view(np.int8)
+        state = 8 * self.order_2.confidence + 2 * self.order_1.confidence + agree
         return (3 * state).astype(np.int64)
 
     def symbols(self, ids: np.ndarray, unguessed: np.ndarray) -> np.ndarray:
@@ -96,14 +101,15 @@ class _Model:
     def learn(self, ids: np.ndarray, cells: np.ndarray, symbols: np.ndarray) -> None:
         """Guesses adapt at every step. Weights and frequencies follow their counts whenever those have doubled."""
         self.order_2.learn(ids)
-        self.order_1.learn(ids)
-        np.add.at(self._cell_counts, cells, 1)
-        np.add.at(self._id_counts, symbols, 1)
+        self.order_1.learn(ids[:_ORDER_1_LANES])
         before, self._last = self._last, ids.astype(np.int64)
         self._pair = (before * 0x9E3779B1 >> 8) + self._last & (1 << _CONTEXT_BITS) - 1
         self._steps += 1
-        if self._steps.bit_count() == 1:
-            self._rescale()
+        if self._steps <= self._last_rescale:
+            self._cell_counts += np.bincount(cells, minlength=3 * _STATES)
+            np.add.at(self._id_counts, symbols, 1)
+            if self._steps.bit_count() == 1:
+                self._rescale()
 
     def _rescale(self) -> None:
         weights = _shares(self._cell_counts.reshape(_STATES, 3), _WEIGHT_BITS)
@@ -128,7 +134,7 @@ def encode_block(ids: np.ndarray, vocabulary: int) -> bytes:
     steps = -(-len(ids) // lanes)
     by_step = np.ascontiguousarray(np.pad(ids, (0, lanes * steps - len(ids))).reshape(lanes, steps).T, np.int32)
 
-    model = _Model(vocabulary, lanes)
+    model = _Model(vocabulary, lanes, steps)
     low, width = np.zeros(lanes, np.int64), np.full(lanes, _FULL_RANGE)
     firsts = np.arange(lanes) * (steps + 2)
     digits, cursors = np.empty(lanes * (steps + 2), np.int64), firsts.copy()
@@ -174,6 +180,12 @@ def _to_words(digits: np.ndarray) -> np.ndarray:
     return words >> 2 | np.roll(words, 1) << 30
 
 
+def _quotients(dividends: np.ndarray, divisors: np.ndarray) -> np.ndarray:
+    """Exact small quotients, sooner than by integer division: a rounded-up estimate is at most one too large."""
+    estimates = (dividends / divisors + 0.5).astype(np.int64)
+    return estimates + (dividends - estimates * divisors >> 63)
+
+
 def decode_block(block: bytes) -> np.ndarray:
     """The ids of a block. Both its bytes and the decoded ids are held against their checksums."""
     body = memoryview(block)[:-4]
@@ -182,10 +194,10 @@ def decode_block(block: bytes) -> np.ndarray:
     _, vocabulary, count, lanes, checksum = _HEADER.unpack_from(body)
     lengths, words = np.split(np.frombuffer(body, _WORD, offset=_HEADER.size), [lanes])
 
-    model = _Model(vocabulary, lanes)
+    by_step = np.empty((-(-count // lanes), lanes), np.int32)
+    model = _Model(vocabulary, lanes, len(by_step))
     cursors = offsets_of(lengths)[:-1] + 2
     above_low, width = words[cursors - 2].astype(np.int64) << 32 | words[cursors - 1], np.full(lanes, _FULL_RANGE)
-    by_step = np.empty((-(-count // lanes), lanes), np.int32)
 
     for current in by_step:
         cells = model.predict()
@@ -196,7 +208,7 @@ def decode_block(block: bytes) -> np.ndarray:
         above_low -= unit * model.weight_below[cells]
         unit = unit * model.weight[cells] >> _FREQUENCY_BITS
 
-        by_2, by_1, by_0 = model.order_2.ids, model.order_1.ids, model.id_at(above_low // unit)
+        by_2, by_1, by_0 = model.order_2.ids, model.order_1.ids, model.id_at(_quotients(above_low, unit))
         current[:] = by_2 + missed * (by_1 - by_2) + unguessed * (by_0.astype(np.int32) - by_1)
         symbols = model.symbols(current, unguessed)
         above_low -= unit * model.frequency_below[symbols]

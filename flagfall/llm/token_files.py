@@ -17,12 +17,15 @@ from pyspark.sql import functions as F
 from flagfall.llm.arrays import Packed, offsets_of
 from flagfall.llm.range_coder import decode_block, encode_block
 from flagfall.llm.tasks import map_batches, text_pieces
-from flagfall.llm.tokenizer import PIECE_BYTES, SharedTokenizer
+from flagfall.llm.tokenizer import SharedTokenizer
 from flagfall.operators.joins import broadcast_if_small
 from flagfall.session import local_frame
 
 BLOCK_IDS = 1 << 22
 
+# A task holds a block's ids anyway, so it can afford to tokenize about half a block's text at once.
+_PIECE_BYTES = 5 << 20
+
 _BLOCKS = "part int, offset bigint, n_tokens bigint, doc_ids array<bigint>, lengths array<bigint>, coded binary"
 
 # Rows of several megabytes that are already compressed: keep row groups small, and do not try to compress again.
@@ -77,7 +80,7 @@ def _fill_blocks(
     tokenizer: SharedTokenizer, block_ids: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[tuple[list[int | None], Packed]]:
     doc_ids, texts, held = [], [], 0
-    for piece in text_pieces(batches, PIECE_BYTES):
+    for piece in text_pieces(batches, _PIECE_BYTES):
         for doc_id, ids in zip(piece["doc_id"].to_pylist(), tokenizer.encoder.encode(piece["text"])):
             doc_ids.append(doc_id)
             texts.append(ids)

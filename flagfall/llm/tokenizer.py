@@ -1,8 +1,9 @@
 """Tokenizing batches of texts with the ``tokenizers`` library, which is asked about each distinct word only once.
 
-BPE never merges across a *word border*: before a space that follows a visible character, or between a letter and a
-sentence mark. A text's ids are therefore those of its words, laid end to end. Throughout this package a sequence of
-ids is a byte string of little-endian unsigned 32-bit integers, which ``numpy.frombuffer(ids, "<u4")`` reads.
+BPE never merges across a *word border*: before a space or line break that follows a visible character, after such a
+line break if a letter comes next, and between a letter and punctuation. A text's ids are therefore those of its words,
+laid end to end. Throughout this package a sequence of ids is a byte string of little-endian unsigned 32-bit integers,
+which ``numpy.frombuffer(ids, "<u4")`` reads.
 """
 
 from __future__ import annotations
@@ -32,14 +33,15 @@ _MAX_REMEMBERED_BYTES = 64 << 20
 # Latin, Greek and Cyrillic, whose letters do not combine with each other.
 _ALPHABETS = range(0x530)
 
-_MAY_BEGIN_WORD = np.array([chr(byte) in " .,;:!?" for byte in range(256)])
+# Apostrophes, and the marks that special tokens are spelled with, begin no word.
+_MAY_BEGIN_WORD = bytes(chr(byte) in ' \n.,;:!?"#$%&()*+-/=@' for byte in range(256))
 _IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
-_PROBE = "It's  a test, isn't it?\n\n 1234 5 a.b x...y camelCase Über  café; ΟΔΟΣ 語 é   \tend. "
+_PROBE = "It's  a test, isn't it?\n\n 1234 5 a.b.\nNext x...y camelCase Über  café; ΟΔΟΣ 語 é   \tend. "
 
 
 def word_borders(data: np.ndarray) -> np.ndarray:
     """Word borders in UTF-8, ascending. Those after a character that could be white space are left out."""
-    places = np.flatnonzero(_MAY_BEGIN_WORD.take(data[1:])) + 1
+    places = np.flatnonzero(np.frombuffer(data[1:].tobytes().translate(_MAY_BEGIN_WORD), bool)) + 1
     last = data.take(places - 1)
     is_border = _IS_LETTER.take(last)
     others = np.flatnonzero(~is_border)
@@ -47,8 +49,11 @@ def word_borders(data: np.ndarray) -> np.ndarray:
     # White space beyond ASCII begins with the byte C2, E1, E2 or E3.
     lead = np.where(second_last >= 0xC0, second_last, third_last)
     visible = np.where(last < 0x80, last > 0x20, ~np.isin(lead, (0xC2, 0xE1, 0xE2, 0xE3)))
-    is_border[others] = visible & (data.take(places[others]) == 0x20)
-    return places[is_border]
+    is_border[others] = visible & (data[places[others]] <= ord(" "))
+    borders = places[is_border]
+    line_starts = borders[data[borders] == ord("\n")] + 1
+    line_starts = line_starts[_IS_LETTER[data.take(line_starts, mode="clip")]]
+    return np.insert(borders, np.searchsorted(borders, line_starts), line_starts)
 
 
 class WordEncoder:

@@ -28,7 +28,7 @@ from flagfall.session import local_frame
 from tests.compare import assert_same_rows, tuples
 from tests.llm.corpus import AWKWARD_ROWS, awkward, documents, prose, stored_rows, write_corpus
 
-FRAGMENTS = [*"   \n\t.,!?;:'sAé1İΣ語😀\x00\x1c\x85\xa0́ 　", "'ll", "the", "<|endoftext|>", "<|startoftext|>"]
+FRAGMENTS = [*"   \n\t.,!?#-'sAé1İΣ語😀\x00\x1c\x85\xa0́ 　", "'ll", "the", "<|endoftext|>", "<|startoftext|>"]
 TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.characters(codec="utf-8"), max_size=30).map("".join)
 
 
@@ -118,7 +118,7 @@ def test_half_a_character_decodes_to_a_replacement(spark):
     assert_same_rows(found, [(library(BYTE_TOKENIZER).decode(half.tolist()),), ("",)])
 
 
-@pytest.mark.parametrize("count", [0, 1, 1023, 1024, 200_001])
+@pytest.mark.parametrize("count", [0, 1, 511, 512, 1023, 1024, 200_001])
 @pytest.mark.parametrize("vocabulary", [1, 3, 49_408, 2**19])
 def test_any_block_of_ids_comes_back(count, vocabulary):
     ids = np.random.default_rng(count).zipf(1.2, count) % vocabulary
