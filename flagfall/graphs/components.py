@@ -5,6 +5,7 @@ import functools
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flagfall.operators.joins import look_up
 from flagfall.workspace import materialize
 
 
@@ -14,12 +15,11 @@ def find_roots(parents: DataFrame) -> DataFrame:
     In each step a node skips to what its ancestor points at, doubling its reach. Nodes that have arrived drop out.
     """
     climbing = materialize(parents.select("node", F.col("parent").alias("root"), F.lit(False).alias("arrived")))
-    finished = []
+    finished, node_count = [], climbing.count()
     while True:
         ancestors = functools.reduce(DataFrame.union, finished, climbing).toDF("root", "beyond", "arrived")
         stepped = materialize(
-            climbing.drop("arrived")
-            .join(ancestors, "root", "left")
+            look_up(climbing.drop("arrived"), ancestors, "root", ["node"], "left", node_count)
             .select("node", F.coalesce("beyond", "root").alias("root"), "arrived")
             .fillna(True, ["arrived"])
         )
@@ -29,9 +29,9 @@ def find_roots(parents: DataFrame) -> DataFrame:
             return functools.reduce(DataFrame.union, finished).drop("arrived")
 
 
-def relabel(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
-    """Replace the nodes in a column by their roots."""
-    found = rows.join(roots.toDF(column, "_root"), column, "left")
+def _relabel(rows: DataFrame, column: str, roots: DataFrame, root_rows: int) -> DataFrame:
+    """Replace the nodes in a column by their roots, of which there are at most ``root_rows``."""
+    found = look_up(rows, roots.toDF(column, "_root"), column, rows.columns, "left", root_rows)
     return found.withColumn(column, F.coalesce("_root", column)).drop("_root")
 
 
@@ -45,8 +45,10 @@ def label_components(rows: DataFrame, column: str, links: DataFrame) -> DataFram
         ends = links.columns
         links = links.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
         links = materialize(links.where(F.col("high") != F.col("low")).distinct())
-        if links.isEmpty():
+        if not (count := links.count()):
             return rows
         roots = find_roots(links.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("parent")))
-        rows = relabel(rows, column, roots)
-        links = relabel(relabel(links, "high", roots), "low", roots)
+        rows = _relabel(rows, column, roots, count)
+        # Links that have become equal at one end must still differ in something to be spread over tasks.
+        links = links.withColumn("link", F.xxhash64("high", "low"))
+        links = _relabel(_relabel(links, "high", roots, count), "low", roots, count).drop("link")

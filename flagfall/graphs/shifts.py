@@ -14,7 +14,7 @@ from flagfall.functions import utc
 from flagfall.functions.keys import fingerprint, trip_id
 from flagfall.functions.rows import one_row_each, record
 from flagfall.functions.totals import exact_sum
-from flagfall.graphs.components import find_roots, relabel
+from flagfall.graphs.components import find_roots
 from flagfall.operators.joins import measured
 from flagfall.operators.quantiles import MEDIAN, grid_quantiles, value_counts
 from flagfall.operators.running import running_max, running_sum, with_running
@@ -74,7 +74,8 @@ def assign_shifts(clean: DataFrame, habits: ShiftHabits = ShiftHabits()) -> Data
     starts = trips.select("trip", F.unix_micros("pickup_ts").alias("chain_start"))
     turn = F.floor((F.unix_micros("pickup_ts") - F.col("chain_start")) / (habits.shift_hours * utc.HOUR * utc.MICROS))
     shift = Window.partitionBy("trip", turn).orderBy("pickup_ts")
-    chained = relabel(trips, "trip", roots).join(starts, "trip")
+    rooted = trips.join(roots.toDF("trip", "root"), "trip", "left")
+    chained = rooted.withColumn("trip", F.coalesce("root", "trip")).drop("root").join(starts, "trip")
     return chained.select(*TRIP_KEY, F.first(trip_id()).over(shift).alias("shift_id"))
 
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flagfall.functions.keys import all_of
@@ -10,6 +10,12 @@ from flagfall.workspace import checkpoint
 
 # For sides of a few fixed-width columns, where this comes to some tens of megabytes.
 MAX_BROADCAST_ROWS = 250_000
+_ROW_BYTES = 64
+
+# A key with more rows than a slice is hot. About forty rows of each slice are drawn to find that out.
+SLICE_ROWS = 10_000
+_ROWS_PER_DRAW = 256
+_MAX_HOT_KEYS = 250_000
 
 
 def broadcast_if_small(side: DataFrame, row_count: int) -> DataFrame:
@@ -23,6 +29,54 @@ def measured(side: DataFrame) -> DataFrame:
     return broadcast_if_small(side, side.count())
 
 
+def look_up(
+    rows: DataFrame,
+    side: DataFrame,
+    key: str,
+    spread_by: Sequence[str],
+    how: str = "inner",
+    side_rows: int | None = None,
+) -> DataFrame:
+    """An inner or left join in which one key may have any share of the ``rows``.
+
+    A small side is broadcast. Otherwise both are shuffled, and a hot key's rows are dealt into slices by the columns
+    ``spread_by``, which should tell them apart. Give a bound as ``side_rows`` for a side that is stored already; any
+    other is computed once and counted. The result is the same either way.
+    """
+    if how not in ("inner", "left"):
+        raise ValueError("a side that is copied to several slices allows only inner and left joins")
+    if side_rows is None:
+        side = checkpoint(side)
+        side_rows = side.count()
+    if side_rows <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(side), key, how)
+    hot = _hot_keys(rows, key, spread_by)
+    if hot is None:
+        return rows.join(side.hint("merge"), key, how)
+    rows, side = (join_null_safe(each, F.broadcast(hot), [key], "left") for each in (rows, side))
+    slices = F.coalesce("_slices", F.lit(1))
+    # A hash and no random number, so that a retried task sends each row where the lost one did.
+    dealt = rows.withColumn("_slice", F.pmod(F.xxhash64(*spread_by), slices)).drop("_slices")
+    copied = side.withColumn("_slice", F.explode(F.sequence(F.lit(0), slices - 1))).drop("_slices")
+    return dealt.join(copied.hint("merge"), [key, "_slice"], how).drop("_slice")
+
+
+def size_in_rows(side: DataFrame, further_bytes: Column) -> int:
+    """What a side with a column of varying width counts as against the broadcast limit."""
+    return side.agg(F.sum(1 + F.ceil(further_bytes / _ROW_BYTES))).first()[0] or 0
+
+
+def _hot_keys(rows: DataFrame, key: str, spread_by: Sequence[str]) -> DataFrame | None:
+    """The keys that need several ``_slices``, if any. Slices grow so that these are few enough to broadcast."""
+    drawn = rows.where(F.pmod(F.hash(*spread_by), _ROWS_PER_DRAW) == 0)
+    estimated = drawn.groupBy(key).agg((F.count("*") * _ROWS_PER_DRAW).alias("_rows"))
+    large = checkpoint(estimated.where(F.col("_rows") > SLICE_ROWS))
+    if not (total := large.agg(F.sum("_rows")).first()[0]):
+        return None
+    slice_rows = max(SLICE_ROWS, total / _MAX_HOT_KEYS)
+    return large.select(key, F.ceil(F.col("_rows") / slice_rows).alias("_slices")).where("_slices > 1")
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on equally named columns where null equals null. The result has the left side's key columns."""
     renamed = {name: f"_right_{name}" for name in keys}
