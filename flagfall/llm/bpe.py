@@ -19,6 +19,7 @@ from flagfall.llm.bloom import BloomFilter
 from flagfall.llm.chunking import Chunker, digests
 from flagfall.llm.tasks import apply_to_texts, map_batches, text_pieces
 from flagfall.llm.tokenizer import ID, PIECE_BYTES, SharedTokenizer, WordEncoder, word_borders
+from flagfall.operators.joins import look_up, size_in_rows
 from flagfall.workspace import materialize, scratch
 
 _ENCODED = "doc_id bigint, ids binary, reused_chunks int"
@@ -63,9 +64,9 @@ def encode_documents(
         .dropDuplicates(["digest"])
         .select("digest", encoded.alias("ids"))
     )
+    uses = divided.select("number", F.posexplode("digests").alias("place", "digest"))
     reused = (
-        divided.select("number", F.posexplode("digests").alias("place", "digest"))
-        .join(dictionary, "digest")
+        look_up(uses, dictionary, "digest", ["number"], side_rows=size_in_rows(dictionary, F.length("ids")))
         .groupBy("number")
         .agg(F.sort_array(F.collect_list(F.struct("place", "ids")))["ids"].alias("chunk_ids"))
     )

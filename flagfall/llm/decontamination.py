@@ -21,7 +21,7 @@ from flagfall.llm.arrays import Packed, hash_windows, hash_words, offsets_of, ra
 from flagfall.llm.bloom import BloomFilter
 from flagfall.llm.documents import ROW_KEY, join_by_row_key, row_key
 from flagfall.llm.tasks import apply_to_texts, map_batches, text_pieces
-from flagfall.operators.joins import broadcast_if_small, measured
+from flagfall.operators.joins import look_up, measured, size_in_rows
 from flagfall.workspace import materialize
 
 _IN_WORD = np.array([byte > 127 or chr(byte).isalnum() for byte in range(256)])
@@ -82,12 +82,12 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = Sp
         )
     )
     alignments = (
-        _seed_rows(passages, seeds, wanted)
-        .join(broadcast_if_small(item_seeds, item_seeds.count()), "seed")
+        look_up(_seed_rows(passages, seeds, wanted), item_seeds, "seed", ["number"], side_rows=item_seeds.count())
         .select("number", "item", (F.col("place") - F.col("item_place")).alias("shift"))
         .distinct()
     )
-    aligned = alignments.join(passages, "number").join(items.toDF("item_id", "item_text", "item"), "item")
+    item_texts, item_rows = items.toDF("item_id", "item_text", "item"), size_in_rows(items, 8 * F.size("words"))
+    aligned = look_up(alignments.join(passages, "number"), item_texts, "item", ["number"], side_rows=item_rows)
     return _verify(aligned, seeds).distinct()
 
 

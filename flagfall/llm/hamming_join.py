@@ -21,7 +21,7 @@ from flagfall.llm.arrays import Packed, mix, odd_constants, offsets_of
 from flagfall.llm.bloom import BloomFilter
 from flagfall.llm.minhash import SYMBOL
 from flagfall.llm.tasks import map_batches
-from flagfall.operators.joins import broadcast_if_small, measured
+from flagfall.operators.joins import look_up
 from flagfall.workspace import materialize
 
 _SIGNATURES_AT_ONCE = 1024
@@ -70,7 +70,7 @@ def bucket_members(nodes: DataFrame, index: HammingIndex) -> DataFrame:
         return map_batches(nodes.select("node", "signature"), file, "bucket bigint, node bigint")
 
     sizes = materialize(filed(None).groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"))
-    return filed(BloomFilter.of(sizes, "bucket")).join(broadcast_if_small(sizes, sizes.count()), "bucket")
+    return look_up(filed(BloomFilter.of(sizes, "bucket")), sizes, "bucket", ["node"], side_rows=sizes.count())
 
 
 def close_pairs(members: DataFrame, nodes: DataFrame, index: HammingIndex, homes: int = 1) -> DataFrame:
@@ -98,10 +98,10 @@ def close_pairs(members: DataFrame, nodes: DataFrame, index: HammingIndex, homes
     strip = F.when(is_main, other_strips + F.pmod(draw, main_strips)).otherwise(F.pmod(draw, other_strips))
     faced = F.sequence(F.lit(0), F.when(is_main, other_strips).otherwise(other_strips + main_strips) - 1)
     tiles = (
-        labelled.join(measured(mixed), "bucket")
+        look_up(labelled, mixed, "bucket", ["node"])
         .select("bucket", "node", "label", "signature", strip.alias("strip"), F.explode(faced).alias("faced"))
         .withColumns({"low": F.least("strip", "faced"), "high": F.greatest("strip", "faced")})
-        # Without this, the tiles of a bucket would stay in the one task to which a shuffled join brings it.
+        # Without this, the tiles of a bucket could stay in the one task to which a shuffled join brings it.
         .repartition("bucket", "low", "high")
         .groupBy("bucket", "low", "high")
         .agg(F.sort_array(F.collect_list(F.struct("strip", "node", "label", "signature"))).alias("members"))

@@ -29,7 +29,7 @@ from flagfall.llm.documents import ROW_KEY, join_by_row_key, row_key
 from flagfall.llm.hamming_join import HammingIndex, bucket_members, close_pairs
 from flagfall.llm.minhash import are_similar, shingle_sets, signatures
 from flagfall.llm.tasks import map_batches, text_pieces
-from flagfall.operators.joins import broadcast_if_small, measured
+from flagfall.operators.joins import broadcast_if_small, look_up, measured
 from flagfall.workspace import materialize
 
 
@@ -104,8 +104,8 @@ def _with_survivors(docs: DataFrame, similarity: Similarity) -> DataFrame:
         .select("set_hash", "least", F.coalesce("label", "node").alias("label"))
     )
     survivors = labelled.groupBy("label").agg(F.min("least")["row_key"].alias("survivor"))
-    by_set = labelled.join(measured(survivors), "label").select("set_hash", "survivor")
-    grouped = sketches.join(measured(by_set), "set_hash", "left")
+    by_set = look_up(labelled, survivors, "label", ["set_hash"]).select("set_hash", "survivor")
+    grouped = look_up(sketches, by_set, "set_hash", ["row_key"], "left")
     return grouped.select("row_key", "n_shingles", F.coalesce("survivor", "row_key").alias("survivor"))
 
 
@@ -135,7 +135,7 @@ def _connect(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataF
 
     centres = members.groupBy("bucket").agg(F.max(F.struct("centrality", "node"))["node"].alias("centre"))
     stars = (
-        members.join(measured(centres), "bucket")
+        look_up(members, centres, "bucket", ["node"])
         .where("node != centre")
         .groupBy("centre", F.col("node") % homes)
         .agg(F.collect_set("node").alias("partners"))
@@ -170,14 +170,15 @@ def _thin_crowds(members: DataFrame, texts: DataFrame, similarity: Similarity) -
     shingles = map_batches(in_crowds, explode, "shingle bigint, node bigint, label bigint")
     spread = shingles.groupBy("shingle").agg((F.min("label") < F.max("label")).alias("is_foreign"))
     counts = materialize(
-        shingles.join(measured(spread.where("is_foreign")), "shingle", "left")
+        look_up(shingles, spread.where("is_foreign"), "shingle", ["node"], "left")
         .groupBy("node")
         .agg(F.count("*").alias("n_shingles"), F.count("is_foreign").alias("foreign"))
     )
     counted = crowds.join(counts, "node")
-    smallest = measured(counted.groupBy("bucket").agg(F.min("n_shingles").alias("smallest")))
+    smallest = counted.groupBy("bucket").agg(F.min("n_shingles").alias("smallest"))
     least_union = F.col("n_shingles") + F.greatest(F.col("smallest") - F.col("foreign"), F.lit(0))
-    hopeful = counted.join(smallest, "bucket").where(100 * F.col("foreign") >= similarity.percent * least_union)
+    may_link = 100 * F.col("foreign") >= similarity.percent * least_union
+    hopeful = look_up(counted, smallest, "bucket", ["node"]).where(may_link)
     return others.union(materialize(hopeful.select("bucket", "node")))
 
 

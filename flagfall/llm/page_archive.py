@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from flagfall.functions.rows import computed_once
 from flagfall.llm.warc_source import read_warc, write_warc
-from flagfall.operators.joins import measured
+from flagfall.operators.joins import look_up
 from flagfall.workspace import materialize
 
 PAGE_ID_FIELD = "Page-ID"
@@ -42,7 +42,7 @@ def archive_pages(
     is_revisit = F.col("page_id") > F.col("original_id")
     date = (captured_at or dt.datetime.now(dt.UTC)).astimezone(dt.UTC)
     records = (
-        captures.join(measured(originals), "content", "left")
+        look_up(captures, originals, "content", ["page_id", "url"], "left")
         .select("*", _payload_sha1())
         .select(
             F.when(is_revisit, "revisit").otherwise("response").alias("record_type"),
@@ -75,12 +75,11 @@ def list_archived_pages(spark: SparkSession, path: str) -> DataFrame:
         .drop("sha1")
     )
     originals = responses.select("record_id", F.col("page_id").alias("refers_to"), "payload_bytes", "payload_digest")
-    revisits = (
-        read_warc(spark, path, [*shared, "refers_to"], where="record_type = 'revisit'")
-        .select(*page, F.col("refers_to").alias("record_id"))
-        .join(measured(originals.distinct()), "record_id", "left")
-    )
-    return responses.unionByName(revisits, allowMissingColumns=True).select(
+    scanned = read_warc(spark, path, [*shared, "refers_to"], where="record_type = 'revisit'")
+    revisits = materialize(scanned.select(*page, F.col("refers_to").alias("record_id")))
+    revisited = originals.distinct().join(revisits.select("record_id").distinct(), "record_id", "semi")
+    resolved = look_up(revisits, revisited, "record_id", ["page_id", "target_uri"], "left")
+    return responses.unionByName(resolved, allowMissingColumns=True).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", F.col("target_uri").alias("url")
     )
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from flagfall.llm.spans import SPAN_FIELDS, redacted
 from flagfall.llm.tasks import apply_to_texts
-from flagfall.operators.joins import measured
+from flagfall.operators.joins import look_up
 from flagfall.workspace import materialize
 
 EXAMPLE, LIVE, WEAK = "example", "live", "weak"
@@ -98,7 +98,7 @@ def _with_secrets(docs: DataFrame, carried: Column, ownership: Ownership) -> Dat
     widespread = (F.col("owners") >= ownership.min_owners) & (F.col("repositories") >= ownership.min_repositories)
     secret = F.struct("kind", "start", "end", "owners", "repositories", "verdict").alias("secret")
     reported = (
-        candidates.join(measured(spread), "fingerprint")
+        look_up(candidates, spread, "fingerprint", ["number"])
         .withColumn("verdict", F.when(widespread, EXAMPLE).when(F.col("looks_random"), LIVE).otherwise(WEAK))
         .where(F.col("kind").isin(*BASE_KINDS) | (F.col("verdict") == LIVE))
         .groupBy("number")
