@@ -73,12 +73,15 @@ def bucket_members(nodes: DataFrame, index: HammingIndex) -> DataFrame:
     return look_up(filed(BloomFilter.of(sizes, "bucket")), sizes, "bucket", ["node"], side_rows=sizes.count())
 
 
-def close_pairs(members: DataFrame, nodes: DataFrame, index: HammingIndex, homes: int = 1) -> DataFrame:
+def close_pairs(members: DataFrame, nodes: DataFrame, index: HammingIndex, homes: int = 1, slack: int = 0) -> DataFrame:
     """All pairs within the radius whose nodes differ in their ``label``, each once, as a ``node`` and its ``partners``.
 
     The partners in a row are equal modulo ``homes``. A bucket is cut into strips of about ``tile_side`` members, and
     each pair of strips is a tile that any task can compare. The bucket's commonest label has strips of its own, which
     are never paired with each other: a large group that is already connected costs in proportion to its size.
+
+    Pairs up to ``slack`` symbols beyond the radius are given too if they share a bucket. Nearly all of them do, since
+    the radius is the worst case, in which the errors are spread evenly over the chunks.
     """
     labelled = members.select("bucket", "node").join(nodes.select("node", "label", "signature"), "node")
     mixed = (
@@ -107,7 +110,8 @@ def close_pairs(members: DataFrame, nodes: DataFrame, index: HammingIndex, homes
         .agg(F.sort_array(F.collect_list(F.struct("strip", "node", "label", "signature"))).alias("members"))
         .where(F.size("members") > 1)
     )
-    return map_batches(tiles, functools.partial(_compare_tiles, index, homes), "node bigint, partners array<bigint>")
+    compare = functools.partial(_compare_tiles, index, homes, index.radius + slack)
+    return map_batches(tiles, compare, "node bigint, partners array<bigint>")
 
 
 def _file_signatures(
@@ -121,7 +125,7 @@ def _file_signatures(
             yield buckets[chosen], piece["node"].take(chosen // len(index.probes))
 
 
-def _compare_tiles(index: HammingIndex, homes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+def _compare_tiles(index: HammingIndex, homes: int, reach: int, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     for batch in batches:
         members = batch["members"].flatten()
         strips, nodes, labels = (members.field(name).to_numpy() for name in ("strip", "node", "label"))
@@ -130,7 +134,7 @@ def _compare_tiles(index: HammingIndex, homes: int, batches: Iterator[pa.RecordB
         tiles = zip(*(batch[name].to_numpy() for name in ("bucket", "low", "high")))
         for (start, end), (bucket, low, high) in zip(edges, tiles):
             left, right = (start + np.flatnonzero(strips[start:end] == strip) for strip in (low, high))
-            close = _distances(signatures[left], signatures[right]) <= index.radius
+            close = _distances(signatures[left], signatures[right]) <= reach
             close &= labels[left, None] != labels[right]
             rows, columns = np.nonzero(np.triu(close) if low == high else close)
             if len(rows):

@@ -7,9 +7,9 @@
 4. Crowded buckets, such as those of a common header, lose the members that provably have no further link in them.
 5. The Hamming join finds all pairs within its radius that are not connected yet, and those are compared too.
 
-Every link is confirmed on the full shingle sets. The default radius of 47 in 120 symbols lies 3.7 standard deviations
-beyond the mean distance at a similarity of 0.75: about 2 in 10,000 such pairs are outside it, and under 1 in a million
-at 0.80.
+Every link is confirmed on the full shingle sets. At a similarity of exactly 0.75, signatures differ in 30 of their 120
+symbols on average. No pair is missed up to the default radius of 47, and those that meet in a bucket are compared up to
+57. About 3 in 100 million such pairs lie further apart.
 """
 
 import functools
@@ -38,7 +38,8 @@ class Similarity:
     """Documents are linked if the Jaccard similarity of their word shingles is at least ``percent``.
 
     ``home_bytes`` is about how much text a task keeps at hand while it confirms links. A bucket with more than
-    ``crowd_size`` members is thinned out before its pairs are compared. Neither changes the result.
+    ``crowd_size`` members is thinned out before its pairs are compared. Neither changes the result. Texts are also
+    compared if their signatures share a bucket and are up to ``slack`` symbols beyond the index's radius.
     """
 
     shingle_words: int = 5
@@ -46,6 +47,7 @@ class Similarity:
     index: HammingIndex = HammingIndex()
     home_bytes: int = 32 << 20
     crowd_size: int = 2048
+    slack: int = 10
 
     def __post_init__(self):
         mean = self.index.symbols * (1 - self.percent / 100)
@@ -146,7 +148,8 @@ def _connect(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataF
 
     labels = partly.select("node", "label")
     texts = texts.join(measured(labels), "node")
-    candidates = close_pairs(_thin_crowds(members, texts, similarity), partly, similarity.index, homes)
+    thinned = _thin_crowds(members, texts, similarity)
+    candidates = close_pairs(thinned, partly, similarity.index, homes, similarity.slack)
     return label_components(labels, "label", confirmed(candidates, texts))
 
 

@@ -4,11 +4,13 @@ import itertools
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from flagfall.llm import bloom, queries
+from flagfall.llm.arrays import Packed
 from flagfall.llm.hamming_join import HammingIndex, bucket_members, close_pairs
-from flagfall.llm.minhash import SYMBOL
+from flagfall.llm.minhash import SYMBOL, shingle_sets, signatures
 from flagfall.llm.near_duplicates import Similarity, drop_near_duplicates, group_near_duplicates
 from flagfall.operators import joins
 from flagfall.session import local_frame
@@ -63,6 +65,17 @@ def test_chains_crowds_borderline_pairs_and_awkward_rows_without_any_broadcast(s
     assert_same_rows(found, groups_by_hand(AWKWARD_ROWS + rows))
 
 
+def test_links_at_the_threshold_are_found_even_if_their_signatures_are_beyond_the_radius(spark):
+    index = HammingIndex()
+    pairs = [[" ".join(f"w{n}x{place}" for place in range(words)) for words in (44, 34)] for n in range(40_000)]
+    ours, theirs = (signatures(Packed.join(shingle_sets(pa.array(side), 5)), index.symbols) for side in zip(*pairs))
+    unlucky = np.flatnonzero((ours != theirs).sum(axis=1) > index.radius)
+    assert 0 < len(unlucky) < 30
+    rows = list(enumerate(text for n in unlucky for text in pairs[n]))
+    found = group_near_duplicates(documents(spark, rows)).select("doc_id", "component_id")
+    assert_same_rows(found, [(doc_id, doc_id - doc_id % 2) for doc_id, _ in rows])
+
+
 def test_the_sample_corpus(spark, city_archive):
     assert_same_rows(queries.near_duplicate_documents(spark, city_archive), groups_by_hand(stored_rows(city_archive)))
 
