@@ -30,10 +30,14 @@ def _local_root() -> tempfile.TemporaryDirectory:
     return tempfile.TemporaryDirectory(prefix="flagfall-", ignore_cleanup_errors=True)
 
 
+def application_folder(spark: SparkSession) -> str:
+    """The parent of all of an application's working folders, so that they can be expired together."""
+    return f"{shared_root(spark).rstrip('/')}/flagfall-{spark.sparkContext.applicationId}"
+
+
 def new_folder(spark: SparkSession, label: str) -> str:
-    """The path of a folder that no other run uses. An application's folders share a parent, to be expired together."""
-    parent = _interim_root.get() or f"{shared_root(spark).rstrip('/')}/flagfall-{spark.sparkContext.applicationId}"
-    return f"{parent}/{label}-{uuid.uuid4().hex}"
+    """The path of a folder that no other run uses. Within ``result_of``, it lasts only as long as that call."""
+    return f"{_interim_root.get() or application_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
