@@ -22,7 +22,7 @@ from flagfall.llm.bloom import BloomFilter
 from flagfall.llm.documents import ROW_KEY, join_by_row_key, row_key
 from flagfall.llm.tasks import apply_to_texts, map_batches, text_pieces
 from flagfall.operators.joins import look_up, measured, size_in_rows
-from flagfall.workspace import materialize
+from flagfall.workspace import materialize, result_of
 
 _IN_WORD = np.array([byte > 127 or chr(byte).isalnum() for byte in range(256)])
 
@@ -69,6 +69,10 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = Sp
     Texts of any length are searched whole, and null or empty ones overlap nothing. Repeated rows on either side count
     once, null ids are reported as they are, and other columns are ignored.
     """
+    return result_of(lambda: _overlaps(docs, benchmark, seeds))
+
+
+def _overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds) -> DataFrame:
     item_words = apply_to_texts(_word_lists, "array<bigint>", "text").alias("words")
     items = _numbered(benchmark.select("item_id", item_words))
     item_seeds = materialize(_seed_rows(items, seeds).toDF("item", "item_place", "seed"))

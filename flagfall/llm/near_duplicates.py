@@ -30,7 +30,7 @@ from flagfall.llm.hamming_join import HammingIndex, bucket_members, close_pairs
 from flagfall.llm.minhash import are_similar, shingle_sets, signatures
 from flagfall.llm.tasks import map_batches, text_pieces
 from flagfall.operators.joins import broadcast_if_small, look_up, measured
-from flagfall.workspace import materialize
+from flagfall.workspace import materialize, result_of
 
 
 @dataclass(frozen=True)
@@ -64,15 +64,14 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()
     columns are ignored.
     """
     doc_id, component_id = F.col("row_key.doc_id"), F.col("survivor.doc_id")
-    return _with_survivors(docs, similarity).select(
+    return result_of(lambda: _with_survivors(docs, similarity)).select(
         doc_id, "n_shingles", component_id.alias("component_id"), doc_id.eqNullSafe(component_id).alias("kept")
     )
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One unchanged row of each group of ``group_near_duplicates``, even where several rows have its least id."""
-    rows = _with_survivors(docs, similarity).where("n_shingles > 0").withColumn("kept", F.expr("row_key = survivor"))
-    surplus = materialize(rows.groupBy("row_key", "kept").count().where("NOT kept OR count > 1"))
+    surplus = result_of(lambda: _surplus_rows(docs, similarity))
     single = join_by_row_key(docs, broadcast_if_small(surplus, surplus.count()), "anti")
     repeated = surplus.where("kept")
     if not (count := repeated.count()):
@@ -81,6 +80,12 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return single.union(copies.groupBy(row_key(copies)).agg(F.first(F.struct("*")).alias("row")).select("row.*"))
 
 
+def _surplus_rows(docs: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each ``row_key`` of which a row must go, and whether one of its rows is ``kept``."""
+    rows = _with_survivors(docs, similarity).where("n_shingles > 0").withColumn("kept", F.expr("row_key = survivor"))
+    return rows.groupBy("row_key", "kept").count().where("NOT kept OR count > 1")
+
+
 def _with_survivors(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """Every row's ``row_key`` and ``n_shingles``, and the key of the ``survivor`` of its group."""
     sketches = materialize(

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from flagfall.llm.spans import SPAN_FIELDS, redacted
 from flagfall.llm.tasks import apply_to_texts
 from flagfall.operators.joins import look_up
-from flagfall.workspace import materialize
+from flagfall.workspace import materialize, result_of
 
 EXAMPLE, LIVE, WEAK = "example", "live", "weak"
 
@@ -71,12 +71,15 @@ def find_secrets(docs: DataFrame, ownership: Ownership) -> DataFrame:
 
 
 def redact_secrets(docs: DataFrame, ownership: Ownership) -> DataFrame:
-    """All rows and columns, with a marker in the ``text`` for each secret of ``find_secrets`` that is no example."""
+    """All rows and columns, with a marker in the ``text`` for each secret of ``find_secrets`` that is no example.
+
+    No copy of a text as it was before stays behind in working storage.
+    """
     suspect = apply_to_texts(_may_hold_secret, "boolean", docs["text"])
     to_hide = F.filter("secrets", lambda secret: secret["verdict"] != EXAMPLE)
     cleaned = F.col("carried").withField("text", redacted(F.col("carried.text"), to_hide)).alias("row")
-    suspects = _with_secrets(docs.where(suspect), F.struct("*"), ownership)
-    return docs.where(~suspect).union(suspects.select(cleaned).select("row.*"))
+    suspects = result_of(lambda: _with_secrets(docs.where(suspect), F.struct("*"), ownership).select(cleaned))
+    return docs.where(~suspect).union(suspects.select("row.*"))
 
 
 def _with_secrets(docs: DataFrame, carried: Column, ownership: Ownership) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import io
 import itertools
+import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from pathlib import Path
@@ -15,7 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from flagfall.sources.files import Location
-from flagfall.workspace import new_folder
+from flagfall.workspace import application_folder
 
 # Working arrays take some tens of times the text that they describe. At this size they stay near the processor.
 PIECE_BYTES = 1 << 19
@@ -41,7 +42,8 @@ def supply_executors(spark: SparkSession) -> None:
     with zipfile.ZipFile(content, "w") as archive:
         for module in _PACKAGE.rglob("*.py"):
             archive.writestr(module.relative_to(_PACKAGE.parent).as_posix(), module.read_bytes())
-    copy = Location(spark, f"{new_folder(spark, 'code')}.zip")
+    # An executor that replaces a lost one fetches this too, so it must outlast every operator's interim tables.
+    copy = Location(spark, f"{application_folder(spark)}/code-{uuid.uuid4().hex}.zip")
     copy.write_bytes(content.getvalue())
     context.addPyFile(copy.uri())
     _supplied_applications.add(context.applicationId)

@@ -3,10 +3,12 @@
 import inspect
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from flagfall import workspace
 from flagfall.llm import queries
 from flagfall.llm.tokenizer import ID
 from flagfall.session import local_frame
@@ -36,6 +38,14 @@ def test_an_empty_corpus_gives_no_rows(spark, empty_corpus, query):
     assert query(spark, empty_corpus).collect() == []
 
 
+def test_hiding_secrets_leaves_none_in_working_storage(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(workspace, "application_folder", lambda _: str(tmp_path))
+    hidden = corpus_pipeline.hide_secrets(spark, documents(spark, [(1, "my token=m4d3up7Qx")]), str(tmp_path))
+    assert tuples(hidden.select("text")) == [("my [ASSIGN]",)]
+    stored = str([pq.read_table(file).to_pylist() for file in tmp_path.rglob("*.parquet")])
+    assert "[ASSIGN]" in stored and "m4d3up7Qx" not in stored
+
+
 def test_each_stage_takes_effect_and_clean_documents_pass_unchanged(spark, tmp_path):
     item = prose("item", 20)
     clean = {100 + n: prose(n, lang="aa" if n % 2 else "bb") for n in range(20)}
