@@ -43,8 +43,8 @@ class LanguageModel:
         """Learn from the ``text`` and ``lang`` of rows that have both, with contexts of up to ``order`` bytes.
 
         ``sample_bytes`` bounds the training text, and with it the model that is broadcast. The languages get equal
-        shares, filled with whole documents drawn by the hash of their ``doc_id``; the last draw may pass a share by a
-        few percent or one document. Copies of a text count once. Without any such row the model knows no language.
+        shares, filled with whole texts drawn by their hash; the last draw may pass a share by a few percent or one
+        text. Copies of a text count once, and ids play no part. Without any such row the model knows no language.
         """
         if not 0 <= order <= MAX_ORDER:
             raise ValueError(f"order must be between 0 and {MAX_ORDER}")
@@ -110,10 +110,11 @@ def _has_letter(text: Column) -> Column:
 
 
 def _sample(labelled: DataFrame, sample_bytes: int) -> DataFrame:
-    draw = F.shiftrightunsigned(F.xxhash64("doc_id"), 1).cast("double") + 1
+    draw = F.shiftrightunsigned(F.xxhash64("text"), 1).cast("double") + 1
     stratum = F.floor(F.log2(draw) * _STRATA_PER_DOUBLING).alias("stratum")
     rows = labelled.select("lang", "text", stratum).where("lang IS NOT NULL AND text != ''")
-    sizes = checkpoint(rows.groupBy("lang", "stratum").agg(F.sum(F.octet_length("text")).alias("bytes")))
+    texts = rows.select("lang", "stratum", F.xxhash64("text"), F.octet_length("text").alias("bytes")).distinct()
+    sizes = checkpoint(texts.groupBy("lang", "stratum").agg(F.sum("bytes").alias("bytes")))
     share = sample_bytes / max(sizes.select("lang").distinct().count(), 1)
     bytes_before = F.sum("bytes").over(Window.partitionBy("lang").orderBy("stratum")) - F.col("bytes")
     drawn = sizes.withColumn("bytes_before", bytes_before).where(F.col("bytes_before") < share)

@@ -93,3 +93,12 @@ def test_the_sample_is_bounded_and_keeps_every_language(spark):
     model = LanguageModel.fit(documents(spark, [*LABELLED, (1, "rare", "dd")]), sample_bytes=8000)
     trained = [tree.levels[0].counts.sum() for tree in model.trees.value]
     assert all(2000 <= size <= 4000 for size in trained[:3]) and trained[3] == 4
+
+
+def test_null_ids_and_a_hot_group_of_copies_change_nothing_in_the_sample(spark):
+    def learned(rows) -> list[list[int]]:
+        model = LanguageModel.fit(documents(spark, rows), sample_bytes=8000)
+        return [tree.levels[0].counts.tolist() for tree in model.trees.value]
+
+    nameless = [(None, text, lang) for _, text, lang in LABELLED]
+    assert learned(nameless + nameless[:30] * 50) == learned(LABELLED)
