@@ -75,7 +75,7 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = Sp
 def _overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds) -> DataFrame:
     item_words = apply_to_texts(_word_lists, "array<bigint>", "text").alias("words")
     items = _numbered(benchmark.select("item_id", item_words))
-    item_seeds = materialize(_seed_rows(items, seeds).toDF("item", "item_place", "seed"))
+    item_seeds = materialize(_seed_rows(items, seeds).toDF("item", "item_words", "item_place", "seed"))
     wanted = BloomFilter.of(item_seeds, "seed")
 
     passages = _numbered(
@@ -85,14 +85,8 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds) -> Data
             f"row_key {ROW_KEY}, first_word bigint, words array<bigint>",
         )
     )
-    alignments = (
-        look_up(_seed_rows(passages, seeds, wanted), item_seeds, "seed", ["number"], side_rows=item_seeds.count())
-        .select("number", "item", (F.col("place") - F.col("item_place")).alias("shift"))
-        .distinct()
-    )
-    item_texts, item_rows = items.toDF("item_id", "item_text", "item"), size_in_rows(items, 8 * F.size("words"))
-    aligned = look_up(alignments.join(passages, "number"), item_texts, "item", ["number"], side_rows=item_rows)
-    return _verify(aligned, seeds).distinct()
+    hits = look_up(_seed_rows(passages, seeds, wanted), item_seeds, "seed", ["number"], side_rows=item_seeds.count())
+    return _verify(_align(hits, passages, items), seeds).distinct()
 
 
 def flag_contaminated(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = SpacedSeeds()) -> DataFrame:
@@ -138,9 +132,10 @@ def _seed_rows(numbered: DataFrame, seeds: SpacedSeeds, wanted: BloomFilter | No
             words = Packed(lists.flatten().to_numpy().view(np.uint64), offsets_of(lists.value_lengths().to_numpy()))
             for positions, hashes in seeds.hash(words, wanted):
                 rows = words.owners(positions)
-                yield batch["number"].take(rows), positions - words.offsets[rows], hashes
+                yield batch["number"].take(rows), words.lengths[rows], positions - words.offsets[rows], hashes
 
-    return map_batches(numbered.select("number", "words"), explode, "number bigint, place int, seed bigint")
+    columns = "number bigint, n_words int, place int, seed bigint"
+    return map_batches(numbered.select("number", "words"), explode, columns)
 
 
 def _passages_around_hits(
@@ -162,22 +157,36 @@ def _passages_around_hits(
         yield piece["row_key"].take(rows), starts - words.offsets[rows], passages.to_lists()
 
 
+def _align(hits: DataFrame, passages: DataFrame, items: DataFrame) -> DataFrame:
+    """Each way in which the hits lay an item over a passage, with only the words of both that then face each other.
+
+    A document that holds a whole benchmark is one long passage, which must not be copied once per item.
+    """
+    place, item_place = F.col("place"), F.col("item_place")
+    before = F.least(place, item_place)
+    after = F.least(F.col("n_words") - place, F.col("item_words") - item_place)
+    extent = {"skipped": place - before, "item_skipped": item_place - before, "length": before + after}
+    alignments = hits.withColumns(extent).select("number", "item", "item_words", *extent).distinct()
+
+    with_words = alignments.join(passages, "number").withColumn("words", F.expr("slice(words, skipped + 1, length)"))
+    item_texts, item_rows = items.toDF("item_id", "item_text", "item"), size_in_rows(items, 8 * F.size("words"))
+    with_both = look_up(with_words, item_texts, "item", ["number"], side_rows=item_rows)
+    return with_both.withColumn("item_text", F.expr("slice(item_text, item_skipped + 1, length)"))
+
+
 def _verify(aligned: DataFrame, seeds: SpacedSeeds) -> DataFrame:
-    """Lay each item ``shift`` words into its passage, and keep it if some window there has few enough differences."""
-    agrees, matched, item_words = F.col("agrees"), F.col("matched"), F.size("item_text")
-    skipped, item_skipped = F.greatest("shift", F.lit(0)), F.greatest(-F.col("shift"), F.lit(0))
-    length = F.least(F.size("words") - skipped, item_words - item_skipped)
+    """Keep the alignments in which some window has few enough differences."""
+    agrees, matched, item_words, skipped, length = map(F.col, ("agrees", "matched", "item_words", "skipped", "length"))
     window = F.least(item_words, F.lit(seeds.window))
     allowed = F.when(item_words >= seeds.window, seeds.substitutions).otherwise(0)
 
     def is_overlap(start: Column) -> Column:
         return F.size(F.array_remove(F.slice(agrees, start + 1, window), True)) <= allowed
 
-    facing = F.slice("words", skipped + 1, length), F.slice("item_text", item_skipped + 1, length)
     starts = F.filter(F.when(length >= window, F.sequence(F.lit(0), length - window)), is_overlap)
     covered = F.array_distinct(F.flatten(F.transform(starts, lambda start: F.sequence(start, start + window - 1))))
     return (
-        aligned.select("*", computed_once(agrees=F.zip_with(*facing, lambda ours, theirs: ours == theirs)))
+        aligned.select("*", computed_once(agrees=F.zip_with("words", "item_text", lambda ours, theirs: ours == theirs)))
         .select("*", computed_once(matched=F.filter(covered, lambda place: F.get(agrees, place))))
         .where(F.size(matched) > 0)
         .select(

@@ -57,6 +57,16 @@ def test_spans_case_punctuation_short_items_and_awkward_rows(spark):
     assert_same_rows(drop_contaminated(docs, items), awkward(spark, [planted[2], planted[4]]))
 
 
+def test_a_whole_benchmark_in_one_document_and_one_long_item_in_many(spark):
+    parts = [prose(n, 30, "cc") for n in range(3000)]
+    whole = [(7, "\n".join(parts))]
+    columns = ["doc_id", "item_id", "start_word", "end_word", "matched_words", "item_words"]
+    dumped = find_overlaps(documents(spark, whole), benchmark(spark, enumerate(parts)))
+    assert_same_rows(dumped.select(columns), [(7, n, 30 * n, 30 * n + 30, 30, 30) for n in range(3000)])
+    quoted = find_overlaps(documents(spark, enumerate(parts)), benchmark(spark, whole))
+    assert_same_rows(quoted.select(columns), [(n, 7, 0, 30, 30, 90_000) for n in range(3000)])
+
+
 def test_masks_that_could_miss_an_overlap_are_refused():
     with pytest.raises(ValueError, match="miss"):
         SpacedSeeds(masks=("######",))
