@@ -23,8 +23,8 @@ UNDETERMINED = "und"
 
 _PREDICTION = "struct<lang_pred: string, score: double, bits_per_byte: double>"
 
-# Each distinct gram of a piece is scored once, so larger pieces pay.
-_PIECE_BYTES = 2 << 20
+# Each distinct gram of a piece is scored once, so larger pieces save time, but cost memory.
+_PIECE_BYTES = 1 << 20
 
 # A sample grows in strata that each add about 4% to it.
 _STRATA_PER_DOUBLING = 16

@@ -22,7 +22,7 @@ from flagfall.workspace import application_folder
 PIECE_BYTES = 1 << 19
 
 # Spark's default of 64 MB per batch is held several times over, in the executor and in each of its Python workers.
-_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
 
 _PACKAGE = Path(__file__).parents[1]
 _supplied_applications: set[str] = set()

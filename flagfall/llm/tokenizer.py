@@ -24,8 +24,8 @@ from flagfall.llm.arrays import Packed, hash_spans
 
 ID = np.dtype("<u4")
 
-# Each distinct word of a piece is looked up once, so larger pieces pay.
-PIECE_BYTES = 2 << 20
+# Each distinct word of a piece is looked up once, so larger pieces save time, at some 60 MB of memory per megabyte.
+PIECE_BYTES = 1 << 20
 
 _SLOT_BITS = 22
 _MAX_REMEMBERED_BYTES = 64 << 20
