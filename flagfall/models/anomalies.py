@@ -14,11 +14,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flagfall.functions.keys import fingerprint
-from flagfall.functions.rows import computed_once, one_row_each, record
-from flagfall.operators.joins import measured
+from flagfall.functions.rows import one_row_each, record
+from flagfall.operators.joins import look_up
 from flagfall.operators.quantiles import MEDIAN, grid_quantiles, value_counts
 from flagfall.operators.running import with_row_number
 from flagfall.schemas import ROUTE, TRIP_KEY
+from flagfall.session import setting
 from flagfall.workspace import materialize
 
 
@@ -46,11 +47,9 @@ SIGNALS = {
     ),
 }
 
-_PEER_GROUPS = {
-    f"{name}_{reach}": (name, common)
-    for name, signal in SIGNALS.items()
-    for reach, common in {"all": (), "distant": signal.distant_peers, "close": signal.close_peers}.items()
-}
+# A trip's groups of peers, from the widest, and what a norm consists of.
+_REACHES = ("overall", "distant", "close")
+_NORM = ("median", "below", "above")
 
 # A group with this many peers takes half of its norm from the next wider group, and a smaller one more.
 CREDIBLE_PEERS = 30
@@ -66,21 +65,29 @@ _MIN_SPREAD = 10
 _QUANTILES = {"low": Fraction(1, 20), "median": MEDIAN, "high": Fraction(19, 20)}
 _SPREADS_TO_QUANTILE = 1.645
 
+# The JVM only interprets a method of more bytes than this, so Spark should not fuse a trip's lookups into a longer one.
+_LONGEST_COMPILED_METHOD = 8000
+
 
 def anomaly_scores(clean: DataFrame) -> DataFrame:
     """Every clean trip, ranked from the least normal, with the signal that stands out most and its usual value."""
-    trips = readings = materialize(_readings(clean))
-    norms = measured(_norms(readings))
-    for group in _PEER_GROUPS:
-        trips = trips.join(norms.toDF(group, f"{group}_norm"), group, "left")
-
-    deviations = {name: _deviation(name) for name in SIGNALS} | {"gap": _rarest_gap(readings)}
-    scored = trips.select(*TRIP_KEY, computed_once(**deviations)).select(
+    trips = readings = materialize(_readings(clean), compression="zstd")
+    norms = materialize(_blended_norms(readings))
+    sizes = dict(norms.groupBy("signal").count().collect())
+    # Each signal is looked up among its own norms, so one with too many to broadcast takes no other into a shuffle.
+    for name in SIGNALS:
+        own = norms.where(F.col("signal") == name).selectExpr("peers", *(f"{part} AS {name}_{part}" for part in _NORM))
+        trips = trips.withColumn("peers", F.xxhash64(f"{name}_distant", f"{name}_close"))
+        trips = look_up(trips, own, "peers", TRIP_KEY, "left", sizes.get(name, 0))
+
+    deviations = [*map(_deviation, SIGNALS), _rarest_gap(readings)]
+    scored = trips.select(
         *TRIP_KEY,
-        F.sqrt(sum(F.col(f"{name}.spreads") ** 2 for name in deviations)).alias("anomaly_score"),
+        F.sqrt(sum(deviation["spreads"] ** 2 for deviation in deviations)).alias("anomaly_score"),
         F.greatest(*deviations).alias("worst"),
     )
-    ranked = with_row_number(scored, "anomaly_rank", F.desc("anomaly_score"), *TRIP_KEY)
+    with setting(clean.sparkSession, "spark.sql.codegen.hugeMethodLimit", _LONGEST_COMPILED_METHOD):
+        ranked = with_row_number(scored, "anomaly_rank", F.desc("anomaly_score"), *TRIP_KEY)
     usual = F.sinh(F.col("worst.median") / _STEPS).alias("usual")
     return ranked.select(*TRIP_KEY, "anomaly_rank", "anomaly_score", "worst.signal", "worst.observed", usual)
 
@@ -94,36 +101,53 @@ def _readings(clean: DataFrame) -> DataFrame:
         *SIGNALS,
         *(F.isnull(name).alias(f"lacks_{name}") for name in _OPTIONAL),
         *(F.rint(_STEPS * F.asinh(name)).try_cast("int").alias(f"{name}_step") for name in SIGNALS),
-        *(fingerprint(common, seed).alias(group) for seed, (group, (_, common)) in enumerate(_PEER_GROUPS.items())),
+        *(fingerprint(signal.distant_peers, 1).alias(f"{name}_distant") for name, signal in SIGNALS.items()),
+        *(fingerprint(signal.close_peers, 2).alias(f"{name}_close") for name, signal in SIGNALS.items()),
     )
 
 
-def _norms(readings: DataFrame) -> DataFrame:
+def _blended_norms(readings: DataFrame) -> DataFrame:
+    """Per ``signal`` and pair of distant and close ``peers`` that a trip has, the one norm that it is measured against.
+
+    Blending here, and not for each trip, leaves a trip a single lookup per signal.
+    """
+    steps = (record(signal=F.lit(n), distant=f"{n}_distant", close=f"{n}_close", step=f"{n}_step") for n in SIGNALS)
+    counts = value_counts(readings.select(one_row_each(*steps)), "signal", "distant", "close", "step")
+    counts = materialize(counts.withColumn("overall", F.lit(0).cast("bigint")))
+    norms = materialize(_norms(counts))
+    pairs = counts.select("signal", *_REACHES).distinct()
+    for reach in _REACHES:
+        pairs = pairs.join(norms.toDF("signal", reach, f"{reach}_norm"), ["signal", reach], "left")
+
+    def blended(part: str) -> Column:
+        value = F.col("overall_norm")[part]
+        for norm in (F.col("distant_norm"), F.col("close_norm")):
+            trust = F.coalesce(norm["trust"], F.lit(0.0))
+            value = (1 - trust) * value + trust * F.coalesce(norm[part], F.lit(0))
+        return value.alias(part)
+
+    return pairs.select("signal", F.xxhash64("distant", "close").alias("peers"), *map(blended, _NORM))
+
+
+def _norms(counts: DataFrame) -> DataFrame:
     """For each group of ``peers``: its median step, the spread below and above that, and how far to ``trust`` them."""
-    steps = one_row_each(*(record(peers=group, step=f"{name}_step") for group, (name, _) in _PEER_GROUPS.items()))
-    counts = value_counts(readings.select(steps).where(F.isnotnull("step")), "peers", "step")
+    in_groups = counts.where(F.isnotnull("step")).withColumn("peers", F.explode(F.array(*_REACHES)))
+    totals = in_groups.groupBy("signal", "peers", "step").agg(F.sum("trips").alias("trips"))
     below, above = (
         F.greatest(F.abs(F.col(side) - F.col("median")) / _SPREADS_TO_QUANTILE, F.lit(_MIN_SPREAD))
         for side in ("low", "high")
     )
     trust = 1 / (1 + F.pow(CREDIBLE_PEERS / F.col("trips"), 2))
     norm = record(median="median", below=below, above=above, trust=trust)
-    return grid_quantiles(counts, ["peers"], "step", _QUANTILES).select("peers", norm.alias("norm"))
+    return grid_quantiles(totals, ["peers", "signal"], "step", _QUANTILES).select("signal", "peers", norm.alias("norm"))
 
 
 def _deviation(name: str) -> Column:
     """How many ``spreads`` a signal lies from its peers' median, measured on its own side; 0 if it is missing."""
-
-    def blended(part: str) -> Column:
-        value = F.col(f"{name}_all_norm")[part]
-        for norm in (F.col(f"{name}_distant_norm"), F.col(f"{name}_close_norm")):
-            trust = F.coalesce(norm["trust"], F.lit(0.0))
-            value = (1 - trust) * value + trust * F.coalesce(norm[part], F.lit(0))
-        return value
-
-    offset = F.col(f"{name}_step") - blended("median")
-    spreads = F.greatest(F.lit(0.0), offset / blended("above"), -offset / blended("below"))
-    return record(spreads=spreads, signal=F.lit(name), observed=name, median=blended("median"))
+    median, below, above = (F.col(f"{name}_{part}") for part in _NORM)
+    offset = F.col(f"{name}_step") - median
+    spreads = F.greatest(F.lit(0.0), offset / above, -offset / below)
+    return record(spreads=spreads, signal=F.lit(name), observed=name, median=median)
 
 
 def _rarest_gap(readings: DataFrame) -> Column:
