@@ -5,9 +5,12 @@ in its pickup zone or, failing that, near enough to have driven there. The chain
 data, good for fleet-wide figures; none of them is claimed to be a particular cab.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flagfall.functions import utc
@@ -17,12 +20,17 @@ from flagfall.functions.totals import exact_sum
 from flagfall.graphs.components import find_roots
 from flagfall.operators.joins import measured
 from flagfall.operators.quantiles import MEDIAN, grid_quantiles, value_counts
-from flagfall.operators.running import running_max, running_sum, with_running
-from flagfall.schemas import TRIP_KEY
-from flagfall.workspace import checkpoint, materialize, result_of
+from flagfall.schemas import KEY_COLUMNS, TRIP_KEY, ddl
+from flagfall.workspace import materialize, result_of
 
-_STAND = ("stand", "vendorid")
 _MINUTE_MICROS = utc.MINUTE * utc.MICROS
+_TIMES = ("pickup_ts", "dropoff_ts")
+
+# The two ends of a trip, each with its time and its zone.
+_ENDS = {"do": ("dropoff_ts", "dolocationid"), "pu": ("pickup_ts", "pulocationid")}
+
+# What a day's dispatch passes through. Times are microseconds there, so that no time zone is involved.
+_CARRIED = KEY_COLUMNS | dict.fromkeys((*_TIMES, "trip", "day"), "bigint")
 
 
 @dataclass(frozen=True)
@@ -69,33 +77,70 @@ def assign_shifts(clean: DataFrame, habits: ShiftHabits = ShiftHabits()) -> Data
 
     A chain that runs on for longer than a shift changes drivers every ``shift_hours`` from its own first pickup.
     """
-    trips = materialize(clean.select(*TRIP_KEY, F.monotonically_increasing_id().alias("trip")))
-    roots = result_of(lambda: find_roots(_link_trips(trips, habits)))
-    starts = trips.select("trip", F.unix_micros("pickup_ts").alias("chain_start"))
-    turn = F.floor((F.unix_micros("pickup_ts") - F.col("chain_start")) / (habits.shift_hours * utc.HOUR * utc.MICROS))
-    shift = Window.partitionBy("trip", turn).orderBy("pickup_ts")
-    rooted = trips.join(roots.toDF("trip", "root"), "trip", "left")
-    chained = rooted.withColumn("trip", F.coalesce("root", "trip")).drop("root").join(starts, "trip")
-    return chained.select(*TRIP_KEY, F.first(trip_id()).over(shift).alias("shift_id"))
-
-
-def _link_trips(trips: DataFrame, habits: ShiftHabits) -> DataFrame:
-    """Pair trips one to one, as ``node`` and the ``parent`` that it follows: first within zones, then through hubs."""
-    both_ends = one_row_each(
-        record(zone_id="dolocationid", micros=F.unix_micros("dropoff_ts"), is_pickup=False),
-        record(zone_id="pulocationid", micros=F.unix_micros("pickup_ts"), is_pickup=True),
+    trips = materialize(clean.select(*TRIP_KEY, F.monotonically_increasing_id().alias("trip")), compression="zstd")
+    pieces = materialize(_chain_within_days(trips, habits), compression="zstd")
+    origins = measured(result_of(lambda: _origins(pieces, habits)))
+    begun = pieces.where(F.isnull("follows")).withColumn("root", F.col("head"))
+    continued = pieces.where(F.isnotnull("follows")).drop("start").join(origins, "head")
+    turn = F.floor((F.unix_micros("pickup_ts") - F.col("start")) / (habits.shift_hours * utc.HOUR * utc.MICROS))
+    chained = begun.unionByName(continued).select(*TRIP_KEY, "root", turn.alias("turn"))
+    shift = Window.partitionBy("root", "turn").orderBy("pickup_ts")
+    # The long identifier is made after the shuffle, and only for a shift's first trip.
+    opening = chained.withColumn("shift_id", F.when(F.row_number().over(shift) == 1, trip_id()))
+    return opening.select(*TRIP_KEY, F.first("shift_id").over(shift).alias("shift_id"))
+
+
+def _day_of(micros: Column) -> Column:
+    return F.floor(micros / (utc.DAY * utc.MICROS))
+
+
+def _chain_within_days(trips: DataFrame, habits: ShiftHabits) -> DataFrame:
+    """Each trip with the piece of its chain that lies on its pickup ``day``.
+
+    A piece has a first trip, its ``head``, which begins at ``start`` and ``follows`` a trip of another day or none.
+
+    Whether two trip ends are paired depends only on the ends that reach their stand between them, so each try looks no
+    further than a wait and a drive. Given that margin of its neighbours' trips, a vendor's day is dispatched on its
+    own exactly as it would be within the whole history.
+    """
+    wait = max(habits.max_wait_minutes, 0) * _MINUTE_MICROS
+    margin = sum(wait + max(reach, 0) * _MINUTE_MICROS for reach in (0, *habits.drive_minutes))
+    pickup, dropoff = (F.coalesce(*map(F.unix_micros, names), F.lit(0)) for names in (_TIMES, _TIMES[::-1]))
+    days = (F.sequence(_day_of(micros - (margin - wait)), _day_of(micros + margin)) for micros in (pickup, dropoff))
+    dealt = trips.withColumn("day", F.explode(F.array_union(*days))).repartition("day", "vendorid")
+
+    hubs = _hubs(trips, habits) if habits.drive_minutes else None
+    for end, (_, zone) in _ENDS.items():
+        dealt = dealt.withColumns({f"{end}_stand_0": F.col(zone), f"{end}_minutes_0": F.lit(0)})
+        if hubs is not None:
+            dealt = dealt.join(hubs.toDF(zone, *(f"{end}_{name}" for name in hubs.columns[1:])), zone, "left")
+    return (
+        dealt.withColumns({"lot": fingerprint(), "is_own": _day_of(pickup) == F.col("day")})
+        .withColumns({name: F.unix_micros(name) for name in _TIMES})
+        .groupBy("day", "vendorid")
+        .applyInArrow(_dispatcher(habits), ddl(_CARRIED | dict.fromkeys(("head", "start", "follows"), "bigint")))
+        .withColumns({name: F.timestamp_micros(name) for name in _TIMES})
     )
-    ends = trips.select("vendorid", "trip", fingerprint().alias("lot"), both_ends).dropna(subset="zone_id")
-    links = materialize(_match(ends.withColumns({"stand": F.col("zone_id"), "minutes": F.lit(0)}), habits))
-    drives = checkpoint(_drives(trips))
-    for reach in habits.drive_minutes:
-        within_reach = drives.where(F.col("minutes") <= reach)
-        hubs = within_reach.groupBy("zone_id").agg(F.max(F.struct("busy", "stand", "minutes")).alias("hub"))
-        linked = links.select(one_row_each(record(trip="node", is_pickup=True), record(trip="parent", is_pickup=False)))
-        loose = ends.join(linked, ["trip", "is_pickup"], "anti")
-        at_hubs = loose.join(measured(hubs.select("zone_id", "hub.*")), "zone_id")
-        links = links.union(materialize(_match(at_hubs, habits)))
-    return links
+
+
+def _origins(pieces: DataFrame, habits: ShiftHabits) -> DataFrame:
+    """For the ``head`` of each piece that continues another: the ``root`` trip of its whole chain and its ``start``."""
+    freed = F.unix_micros("dropoff_ts")
+    given_up = freed + habits.max_wait_minutes * _MINUTE_MICROS
+    overnight = pieces.where((_day_of(freed) != F.col("day")) | (_day_of(given_up) != F.col("day")))
+    heads = pieces.where("trip = head").selectExpr("head AS node", "follows AS trip")
+    links = materialize(heads.join(overnight.selectExpr("trip", "head AS parent", "start"), "trip"))
+    starts = links.selectExpr("parent AS root", "start")
+    return find_roots(links).join(starts, "root").selectExpr("node AS head", "root", "start")
+
+
+def _hubs(trips: DataFrame, habits: ShiftHabits) -> DataFrame:
+    """Per ``zone_id`` and numbered try: the busiest stand within reach and the minutes to it."""
+    nearby = F.struct("busy", "stand", "minutes")
+    tries = dict(enumerate(habits.drive_minutes, 1))
+    busiest = (F.max(F.when(F.col("minutes") <= reach, nearby)).alias(f"hub_{n}") for n, reach in tries.items())
+    parts = (f"int(hub_{n}.{part}) AS {part}_{n}" for n in tries for part in ("stand", "minutes"))
+    return measured(_drives(trips).groupBy("zone_id").agg(*busiest).selectExpr("zone_id", *parts))
 
 
 def _drives(trips: DataFrame) -> DataFrame:
@@ -108,26 +153,52 @@ def _drives(trips: DataFrame) -> DataFrame:
     return medians.withColumn("busy", F.sum("trips").over(Window.partitionBy("stand")))
 
 
-def _match(ends: DataFrame, habits: ShiftHabits) -> DataFrame:
-    """Pair the trip ends that meet at a ``stand``, which is so many ``minutes`` from each.
+def _dispatcher(habits: ShiftHabits) -> Callable[[pa.Table], pa.Table]:
+    """What pairs the trip ends of one vendor's day: first within zones, then those still loose through each hub.
 
     A stand's free cabs form a stack: a pickup takes the one that came last, and those left waiting go off duty. This
     is bracket matching. A running sum gives the height of the stack, and a pickup gets the last cab at its height.
+
+    The function refers only to plain values, so executors need not have this package.
     """
-    is_pickup, drive = F.col("is_pickup"), F.col("minutes").cast("bigint") * _MINUTE_MICROS
-    at_stand = F.col("micros") + F.when(is_pickup, -drive).otherwise(drive + habits.turnaround_seconds * utc.MICROS)
-    order = ["at_stand", "is_pickup", "lot", "trip"]
-    timeline = ends.withColumn("at_stand", at_stand).select(
-        *_STAND, *order, "micros", F.when(is_pickup, -1).otherwise(1).alias("change")
-    )
-    stacked = with_running(timeline, _STAND, order, {"height": running_sum("change")}).withColumns(
-        {
-            "height": F.col("height") + is_pickup.cast("int"),
-            "cab": F.when(~is_pickup, F.struct("at_stand", "lot", "trip", "micros")),
+    tries, turnaround = 1 + len(habits.drive_minutes), habits.turnaround_seconds * utc.MICROS
+    max_wait = habits.max_wait_minutes * _MINUTE_MICROS
+
+    def dispatch(trips: pa.Table) -> pa.Table:
+        count = len(trips)
+
+        def both_ends(names: list[str]) -> tuple[np.ndarray, np.ndarray]:
+            """The values at all dropoffs and then all pickups, and which of them are not null."""
+            values = pa.chunked_array([chunk for name in names for chunk in trips[name].chunks])
+            return values.fill_null(0).to_numpy(), values.is_valid().to_numpy()
+
+        micros, loose = both_ends([time for time, _ in _ENDS.values()])
+        by_lot = np.lexsort((trips["trip"].to_numpy(), trips["lot"].to_numpy()))
+        on_a_tie, parent = np.concatenate([by_lot, by_lot + count]), np.full(count, -1)
+        for number in range(tries):
+            stand, has_stand = both_ends([f"{end}_stand_{number}" for end in _ENDS])
+            minutes, _ = both_ends([f"{end}_minutes_{number}" for end in _ENDS])
+            ends = on_a_tie[(loose & has_stand)[on_a_tie]]
+            drive = minutes[ends].astype(np.int64) * _MINUTE_MICROS
+            ends = ends[np.lexsort((micros[ends] + np.where(ends < count, drive + turnaround, -drive), stand[ends]))]
+            height = np.cumsum(np.where(ends < count, 1, -1)) + (ends >= count)
+            by_height = np.argsort(height, kind="stable")
+            cab, fare = ends[by_height[:-1]], ends[by_height[1:]]
+            meet = (cab < count) & (fare >= count) & (stand[cab] == stand[fare]) & (np.diff(height[by_height]) == 0)
+            paired = meet & (micros[fare] - micros[cab] <= max_wait)
+            parent[fare[paired] - count] = cab[paired]
+            loose[cab[paired]] = loose[fare[paired]] = False
+
+        is_own = trips["is_own"].to_numpy()
+        head = np.where(is_own & (parent >= 0) & is_own[parent], parent, np.arange(count))
+        for _ in range(count.bit_length()):
+            head = head[head]
+        head = head[is_own]
+        piece = {
+            "head": trips["trip"].take(head),
+            "start": trips["pickup_ts"].take(head),
+            "follows": trips["trip"].take(pa.array(parent[head], mask=parent[head] < 0)),
         }
-    )
-    return (
-        with_running(stacked, [*_STAND, "height"], order, {"freed": running_max("cab")})
-        .where(is_pickup & (F.col("micros") - F.col("freed.micros") <= habits.max_wait_minutes * _MINUTE_MICROS))
-        .select(F.col("trip").alias("node"), F.col("freed.trip").alias("parent"))
-    )
+        return pa.table({name: trips[name].filter(trips["is_own"]) for name in _CARRIED} | piece)
+
+    return dispatch

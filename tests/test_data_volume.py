@@ -3,10 +3,12 @@
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from flagfall.graphs.shifts import ShiftHabits, assign_shifts
 from flagfall.models.anomalies import anomaly_scores
 from flagfall.operators import joins
 from tests.compare import assert_same_rows, tuples
-from tests.samples import clean, ride
+from tests.laws import grouped
+from tests.samples import clean, later, ride
 
 
 @pytest.fixture
@@ -31,3 +33,28 @@ def test_many_routes_send_no_other_signal_through_a_shuffle(spark, monkeypatch,
     assert_same_rows(anomaly_scores(trips), expected)
     (scoring,) = (plan for plan in written_plans if "anomaly_score" in plan)
     assert scoring.count("SortMergeJoin") == 1
+
+
+def test_shifts_take_one_shuffle_by_day_and_ignore_where_days_end(spark, written_plans):
+    def shifts_from(hour: int) -> list[list[float]]:
+        """Twelve hours of trips between five zones, each known by its total."""
+        records = [
+            ride(
+                later(hours=hour, minutes=number * 37 % 720),
+                seconds=180 + 200 * (number % 5 + number * number % 3),
+                pulocationid=number % 5,
+                dolocationid=number * number % 3,
+                total_amount=number,
+            )
+            for number in range(200)
+        ]
+        written_plans.clear()
+        assigned = assign_shifts(clean(spark, records), ShiftHabits(shift_hours=3))
+        shift_of = dict(tuples(assigned.select("total_amount", "shift_id")))
+        assert assigned.count() == len(shift_of) == len(records)
+        return sorted(map(sorted, grouped(shift_of, shift_of.get, lambda total: total).values()))
+
+    within_a_day = shifts_from(-2)
+    assert len(within_a_day) < 150 and shifts_from(10) == within_a_day
+    (pairing,) = (plan for plan in written_plans if " lot#" in plan)
+    assert pairing.count("Exchange hashpartitioning") == 1 and "rangepartitioning" not in pairing
