@@ -19,7 +19,7 @@ from flagfall.operators import joins
 from flagfall.operators.dedupe import GROUPING_KEY, unpack, version
 from flagfall.schemas import DETAILS, PICKUP_DATE, TRIP_KEY, Columns
 from flagfall.sources.journal import JournaledTable
-from flagfall.workspace import cached
+from flagfall.workspace import materialize, scratch
 
 # A date of a ledger is compacted once it has more files than this.
 MAX_LEDGER_FILES = 16
@@ -74,8 +74,13 @@ class Batch:
 
 @contextmanager
 def arriving(typed: DataFrame) -> Iterator[Batch]:
-    """Hold typed records as a batch for one block, so that they are read and parsed once."""
-    with cached(typed) as rows:
+    """Hold typed records as a batch for one block, so that they are read and parsed once.
+
+    They are held in working storage. A cache would be several times larger, and in blocks as few and as uneven as the
+    tasks that happened to read the landing.
+    """
+    with scratch(typed.sparkSession) as folder:
+        rows = materialize(typed, (folder / "batch").path, compression="zstd")
         counts = per_date(rows, F.count("*"), utc.date_of("pickup_ts"))
         yield Batch(rows, sum(counts.values()), frozenset(counts))
 

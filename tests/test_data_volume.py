@@ -1,14 +1,18 @@
 """How many rows and columns the jobs shuffle, rewrite or give to one task. All trips here are made up."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from flagfall.graphs.shifts import ShiftHabits, assign_shifts
+from flagfall.maintenance.arrivals import arriving
 from flagfall.models.anomalies import anomaly_scores
 from flagfall.operators import joins
 from tests.compare import assert_same_rows, tuples
 from tests.laws import grouped
-from tests.samples import clean, later, ride
+from tests.samples import clean, later, ride, rides, typed
 
 
 @pytest.fixture
@@ -58,3 +62,11 @@ def test_shifts_take_one_shuffle_by_day_and_ignore_where_days_end(spark, written
     assert len(within_a_day) < 150 and shifts_from(10) == within_a_day
     (pairing,) = (plan for plan in written_plans if " lot#" in plan)
     assert pairing.count("Exchange hashpartitioning") == 1 and "rangepartitioning" not in pairing
+
+
+def test_a_batch_that_one_task_read_is_not_held_as_one_block(spark, settings):
+    settings("spark.sql.files.maxRecordsPerFile", 10)
+    with arriving(typed(spark, rides(40)).coalesce(1)) as batch:
+        files = batch.rows.inputFiles()
+        assert batch.row_count == 40 and batch.rows.select(F.spark_partition_id()).distinct().count() > 1
+    assert files and not any(Path(file.removeprefix("file:")).exists() for file in files)
