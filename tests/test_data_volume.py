@@ -10,9 +10,10 @@ from flagfall.graphs.shifts import ShiftHabits, assign_shifts
 from flagfall.maintenance.arrivals import arriving
 from flagfall.models.anomalies import anomaly_scores
 from flagfall.operators import joins
+from flagfall.registry import archive_queries
 from tests.compare import assert_same_rows, tuples
 from tests.laws import grouped
-from tests.samples import clean, later, ride, rides, typed
+from tests.samples import ZONES, clean, later, raw, ride, rides, table, typed
 
 
 @pytest.fixture
@@ -70,3 +71,18 @@ def test_a_batch_that_one_task_read_is_not_held_as_one_block(spark, settings):
         files = batch.rows.inputFiles()
         assert batch.row_count == 40 and batch.rows.select(F.spark_partition_id()).distinct().count() > 1
     assert files and not any(Path(file.removeprefix("file:")).exists() for file in files)
+
+
+@pytest.fixture
+def run_query(spark, tmp_path):
+    """Runs a query over an archive of two landings, each with a date of its own."""
+    records = [*rides(3), ride(passenger_count=0, vendorid=1), *rides(2, later(days=1), run_id=2)]
+    raw(spark, records).write.save(str(tmp_path / "raw_trips.parquet"))
+    table(spark, "zone_lookup", ZONES).write.save(str(tmp_path / "zone_lookup.parquet"))
+    return lambda name: archive_queries()[name](spark, str(tmp_path))
+
+
+def test_an_upsert_reads_its_landing_from_working_storage(run_query, written_plans):
+    assert run_query("upsert_corrections").count() == 6
+    upserts = [plan for plan in written_plans if "last_run_id" in plan]
+    assert len(upserts) == 2 and not any("tpep_pickup_datetime" in plan for plan in upserts)
