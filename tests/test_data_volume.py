@@ -86,3 +86,9 @@ def test_an_upsert_reads_its_landing_from_working_storage(run_query, written_pla
     assert run_query("upsert_corrections").count() == 6
     upserts = [plan for plan in written_plans if "last_run_id" in plan]
     assert len(upserts) == 2 and not any("tpep_pickup_datetime" in plan for plan in upserts)
+
+
+def test_a_merge_reads_its_landing_from_working_storage(run_query, written_plans):
+    assert run_query("merge_landings").count() == 6
+    merges = [plan for plan in written_plans if "reject_reason" in plan]
+    assert len(merges) == 3 and not any("tpep_pickup_datetime" in plan for plan in merges)
