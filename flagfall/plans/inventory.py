@@ -5,9 +5,12 @@ import functools
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flagfall.functions.keys import fingerprint
 from flagfall.functions.totals import exact_sum
 from flagfall.operators import earnings, tipping
+from flagfall.operators.joins import measured
 from flagfall.schemas import TRIP_KEY
+from flagfall.session import run_together
 from flagfall.sources.warehouse import CLEAN, EARNINGS, QUARANTINE, SCORECARD, TIPPING, Warehouse
 
 # Per table: the columns that identify a row, what says how many trips a row stands for, and its money column.
@@ -36,16 +39,24 @@ def table_totals(warehouse: Warehouse) -> DataFrame:
 
 
 def key_counts(warehouse: Warehouse) -> DataFrame:
-    """Per table and pickup date, null for gold: its rows and its distinct keys, which differ if rows were doubled."""
-    counts = []
-    for name, table in warehouse.tables.items():
-        pickup_date = F.col(table.partition) if table.partition else _null("date")
-        per_key = table.read().groupBy(pickup_date.alias("pickup_date"), *_KEYS[name]).count()
-        counts.append(
-            per_key.groupBy(F.lit(name).alias("table_name"), "pickup_date").agg(
-                F.sum("count").alias("row_count"), F.count("*").alias("distinct_keys")
-            )
+    """Per table and pickup date, null for gold: its rows and its distinct keys, which differ if rows were doubled.
+
+    Only hashes of all keys are shuffled. The keys themselves are compared where a hash comes more than once.
+    """
+
+    def counts_of(name: str) -> DataFrame:
+        table, mark = warehouse.tables[name], fingerprint(_KEYS[name])
+        rows = table.read().withColumn("pickup_date", F.col(table.partition) if table.partition else _null("date"))
+        repeated = measured(rows.groupBy(mark.alias("mark")).count().where("count > 1").select("mark"))
+        per_key = rows.join(repeated, mark == F.col("mark"), "left_semi").groupBy("pickup_date", *_KEYS[name]).count()
+        return (
+            rows.selectExpr("pickup_date", "1L AS stored", "0L AS doubled")
+            .union(per_key.selectExpr("pickup_date", "0L", "count - 1"))
+            .groupBy(F.lit(name).alias("table_name"), "pickup_date")
+            .agg(F.sum("stored").alias("row_count"), F.sum(F.col("stored") - F.col("doubled")).alias("distinct_keys"))
         )
+
+    counts = run_together(warehouse.spark, (functools.partial(counts_of, name) for name in warehouse.tables))
     return functools.reduce(DataFrame.union, counts)
 
 

@@ -1,5 +1,6 @@
 """How many rows and columns the jobs shuffle, rewrite or give to one task. All trips here are made up."""
 
+import re
 from pathlib import Path
 
 import pytest
@@ -10,10 +11,13 @@ from flagfall.graphs.shifts import ShiftHabits, assign_shifts
 from flagfall.maintenance.arrivals import arriving
 from flagfall.models.anomalies import anomaly_scores
 from flagfall.operators import joins
+from flagfall.plans.inventory import key_counts
+from flagfall.plans.transform import publish
 from flagfall.registry import archive_queries
+from flagfall.sources.warehouse import CLEAN, Warehouse
 from tests.compare import assert_same_rows, tuples
 from tests.laws import grouped
-from tests.samples import ZONES, clean, later, raw, ride, rides, table, typed
+from tests.samples import ZONES, clean, data_files, day, later, raw, ride, rides, table, typed, zones
 
 
 @pytest.fixture
@@ -92,3 +96,34 @@ def test_a_merge_reads_its_landing_from_working_storage(run_query, written_plans
     assert run_query("merge_landings").count() == 6
     merges = [plan for plan in written_plans if "reject_reason" in plan]
     assert len(merges) == 3 and not any("tpep_pickup_datetime" in plan for plan in merges)
+
+
+def assert_widened_after_the_shuffle(plans: list[str]) -> None:
+    """Zone names and derived columns of the clean table must not pass through the shuffle that sizes its files."""
+    first_write = next(plan for plan in plans if "do_zone" in plan)
+    _, before_shuffle = first_write.split("REBALANCE_PARTITIONS_BY_COL")
+    shuffled_columns = before_shuffle.splitlines()[1]
+    assert "pickup_ts" in shuffled_columns and not re.search("do_zone|distance_band", shuffled_columns)
+
+
+def test_a_second_run_writes_only_the_dates_that_differ(spark, tmp_path, written_plans):
+    warehouse = Warehouse(spark, tmp_path)
+    publish(raw(spark, [ride(), ride(later(days=1))]), zones(spark), warehouse)
+    assert_widened_after_the_shuffle(written_plans)
+    unchanged = data_files(warehouse.clean.path, str(day(0)))
+
+    corrected, expected = raw(spark, [ride(), ride(later(days=1), tip_amount=1)]), [(day(0), 2.0), (day(1), 1.0)]
+    publish(corrected, zones(spark), warehouse)
+    assert data_files(warehouse.clean.path, str(day(0))) == unchanged
+    assert_same_rows(warehouse.clean.read().select("pickup_date", "tip_amount"), expected)
+
+    # A made-up damaged file.
+    unchanged.pop().with_name("part-9.parquet").write_text("half a file")
+    publish(corrected, zones(spark), warehouse)
+    assert_same_rows(warehouse.clean.read().select("pickup_date", "tip_amount"), expected)
+
+
+def test_key_counts_show_doubled_rows(spark, tmp_path):
+    warehouse, trips = Warehouse(spark, tmp_path), clean(spark, [ride(), ride(vendorid=None), ride(later(days=1))])
+    warehouse.clean.write(trips.union(trips.where("vendorid IS NULL")))
+    assert_same_rows(key_counts(warehouse), [(CLEAN, day(0), 3, 2), (CLEAN, day(1), 1, 1)])
