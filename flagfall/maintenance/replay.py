@@ -18,8 +18,9 @@ from flagfall.workspace import materialize
 def replay_quarantine(warehouse: Warehouse, zones: ZoneLookup, rules: Rules) -> DataFrame:
     """Move the quarantined trips that pass ``rules`` to the clean table, and give the others their new reasons.
 
-    Returns every trip that was in quarantine, with its old and new reason and, if released, its zone names. Only
-    dates on which something changes are rewritten. Superseded copies are removed first, so none is ever released.
+    Returns every trip that was in quarantine, with its old and new reason and, if released, its zone names. Released
+    trips are added beside the clean table's files, and only the quarantine dates on which something changes are
+    rewritten. Superseded copies are removed first, so none is ever released.
     """
     remove_superseded(warehouse)
     stored = warehouse.quarantine.read().withColumn("old_reason", F.col("reject_reason"))
@@ -28,11 +29,12 @@ def replay_quarantine(warehouse: Warehouse, zones: ZoneLookup, rules: Rules) ->
     any_released = per_date(changed, F.max(is_clean()))
 
     release_dates = {day for day, released in any_released.items() if released}
-    with_released = warehouse.clean.read_partitions(release_dates).unionByName(clean_rows(rejudged, zones))
+    released = clean_rows(rejudged, zones)
     still_held = quarantine_rows(rejudged.where(one_of("pickup_date", any_released)))
     warehouse.journal.replace(
         "replay",
-        {CLEAN: Replacement(release_dates, with_released), QUARANTINE: Replacement(any_released.keys(), still_held)},
+        {CLEAN: Replacement(release_dates, released), QUARANTINE: Replacement(any_released.keys(), still_held)},
+        adding_to=[CLEAN],
     )
     return zones.name_both_ends(rejudged).select(
         *TRIP_KEY,

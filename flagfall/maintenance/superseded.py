@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flagfall.functions.dates import Date, per_date
-from flagfall.functions.keys import one_of
+from flagfall.functions.keys import fingerprint, one_of
 from flagfall.operators.dedupe import version
-from flagfall.operators.joins import broadcast_if_small, join_null_safe
+from flagfall.operators.joins import broadcast_if_small, join_null_safe, measured
 from flagfall.schemas import TRIP_KEY
 from flagfall.sources.journal import Replacement
 from flagfall.sources.warehouse import CLEAN, QUARANTINE, Warehouse
@@ -26,8 +26,12 @@ def current_rows(warehouse: Warehouse) -> tuple[Mapping[str, DataFrame], Mapping
     """
     warehouse.journal.recover()
     rows, dates = {name: table.read() for name, table in warehouse.silver.items()}, {}
+    # Hashes of the keys rule out nearly all trips, so only the rest are shuffled with their details and compared.
+    marks = {name: trips.select(fingerprint().alias("mark")) for name, trips in rows.items()}
+    shared = measured(marks[CLEAN].join(marks[QUARANTINE], "mark", "left_semi"))
+    suspects = {name: trips.join(shared, fingerprint() == F.col("mark"), "left_semi") for name, trips in rows.items()}
     clean, quarantined = (
-        rows[name].select(*TRIP_KEY, "pickup_date", version().alias(name)) for name in (CLEAN, QUARANTINE)
+        suspects[name].select(*TRIP_KEY, "pickup_date", version().alias(name)) for name in (CLEAN, QUARANTINE)
     )
     stale_in = F.when(F.col(CLEAN) < F.col(QUARANTINE), QUARANTINE).otherwise(CLEAN).alias("stale_in")
     in_both = join_null_safe(clean, quarantined, [*TRIP_KEY, "pickup_date"])

@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from flagfall.graphs.shifts import ShiftHabits, assign_shifts
 from flagfall.maintenance.arrivals import arriving
+from flagfall.maintenance.replay import replay_quarantine
 from flagfall.models.anomalies import anomaly_scores
 from flagfall.operators import joins
+from flagfall.operators.rules import RuleLimits
 from flagfall.plans.inventory import key_counts
-from flagfall.plans.transform import publish
+from flagfall.plans.transform import publish, publish_silver
 from flagfall.registry import archive_queries
 from flagfall.sources.warehouse import CLEAN, Warehouse
 from tests.compare import assert_same_rows, tuples
@@ -127,3 +129,12 @@ def test_key_counts_show_doubled_rows(spark, tmp_path):
     warehouse, trips = Warehouse(spark, tmp_path), clean(spark, [ride(), ride(vendorid=None), ride(later(days=1))])
     warehouse.clean.write(trips.union(trips.where("vendorid IS NULL")))
     assert_same_rows(key_counts(warehouse), [(CLEAN, day(0), 3, 2), (CLEAN, day(1), 1, 1)])
+
+
+def test_released_trips_are_added_without_rewriting_clean_files(spark, tmp_path):
+    warehouse = Warehouse(spark, tmp_path)
+    publish_silver(raw(spark, [ride(), ride(seconds=30_000)]), zones(spark), warehouse)
+    files = data_files(warehouse.clean.path)
+    replay_quarantine(warehouse, zones(spark), RuleLimits(max_minutes=720).rules())
+    assert files < data_files(warehouse.clean.path)
+    assert tuples(warehouse.stored_trips().select("table_name")) == [(CLEAN,), (CLEAN,)]
