@@ -96,10 +96,12 @@ def withdraw_landing(spark: SparkSession, archive_path: str) -> DataFrame:
     """Publish all five tables, withdraw the earliest landing, and tell what became of each trip."""
     archive, warehouse = Archive(spark, archive_path), new_warehouse(spark)
     publish(archive.records(), archive.zones, warehouse, RUN_DATE)
-    before = materialize(warehouse.stored_trips().select("table_name", *schemas.TYPED))
+    published = warehouse.stored_trips().select("table_name", *schemas.TYPED, "pickup_date")
+    before, files = materialize(published, compression="zstd"), withdrawal.silver_files(warehouse)
     for run_id in archive.run_ids()[:1]:
         withdrawal.withdraw(archive.records(), run_id, archive.zones, warehouse, RUN_DATE)
-    return withdrawal.trip_outcomes(before, warehouse.stored_trips())
+    rewritten = {day for day, *_ in files ^ withdrawal.silver_files(warehouse)}
+    return withdrawal.trip_outcomes(before, warehouse.stored_trips(), rewritten)
 
 
 def compact_partitions(

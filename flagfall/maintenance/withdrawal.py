@@ -1,12 +1,13 @@
 """Taking a faulty landing back out of the published tables, as if it had never landed."""
 
 import datetime as dt
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flagfall.functions import utc
-from flagfall.functions.dates import dates_of
+from flagfall.functions.dates import Date, dates_of
 from flagfall.functions.keys import one_of
 from flagfall.functions.parsing import parse_timestamp
 from flagfall.operators.dedupe import version
@@ -55,8 +56,35 @@ def withdraw(
     return True
 
 
-def trip_outcomes(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Whether each trip stored ``before`` is ``removed``, ``replaced`` by another copy or ``kept`` in ``after``."""
+def silver_files(warehouse: Warehouse) -> set[tuple[Date, str, str, int]]:
+    """The date, table, name and size of every silver file. Each write gives its files new names."""
+    return {
+        (day, name, *file)
+        for name, table in warehouse.silver.items()
+        for day in table.partitions()
+        for file in (table.location / table.folder_name(day)).data_files().items()
+    }
+
+
+def trip_outcomes(before: DataFrame, after: DataFrame, rewritten: Collection[Date] | None = None) -> DataFrame:
+    """Whether each trip stored ``before`` is ``removed``, ``replaced`` by another copy or ``kept`` in ``after``.
+
+    Given the only dates whose files were ``rewritten`` in between, the trips of all others are read without a join.
+    """
+    if rewritten is None:
+        return _compare_trips(before, after)
+    may_differ = one_of("pickup_date", rewritten).eqNullSafe(True)
+    kept = after.where(~may_differ).selectExpr(
+        *TRIP_KEY,
+        "table_name AS old_table",
+        "table_name AS new_table",
+        "reject_reason AS new_reason",
+        "'kept' AS outcome",
+    )
+    return _compare_trips(before.where(may_differ), after.where(may_differ)).unionByName(kept)
+
+
+def _compare_trips(before: DataFrame, after: DataFrame) -> DataFrame:
     old = before.select(*TRIP_KEY, F.col("table_name").alias("old_table"), version().alias("old_copy"))
     new = after.withColumnsRenamed({"table_name": "new_table", "reject_reason": "new_reason"})
     is_same = F.col("old_copy") == version()

@@ -138,3 +138,12 @@ def test_released_trips_are_added_without_rewriting_clean_files(spark, tmp_path)
     replay_quarantine(warehouse, zones(spark), RuleLimits(max_minutes=720).rules())
     assert files < data_files(warehouse.clean.path)
     assert tuples(warehouse.stored_trips().select("table_name")) == [(CLEAN,), (CLEAN,)]
+
+
+def test_only_rewritten_dates_are_joined_after_a_withdrawal(run_query, capsys, settings):
+    settings("spark.sql.maxMetadataStringLength", 10_000)
+    outcomes = run_query("withdraw_landing")
+    outcomes.explain()
+    scans = re.findall(r"FileScan .*/silver/.*PartitionFilters: \[(.*?)\]", capsys.readouterr().out)
+    assert scans and all(str(day(0)) in dates for dates in scans)
+    assert_same_rows(outcomes.groupBy("outcome", "new_table").count(), [("removed", None, 4), ("kept", CLEAN, 2)])
