@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from flagfall import session
 from flagfall.graphs.shifts import ShiftHabits, assign_shifts
 from flagfall.maintenance.arrivals import arriving
 from flagfall.maintenance.replay import replay_quarantine
@@ -147,3 +148,22 @@ def test_only_rewritten_dates_are_joined_after_a_withdrawal(run_query, capsys, s
     scans = re.findall(r"FileScan .*/silver/.*PartitionFilters: \[(.*?)\]", capsys.readouterr().out)
     assert scans and all(str(day(0)) in dates for dates in scans)
     assert_same_rows(outcomes.groupBy("outcome", "new_table").count(), [("removed", None, 4), ("kept", CLEAN, 2)])
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "approx_tip_rollup",
+    ],
+)
+def test_no_task_scans_more_trips_than_it_can_sort(spark, run_query, settings, name):
+    settings("spark.sql.files.maxPartitionBytes", "128MB")
+    run_query(name)
+    assert int(spark.conf.get("spark.sql.files.maxPartitionBytes")) == session.MAX_SCAN_BYTES
+
+
+@pytest.mark.parametrize("size", ["1m", "4096", "16777216b"])
+def test_a_smaller_scan_size_is_kept(spark, settings, size):
+    settings("spark.sql.files.maxPartitionBytes", size)
+    session.limit_scans(spark)
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == size
