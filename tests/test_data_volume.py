@@ -157,6 +157,7 @@ def test_only_rewritten_dates_are_joined_after_a_withdrawal(run_query, capsys, s
         "cash_tip_estimates",
         "dedupe_trips",
         "discover_partitions",
+        "fare_reconciliation",
     ],
 )
 def test_no_task_scans_more_trips_than_it_can_sort(spark, run_query, settings, name):
