@@ -162,6 +162,7 @@ def test_only_rewritten_dates_are_joined_after_a_withdrawal(run_query, capsys, s
         "quarantine_trips",
         "tipping_behavior",
         "trip_features",
+        "near_duplicate_groups",
     ],
 )
 def test_no_task_scans_more_trips_than_it_can_sort(spark, run_query, settings, name):
