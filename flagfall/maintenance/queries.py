@@ -15,6 +15,7 @@ from flagfall.maintenance.running_earnings import EarningsVersions
 from flagfall.operators.conform import type_records
 from flagfall.operators.joins import join_null_safe
 from flagfall.operators.rules import RuleLimits
+from flagfall.operators.silver import arranged_by_date, clean_rows
 from flagfall.plans.queries import RUN_DATE
 from flagfall.plans.transform import publish, publish_silver
 from flagfall.sources.journal import JournaledTable
@@ -86,7 +87,7 @@ def gated_publish(spark: SparkSession, archive_path: str) -> DataFrame:
 def repair_gate_failures(spark: SparkSession, archive_path: str) -> DataFrame:
     """Publish the clean trips, then a table of them that passes the gate, and tell what became of each trip."""
     archive, warehouse = Archive(spark, archive_path), new_warehouse(spark)
-    warehouse.clean.write(archive.clean_table_rows())
+    warehouse.clean.write(clean_rows(arranged_by_date(archive.clean(itemized=True)), archive.zones), arranged=True)
     repaired = RepairedTrips(spark, new_folder(spark, "repaired"))
     repaired.publish(warehouse.clean.read())
     return repaired.report()

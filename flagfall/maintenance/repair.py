@@ -44,12 +44,12 @@ class RepairedTrips:
         with scratch(clean.sparkSession) as folder:
             mended = materialize(_mend(trips.where(~gate.passes()), sound), (folder / "mended").path)
             repaired = mended.where(gate.passes()).withColumn("status", F.lit(REPAIRED))
-            rows = {
-                "passing": sound.withColumn("status", F.lit(SOUND)).unionByName(repaired),
-                "held": _as_recorded(mended.where(~gate.passes())),
-            }
+            # Sound trips come from files of one date each, so only the few mended ones need arranging by date.
+            passing = sound.withColumn("status", F.lit(SOUND)).unionByName(repaired.hint("rebalance", "pickup_date"))
+            held = _as_recorded(mended.where(~gate.passes()))
             dates = dates_of(clean) | self.passing.partitions() | self.held.partitions()
-            self._journal.replace("repair", {name: Replacement(dates, part) for name, part in rows.items()})
+            changes = {"passing": Replacement(dates, passing, arranged=True), "held": Replacement(dates, held)}
+            self._journal.replace("repair", changes)
         if broken := gate.failed_rules(gate.evaluate(self.passing.read())):
             raise gate.QualityGateError(broken)
 

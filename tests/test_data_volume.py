@@ -176,3 +176,10 @@ def test_a_smaller_scan_size_is_kept(spark, settings, size):
     settings("spark.sql.files.maxPartitionBytes", size)
     session.limit_scans(spark)
     assert spark.conf.get("spark.sql.files.maxPartitionBytes") == size
+
+
+def test_sound_trips_are_not_shuffled_again_by_a_repair(run_query, written_plans):
+    assert_same_rows(run_query("repair_gate_failures").groupBy("status").count(), [("sound", 5)])
+    assert_widened_after_the_shuffle(written_plans)
+    (passing,) = (plan for plan in written_plans if "sound AS status" in plan)
+    assert passing.index("sound AS status") < passing.index("REBALANCE_PARTITIONS_BY_COL")
