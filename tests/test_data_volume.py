@@ -183,3 +183,9 @@ def test_sound_trips_are_not_shuffled_again_by_a_repair(run_query, written_plans
     assert_widened_after_the_shuffle(written_plans)
     (passing,) = (plan for plan in written_plans if "sound AS status" in plan)
     assert passing.index("sound AS status") < passing.index("REBALANCE_PARTITIONS_BY_COL")
+
+
+def test_a_reconciliation_publishes_silver_through_a_narrow_shuffle(run_query, written_plans):
+    missing = run_query("silver_reconciliation").where("missing_rows + stale_rows > 0")
+    assert tuples(missing) == [(CLEAN, day(1), 2, 0, 2, 0)]
+    assert_widened_after_the_shuffle(written_plans)
