@@ -5,7 +5,7 @@ reads just those dates, and the cost of a batch does not grow with the length of
 """
 
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
@@ -18,6 +18,7 @@ from flagfall.maintenance.compaction import compact
 from flagfall.operators import joins
 from flagfall.operators.dedupe import GROUPING_KEY, unpack, version
 from flagfall.schemas import DETAILS, PICKUP_DATE, TRIP_KEY, Columns
+from flagfall.session import shuffles_for
 from flagfall.sources.journal import JournaledTable
 from flagfall.workspace import materialize, scratch
 
@@ -45,6 +46,14 @@ class Batch:
         marked = fingerprint() == F.col("_mark")
         return known.join(marks, marked, "left_semi"), known.join(marks, marked, "left_anti")
 
+    def spread_beside(self, known: DataFrame) -> AbstractContextManager[None]:
+        """Size the shuffles of a block for the batch and the known trips that it may match.
+
+        Spark divides neither a partition that it groups nor one that it has cached, so a task reads either one whole.
+        """
+        rivals = known.count() if self.row_count > joins.MAX_BROADCAST_ROWS else self.row_count
+        return shuffles_for(self.rows.sparkSession, self.row_count + rivals)
+
     def new_survivors(self, known: DataFrame, details: Sequence[str] = DETAILS, carry: Sequence[str] = ()) -> DataFrame:
         """The batch's trips that are unknown or beat the known copy in survivor order.
 

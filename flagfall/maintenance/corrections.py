@@ -32,11 +32,12 @@ class CurrentTrips:
         """
         self.table.journal.recover()
         with arriving(type_records(records, keep=["run_id"])) as batch:
-            contested, untouched = batch.split(self.table.read_partitions(batch.dates))
+            stored = self.table.read_partitions(batch.dates)
+            contested, untouched = batch.split(stored)
             run_id = F.col("run_id")
             arrived = batch.rows.select(*TYPED, run_id.alias("first_run_id"), run_id.alias("last_run_id"))
             copies = contested.withColumn("is_stored", F.lit(True)).unionByName(arrived, allowMissingColumns=True)
-            with cached(_latest_copies(copies)) as settled:
+            with batch.spread_beside(stored), cached(_latest_copies(copies)) as settled:
                 dates = dates_of(settled.where("changed"))
                 rows = untouched.unionByName(settled.drop("changed")).where(one_of("pickup_date", dates))
                 self.table.replace("upsert", Replacement(dates, rows))

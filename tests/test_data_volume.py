@@ -1,6 +1,7 @@
 """How many rows and columns the jobs shuffle, rewrite or give to one task. All trips here are made up."""
 
 import re
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from flagfall import session
 from flagfall.graphs.shifts import ShiftHabits, assign_shifts
+from flagfall.maintenance import corrections
 from flagfall.maintenance.arrivals import arriving
 from flagfall.maintenance.replay import replay_quarantine
 from flagfall.models.anomalies import anomaly_scores
@@ -18,6 +20,7 @@ from flagfall.plans.inventory import key_counts
 from flagfall.plans.transform import publish, publish_silver
 from flagfall.registry import archive_queries
 from flagfall.sources.warehouse import CLEAN, Warehouse
+from flagfall.workspace import cached
 from tests.compare import assert_same_rows, tuples
 from tests.laws import grouped
 from tests.samples import ZONES, clean, data_files, day, later, raw, ride, rides, table, typed, zones
@@ -189,3 +192,39 @@ def test_a_reconciliation_publishes_silver_through_a_narrow_shuffle(run_query, w
     missing = run_query("silver_reconciliation").where("missing_rows + stale_rows > 0")
     assert tuples(missing) == [(CLEAN, day(1), 2, 0, 2, 0)]
     assert_widened_after_the_shuffle(written_plans)
+
+
+@pytest.fixture
+def small_tasks(monkeypatch, settings):
+    """A session with a single shuffle partition, in which partitions are meant for fifty rows and never merged."""
+    monkeypatch.setattr(session, "SHUFFLE_ROWS", 50)
+    settings("spark.sql.shuffle.partitions", 1)
+    settings("spark.sql.adaptive.coalescePartitions.enabled", False)
+
+
+def largest_partition(rows) -> int:
+    return max((size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()), default=0)
+
+
+def watch_cached_blocks(monkeypatch, module) -> list[int]:
+    """The rows in the largest block of everything that a module caches from now on."""
+    sizes = []
+
+    @contextmanager
+    def cache_and_measure(rows):
+        with cached(rows):
+            sizes.append(largest_partition(rows))
+            yield rows
+
+    monkeypatch.setattr(module, "cached", cache_and_measure)
+    return sizes
+
+
+def test_an_upsert_sizes_its_blocks_for_arrived_and_stored_trips(spark, tmp_path, monkeypatch, small_tasks):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 5)
+    blocks, current = watch_cached_blocks(monkeypatch, corrections), corrections.CurrentTrips(spark, tmp_path)
+    current.upsert(raw(spark, rides(200)))
+    current.upsert(raw(spark, rides(10, run_id=2, tip_amount=3)))
+    assert len(blocks) == 2 and max(blocks) < 80
+    assert_same_rows(current.read().groupBy("last_run_id", "tip_amount").count(), [(1, 2.0, 190), (2, 3.0, 10)])
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "1"
