@@ -63,8 +63,9 @@ def merge_records(
             rows.select(*TYPED, *(F.lit(name == table).alias(table) for table in stored))
             for name, rows in stored.items()
         )
-        survivors = batch.new_survivors(functools.reduce(DataFrame.union, marked), carry=list(stored))
-        with cached(judge(survivors.drop("displaced"), rules)) as winners:
+        known = functools.reduce(DataFrame.union, marked)
+        survivors = batch.new_survivors(known, carry=list(stored))
+        with batch.spread_beside(known), cached(judge(survivors.drop("displaced"), rules)) as winners:
             moves = (
                 F.struct(F.count_if(table_name() == name).alias("gained"), F.count_if(name).alias("lost")).alias(name)
                 for name in stored

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from flagfall import session
 from flagfall.graphs.shifts import ShiftHabits, assign_shifts
-from flagfall.maintenance import corrections
+from flagfall.maintenance import corrections, merge
 from flagfall.maintenance.arrivals import arriving
 from flagfall.maintenance.replay import replay_quarantine
 from flagfall.models.anomalies import anomaly_scores
@@ -228,3 +228,13 @@ def test_an_upsert_sizes_its_blocks_for_arrived_and_stored_trips(spark, tmp_path
     assert len(blocks) == 2 and max(blocks) < 80
     assert_same_rows(current.read().groupBy("last_run_id", "tip_amount").count(), [(1, 2.0, 190), (2, 3.0, 10)])
     assert spark.conf.get("spark.sql.shuffle.partitions") == "1"
+
+
+def test_a_merge_holds_a_large_landing_in_small_blocks(spark, tmp_path, monkeypatch, small_tasks):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 5)
+    blocks, warehouse = watch_cached_blocks(monkeypatch, merge), Warehouse(spark, tmp_path)
+    landings = [(1, raw(spark, rides(200))), (2, raw(spark, rides(120, run_id=2, tip_amount=1)))]
+    merge.merge_new_landings(landings, zones(spark), warehouse)
+    assert len(blocks) == 2 and max(blocks) < 80
+    assert_same_rows(warehouse.stored_trips().groupBy("tip_amount").count(), [(1.0, 120), (2.0, 80)])
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "1"
