@@ -8,13 +8,14 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from flagfall import session
+from flagfall import archive, session
 from flagfall.graphs.shifts import ShiftHabits, assign_shifts
 from flagfall.maintenance import corrections, merge
 from flagfall.maintenance.arrivals import arriving
 from flagfall.maintenance.replay import replay_quarantine
 from flagfall.models.anomalies import anomaly_scores
 from flagfall.operators import joins
+from flagfall.operators.dedupe import deduplicate
 from flagfall.operators.rules import RuleLimits
 from flagfall.plans.inventory import key_counts
 from flagfall.plans.transform import publish, publish_silver
@@ -238,3 +239,37 @@ def test_a_merge_holds_a_large_landing_in_small_blocks(spark, tmp_path, monkeypa
     assert len(blocks) == 2 and max(blocks) < 80
     assert_same_rows(warehouse.stored_trips().groupBy("tip_amount").count(), [(1.0, 120), (2.0, 80)])
     assert spark.conf.get("spark.sql.shuffle.partitions") == "1"
+
+
+@pytest.fixture
+def run_on_many(spark, tmp_path, monkeypatch, small_tasks):
+    """Runs a query over 200 trips that all landed twice, and checks that no task deduplicates a large share of them."""
+    kinds = [{}, {"tip_amount": 0}, {"payment_type": 2}, {"passenger_count": 0}]
+    starts = [(later(days=days, minutes=number), kind) for days in (0, 60) for number, kind in enumerate(kinds)]
+    records = [record for start, kind in starts for record in rides(25, start, **kind)]
+    raw(spark, records * 2).coalesce(1).write.save(str(tmp_path / "raw_trips.parquet"))
+    table(spark, "zone_lookup", ZONES).coalesce(1).write.save(str(tmp_path / "zone_lookup.parquet"))
+    deduplicated = []
+
+    def deduplicate_and_keep(*arguments):
+        deduplicated.append(deduplicate(*arguments))
+        return deduplicated[-1]
+
+    def run(name: str):
+        result = archive_queries()[name](spark, str(tmp_path))
+        (trips,) = deduplicated
+        assert largest_partition(trips) < 80
+        return result
+
+    monkeypatch.setattr(archive, "deduplicate", deduplicate_and_keep)
+    return run
+
+
+def test_more_trips_are_deduplicated_by_more_tasks(run_on_many):
+    assert run_on_many("dedupe_trips").count() == 200
+
+
+def test_a_wider_shuffle_is_kept(spark, settings):
+    settings("spark.sql.shuffle.partitions", 9)
+    session.widen_shuffles(spark, 3 * session.SHUFFLE_ROWS)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "9"
