@@ -273,3 +273,8 @@ def test_a_wider_shuffle_is_kept(spark, settings):
     settings("spark.sql.shuffle.partitions", 9)
     session.widen_shuffles(spark, 3 * session.SHUFFLE_ROWS)
     assert spark.conf.get("spark.sql.shuffle.partitions") == "9"
+
+
+def test_tips_are_estimated_from_trips_sorted_in_small_tasks(run_on_many):
+    estimates = run_on_many("cash_tip_estimates").where("estimated_tip BETWEEN 0.9 AND 1.1")
+    assert_same_rows(estimates.groupBy("payment_type").count(), [(1, 50), (2, 50)])
