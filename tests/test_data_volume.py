@@ -278,3 +278,7 @@ def test_a_wider_shuffle_is_kept(spark, settings):
 def test_tips_are_estimated_from_trips_sorted_in_small_tasks(run_on_many):
     estimates = run_on_many("cash_tip_estimates").where("estimated_tip BETWEEN 0.9 AND 1.1")
     assert_same_rows(estimates.groupBy("payment_type").count(), [(1, 50), (2, 50)])
+
+
+def test_discovered_dates_hold_trips_sorted_in_small_tasks(run_on_many):
+    assert_same_rows(run_on_many("discover_partitions"), [(day(0), False, 75), (day(60), True, 75)])
