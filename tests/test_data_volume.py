@@ -282,3 +282,7 @@ def test_tips_are_estimated_from_trips_sorted_in_small_tasks(run_on_many):
 
 def test_discovered_dates_hold_trips_sorted_in_small_tasks(run_on_many):
     assert_same_rows(run_on_many("discover_partitions"), [(day(0), False, 75), (day(60), True, 75)])
+
+
+def test_fares_are_reconciled_in_small_tasks(run_on_many):
+    assert_same_rows(run_on_many("fare_reconciliation").groupBy("gap_cents").count(), [(200, 50)])
