@@ -286,3 +286,8 @@ def test_discovered_dates_hold_trips_sorted_in_small_tasks(run_on_many):
 
 def test_fares_are_reconciled_in_small_tasks(run_on_many):
     assert_same_rows(run_on_many("fare_reconciliation").groupBy("gap_cents").count(), [(200, 50)])
+
+
+def test_the_chance_of_no_tip_is_learned_from_trips_sorted_in_small_tasks(run_on_many):
+    scored = run_on_many("no_tip_model").where("no_tip_probability BETWEEN 0.49 AND 0.51")
+    assert_same_rows(scored.groupBy("no_tip").count(), [(True, 25), (False, 25)])
