@@ -291,3 +291,7 @@ def test_fares_are_reconciled_in_small_tasks(run_on_many):
 def test_the_chance_of_no_tip_is_learned_from_trips_sorted_in_small_tasks(run_on_many):
     scored = run_on_many("no_tip_model").where("no_tip_probability BETWEEN 0.49 AND 0.51")
     assert_same_rows(scored.groupBy("no_tip").count(), [(True, 25), (False, 25)])
+
+
+def test_trips_are_quarantined_in_small_tasks(run_on_many):
+    assert_same_rows(run_on_many("quarantine_trips").groupBy("reject_reason").count(), [("bad_passenger_count", 50)])
