@@ -295,3 +295,7 @@ def test_the_chance_of_no_tip_is_learned_from_trips_sorted_in_small_tasks(run_on
 
 def test_trips_are_quarantined_in_small_tasks(run_on_many):
     assert_same_rows(run_on_many("quarantine_trips").groupBy("reject_reason").count(), [("bad_passenger_count", 50)])
+
+
+def test_tips_are_summarized_in_small_tasks(run_on_many):
+    assert_same_rows(run_on_many("tipping_behavior").select("trips", "avg_tip_pct", "pct_no_tip"), [(100, 10.0, 50.0)])
