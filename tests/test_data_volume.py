@@ -299,3 +299,7 @@ def test_trips_are_quarantined_in_small_tasks(run_on_many):
 
 def test_tips_are_summarized_in_small_tasks(run_on_many):
     assert_same_rows(run_on_many("tipping_behavior").select("trips", "avg_tip_pct", "pct_no_tip"), [(100, 10.0, 50.0)])
+
+
+def test_features_are_derived_in_small_tasks(run_on_many):
+    assert_same_rows(run_on_many("trip_features").groupBy("tip_pct").count(), [(0.2, 150), (0.0, 50)])
