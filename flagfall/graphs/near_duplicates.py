@@ -16,6 +16,7 @@ from flagfall.graphs.components import label_components
 from flagfall.operators.joins import measured
 from flagfall.operators.running import running_min, with_running
 from flagfall.schemas import TRIP_KEY
+from flagfall.session import shuffles_for
 from flagfall.workspace import materialize, result_of
 
 _TIMES = ("pickup_ts", "dropoff_ts")
@@ -46,7 +47,9 @@ def _label_groups(trips: DataFrame, tolerance_seconds: int) -> DataFrame:
     keys = materialize(trips.select(*TRIP_KEY)).dropna(subset=list(_TIMES))
     x, y = (utc.slot_of(name, tolerance_seconds) for name in _TIMES)
     cell = record(x=x, y=y, ride=F.struct(*_RIDE))
-    points = materialize(_not_alone(keys, tolerance_seconds).distinct().withColumn("cell", cell))
+    # The search for company counts every trip in two pairs of slots.
+    with shuffles_for(trips.sparkSession, 2 * keys.count()):
+        points = materialize(_not_alone(keys, tolerance_seconds).distinct().withColumn("cell", cell))
     return label_components(points, "cell", _linked_cells(points, tolerance_seconds))
 
 

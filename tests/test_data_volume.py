@@ -9,6 +9,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from flagfall import archive, session
+from flagfall.graphs import near_duplicates
 from flagfall.graphs.shifts import ShiftHabits, assign_shifts
 from flagfall.maintenance import corrections, merge
 from flagfall.maintenance.arrivals import arriving
@@ -303,3 +304,17 @@ def test_tips_are_summarized_in_small_tasks(run_on_many):
 
 def test_features_are_derived_in_small_tasks(run_on_many):
     assert_same_rows(run_on_many("trip_features").groupBy("tip_pct").count(), [(0.2, 150), (0.0, 50)])
+
+
+def test_more_trips_are_searched_for_near_duplicates_by_more_tasks(spark, monkeypatch, small_tasks):
+    tasks = []
+
+    def measure_and_count_tasks(slots):
+        tasks.append(slots.rdd.getNumPartitions())
+        return joins.measured(slots)
+
+    monkeypatch.setattr(near_duplicates, "measured", measure_and_count_tasks)
+    trips = typed(spark, [*(ride(later(minutes=5 * number)) for number in range(99)), ride(later(seconds=20))])
+    groups = near_duplicates.near_duplicate_groups(trips)
+    assert tasks[0] == 4 and spark.conf.get("spark.sql.shuffle.partitions") == "1"
+    assert_same_rows(groups.select("group_size", "is_first"), [(2, True), (2, False)])
