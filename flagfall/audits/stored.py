@@ -1,14 +1,19 @@
 """Whether the stored silver tables still agree with the landings."""
 
 import functools
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flagfall.functions.keys import fingerprint
+from flagfall.operators.joins import join_null_safe, measured
 from flagfall.operators.silver import clean_rows, quarantine_rows
 from flagfall.operators.zones import ZoneLookup
 from flagfall.sources.warehouse import CLEAN, QUARANTINE, Warehouse
+from flagfall.workspace import checkpoint, materialize, result_of
+
+_PLACE = ("table_name", "pickup_date")
 
 
 def silver_reconciliation(judged: DataFrame, zones: ZoneLookup, warehouse: Warehouse) -> DataFrame:
@@ -16,30 +21,43 @@ def silver_reconciliation(judged: DataFrame, zones: ZoneLookup, warehouse: Wareh
 
     A landing not yet applied leaves rows missing. A transform leaves stale ones on a date that no longer has any rows
     in that table. A trip stored in an outdated version counts as both. Rows are compared in all their columns, but
-    shuffled as only their pickup time and a 64-bit hash.
+    shuffled as only their pickup time and a 64-bit hash, and only on dates whose counts or sums of hashes differ.
     """
-    expected = {CLEAN: clean_rows(judged, zones), QUARANTINE: quarantine_rows(judged)}
-    sides = (
+    expected = _hashed({CLEAN: clean_rows(judged, zones), QUARANTINE: quarantine_rows(judged)}, is_stored=False)
+    stored = _hashed({name: table.read() for name, table in warehouse.silver.items()}, is_stored=True)
+    return result_of(lambda: _compare(materialize(expected, compression="zstd").union(stored)))
+
+
+def _hashed(tables: Mapping[str, DataFrame], is_stored: bool) -> DataFrame:
+    parts = (
         rows.select(
             F.lit(name).alias("table_name"),
             "pickup_date",
             "pickup_ts",
-            fingerprint(list(table.columns)).alias("content"),
+            fingerprint(rows.columns).alias("content"),
             F.lit(is_stored).alias("is_stored"),
         )
-        for name, table in warehouse.silver.items()
-        for is_stored, rows in ((False, expected[name]), (True, table.read()))
+        for name, rows in tables.items()
     )
-    surplus = F.col("stored") - F.col("expected")
-    return (
-        functools.reduce(DataFrame.union, sides)
-        .groupBy("table_name", "pickup_date", "pickup_ts", "content")
-        .agg(F.count_if(~F.col("is_stored")).alias("expected"), F.count_if("is_stored").alias("stored"))
-        .groupBy("table_name", "pickup_date")
+    return functools.reduce(DataFrame.union, parts)
+
+
+def _compare(sides: DataFrame) -> DataFrame:
+    is_stored, content = F.col("is_stored"), F.col("content").cast("decimal(20,0)")
+    counts = F.count_if(~is_stored).alias("expected_rows"), F.count_if(is_stored).alias("stored_rows")
+    balance = F.sum(F.when(is_stored, content).otherwise(-content)).alias("balance")
+    totals = checkpoint(sides.groupBy(*_PLACE).agg(*counts, balance))
+
+    surplus = F.col("stored_rows") - F.col("expected_rows")
+    differing = totals.where((surplus != 0) | (F.col("balance") != 0)).select(*_PLACE)
+    gaps = (
+        join_null_safe(sides, measured(differing), _PLACE, "left_semi")
+        .groupBy(*_PLACE, "pickup_ts", "content")
+        .agg(*counts)
+        .groupBy(*_PLACE)
         .agg(
-            F.sum("expected").alias("expected_rows"),
-            F.sum("stored").alias("stored_rows"),
             F.sum(F.greatest(-surplus, F.lit(0))).alias("missing_rows"),
             F.sum(F.greatest(surplus, F.lit(0))).alias("stale_rows"),
         )
     )
+    return join_null_safe(totals.drop("balance"), gaps, _PLACE, "left").fillna(0, ["missing_rows", "stale_rows"])

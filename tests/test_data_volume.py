@@ -9,6 +9,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from flagfall import archive, session
+from flagfall.audits import stored
 from flagfall.graphs import near_duplicates
 from flagfall.graphs.shifts import ShiftHabits, assign_shifts
 from flagfall.maintenance import corrections, merge
@@ -21,11 +22,11 @@ from flagfall.operators.rules import RuleLimits
 from flagfall.plans.inventory import key_counts
 from flagfall.plans.transform import publish, publish_silver
 from flagfall.registry import archive_queries
-from flagfall.sources.warehouse import CLEAN, Warehouse
+from flagfall.sources.warehouse import CLEAN, QUARANTINE, Warehouse
 from flagfall.workspace import cached
 from tests.compare import assert_same_rows, tuples
 from tests.laws import grouped
-from tests.samples import ZONES, clean, data_files, day, later, raw, ride, rides, table, typed, zones
+from tests.samples import ZONES, clean, data_files, day, judged, later, raw, ride, rides, table, typed, zones
 
 
 @pytest.fixture
@@ -318,3 +319,28 @@ def test_more_trips_are_searched_for_near_duplicates_by_more_tasks(spark, monkey
     groups = near_duplicates.near_duplicate_groups(trips)
     assert tasks[0] == 4 and spark.conf.get("spark.sql.shuffle.partitions") == "1"
     assert_same_rows(groups.select("group_size", "is_first"), [(2, True), (2, False)])
+
+
+def test_a_reconciliation_compares_rows_only_on_dates_that_differ(spark, tmp_path, monkeypatch):
+    compared = []
+
+    def measure_and_keep(dates):
+        compared.extend(tuples(dates))
+        return joins.measured(dates)
+
+    monkeypatch.setattr(stored, "measured", measure_and_keep)
+    warehouse, sound = Warehouse(spark, tmp_path), [*rides(3), ride(later(days=1, hours=1))]
+    publish_silver(raw(spark, [*sound, ride(later(days=1)), ride(later(days=2))]), zones(spark), warehouse)
+    landed = judged(spark, [*sound, ride(later(days=1), tip_amount=1), ride(tpep_pickup_datetime=None)])
+    gaps = [(CLEAN, day(1), 2, 2, 1, 1), (CLEAN, day(2), 0, 1, 0, 1), (QUARANTINE, None, 1, 0, 1, 0)]
+    report = stored.silver_reconciliation(landed, zones(spark), warehouse)
+    assert_same_rows(report, [(CLEAN, day(0), 3, 3, 0, 0), *gaps])
+    assert set(compared) == {gap[:2] for gap in gaps}
+
+
+def test_columns_that_rarely_vary_are_shuffled_side_by_side(spark, tmp_path, written_plans):
+    publish_silver(raw(spark, [ride()]), zones(spark), Warehouse(spark, tmp_path))
+    assert len(written_plans) == 3
+    for plan in written_plans:
+        shuffled = re.search(r"Exchange hashpartitioning(?s:.*?)Project \[(.*)", plan)[1]
+        assert re.match(r"store_and_fwd_flag#.*mta_tax#.*airport_fee#.*fare_amount#.*pulocationid#", shuffled)
