@@ -9,6 +9,7 @@ The functions take a stored table of unique ``node`` and ``signature``. No bucke
 
 import functools
 import itertools
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -26,6 +27,9 @@ from flagfall.workspace import materialize
 
 _SIGNATURES_AT_ONCE = 1024
 
+# The buckets that one task counts, in about 20 MB.
+_BUCKETS_PER_TASK = 500_000
+
 
 @dataclass(frozen=True)
 class HammingIndex:
@@ -64,13 +68,24 @@ class HammingIndex:
 
 def bucket_members(nodes: DataFrame, index: HammingIndex) -> DataFrame:
     """The ``bucket``, ``node`` and bucket ``size`` for every bucket that holds more than one node."""
+    signatures = nodes.select("node", "signature")
+    sizes = materialize(_shared_buckets(signatures, index))
+    file = functools.partial(_file_signatures, index, BloomFilter.of(sizes, "bucket"))
+    filed = map_batches(signatures, file, "bucket bigint, node bigint")
+    return look_up(filed, sizes, "bucket", ["node"], side_rows=sizes.count())
+
 
-    def filed(wanted: BloomFilter | None) -> DataFrame:
-        file = functools.partial(_file_signatures, index, wanted)
-        return map_batches(nodes.select("node", "signature"), file, "bucket bigint, node bigint")
+def _shared_buckets(nodes: DataFrame, index: HammingIndex) -> DataFrame:
+    """Every ``bucket`` that holds more than one node, with its ``size``.
 
-    sizes = materialize(filed(None).groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"))
-    return look_up(filed(BloomFilter.of(sizes, "bucket")), sizes, "bucket", ["node"], side_rows=sizes.count())
+    Nearly all buckets hold one, so grouping them would fill a table with every bucket of a task's input and save
+    nothing. They are shuffled in packs by range instead, and more nodes give more ranges, not larger ones.
+    """
+    needed = math.ceil(nodes.count() * len(index.probes) / _BUCKETS_PER_TASK)
+    ranges = max(needed, nodes.sparkSession.sparkContext.defaultParallelism)
+    pack = functools.partial(_pack_buckets, index, ranges)
+    packs = map_batches(nodes.select("signature"), pack, "range int, buckets binary, sizes binary")
+    return map_batches(packs.repartitionById(ranges, "range"), _add_up_buckets, "bucket bigint, size bigint")
 
 
 def close_pairs(members: DataFrame, nodes: DataFrame, index: HammingIndex, homes: int = 1, slack: int = 0) -> DataFrame:
@@ -114,15 +129,37 @@ def close_pairs(members: DataFrame, nodes: DataFrame, index: HammingIndex, homes
     return map_batches(tiles, compare, "node bigint, partners array<bigint>")
 
 
-def _file_signatures(
-    index: HammingIndex, wanted: BloomFilter | None, batches: Iterator[pa.RecordBatch]
-) -> Iterator[tuple]:
+def _with_buckets(index: HammingIndex, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     for batch in batches:
         for start in range(0, batch.num_rows, _SIGNATURES_AT_ONCE):
             piece = batch.slice(start, _SIGNATURES_AT_ONCE)
-            buckets = index.buckets(index.matrix(piece["signature"])).ravel()
-            chosen = wanted.select(buckets) if wanted else np.arange(len(buckets))
-            yield buckets[chosen], piece["node"].take(chosen // len(index.probes))
+            yield piece, index.buckets(index.matrix(piece["signature"])).ravel()
+
+
+def _pack_buckets(index: HammingIndex, ranges: int, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    """A piece sends each of its buckets once, with a count, so that a crowded one does not swell its range."""
+    for _, filed in _with_buckets(index, batches):
+        buckets, sizes = np.unique(filed.view(np.uint64), return_counts=True)
+        owners, firsts = np.unique((buckets >> 32) * ranges >> 32, return_index=True)
+        edges = np.append(firsts, len(buckets))
+        yield owners.astype(np.int32), *(Packed(each, edges).to_binary() for each in (buckets, sizes.astype(np.int32)))
+
+
+def _add_up_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    packs = [(Packed.of(each["buckets"], np.int64).data, Packed.of(each["sizes"], np.int32).data) for each in batches]
+    if packs:
+        buckets, sizes = map(np.concatenate, zip(*packs))
+        order = np.argsort(buckets)
+        buckets, sizes = buckets[order], sizes[order]
+        firsts = np.flatnonzero(np.append(True, buckets[1:] != buckets[:-1]))
+        totals = np.add.reduceat(sizes, firsts, dtype=np.int64)
+        yield buckets[firsts[totals > 1]], totals[totals > 1]
+
+
+def _file_signatures(index: HammingIndex, wanted: BloomFilter, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    for piece, buckets in _with_buckets(index, batches):
+        chosen = wanted.select(buckets)
+        yield buckets[chosen], piece["node"].take(chosen // len(index.probes))
 
 
 def _compare_tiles(index: HammingIndex, homes: int, reach: int, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:

@@ -67,7 +67,7 @@ def find_secrets(docs: DataFrame, ownership: Ownership) -> DataFrame:
     are scanned, and a null or empty one has no secrets. Repeated rows each get their result but add nothing to the
     spread. Null ids and other columns make no difference. Of the secrets themselves only hashes are stored.
     """
-    return _with_secrets(docs, F.col("doc_id"), ownership).toDF("doc_id", "secrets")
+    return _with_secrets(_owned(docs, F.col("doc_id"), ownership, "text"), "text", ownership).toDF("doc_id", "secrets")
 
 
 def redact_secrets(docs: DataFrame, ownership: Ownership) -> DataFrame:
@@ -78,18 +78,24 @@ def redact_secrets(docs: DataFrame, ownership: Ownership) -> DataFrame:
     suspect = apply_to_texts(_may_hold_secret, "boolean", docs["text"])
     to_hide = F.filter("secrets", lambda secret: secret["verdict"] != EXAMPLE)
     cleaned = F.col("carried").withField("text", redacted(F.col("carried.text"), to_hide)).alias("row")
-    suspects = result_of(lambda: _with_secrets(docs.where(suspect), F.struct("*"), ownership).select(cleaned))
-    return docs.where(~suspect).union(suspects.select("row.*"))
 
+    def cleaned_suspects() -> DataFrame:
+        # A task that both picked and searched them would start two Python workers, and executors keep theirs for good.
+        suspects = materialize(_owned(docs.where(suspect), F.struct("*"), ownership))
+        return _with_secrets(suspects, "carried.text", ownership).select(cleaned)
 
-def _with_secrets(docs: DataFrame, carried: Column, ownership: Ownership) -> DataFrame:
+    return docs.where(~suspect).union(result_of(cleaned_suspects).select("row.*"))
+
+
+def _owned(docs: DataFrame, carried: Column, ownership: Ownership, *keep: str) -> DataFrame:
+    owner, repository = ownership.owner.alias("owner"), ownership.repository.alias("repository")
+    return docs.select(carried.alias("carried"), owner, repository, *keep)
+
+
+def _with_secrets(owned: DataFrame, text: str, ownership: Ownership) -> DataFrame:
+    found = apply_to_texts(_find_candidates, _CANDIDATES, text).alias("candidates")
     scanned = materialize(
-        docs.select(
-            carried.alias("carried"),
-            ownership.owner.alias("owner"),
-            ownership.repository.alias("repository"),
-            apply_to_texts(_find_candidates, _CANDIDATES, docs["text"]).alias("candidates"),
-        ).withColumn("number", F.monotonically_increasing_id())
+        owned.select("carried", "owner", "repository", found).withColumn("number", F.monotonically_increasing_id())
     )
     candidates = scanned.select("number", "owner", "repository", F.posexplode("candidates")).select("*", "col.*")
     spread = (

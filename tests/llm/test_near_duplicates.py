@@ -2,12 +2,14 @@
 
 import itertools
 import random
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from flagfall.llm import bloom, queries
+from flagfall.llm import bloom, hamming_join, queries, tasks
 from flagfall.llm.arrays import Packed
 from flagfall.llm.hamming_join import HammingIndex, bucket_members, close_pairs
 from flagfall.llm.minhash import SYMBOL, shingle_sets, signatures
@@ -49,6 +51,27 @@ def test_every_pair_within_the_radius_is_found_once(spark, index):
     assert all(len({partner % 3 for partner in row.partners}) == 1 for row in found)
 
 
+def test_buckets_are_counted_in_small_tasks_even_if_one_is_crowded(spark, monkeypatch):
+    index, loads = HammingIndex(4, 3, 0), []
+    symbols = np.random.default_rng(2).integers(40, size=(3000, index.symbols)).astype(SYMBOL)
+    symbols[:2000, :3] = 0
+
+    def measure_and_map(rows, *arguments):
+        if "buckets" in rows.columns:
+            by_task = rows.groupBy(F.spark_partition_id()).agg(F.sum(F.length("buckets") / 8))
+            loads.extend(load for _, load in by_task.collect())
+        return tasks.map_batches(rows, *arguments)
+
+    monkeypatch.setattr(hamming_join, "_BUCKETS_PER_TASK", 1000, raising=False)
+    monkeypatch.setattr(hamming_join, "map_batches", measure_and_map)
+    nodes = local_frame(spark, enumerate(row.tobytes() for row in symbols), {"node": "bigint", "signature": "binary"})
+    filed = [(bucket, node) for node, row in enumerate(index.buckets(symbols).tolist()) for bucket in row]
+    sizes = Counter(bucket for bucket, _ in filed)
+    expected = [(bucket, node, sizes[bucket]) for bucket, node in filed if sizes[bucket] > 1]
+    assert_same_rows(bucket_members(nodes, index), expected)
+    assert len(loads) == 12 and max(loads) < 1000
+
+
 def test_chains_crowds_borderline_pairs_and_awkward_rows_without_any_broadcast(spark, monkeypatch):
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
     monkeypatch.setattr(bloom, "_MAX_ADDRESS_BITS", 1)
