@@ -4,6 +4,7 @@ import re
 from contextlib import contextmanager
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
@@ -23,7 +24,7 @@ from flagfall.plans.inventory import key_counts
 from flagfall.plans.transform import publish, publish_silver
 from flagfall.registry import archive_queries
 from flagfall.sources.warehouse import CLEAN, QUARANTINE, Warehouse
-from flagfall.workspace import cached
+from flagfall.workspace import cached, result_of
 from tests.compare import assert_same_rows, tuples
 from tests.laws import grouped
 from tests.samples import ZONES, clean, data_files, day, judged, later, raw, ride, rides, table, typed, zones
@@ -344,3 +345,57 @@ def test_columns_that_rarely_vary_are_shuffled_side_by_side(spark, tmp_path, wri
     for plan in written_plans:
         shuffled = re.search(r"Exchange hashpartitioning(?s:.*?)Project \[(.*)", plan)[1]
         assert re.match(r"store_and_fwd_flag#.*mta_tax#.*airport_fee#.*fare_amount#.*pulocationid#", shuffled)
+
+
+@pytest.fixture
+def write_large_file(spark, tmp_path, monkeypatch, settings):
+    """Writes an archive with ten records in a small file and the rest in a large one, for scans of 100 trips."""
+
+    def write(records: list[dict], row_group_size: int) -> str:
+        rows, folder = raw(spark, records).toArrow(), tmp_path / "raw_trips.parquet"
+        folder.mkdir()
+        pq.write_table(rows[:10], folder / "small.parquet")
+        pq.write_table(rows[10:], folder / "large.parquet", row_group_size=row_group_size)
+        table(spark, "zone_lookup", ZONES).coalesce(1).write.save(str(tmp_path / "zone_lookup.parquet"))
+        scan_bytes = (folder / "small.parquet").stat().st_size
+        settings("spark.sql.files.maxPartitionBytes", scan_bytes)
+        for name, limit in {"MAX_SCAN_BYTES": scan_bytes, "MAX_SCAN_TRIPS": 100, "SHUFFLE_ROWS": 50}.items():
+            monkeypatch.setattr(archive, name, limit, raising=False)
+        return str(tmp_path)
+
+    return write
+
+
+def files_read(rows) -> set[str]:
+    return {Path(file).name for (file,) in tuples(rows.select(F.input_file_name()))}
+
+
+def test_no_task_sorts_a_large_row_group_whole(spark, monkeypatch, write_large_file):
+    sorted_rows = []
+
+    def measure_and_deduplicate(copies):
+        sorted_rows.append(largest_partition(copies))
+        return deduplicate(copies)
+
+    monkeypatch.setattr(archive, "deduplicate", measure_and_deduplicate)
+    starts = [(later(days=days, minutes=tip), tip) for days in (0, 60) for tip in (0, 2)]
+    records = [record for start, tip in starts for record in rides(50, start, tip_amount=tip)]
+    scored = archive_queries()["no_tip_model"](spark, write_large_file(records * 2, row_group_size=400))
+    assert max(sorted_rows) <= 100
+    even = scored.where("no_tip_probability BETWEEN 0.49 AND 0.51")
+    assert_same_rows(even.groupBy("no_tip").count(), [(True, 50), (False, 50)])
+
+
+def test_a_large_row_group_is_copied_once_with_every_record(spark, write_large_file):
+    records = [*rides(150), *rides(150), *rides(30, run_id=2, vendorid=None, fare_amount="n/a")]
+    opened = archive.Archive(spark, write_large_file(records, row_group_size=400))
+    assert result_of(lambda: opened.records([2])).count() == 30
+    assert_same_rows(opened.records(), tuples(raw(spark, records)))
+    files = files_read(opened.records())
+    assert files == files_read(opened.records()) and files & {"small.parquet", "large.parquet"} == {"small.parquet"}
+
+
+def test_a_large_file_of_small_row_groups_is_read_in_place(spark, write_large_file):
+    records = archive.Archive(spark, write_large_file(rides(300), row_group_size=10)).records()
+    assert files_read(records) == {"small.parquet", "large.parquet"}
+    assert records.count() == 300 and largest_partition(records) <= 100
