@@ -20,6 +20,7 @@ from flagfall.models.anomalies import anomaly_scores
 from flagfall.operators import joins
 from flagfall.operators.dedupe import deduplicate
 from flagfall.operators.rules import RuleLimits
+from flagfall.plans import queries as batch_jobs
 from flagfall.plans.inventory import key_counts
 from flagfall.plans.transform import publish, publish_silver
 from flagfall.registry import archive_queries
@@ -399,3 +400,22 @@ def test_a_large_file_of_small_row_groups_is_read_in_place(spark, write_large_fi
     records = archive.Archive(spark, write_large_file(rides(300), row_group_size=10)).records()
     assert files_read(records) == {"small.parquet", "large.parquet"}
     assert records.count() == 300 and largest_partition(records) <= 100
+
+
+def test_discovered_dates_are_not_merged_into_large_tasks(spark, tmp_path, monkeypatch, settings, run_on_many):
+    settings("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1g")
+    settings("spark.sql.adaptive.coalescePartitions.enabled", True)
+    settings("spark.sql.adaptive.coalescePartitions.parallelismFirst", False)
+    settings("spark.sql.adaptive.coalescePartitions.minPartitionSize", 1)
+    monkeypatch.setattr(session, "MAX_SHUFFLE_READ_BYTES", 500, raising=False)
+    warehouse = Warehouse(spark, tmp_path / "published")
+    monkeypatch.setattr(batch_jobs, "new_warehouse", lambda _: warehouse)
+    assert_same_rows(run_on_many("discover_partitions"), [(day(0), False, 75), (day(60), True, 75)])
+    assert max(pq.read_metadata(file).num_rows for file in data_files(warehouse.clean.path)) < 50
+
+
+@pytest.mark.parametrize(("size", "expected"), [("64MB", "33554432"), ("8m", "8m")])
+def test_only_larger_shuffle_reads_are_lowered(spark, tmp_path, settings, size, expected):
+    settings("spark.sql.adaptive.advisoryPartitionSizeInBytes", size)
+    archive.Archive(spark, tmp_path)
+    assert spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == expected
